@@ -1,6 +1,8 @@
 """Helpers for building small inputs and comparing results."""
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -8,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from voltfare.sources import schemas
@@ -19,6 +22,35 @@ def sample_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def stopping_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
+    """Expect the body to be stopped by a failure, staged in the given call of ``owner.name``."""
+    original, calls = getattr(owner, name), []
+
+    def failing(*args, **kwargs):
+        calls.append(name)
+        if len(calls) == call:
+            raise RuntimeError("staged failure")
+        return original(*args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="staged failure"):
+        patch.setattr(owner, name, failing)
+        yield
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Store rows as input tables; columns that a row leaves out are null."""
     folder.mkdir(parents=True, exist_ok=True)

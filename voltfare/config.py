@@ -107,7 +107,7 @@ class Boosting:
     feature_share: float = 0.8
     seed: int = 42
     levels: int = 32
-    trees_per_stage: int = 10
+    trees_per_stage: int = 20
 
     def __post_init__(self) -> None:
         if self.trees_per_stage * self.learning_rate > 1:
@@ -119,4 +119,4 @@ EXPLORING = Bandit()
 GREEDY = Bandit(exploration_rate=0.0)
 DEMAND_TREES = Boosting()
 REVENUE_TREES = Boosting(trees=200, depth=5)
-FORECAST_TREES = Boosting(trees=20, depth=6)
+FORECAST_TREES = Boosting(trees=20, depth=7)

@@ -10,10 +10,12 @@ they share their passes.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import Any
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     GBTRegressionModel,
+    GBTRegressor,
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
@@ -112,23 +114,21 @@ def _as_one_model(
     return GBTRegressionModel(regression.GBTRegressionModel("boosted_trees", trees, weights))
 
 
-def fit(rows: DataFrame, features: Sequence[str], target: str, boosting: Boosting) -> Regressor:
-    """Fit boosted trees on the rows that have all features and the target.
+def _tree_settings(boosting: Boosting) -> dict[str, Any]:
+    return {
+        "labelCol": "residual",
+        "weightCol": "weight",
+        "maxDepth": boosting.depth,
+        "maxBins": boosting.levels,
+        "subsamplingRate": boosting.row_share,
+        "featureSubsetStrategy": str(float(boosting.feature_share)),
+        "seed": boosting.seed,
+    }
 
-    ``rows`` is read twice. As in MLlib, the first stage is taken at full weight, since it has to
-    supply the overall level of the target.
-    """
-    require_columns(rows, [*features, target], "the training table")
-    remaining = _condense(rows.dropna(subset=[*features, target]), features, target, boosting)
-    learner = RandomForestRegressor(
-        labelCol="residual",
-        weightCol="weight",
-        maxDepth=boosting.depth,
-        maxBins=boosting.levels,
-        bootstrap=False,
-        subsamplingRate=boosting.row_share,
-        featureSubsetStrategy=str(float(boosting.feature_share)),
-    )
+
+def _boost_in_stages(remaining: DataFrame, boosting: Boosting) -> GBTRegressionModel:
+    """As in MLlib, the first stage counts in full, since it supplies the target's overall level."""
+    learner = RandomForestRegressor(bootstrap=False, **_tree_settings(boosting))
     stages = []
     for grown in range(0, boosting.trees, boosting.trees_per_stage):
         size = min(boosting.trees_per_stage, boosting.trees - grown)
@@ -138,4 +138,14 @@ def fit(rows: DataFrame, features: Sequence[str], target: str, boosting: Boostin
         stages.append((forest, float(weight)))
         left_over = F.col("residual") - size * weight * F.col("prediction")
         remaining = forest.transform(residuals).withColumn("residual", left_over).drop("prediction")
-    return Regressor(tuple(features), _as_one_model(rows.sparkSession, stages))
+    return _as_one_model(remaining.sparkSession, stages)
+
+
+def fit(rows: DataFrame, features: Sequence[str], target: str, boosting: Boosting) -> Regressor:
+    """Fit boosted trees on the rows that have all features and the target; reads them twice."""
+    require_columns(rows, [*features, target], "the training table")
+    merged = _condense(rows.dropna(subset=[*features, target]), features, target, boosting)
+    if boosting.trees_per_stage > 1:
+        return Regressor(tuple(features), _boost_in_stages(merged, boosting))
+    steps = {"maxIter": boosting.trees, "stepSize": boosting.learning_rate}
+    return Regressor(tuple(features), GBTRegressor(**steps, **_tree_settings(boosting)).fit(merged))

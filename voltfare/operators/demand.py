@@ -69,3 +69,9 @@ def mean_queue(hours: DataFrame, by: Sequence[str] = ("episode",)) -> DataFrame:
 def panel_queue(panel: DataFrame) -> DataFrame:
     """``mean_queue`` per episode, straight from the panel rows."""
     return panel.groupBy("episode").agg(F.avg("queue_length_proxy").alias("mean_queue"))
+
+
+def summarize(signal_rows: DataFrame) -> DataFrame:
+    """Per episode: the number of ``decisions`` to be made and their ``mean_util``."""
+    figures = named(decisions=F.count("*"), mean_util=F.avg("mean_predicted_util"))
+    return signal_rows.groupBy("episode").agg(*figures)

@@ -5,6 +5,7 @@ needed, though: row counts per timestamp show at which timestamps the episodes e
 rows of those few timestamps are ranked. Every other row is placed by comparing its key.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 from typing import NamedTuple
 
@@ -31,17 +32,25 @@ def _moment() -> Column:
     return F.coalesce("timestamp", time_literal(datetime.max))
 
 
-def episode_ends(panel: DataFrame, episodes: int) -> list[EpisodeEnd]:
-    """Where each episode ends when rows are ordered by time, district and slot.
+def episode_ends(
+    panel: DataFrame, episodes: int, row_counts: DataFrame | None = None
+) -> list[EpisodeEnd]:
+    """Where each episode ends; the list is empty if there are fewer rows than episodes.
 
-    Reads only those three columns. The list is empty if there are fewer rows than episodes.
+    Args:
+        panel: Rows, which count in the order of their time, district and slot.
+        episodes: Number of episodes.
+        row_counts: ``timestamp`` and a number of ``rows`` that add up to the panel's, if they
+            can be had more cheaply than by counting it.
     """
     if episodes < 1:
         raise ValueError("there must be at least one episode")
     keys = panel.select(_moment().alias("moment"), *PANEL_KEY)
+    if row_counts is None:
+        row_counts = panel.selectExpr("timestamp", "1 AS rows")
 
     # These two windows run over one row per calendar slot, however many districts there are.
-    moments = keys.groupBy("moment").count()
+    moments = row_counts.groupBy(_moment().alias("moment")).agg(F.sum("rows").alias("count"))
     placed = moments.withColumns(
         {
             "before": sum_before("count", Window.orderBy("moment")),
@@ -66,16 +75,36 @@ def episode_ends(panel: DataFrame, episodes: int) -> list[EpisodeEnd]:
     return sorted(EpisodeEnd(*row) for row in ends.collect())
 
 
-def label_episodes(panel: DataFrame, ends: list[EpisodeEnd]) -> DataFrame:
-    """Add ``episode`` without a shuffle, dropping the remainder after the last episode."""
-    branches = " ".join(
-        f"WHEN moment < TIMESTAMP_NTZ '{end.moment}' OR moment = TIMESTAMP_NTZ '{end.moment}' "
-        f"AND (grid_id, timestamp_idx) <= ({end.grid_id}L, {end.timestamp_idx}L) THEN {end.episode}"
-        for end in ends
+def label_episodes(
+    rows: DataFrame,
+    ends: list[EpisodeEnd],
+    unpivot: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Add ``episode`` without a shuffle, dropping the remainder after the last episode.
+
+    The time alone settles the episode, except where one ends. Rows of such a time are offered to
+    each episode that shares it, and their key decides. ``rows`` may therefore still be wide, if
+    ``unpivot`` turns them into panel rows between those two steps.
+    """
+    listed = ", ".join(
+        f"(TIMESTAMP_NTZ '{end.moment}', ({end.grid_id}L, {end.timestamp_idx}L))" for end in ends
     )
-    episode = F.expr(f"CASE {branches} END") if ends else F.lit(None).cast("int")
-    labelled = panel.withColumn("moment", _moment()).withColumn("episode", episode)
-    return labelled.where(F.isnotnull("episode")).drop("moment")
+    kind = "struct<moment timestamp_ntz, key struct<grid_id bigint, timestamp_idx bigint>>"
+    last_rows = F.expr(f"CAST(array({listed}) AS array<{kind}>)")
+    earliest = F.size(F.filter(last_rows["moment"], lambda end: end < _moment())) + 1
+    latest = F.size(F.filter(last_rows["moment"], lambda end: end <= _moment())) + 1
+    episode, last_keys = F.col("episode"), last_rows["key"]
+    offered = (
+        rows.withColumns({"earliest": earliest, "latest": latest})
+        .withColumn("episode", F.explode(F.sequence("earliest", "latest")))
+        .where(episode <= len(ends))
+    )
+
+    key = F.struct(*PANEL_KEY)
+    begun = (episode == F.col("earliest")) | (key > F.get(last_keys, episode - 2))
+    not_over = (episode == F.col("latest")) | (key <= F.get(last_keys, episode - 1))
+    panel = unpivot(offered) if unpivot else offered
+    return panel.where(begun & not_over).drop("earliest", "latest")
 
 
 def assign_episodes(panel: DataFrame, episodes: int) -> DataFrame:

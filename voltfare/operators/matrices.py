@@ -1,13 +1,14 @@
 """Reshaping wide matrices into the long panel.
 
 A matrix row holds one slot of one sheet, with a cell for each of the sheet's districts. The
-matrices are joined to each other and to the calendar while they are still wide, and only then
-multiplied into one row per district, so those joins move one row where the panel has hundreds.
+matrices are aligned with each other and with the calendar while they are still wide, and only
+then multiplied into one row per district, so a shuffle moves one row where the panel has many.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltfare.functions.numeric import nan_to_null
@@ -17,14 +18,18 @@ from voltfare.sources import schemas
 
 SHEET_SLOT = ("sheet_id", "timestamp_idx")
 
+# Consecutive slots of a sheet that are shuffled to the same task: a day's worth. Keeping them
+# together lets hourly aggregates shrink before the next shuffle, yet no sheet fills one task.
+SLOTS_TOGETHER = 288
 
-def time_index(time_slots: DataFrame) -> DataFrame:
-    """``timestamp_idx`` and ``timestamp`` of each slot, the latter null if it is no valid time.
 
-    A calendar that comes without ``timestamp_idx`` is numbered from 1 in time order.
-    """
-    if "timestamp_idx" not in time_slots.columns:
-        time_slots = number_rows(time_slots, "timestamp_idx", schemas.TIME_PARTS)
+def number_calendar(parts: DataFrame) -> DataFrame:
+    """Add ``timestamp_idx`` to a calendar that comes without it: from 1, in time order."""
+    return number_rows(parts, "timestamp_idx", schemas.TIME_PARTS)
+
+
+def time_index(time_slots: DataFrame) -> DataFrame:
+    """``timestamp_idx`` and ``timestamp`` of each slot, the latter null if it is no valid time."""
     # Spark would read second 60 as the start of the next minute.
     timestamp = F.when(F.col("second") < 60, F.try_make_timestamp_ntz(*schemas.TIME_PARTS))
     return time_slots.select("timestamp_idx", timestamp.alias("timestamp"))
@@ -35,18 +40,36 @@ def attach_time(rows: DataFrame, time_slots: DataFrame) -> DataFrame:
     return rows.join(time_index(time_slots), "timestamp_idx", "left")
 
 
-def align_measures(matrices: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of the occupancy matrix, with an array column of cells for each measure.
+def tag_measures(matrices: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of several matrices, or matrix streams, together; ``measure`` tells them apart."""
+    tagged = (rows.withColumn("measure", F.lit(measure)) for measure, rows in matrices.items())
+    return reduce(DataFrame.unionByName, tagged)
+
 
-    The matrices compress so well that Spark could mistake one for small enough to broadcast.
-    They all grow together, so they are merged on their common key instead.
+def pivot_measures(tagged: DataFrame, measures: Sequence[str] = schemas.MEASURES) -> DataFrame:
+    """One row per occupancy row, with its other columns and an array of cells for each measure.
+
+    This equals a left join of each further matrix, but takes a single shuffle stage.
     """
-    sheets = matrices["occupancy"].withColumnRenamed("cells", "occupancy")
-    for measure, matrix in matrices.items():
-        if measure != "occupancy":
-            cells = matrix.select(*SHEET_SLOT, F.col("cells").alias(measure))
-            sheets = sheets.join(cells.hint("merge"), list(SHEET_SLOT), "left")
-    return sheets
+
+    def value_of(measure: str, column: str) -> Column:
+        return F.expr(f"first(if(measure = '{measure}', {column}, NULL), true)")
+
+    carried = [name for name in tagged.columns if name not in (*SHEET_SLOT, "cells")]
+    runs = tagged.withColumn("slot_run", F.expr(f"timestamp_idx DIV {SLOTS_TOGETHER}"))
+    slots = runs.repartition("sheet_id", "slot_run").groupBy(*SHEET_SLOT, "slot_run")
+    sheets = slots.agg(
+        *(value_of(measure, "cells").alias(measure) for measure in measures),
+        *(value_of("occupancy", name).alias(name) for name in carried),
+    )
+    return sheets.where(F.isnotnull("measure")).drop("measure", "slot_run")
+
+
+def align_measures(matrices: Mapping[str, DataFrame]) -> DataFrame:
+    """:func:`pivot_measures` of separate matrices; occupancy by itself needs no shuffle."""
+    if len(matrices) == 1:
+        return matrices["occupancy"].withColumnRenamed("cells", "occupancy")
+    return pivot_measures(tag_measures(matrices), list(matrices))
 
 
 def attach_districts(headers: DataFrame, districts: DataFrame) -> DataFrame:

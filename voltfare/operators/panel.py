@@ -1,14 +1,12 @@
 """The five-minute panel: one row per district and slot, with its features."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltfare.config import DEFAULTS, Assumptions
 from voltfare.functions import calendar
 from voltfare.functions.numeric import clip, flag, ratio_or_zero, zone
-from voltfare.operators.matrices import align_measures, attach_districts, attach_time
+from voltfare.operators.matrices import time_index
 from voltfare.operators.rolling import unpivot_with_rolling_volume
 from voltfare.sources import schemas
 
@@ -36,6 +34,12 @@ def add_calendar(panel: DataFrame) -> DataFrame:
     )
 
 
+def attach_calendar(rows: DataFrame, time_slots: DataFrame) -> DataFrame:
+    """Add ``timestamp`` and :func:`add_calendar`, which is worked out once per slot."""
+    slots = add_calendar(time_index(time_slots))
+    return rows.join(slots, "timestamp_idx", "left").fillna(0, ["is_weekend", "is_peak_hr"])
+
+
 def add_utilization(panel: DataFrame, assume: Assumptions = DEFAULTS) -> DataFrame:
     """Add the share of chargers in use, its pricing zone, and chargers in use per square km.
 
@@ -89,29 +93,23 @@ def add_revenue(panel: DataFrame, assume: Assumptions = DEFAULTS) -> DataFrame:
 
 
 def demand_panel(
-    matrices: Mapping[str, DataFrame],
-    headers: DataFrame,
-    time_slots: DataFrame,
-    districts: DataFrame,
-    assume: Assumptions = DEFAULTS,
+    sheets: DataFrame, slots: DataFrame, districts: DataFrame, assume: Assumptions = DEFAULTS
 ) -> DataFrame:
-    """The panel without its revenue columns, for which occupancy and volume are enough."""
-    rows = unpivot_with_rolling_volume(
-        sheets=attach_time(align_measures(matrices), time_slots),
-        slots=attach_time(matrices["occupancy"], time_slots),
-        headers=attach_districts(headers, districts),
-        window_rows=assume.rolling_rows,
-    )
+    """The panel without its revenue columns, in district and time order.
+
+    Args:
+        sheets: Aligned wide rows with ``timestamp``; occupancy and volume are enough.
+        slots: The occupancy rows behind them, with ``timestamp``.
+        districts: The matrix headers with the district attributes attached.
+        assume: Business assumptions.
+    """
+    rows = unpivot_with_rolling_volume(sheets, slots, districts, assume.rolling_rows)
     return rows.transform(add_calendar).transform(add_utilization, assume).transform(add_queue)
 
 
 def panel_table(
-    matrices: Mapping[str, DataFrame],
-    headers: DataFrame,
-    time_slots: DataFrame,
-    districts: DataFrame,
-    assume: Assumptions = DEFAULTS,
+    sheets: DataFrame, slots: DataFrame, districts: DataFrame, assume: Assumptions = DEFAULTS
 ) -> DataFrame:
-    """The processed panel: all 39 columns from the four matrices, in district and time order."""
-    rows = demand_panel(matrices, headers, time_slots, districts, assume)
-    return add_revenue(rows, assume).select(*schemas.PANEL.names)
+    """The processed panel with all 39 columns: :func:`demand_panel` on all four measures."""
+    rows = demand_panel(sheets, slots, districts, assume)
+    return add_revenue(rows, assume).selectExpr(*schemas.PANEL.names)

@@ -12,28 +12,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltfare.functions.calendar import filing_day
-from voltfare.operators.matrices import SHEET_SLOT, unpivot_sheets
+from voltfare.operators.matrices import unpivot_sheets
 from voltfare.operators.ordering import sum_before
 
 BLOCK_ROWS = 8192
 
 
-def number_slots(slots: DataFrame) -> DataFrame:
-    """``slot_no``: the place of each slot in its sheet, from 0, by time with untimed slots last.
+def _number_slots(sheets: DataFrame, slots: DataFrame) -> DataFrame:
+    """Add ``slot_no``: a row's place in its sheet, from 0, by time with untimed slots last.
 
     Rows are numbered within a day, or a range of untimed slots, and shifted by the row counts
     of the sheet's earlier days.
     """
     untimed_range = F.when(F.isnull("timestamp"), F.expr(f"timestamp_idx DIV {BLOCK_ROWS}"))
-    keyed = slots.select(*SHEET_SLOT, "timestamp").withColumns(
-        {"day": filing_day("timestamp"), "range": untimed_range.otherwise(0)}
-    )
-    stretch = ["sheet_id", "day", "range"]
-    earlier = sum_before("count", Window.partitionBy("sheet_id").orderBy("day", "range"))
-    shifts = keyed.groupBy(*stretch).count().select(*stretch, earlier.alias("shift"))
+    position = {"day": filing_day("timestamp"), "range": untimed_range.otherwise(0)}
+    stretch = ["sheet_id", *position]
+    sizes = slots.withColumns(position).groupBy(*stretch).count()
+    earlier = sum_before("count", Window.partitionBy("sheet_id").orderBy(*position))
+    shifts = sizes.select(*stretch, earlier.alias("shift"))
+
     within = F.row_number().over(Window.partitionBy(*stretch).orderBy("timestamp", "timestamp_idx"))
-    slot_no = F.col("shift") + within - 1
-    return keyed.join(shifts, stretch).select(*SHEET_SLOT, slot_no.alias("slot_no"))
+    placed = sheets.withColumns(position).withColumn("slot_no", within - 1).join(shifts, stretch)
+    return placed.withColumn("slot_no", F.expr("slot_no + shift")).drop("shift", *position)
 
 
 def unpivot_with_rolling_volume(
@@ -49,9 +49,9 @@ def unpivot_with_rolling_volume(
     however far apart in time they are.
 
     Args:
-        sheets: Wide rows with a ``volume`` array.
-        slots: Sheet, slot and ``timestamp`` of the same rows. They are read twice, so this
-            should be the cheapest frame that has them.
+        sheets: Wide rows with ``timestamp`` and a ``volume`` array.
+        slots: ``sheet_id`` and ``timestamp`` of the same rows, from the cheapest frame that has
+            them, since they are only counted.
         headers: The districts of each sheet.
         window_rows: Rows that a mean covers.
         block_rows: Rows of one district that a task averages together.
@@ -59,7 +59,7 @@ def unpivot_with_rolling_volume(
     block_rows = max(block_rows, window_rows)
     own_block = F.expr(f"slot_no DIV {block_rows}")
     last_block_reached = F.expr(f"(slot_no + {window_rows - 1}) DIV {block_rows}")
-    numbered = sheets.join(number_slots(slots).hint("merge"), list(SHEET_SLOT))
+    numbered = _number_slots(sheets, slots)
     blocks = numbered.withColumn("block", F.explode(F.sequence(own_block, last_block_reached)))
 
     # Ranges serve the window as well as hashes would, and leave the rows sorted for writing.

@@ -59,8 +59,8 @@ RECOMMENDATION_COLUMNS = (*DECISION_COLUMNS, *REVENUE_COLUMNS, "explored")
 
 def classify(signal: DataFrame, assume: Assumptions = DEFAULTS) -> DataFrame:
     """Add ``util_bin`` and ``pricing_action``, then shorten the signal to four decimals."""
-    util = F.col("mean_predicted_util")
-    return signal.withColumn("mean_predicted_util", rounded(util)).withColumns(
+    util = F.col("deciding_util")
+    return signal.withColumn("deciding_util", rounded("mean_predicted_util")).withColumns(
         {
             "util_bin": util_bin(util),
             "pricing_action": zone(util, assume.discount_below, assume.surge_above),

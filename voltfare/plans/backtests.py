@@ -145,8 +145,7 @@ def walk_forward_pricing(
     and the forecast's error on hourly utilization. The refits do not depend on each other or on
     the policy, so they run side by side.
     """
-    network = Network(spark, data_dir, assume)
-    panel = network.with_episodes(network.utilization("volume"))
+    panel = Network(spark, data_dir, assume).utilization("volume", episodic=True)
     known = panel.dropna(subset=["timestamp", "charger_count"])
     examples = materialize(forecast.hourly_examples(known.withColumnRenamed("episode", "period")))
     episodes = range(assume.episodes, 0, -1)

@@ -1,0 +1,71 @@
+"""The job that turns a folder of delivered files into the raw tables that all others read."""
+
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+
+from voltfare.operators.matrices import number_calendar
+from voltfare.runtime import small_frame
+from voltfare.sources import csv_tables, files, raw_files, schemas
+from voltfare.sources.folder import Folder
+
+# The wide CSV matrices of a folder describe a single region.
+SHEET_ID = 1
+
+
+def _read_calendar(spark: SparkSession, path: str) -> DataFrame:
+    schema = schemas.TABLES["time_slots"]
+    slots = csv_tables.read_csv(spark, path, schema, required=schemas.TIME_PARTS)
+    if slots.where("timestamp_idx IS NULL").isEmpty():
+        return slots
+    return number_calendar(slots.drop("timestamp_idx")).select(*schema.names)
+
+
+def _matrix_tables(spark: SparkSession, folder: str) -> Iterator[tuple[str, DataFrame]]:
+    """The four matrices and their headers. The occupancy file decides which districts exist."""
+    wide = {m: raw_files.read_wide_matrix(spark, f"{folder}/{m}.csv") for m in schemas.MEASURES}
+    grid_ids = raw_files.district_ids(wide["occupancy"])
+    headers = (
+        {"grid_id": grid_id, "sheet_id": SHEET_ID, "cell_no": number}
+        for number, grid_id in enumerate(grid_ids, start=1)
+    )
+    yield "matrix_headers", small_frame(spark, headers, schemas.TABLES["matrix_headers"])
+    for measure, matrix in wide.items():
+        yield f"{measure}_matrix", raw_files.pack_cells(matrix, SHEET_ID, grid_ids)
+
+
+def _tables(spark: SparkSession, folder: str) -> Iterator[tuple[str, DataFrame]]:
+    present = files.matching_names(spark, f"{folder}/*")
+    readers = {
+        "districts.csv": ("districts", raw_files.read_districts),
+        "time_slots.csv": ("time_slots", _read_calendar),
+        "exports": ("session_exports", raw_files.read_export_folder),
+        "loggers": ("matrix_files", raw_files.read_logger_folder),
+        "runs": ("saved_runs", raw_files.read_run_folder),
+    }
+    for name, (table, read) in readers.items():
+        if name in present:
+            yield table, read(spark, f"{folder}/{name}")
+    if "occupancy.csv" in present:
+        yield from _matrix_tables(spark, folder)
+
+    formats = [kind for kind in ("csv", "json", "parquet") if f"sessions.{kind}" in present]
+    if len(formats) > 1:
+        raise ValueError(f"{folder} has sessions in several formats: {', '.join(formats)}")
+    for kind in formats:
+        yield "charging_sessions", raw_files.read_sessions(spark, f"{folder}/sessions.{kind}", kind)
+
+
+def import_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store delivered CSV and JSON files as raw tables, and list each table with its rows.
+
+    ``data_dir`` may hold any of these:
+
+    - ``sessions.csv``, ``sessions.json`` or ``sessions.parquet``: the flat session export.
+    - ``occupancy.csv``, ``price.csv``, ``duration.csv`` and ``volume.csv``: the wide matrices.
+    - ``districts.csv`` and ``time_slots.csv``; slots without a number are numbered in time order.
+    - ``exports/*.json``, ``loggers/<measure>/*.csv`` and ``runs/<run>/<stage>*.json``.
+    """
+    out, tables = Folder(spark, out_dir), dict(_tables(spark, data_dir))
+    sizes = ({"table": name, "rows": out.write(name, df).count()} for name, df in tables.items())
+    return small_frame(spark, sizes, "table string, rows bigint")

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from voltfare.models import attribution, forecast, revenue
 from voltfare.models import demand as demand_model
 from voltfare.models.boosting import Regressor
 from voltfare.models.validation import regression_scores
-from voltfare.operators import audit_log, demand
+from voltfare.operators import audit_log, demand, episodes
 from voltfare.operators.panel import PANEL_KEY
 from voltfare.plans.network import Network
 from voltfare.plans.pricing_run import append_to_log
@@ -66,10 +67,16 @@ def explain_demand_model(model: Regressor, panel: DataFrame, out: Folder, seed:
     return stored.join(ranking, "feature").select(*stored.columns, *ranking.columns[1:])
 
 
-def fit_and_save_revenue_model(
-    sessions: DataFrame, out: Folder, trees: Boosting
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Store a new model; return the scored sessions, the stored scores and the hourly table."""
+class RevenueFit(NamedTuple):
+    """Every usable session with its prediction, the holdout scores and the means per hour."""
+
+    scored: DataFrame
+    scores: DataFrame
+    hourly: DataFrame
+
+
+def fit_and_save_revenue_model(sessions: DataFrame, out: Folder, trees: Boosting) -> RevenueFit:
+    """Store a new revenue model, ``revenue_model_scores`` and ``revenue_by_hour``."""
     examples = revenue.examples(sessions, trees.seed)
     model = revenue.fit(examples, trees)
     scored = materialize(model.predict(examples, "predicted_revenue"))
@@ -81,7 +88,7 @@ def fit_and_save_revenue_model(
         partial(out.write, "revenue_by_hour", revenue.by_hour(scored)),
         partial(model_store.save, out, REVENUE_MODEL, model),
     )
-    return scored, stored_scores, hourly
+    return RevenueFit(scored, stored_scores, hourly)
 
 
 def _with_scores(rows: DataFrame, scores: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -131,10 +138,10 @@ def predict_demand_signal(
     network, out = Network(spark, data_dir, assume), Folder(spark, out_dir)
     panel = model_panel(network)
     model = load_or_fit_demand_model(panel, out, trees)
-    scored = demand_model.score(network.with_episodes(spread(panel, *PANEL_KEY)), model, assume)
-    stored = out.write("episode_predictions", scored)
+    rows = episodes.label_episodes(spread(panel, *PANEL_KEY), network.episode_ends())
+    stored = out.write("episode_predictions", demand_model.score(rows, model, assume))
     signal = materialize(demand.signal(demand.district_hours(stored, assume=assume)))
-    append_to_log(out, audit_log.demand_entries(signal))
+    append_to_log(out, audit_log.entries(demand.summarize(signal), ["predict_demand"]))
     return signal
 
 
@@ -164,8 +171,7 @@ def revenue_by_hour(
 ) -> DataFrame:
     """Fit the revenue model and store its mean prediction per hour, for the tariff rule."""
     sessions = Network(spark, data_dir).session_table()
-    _, _, hourly = fit_and_save_revenue_model(sessions, Folder(spark, out_dir), trees)
-    return hourly
+    return fit_and_save_revenue_model(sessions, Folder(spark, out_dir), trees).hourly
 
 
 def _with_test_period(panel: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """The raw tables of a charging network, and the frames that most jobs start from."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voltfare.config import DEFAULTS, Assumptions
 from voltfare.operators import demand, episodes, matrices, panel, sessions
@@ -27,7 +29,8 @@ class Network:
 
     def validated_sessions(self) -> DataFrame:
         """Every row of the session export with its verdict."""
-        return sessions.validate(self.table("charging_sessions"), self.assume)
+        raw = spread(self.table("charging_sessions"), "connection_time")
+        return sessions.validate(raw, self.assume)
 
     def clean_sessions(self) -> DataFrame:
         """Clean sessions with all features but the station counts, which would cost a join."""
@@ -41,46 +44,65 @@ class Network:
         """The wide matrix of each measure."""
         return {measure: self.table(f"{measure}_matrix") for measure in measures}
 
-    def dimensions(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The headers, the calendar and the districts."""
-        return self.table("matrix_headers"), self.table("time_slots"), self.table("districts")
-
-    def aligned(self, *measures: str, timed: bool = True, districts: bool = True) -> DataFrame:
-        """Panel rows with occupancy and ``measures``, reading no table that is not asked for."""
-        wide = self.matrices(["occupancy", *measures])
-        wide["occupancy"] = spread(wide["occupancy"], *matrices.SHEET_SLOT)
-        sheets, headers = matrices.align_measures(wide), self.table("matrix_headers")
+    def slots(self) -> DataFrame:
+        """The rows of the occupancy matrix with their ``timestamp``."""
+        return matrices.attach_time(self.table("occupancy_matrix"), self.table("time_slots"))
+
+    def district_headers(self) -> DataFrame:
+        """The matrix headers with the attributes of their districts."""
+        return matrices.attach_districts(self.table("matrix_headers"), self.table("districts"))
+
+    def episode_ends(self) -> list[episodes.EpisodeEnd]:
+        """Where the panel's episodes end. Finding out reads no cell of any matrix."""
+        slots, headers = self.slots(), self.table("matrix_headers")
+        widths = headers.groupBy("sheet_id").agg(F.count("*").alias("rows"))
+        keys = matrices.unpivot_sheets(slots, headers)
+        return episodes.episode_ends(keys, self.assume.episodes, slots.join(widths, "sheet_id"))
+
+    def aligned(
+        self, *measures: str, timed: bool = True, districts: bool = True, episodic: bool = False
+    ) -> DataFrame:
+        """Panel rows with occupancy and ``measures``, reading no table that is not asked for.
+
+        Args:
+            measures: Further measures to include.
+            timed: Whether to add the timestamp and its calendar position.
+            districts: Whether to add the district attributes.
+            episodic: Whether to add ``episode`` and drop the rows that get none.
+        """
+        sheets = self._sheets(*measures)
         if timed:
-            sheets = matrices.attach_time(sheets, self.table("time_slots"))
-        if districts:
-            headers = matrices.attach_districts(headers, self.table("districts"))
-        return matrices.unpivot_sheets(sheets, headers)
-
-    def utilization(self, *measures: str) -> DataFrame:
-        """:meth:`aligned` rows with calendar and utilization, and the queue if there is volume."""
-        rows = panel.add_utilization(panel.add_calendar(self.aligned(*measures)), self.assume)
+            sheets = panel.attach_calendar(sheets, self.table("time_slots"))
+        headers = self.district_headers() if districts else self.table("matrix_headers")
+        unpivot = partial(matrices.unpivot_sheets, headers=headers)
+        if episodic:
+            return episodes.label_episodes(sheets, self.episode_ends(), unpivot)
+        return unpivot(sheets)
+
+    def utilization(self, *measures: str, episodic: bool = False) -> DataFrame:
+        """:meth:`aligned` rows with utilization, and with the queue if there is volume."""
+        rows = panel.add_utilization(self.aligned(*measures, episodic=episodic), self.assume)
         return panel.add_queue(rows) if "volume" in measures else rows
 
     def demand_panel(self) -> DataFrame:
         """The panel without prices and revenue."""
-        wide = self.matrices(["occupancy", "volume"])
-        return panel.demand_panel(wide, *self.dimensions(), self.assume)
+        sheets = matrices.attach_time(self._sheets("volume"), self.table("time_slots"))
+        return panel.demand_panel(sheets, self.slots(), self.district_headers(), self.assume)
 
     def panel_table(self) -> DataFrame:
         """The processed panel."""
-        return panel.panel_table(self.matrices(), *self.dimensions(), self.assume)
-
-    def with_episodes(self, rows: DataFrame) -> DataFrame:
-        """Add ``episode`` to panel rows. Finding the episodes reads no cell of any matrix."""
-        slots = matrices.attach_time(self.table("occupancy_matrix"), self.table("time_slots"))
-        keys = matrices.unpivot_sheets(slots, self.table("matrix_headers"))
-        return episodes.label_episodes(rows, episodes.episode_ends(keys, self.assume.episodes))
+        sheets = matrices.attach_time(self._sheets(*MEASURES), self.table("time_slots"))
+        return panel.panel_table(sheets, self.slots(), self.district_headers(), self.assume)
 
     def hindsight_hours(self) -> DataFrame:
         """Observed utilization, volume and queue per episode, district and hour of day."""
-        rows = demand.in_hindsight(self.with_episodes(self.utilization("volume")))
+        rows = demand.in_hindsight(self.utilization("volume", episodic=True))
         return demand.district_hours(rows, assume=self.assume)
 
     def hindsight_signal(self) -> DataFrame:
         """The demand signal that a perfect forecast would have given."""
         return demand.signal(self.hindsight_hours())
+
+    def _sheets(self, *measures: str) -> DataFrame:
+        sheets = matrices.align_measures(self.matrices(["occupancy", *measures]))
+        return sheets if measures else spread(sheets, *matrices.SHEET_SLOT)

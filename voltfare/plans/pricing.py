@@ -21,21 +21,18 @@ def _decisions(spark: SparkSession, data_dir: str, assume: Assumptions) -> DataF
     return tariffs.recommend(Network(spark, data_dir, assume).hindsight_signal(), assume=assume)
 
 
-def _decisions_and_metrics(
-    spark: SparkSession, data_dir: str, assume: Assumptions
-) -> tuple[DataFrame, DataFrame]:
+def _metrics(spark: SparkSession, data_dir: str, assume: Assumptions) -> DataFrame:
     hours = materialize(Network(spark, data_dir, assume).hindsight_hours())
     decisions = tariffs.recommend(demand.signal(hours), assume=assume)
     outcomes = tariffs.add_outcome(decisions, assume)
-    return decisions, evaluation.episode_metrics(outcomes, demand.mean_queue(hours), assume)
+    return evaluation.episode_metrics(outcomes, demand.mean_queue(hours), assume)
 
 
 def assign_episodes(
     spark: SparkSession, data_dir: str, assume: Assumptions = DEFAULTS
 ) -> DataFrame:
     """Cut the panel, in time order, into consecutive episodes with equal numbers of rows."""
-    network = Network(spark, data_dir, assume)
-    rows = network.with_episodes(network.aligned(districts=False))
+    rows = Network(spark, data_dir, assume).aligned(districts=False, episodic=True)
     return rows.select("grid_id", "timestamp_idx", "timestamp", "episode")
 
 
@@ -123,10 +120,10 @@ def recommend_tariffs(
     out = Folder(spark, out_dir)
     signal = Network(spark, data_dir, assume).hindsight_signal()
     decisions = tariffs.recommend(signal, bandit=bandit, assume=assume)
-    recommended = decisions.select(*tariffs.RECOMMENDATION_COLUMNS)
+    recommended = decisions.select(*tariffs.RECOMMENDATION_COLUMNS, "pricing_recommendation")
     stored = out.write("hindsight_recommendations", recommended)
-    append_to_log(out, audit_log.pricing_entries(stored))
-    return stored
+    append_to_log(out, audit_log.entries(tariffs.summarize(stored), ["set_tariffs"]))
+    return stored.drop("pricing_recommendation")
 
 
 def evaluate_episodes(
@@ -137,9 +134,9 @@ def evaluate_episodes(
     Replaces ``hindsight_metrics`` and logs ``evaluate_episode`` for each episode.
     """
     out = Folder(spark, out_dir)
-    _, metrics = _decisions_and_metrics(spark, data_dir, assume)
+    metrics = _metrics(spark, data_dir, assume)
     stored = out.write("hindsight_metrics", metrics.select(*STORED_METRICS.names))
-    append_to_log(out, audit_log.monitoring_entries(stored))
+    append_to_log(out, audit_log.entries(stored, ["evaluate_episode"]))
     return stored.select(*schemas.METRICS.names)
 
 
@@ -147,5 +144,5 @@ def decision_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, assume: Assumptions = DEFAULTS
 ) -> DataFrame:
     """Append to the audit log what the demand, pricing and monitoring stages did per episode."""
-    entries = audit_log.all_entries(*_decisions_and_metrics(spark, data_dir, assume))
+    entries = audit_log.entries(_metrics(spark, data_dir, assume))
     return append_to_log(Folder(spark, out_dir), entries)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from voltfare.operators import district_reports, panel, profiles, session_reports, sessions
 from voltfare.plans.network import Network
+from voltfare.plans.preprocess import align_panel
 
 # The panel's derived measures.
 PANEL_MEASURES = (
@@ -23,9 +24,8 @@ def _measured_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how complete each column of the raw session export is."""
-    return profiles.null_profile(Network(spark, data_dir).table("charging_sessions")).drop(
-        "column_no"
-    )
+    raw = Network(spark, data_dir).table("charging_sessions")
+    return profiles.null_profile(raw).drop("column_no")
 
 
 def session_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +62,11 @@ def calibrate_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_reports.typical_sessions(Network(spark, data_dir).clean_sessions())
 
 
+def panel_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how complete each column is once the matrices, calendar and districts are aligned."""
+    return profiles.null_profile(align_panel(spark, data_dir)).drop("column_no")
+
+
 def panel_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the panel's derived measures, with exact quartiles."""
     measures = _measured_panel(spark, data_dir).select(*PANEL_MEASURES)
@@ -78,4 +83,5 @@ def panel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit each district's readings for gaps, which would otherwise pass for idle chargers."""
     network = Network(spark, data_dir)
     rows = network.aligned("price", "duration", "volume")
-    return district_reports.coverage(rows, *network.dimensions())
+    dimensions = map(network.table, ["matrix_headers", "time_slots", "districts"])
+    return district_reports.coverage(rows, *dimensions)

@@ -1,5 +1,7 @@
 """DuckDB SQL for the results of :mod:`voltfare.plans.profiling`."""
 
+from pyspark.sql.types import StructField
+
 from voltfare.plans.preprocess_sql import (
     ALIGN_PANEL,
     PREPARE_PANEL,
@@ -20,16 +22,19 @@ def _describe(table: str, columns: str) -> str:
     )
 
 
-def _nulls(name: str, kind: str) -> str:
+def _nulls(table: str, field: StructField) -> str:
+    name, kind = field.name, field.dataType.simpleString().removesuffix("_ntz")
     value = f"if(isnan({name}), NULL, {name})" if kind == "double" else name
     return f"""SELECT '{name}' AS column_name, '{kind}' AS data_type, count(*) AS row_count,
         count(*) - count({value}) AS null_count, (count({value}) = 0)::INT AS is_empty
-    FROM charging_sessions"""
+    FROM {table}"""
 
 
 SESSION_NULL_PROFILE = " UNION ALL ".join(
-    _nulls(field.name, field.dataType.simpleString().removesuffix("_ntz"))
-    for field in schemas.RAW_SESSIONS
+    _nulls("charging_sessions", field) for field in schemas.RAW_SESSIONS
+)
+PANEL_NULL_PROFILE = f"WITH panel AS ({ALIGN_PANEL}) " + " UNION ALL ".join(
+    _nulls("panel", field) for field in schemas.ALIGNED_PANEL
 )
 
 _RAW_NUMBERS = "kwh_delivered wh_per_mile kwh_requested miles_requested minutes_available"

@@ -153,7 +153,7 @@ def dynamic_vs_static(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_gain_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the hours in which the prices charged earn more or less than the flat tariff."""
     rows = Network(spark, data_dir).aligned("price", "duration", "volume", districts=False)
-    return panel_reports.revenue_gain_by_hour(panel.add_revenue(panel.add_calendar(rows)))
+    return panel_reports.revenue_gain_by_hour(panel.add_revenue(rows))
 
 
 def network_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Mapping
 from datetime import date
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 from voltfare.config import DEFAULTS, Assumptions
 from voltfare.functions.calendar import filing_day
 from voltfare.operators import matrices, panel, rolling, sessions, versions
-from voltfare.runtime import materialize
+from voltfare.plans.network import Network
+from voltfare.runtime import materialize, run_together
 from voltfare.sources import schemas
 from voltfare.sources.folder import Folder
 from voltfare.sources.partitioned import PartitionedTable, by_day, by_week
@@ -25,17 +26,23 @@ class SessionStore:
     Rows with the same ``received_at`` are one export. ``loaded_exports`` lists those done.
     """
 
+    _SCHEMA = StructType([*schemas.SESSIONS, *_EXPORT])
+
     def __init__(self, out: Folder, assume: Assumptions = DEFAULTS) -> None:
         self._out, self._assume = out, assume
-        schema = StructType([*schemas.SESSIONS, *_EXPORT])
-        self._table = PartitionedTable(out, "sessions", schema, by_week("connection_time"))
+        self._table = PartitionedTable(out, "sessions", self._SCHEMA, by_week("connection_time"))
 
     def load(self, raw: DataFrame) -> None:
         """Add the exports that are new, and recount the stations in the weeks they reach into."""
         loaded = self._out.read_or_empty("loaded_exports", _EXPORT)
         unseen = raw.join(loaded, "received_at", "anti")
-        exports = materialize(unseen.select("received_at").distinct())
-        clean = sessions.accepted(sessions.validate(unseen, self._assume))
+        accepted = sessions.accepted(sessions.validate(unseen, self._assume))
+        kept = [name for name in accepted.columns if name in self._SCHEMA.names]
+        exports, clean = run_together(
+            self._out.spark,
+            partial(materialize, unseen.select("received_at").distinct()),
+            partial(materialize, accepted.select(*kept)),
+        )
 
         def recount(stored: DataFrame, new: DataFrame) -> DataFrame:
             # A run that stopped just before recording its exports has already stored their rows.
@@ -50,12 +57,6 @@ class SessionStore:
         return self._table.read().drop("received_at")
 
 
-def tag_measures(wide: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of several matrices, or matrix streams, together; ``measure`` tells them apart."""
-    tagged = (rows.withColumn("measure", F.lit(measure)) for measure, rows in wide.items())
-    return reduce(DataFrame.unionByName, tagged)
-
-
 class MatrixStore:
     """Every matrix row received so far, filed under the day that it describes.
 
@@ -79,35 +80,31 @@ class MatrixStore:
         self._table.append(single.join(self._table.read(days), list(self._KEY), "anti"))
         return days
 
-    def matrices(self, days: Collection[date] | None = None) -> dict[str, DataFrame]:
-        """The matrix of each measure, for all days or some; rows come with their ``timestamp``."""
-        rows = self._table.read(days)
-        return {m: rows.where(F.col("measure") == m).drop("measure") for m in schemas.MEASURES}
+    def slots(self, days: Collection[date] | None = None) -> DataFrame:
+        """The occupancy rows of all days or some, with their ``timestamp``."""
+        return self._table.read(days).where(F.col("measure") == "occupancy")
+
+    def sheets(self, days: Collection[date]) -> DataFrame:
+        """The aligned wide rows of some days, with their ``timestamp``."""
+        return matrices.pivot_measures(self._table.read(days))
 
 
 class PanelStore:
     """The processed panel, fed with new and late matrix rows."""
 
-    def __init__(
-        self,
-        out: Folder,
-        headers: DataFrame,
-        time_slots: DataFrame,
-        districts: DataFrame,
-        assume: Assumptions = DEFAULTS,
-    ) -> None:
-        self._dimensions, self._assume = (headers, time_slots, districts), assume
-        self._received = MatrixStore(out, time_slots)
+    def __init__(self, out: Folder, network: Network) -> None:
+        self._districts, self._assume = network.district_headers(), network.assume
+        self._received = MatrixStore(out, network.table("time_slots"))
         self._table = PartitionedTable(out, "panel", schemas.PANEL, by_day("timestamp"))
 
     def load(self, wide: Mapping[str, DataFrame]) -> None:
         """Take in new rows of the matrices, and rebuild the days whose panel rows they change."""
-        changed = self._received.add(tag_measures(wide))
-        slots = self._received.matrices()["occupancy"]
-        stale, needed = rolling.days_affected(slots, changed, self._assume.rolling_rows)
+        received = self._received
+        changed = received.add(matrices.tag_measures(wide))
+        stale, needed = rolling.days_affected(received.slots(), changed, self._assume.rolling_rows)
         if stale:
-            inputs = {m: rows.drop("timestamp") for m, rows in self._received.matrices(needed).items()}
-            rebuilt = panel.panel_table(inputs, *self._dimensions, self._assume)
+            sheets, slots = received.sheets(needed), received.slots(needed)
+            rebuilt = panel.panel_table(sheets, slots, self._districts, self._assume)
             self._table.replace(rebuilt.where(filing_day("timestamp").isin(*stale)))
 
     def read(self) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 BROADCAST_BYTES = 10 << 20
 SMALLEST_FILE_SPLIT_BYTES = 4 << 20
+SMALLEST_TASK_BYTES = 512 << 10
 CONCURRENT_ACTIONS = 8
 
 
@@ -64,14 +65,14 @@ def broadcast_if_small(df: DataFrame, *sources: DataFrame) -> DataFrame:
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal a scan out to all cores if its files are too small for Spark to split that far.
+    """Deal a scan out to more cores if its files are too small for Spark to split that far.
 
     Worth it before steps that multiply rows. Larger inputs are returned unshuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(scan) >= cores * SMALLEST_FILE_SPLIT_BYTES:
-        return scan
-    return scan.repartition(cores, *keys)
+    size, cores = estimated_bytes(scan), scan.sparkSession.sparkContext.defaultParallelism
+    tasks = min(size // SMALLEST_TASK_BYTES, cores)
+    splits = size // SMALLEST_FILE_SPLIT_BYTES + 1
+    return scan.repartition(tasks, *keys) if tasks >= 2 * splits else scan
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from voltfare.sources.folder import require_columns
 
@@ -16,6 +16,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 
 
 def write_csv(table: DataFrame, folder: str, name: str) -> str:
@@ -34,10 +35,9 @@ def read_csv(
     Columns are matched by name. Those in ``required``, by default all, must be in the header, and
     any other that is absent is null. Empty text is null too. A value of the wrong type fails.
     """
-    options = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    header = spark.read.options(**options).csv(path)
+    header = spark.read.options(**READ_OPTIONS).csv(path)
     require_columns(header, schema.names if required is None else required, path)
-    stored = [schema[c] if c in schema.names else StructField(c, StringType()) for c in header.columns]
-    rows = spark.read.options(**options).schema(StructType(stored)).csv(path)
+    stored = [schema[f.name] if f.name in schema.names else f for f in header.schema]
+    rows = spark.read.options(**READ_OPTIONS).schema(StructType(stored)).csv(path)
     absent = {f.name: F.lit(None).cast(f.dataType) for f in schema if f.name not in header.columns}
     return rows.withColumns(absent).select(*(f"`{name}`" for name in schema.names))

@@ -14,7 +14,7 @@ from voltfare.operators import demand, matrices, panel, rolling
 from voltfare.operators.matrices import SHEET_SLOT
 from voltfare.plans.deliveries import DELIVERIES, arrival_spans
 from voltfare.plans.network import Network
-from voltfare.plans.stores import MatrixStore, tag_measures
+from voltfare.plans.stores import MatrixStore
 from voltfare.runtime import materialize, run_together
 from voltfare.sources import schemas
 from voltfare.sources.folder import Folder
@@ -67,10 +67,10 @@ def start_panel_alignment(
     headers = network.table("matrix_headers")
 
     def align(batch: DataFrame, _batch_id: int) -> None:
-        sheets = matrices.align_measures(received.matrices(received.add(batch)))
+        sheets = received.sheets(received.add(batch))
         table.replace(matrices.unpivot_sheets(sheets, headers).select(*schemas.READINGS.names))
 
-    return start(tag_measures(wide), out, "panel_alignment", align, interval)
+    return start(matrices.tag_measures(wide), out, "panel_alignment", align, interval)
 
 
 def stream_panel_alignment(
@@ -166,7 +166,7 @@ def start_district_utilization(
     occupancy: DataFrame, network: Network, out: Folder, interval: str | None = None
 ) -> StreamingQuery:
     """Add the readings of each batch to their district and clock hour in ``hourly_utilization``."""
-    headers, time_slots, districts = network.dimensions()
+    districts, time_slots = network.district_headers(), network.table("time_slots")
     table = _hourly_utilization(out)
     sums = named(
         slots=F.count("*"),
@@ -179,7 +179,7 @@ def start_district_utilization(
     def add(batch: DataFrame, batch_id: int) -> None:
         sheets = matrices.attach_time(matrices.align_measures({"occupancy": batch}), time_slots)
         timed = sheets.withColumn("hour_slot", floor_to_hour("timestamp")).dropna(subset=["timestamp"])
-        rows = matrices.unpivot_sheets(timed, matrices.attach_districts(headers, districts))
+        rows = matrices.unpivot_sheets(timed, districts)
         hours = panel.add_utilization(rows, network.assume).groupBy("grid_id", "hour_slot")
         table.merge(materialize(hours.agg(*sums)), _add_hours, batch_id=batch_id)
 
