@@ -90,7 +90,7 @@ class PartitionedTable:
                 the old one. The partitions that hold the delivered keys are then touched too.
             batch_id: Makes a repeat of the latest micro-batch do nothing.
         """
-        if batch_id is not None and f"{_BATCH}{batch_id}" in self._markers():
+        if batch_id is not None and {f"{_BATCH}{batch_id}", _PUBLISHED} <= self._markers():
             return
         affected = delivery
         if moving_key:
@@ -136,5 +136,5 @@ class PartitionedTable:
     def _mark(self, name: str) -> None:
         files.touch(self._folder.spark, self._marker(name))
 
-    def _markers(self) -> list[str]:
-        return files.matching_names(self._folder.spark, self._marker("_*"))
+    def _markers(self) -> set[str]:
+        return set(files.matching_names(self._folder.spark, self._marker("_*")))
