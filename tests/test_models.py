@@ -92,7 +92,7 @@ def test_the_demand_model_is_accurate_on_its_holdout(spark, trained):
     scores = [np.sqrt((errors**2).mean()), errors.mean(), r_squared(actual, predicted)]
     assert list(rows[["rmse", "mae", "r2"]].iloc[0]) == pytest.approx(scores, abs=5.1e-5)
     assert scores[2] > 0.9
-    saved = model_store.load(Folder(spark, out_dir), modelling.DEMAND_MODEL, demand.FEATURES)
+    saved = model_store.load(Folder(spark, out_dir), modelling.DEMAND_MODEL)
     assert saved.trees.treeWeights == [0.05] * 300
 
 

@@ -65,7 +65,7 @@ def test_episodes_are_equal_slices_of_the_sorted_rows(
 
 def test_exact_statistics_withstand_a_dominant_value_and_a_large_offset(spark, scattered):
     values = np.concatenate([np.random.default_rng(0).normal(1e9, 1, 3001), np.full(1500, 1e9 - 1)])
-    (row,) = rows_of(profiles.numeric_profile({"all": numbers(spark, [*values, None, nan])}))
+    (row,) = rows_of(profiles.numeric_profile(numbers(spark, [*values, None, nan])))
     assert row["value_count"] == len(values)
     assert row["std"] == pytest.approx(values.std(ddof=1), rel=1e-6)
     found = [row[name] for name in ("min_value", "p25", "p50", "p75", "max_value")]
@@ -73,8 +73,8 @@ def test_exact_statistics_withstand_a_dominant_value_and_a_large_offset(spark, s
 
 
 def test_columns_with_one_value_or_none_keep_their_row(spark):
-    stages = {"none": numbers(spark, [None, nan]), "one": numbers(spark, [4.0])}
-    none, one = rows_of(profiles.numeric_profile(stages), "stage")
+    table = small_frame(spark, [{"none": nan, "one": 4.0}, {}], "none double, one double")
+    none, one = rows_of(profiles.numeric_profile(table), "column_name")
     assert (none["value_count"], none["mean"], none["p50"]) == (0, None, None)
     assert (one["value_count"], one["std"], one["p25"], one["p75"]) == (1, None, 4, 4)
 

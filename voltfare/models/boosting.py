@@ -9,9 +9,10 @@ they share their passes.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import Any
 
+import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     GBTRegressionModel,
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltfare.config import Boosting
+from voltfare.functions.columns import named
 from voltfare.functions.draws import uniform
 from voltfare.functions.numeric import rounded
 from voltfare.runtime import materialize
@@ -39,66 +41,93 @@ class NoTrainingRowsError(ValueError):
     """There is nothing to fit a model on."""
 
 
-def _vector(features: Sequence[str]) -> Column:
-    return array_to_vector(F.array(*features).cast("array<double>"))
+def _at_levels(rows: DataFrame, levels: Bucketizer) -> DataFrame:
+    """The rows that have all features, with each feature's level added as a small integer."""
+    features = levels.getInputCols()
+    require_columns(rows, features, "the model's input")
+    binned = levels.transform(rows.dropna(subset=features))
+    compact = (f"smallint({name}) AS {name}" for name in levels.getOutputCols())
+    return binned.selectExpr(*(f"`{name}`" for name in rows.columns), *compact)
+
+
+def _with_vector(binned: DataFrame, levels: Bucketizer) -> DataFrame:
+    values = F.array(*levels.getOutputCols()).cast("array<double>")
+    return binned.withColumn("features", array_to_vector(values))
 
 
 @dataclass(frozen=True)
 class Regressor:
-    """A fitted ensemble and the columns that it reads."""
+    """A fitted model: how features are reduced to levels, and the trees that read those."""
 
-    features: Sequence[str]
+    levels: Bucketizer
     trees: GBTRegressionModel
 
+    @property
+    def features(self) -> list[str]:
+        """The columns that the model reads."""
+        return self.levels.getInputCols()
+
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
-        """The rows that have all features, with the prediction added as ``name``."""
-        require_columns(rows, self.features, "the table to score")
-        complete = rows.dropna(subset=list(self.features))
-        scored = self.trees.transform(complete.withColumn("features", _vector(self.features)))
-        return scored.drop("features").withColumnRenamed("prediction", name)
+        """The rows that have all features, with the prediction added as ``name``.
+
+        Walking hundreds of trees costs far more per row than a join does. So each combination of
+        levels is scored once and joined back, for which ``rows`` is read twice.
+        """
+        binned, key = _at_levels(rows, self.levels), self.levels.getOutputCols()
+        tasks = rows.sparkSession.sparkContext.defaultParallelism
+        combinations = binned.select(*key).distinct().repartition(tasks, *key)
+        scores = self.trees.transform(_with_vector(combinations, self.levels))
+        lookup = scores.select(*key, F.col("prediction").alias(name))
+        return binned.join(lookup, key, "left").drop(*key)
+
+    def predict_each(self, rows: DataFrame) -> DataFrame:
+        """:meth:`predict` in one pass without a shuffle, for rows that are few or all different."""
+        vectors = _with_vector(_at_levels(rows, self.levels), self.levels)
+        return self.trees.transform(vectors).select(*rows.columns, "prediction")
 
     def unscorable(self, rows: DataFrame) -> DataFrame:
         """The rows that :meth:`predict` leaves out."""
         return rows.where(" OR ".join(f"{name} IS NULL" for name in self.features))
 
 
-def _levels(rows: DataFrame, features: Sequence[str], boosting: Boosting) -> list[list[float]]:
-    """Up to ``boosting.levels`` evenly spread quantiles of each feature."""
-    shares = [(step + 0.5) / boosting.levels for step in range(boosting.levels)]
-    draw = uniform(boosting.seed, "levels", *rows.columns)
-    sample = rows.select(*features, draw.alias("draw")).orderBy("draw").limit(LEVEL_SAMPLE_ROWS)
-    listed = ", ".join(f"{share}D" for share in shares)
-    quantiles = sample.selectExpr(*(f"percentile_approx({f}, array({listed}))" for f in features))
-    found = quantiles.first()
-    if found[0] is None:
-        raise NoTrainingRowsError("no row has all of the model's features and its target")
-    return [sorted(set(map(float, values))) for values in found]
+def _splits(values: np.ndarray, levels: int) -> list[float]:
+    """Edges of at most ``levels`` ranges with similar shares; a common value takes only one."""
+    distinct, counts = np.unique(values.astype(float), return_counts=True)
+    gaps = np.arange(len(distinct) - 1)
+    if len(distinct) > levels:
+        mass = np.minimum(counts, len(values) / levels).cumsum()
+        gaps = np.intersect1d(gaps, np.searchsorted(mass, mass[-1] * np.arange(1, levels) / levels))
+    midpoints = np.unique((distinct[gaps] + distinct[gaps + 1]) / 2)
+    return [-np.inf, *midpoints[np.isfinite(midpoints)].tolist(), np.inf]
 
 
-def _nearest_level(feature: str, levels: Sequence[float]) -> Column:
-    """Trees split halfway between levels, so they treat a value exactly like its nearest level."""
-    branches = [f"WHEN {feature} <= {(a + b) / 2}D THEN {a}D" for a, b in pairwise(levels)]
-    return F.expr(f"CASE {' '.join(branches)} WHEN true THEN {levels[-1]}D END").alias(feature)
+def _choose_levels(rows: DataFrame, features: Sequence[str], boosting: Boosting) -> Bucketizer:
+    draw = uniform(boosting.seed, "levels", *rows.columns).alias("draw")
+    sample = rows.select(*features, draw).orderBy("draw").limit(LEVEL_SAMPLE_ROWS).toArrow()
+    if not sample.num_rows:
+        raise NoTrainingRowsError("no row has all of the model's features and its target")
+    splits = [_splits(sample[name].to_numpy(), boosting.levels) for name in features]
+    return Bucketizer(
+        # MLlib insists on two ranges even for a constant feature.
+        splitsArray=[edges if len(edges) > 2 else [-np.inf, 0.0, np.inf] for edges in splits],
+        inputCols=list(features),
+        outputCols=[f"{name}_level" for name in features],
+    )
 
 
-def _condense(
-    rows: DataFrame, features: Sequence[str], target: str, boosting: Boosting
-) -> DataFrame:
+def _condense(rows: DataFrame, levels: Bucketizer, target: str) -> DataFrame:
     """One row per combination of feature levels, with its mean target as ``residual``.
 
     The rows are laid out by their values alone, so the trees do not depend on the input order.
     """
-    levels = _levels(rows, features, boosting)
-    merged = materialize(
-        rows.groupBy(*map(_nearest_level, features, levels)).agg(
-            F.count("*").cast("double").alias("weight"), rounded(F.avg(target)).alias("residual")
-        )
-    )
+    key = levels.getOutputCols()
+    figures = named(weight=F.count("*").cast("double"), residual=rounded(F.avg(target)))
+    merged = materialize(_at_levels(rows, levels).groupBy(*key).agg(*figures))
     size, (fewest, most) = merged.count(), TASK_ROWS
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, size // fewest), size // most + 1)
-    laid_out = merged.repartition(tasks, *features).sortWithinPartitions(*features)
-    return laid_out.select(_vector(features).alias("features"), "weight", "residual")
+    laid_out = merged.repartition(tasks, *key).sortWithinPartitions(*key)
+    return _with_vector(laid_out, levels).drop(*key)
 
 
 def _as_one_model(
@@ -144,8 +173,10 @@ def _boost_in_stages(remaining: DataFrame, boosting: Boosting) -> GBTRegressionM
 def fit(rows: DataFrame, features: Sequence[str], target: str, boosting: Boosting) -> Regressor:
     """Fit boosted trees on the rows that have all features and the target; reads them twice."""
     require_columns(rows, [*features, target], "the training table")
-    merged = _condense(rows.dropna(subset=[*features, target]), features, target, boosting)
+    usable = rows.dropna(subset=[*features, target])
+    levels = _choose_levels(usable, features, boosting)
+    merged = _condense(usable, levels, target)
     if boosting.trees_per_stage > 1:
-        return Regressor(tuple(features), _boost_in_stages(merged, boosting))
+        return Regressor(levels, _boost_in_stages(merged, boosting))
     steps = {"maxIter": boosting.trees, "stepSize": boosting.learning_rate}
-    return Regressor(tuple(features), GBTRegressor(**steps, **_tree_settings(boosting)).fit(merged))
+    return Regressor(levels, GBTRegressor(**steps, **_tree_settings(boosting)).fit(merged))

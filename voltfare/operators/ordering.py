@@ -5,7 +5,7 @@ range-partitioned instead, so that order-dependent work is done per partition an
 summary row per partition has to be combined.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +26,14 @@ def sum_before(value: Column | str, window: WindowSpec) -> Column:
     return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
 
+def _sort(df: DataFrame, order: Iterable[Column | str]) -> DataFrame:
+    """Sort so that even a flood of equal keys is shared among tasks.
+
+    Ties go by the partition that a row comes from, which stays the same if a task is run again.
+    """
+    return df.withColumn("_tie", F.spark_partition_id()).orderBy(*order, "_tie").drop("_tie")
+
+
 def sorted_parts(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort ``df`` into consecutive parts of similar size.
 
@@ -34,7 +42,7 @@ def sorted_parts(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     a sample and must be the same for everything that reads it.
     """
     marks = {PART: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()}
-    return materialize(df.orderBy(*order).withColumns(marks))
+    return materialize(_sort(df, order).withColumns(marks))
 
 
 def number_rows(
@@ -63,8 +71,8 @@ def number_rows(
 
 def chronological(df: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
     """Sort by ``keys`` with nulls last; with ``limit``, preview only the first rows."""
-    ordered = df.orderBy(*map(F.asc_nulls_last, keys))
-    return ordered if limit is None else ordered.limit(limit)
+    order = [F.asc_nulls_last(key) for key in keys]
+    return _sort(df, order) if limit is None else df.orderBy(*order).limit(limit)
 
 
 def report_order(report: DataFrame, *order: Column | str) -> DataFrame:

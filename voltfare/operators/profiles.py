@@ -1,7 +1,6 @@
 """Data-quality profiles of any table: completeness, numeric summaries and value counts."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,21 +36,16 @@ def _stacked(df: DataFrame) -> DataFrame:
     return df.unpivot([], df.columns, "column_name", "value")
 
 
-def numeric_profile(stages: Mapping[str, DataFrame]) -> DataFrame:
-    """Count, mean, deviation, extremes and exact quartiles of every column of every stage.
+def numeric_profile(df: DataFrame) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of every column, in one scan.
 
     A column without values keeps its row, with a count of 0.
     """
-    by = ["stage", "column_name"]
-    labelled = (_stacked(df).withColumn("stage", F.lit(stage)) for stage, df in stages.items())
-    values = reduce(DataFrame.unionByName, labelled)
-    expected = small_frame(
-        values.sparkSession,
-        ({"stage": stage, "column_name": c} for stage, df in stages.items() for c in df.columns),
-        "stage string, column_name string",
-    )
-    described = describe(frequencies(values, "value", by), by)
-    return expected.join(F.broadcast(described), by, "left").fillna({"value_count": 0})
+    by = ["column_name"]
+    described = describe(frequencies(_stacked(df), "value", by), by)
+    listed = ({"column_name": name} for name in df.columns)
+    columns = small_frame(df.sparkSession, listed, "column_name string")
+    return columns.join(F.broadcast(described), by, "left").fillna({"value_count": 0})
 
 
 def approx_numeric_profile(

@@ -23,6 +23,7 @@ RULES = (
 )
 
 NUMERIC_COLUMNS = tuple(f.name for f in schemas.RAW_SESSIONS if f.dataType == schemas.DOUBLE)
+PROFILED_ONLY = set(schemas.RAW_SESSIONS.names) - {*schemas.SESSIONS.names, "received_at"}
 STATION_HOUR = ("station_id", "hour_slot")
 
 # First and last hour of the afternoon peak in session starts.
@@ -57,8 +58,8 @@ def typed(validated: DataFrame) -> DataFrame:
 
 
 def accepted(validated: DataFrame) -> DataFrame:
-    """The typed rows that pass every rule."""
-    return typed(validated).where(F.col("verdict") == CLEAN).drop("verdict")
+    """The typed rows that pass every rule, without the columns that are only ever profiled."""
+    return typed(validated).where(F.col("verdict") == CLEAN).drop("verdict", *PROFILED_ONLY)
 
 
 def rejected(validated: DataFrame) -> DataFrame:
@@ -184,4 +185,4 @@ def add_station_counts(sessions: DataFrame) -> DataFrame:
 
 def session_table(clean: DataFrame, assume: Assumptions = DEFAULTS) -> DataFrame:
     """The processed session table: all 37 columns for each clean session."""
-    return add_station_counts(add_row_features(clean, assume)).select(*schemas.SESSIONS.names)
+    return add_station_counts(add_row_features(clean, assume)).selectExpr(*schemas.SESSIONS.names)

@@ -23,7 +23,7 @@ from voltfare.operators import audit_log, demand, episodes
 from voltfare.operators.panel import PANEL_KEY
 from voltfare.plans.network import Network
 from voltfare.plans.pricing_run import append_to_log
-from voltfare.runtime import materialize, run_together, spread
+from voltfare.runtime import materialize, run_together
 from voltfare.sources import model_store
 from voltfare.sources.folder import Folder
 
@@ -39,10 +39,8 @@ def model_panel(network: Network, *extra_columns: str) -> DataFrame:
     return Folder(network.spark).write("model_panel", columns)
 
 
-def _fit_and_save_demand_model(panel: DataFrame, out: Folder, trees: Boosting) -> DataFrame:
-    """Store a new model and its holdout scores, and return the scores."""
-    model = demand_model.fit(panel, trees)
-    holdout = model.predict(demand_model.examples(panel, trees.seed).where("is_holdout = 1"))
+def _save_demand_model(model: Regressor, holdout: DataFrame, out: Folder) -> DataFrame:
+    """Store the scores of the predicted ``holdout`` and then the model; return the scores."""
     scores = regression_scores(holdout, demand_model.TARGET, "prediction")
     stored = out.write("demand_model_scores", scores)
     model_store.save(out, DEMAND_MODEL, model)
@@ -52,8 +50,10 @@ def _fit_and_save_demand_model(panel: DataFrame, out: Folder, trees: Boosting) -
 def load_or_fit_demand_model(panel: DataFrame, out: Folder, trees: Boosting) -> Regressor:
     """The demand model as loaded from ``out``, after fitting it on ``panel`` if none is saved."""
     if not model_store.is_saved(out, DEMAND_MODEL):
-        _fit_and_save_demand_model(panel, out, trees)
-    return model_store.load(out, DEMAND_MODEL, demand_model.FEATURES)
+        model = demand_model.fit(panel, trees)
+        holdout = demand_model.examples(panel, trees.seed).where("is_holdout = 1")
+        _save_demand_model(model, model.predict(holdout), out)
+    return model_store.load(out, DEMAND_MODEL)
 
 
 def explain_demand_model(model: Regressor, panel: DataFrame, out: Folder, seed: int) -> DataFrame:
@@ -101,13 +101,15 @@ def train_demand_model(
 ) -> DataFrame:
     """Fit and save the model of charger utilization, scoring it on a fifth of the panel.
 
-    Returns every usable row with its unclipped prediction and the holdout scores.
+    Stores every usable row with its unclipped prediction in ``demand_model_fit``, and returns
+    those rows with the holdout scores.
     """
     out, panel = Folder(spark, out_dir), model_panel(Network(spark, data_dir))
-    scores = _fit_and_save_demand_model(panel, out, trees)
-    model = model_store.load(out, DEMAND_MODEL, demand_model.FEATURES)
-    predicted = model.predict(demand_model.examples(spread(panel, *PANEL_KEY), trees.seed))
-    rows = predicted.select(*PANEL_KEY, demand_model.TARGET, "is_holdout", "prediction")
+    model = demand_model.fit(panel, trees)
+    predicted = model.predict(demand_model.examples(panel, trees.seed))
+    columns = [*PANEL_KEY, demand_model.TARGET, "is_holdout", "prediction"]
+    rows = out.write("demand_model_fit", predicted.select(*columns))
+    scores = _save_demand_model(model, rows.where("is_holdout = 1"), out)
     return _with_scores(rows, scores, ["rmse", "mae", "r2"])
 
 
@@ -120,7 +122,7 @@ def score_demand(
     """
     out, panel = Folder(spark, out_dir), model_panel(Network(spark, data_dir))
     model = load_or_fit_demand_model(panel, out, trees)
-    scored = demand_model.score(spread(panel, *PANEL_KEY), model)
+    scored = demand_model.score(panel, model)
     return out.write("scored_panel", scored.select(*demand_model.PREDICTION_COLUMNS))
 
 
@@ -138,7 +140,7 @@ def predict_demand_signal(
     network, out = Network(spark, data_dir, assume), Folder(spark, out_dir)
     panel = model_panel(network)
     model = load_or_fit_demand_model(panel, out, trees)
-    rows = episodes.label_episodes(spread(panel, *PANEL_KEY), network.episode_ends())
+    rows = episodes.label_episodes(panel, network.episode_ends())
     stored = out.write("episode_predictions", demand_model.score(rows, model, assume))
     signal = materialize(demand.signal(demand.district_hours(stored, assume=assume)))
     append_to_log(out, audit_log.entries(demand.summarize(signal), ["predict_demand"]))

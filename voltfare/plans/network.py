@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from voltfare.config import DEFAULTS, Assumptions
 from voltfare.operators import demand, episodes, matrices, panel, sessions
-from voltfare.runtime import spread
+from voltfare.runtime import run_together, spread
 from voltfare.sources.folder import Folder
 from voltfare.sources.schemas import MEASURES
 
@@ -21,10 +21,15 @@ class Network:
         self._folder = Folder(spark, data_dir)
         self._tables: dict[str, DataFrame] = {}
 
+    def open(self, *names: str) -> None:
+        """Check the schemas of several tables, side by side, and keep them ready."""
+        new = [name for name in dict.fromkeys(names) if name not in self._tables]
+        tables = run_together(self.spark, *(partial(self._folder.read, name) for name in new))
+        self._tables.update(zip(new, tables, strict=True))
+
     def table(self, name: str) -> DataFrame:
         """One raw table with its declared schema."""
-        if name not in self._tables:
-            self._tables[name] = self._folder.read(name)
+        self.open(name)
         return self._tables[name]
 
     def validated_sessions(self) -> DataFrame:
@@ -42,7 +47,9 @@ class Network:
 
     def matrices(self, measures: Iterable[str] = MEASURES) -> dict[str, DataFrame]:
         """The wide matrix of each measure."""
-        return {measure: self.table(f"{measure}_matrix") for measure in measures}
+        names = {measure: f"{measure}_matrix" for measure in measures}
+        self.open(*names.values())
+        return {measure: self._tables[name] for measure, name in names.items()}
 
     def slots(self) -> DataFrame:
         """The rows of the occupancy matrix with their ``timestamp``."""
@@ -70,6 +77,8 @@ class Network:
             districts: Whether to add the district attributes.
             episodic: Whether to add ``episode`` and drop the rows that get none.
         """
+        wanted = {"matrix_headers": True, "time_slots": timed, "districts": districts}
+        self.open(*(name for name, needed in wanted.items() if needed))
         sheets = self._sheets(*measures)
         if timed:
             sheets = panel.attach_calendar(sheets, self.table("time_slots"))

@@ -3,10 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltfare.functions.columns import named
 from voltfare.operators import district_reports, panel, profiles, session_reports, sessions
 from voltfare.plans.network import Network
 from voltfare.plans.preprocess import align_panel
 
+# The stages of cleaning: which rows reach each, and which columns are described there.
+SESSION_STAGES = {
+    "raw": ("true", sessions.NUMERIC_COLUMNS),
+    "parsed": (
+        "verdict NOT IN ('missing_value', 'bad_time')",
+        ("kwh_delivered", "session_duration_hr", "charging_duration_hr", "idle_time_hr"),
+    ),
+    "clean": (f"verdict = '{sessions.CLEAN}'", ("charger_util_rate",)),
+}
+
 # The panel's derived measures.
 PANEL_MEASURES = (
     "charger_util_rate",
@@ -33,15 +44,15 @@ def session_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The parsed stage still holds the impossible stays that the cleaning rules go on to remove.
     """
-    network = Network(spark, data_dir)
-    timed = network.validated_sessions().where("verdict NOT IN ('missing_value', 'bad_time')")
-    durations = ["session_duration_hr", "charging_duration_hr", "idle_time_hr"]
-    stages = {
-        "raw": network.table("charging_sessions").select(*sessions.NUMERIC_COLUMNS),
-        "parsed": sessions.add_durations(sessions.typed(timed)).select("kwh_delivered", *durations),
-        "clean": network.clean_sessions().select("charger_util_rate"),
-    }
-    return profiles.numeric_profile(stages)
+    rows = sessions.add_durations(sessions.typed(Network(spark, data_dir).validated_sessions()))
+    staged = (
+        f"if({reached}, {column}, NULL) AS `{stage}:{column}`"
+        for stage, (reached, columns) in SESSION_STAGES.items()
+        for column in columns
+    )
+    profile = profiles.numeric_profile(rows.selectExpr(*staged))
+    label = F.split("column_name", ":")
+    return profile.select(*named(stage=label[0], column_name=label[1]), *profile.columns[1:])
 
 
 def session_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +80,7 @@ def panel_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the panel's derived measures, with exact quartiles."""
-    measures = _measured_panel(spark, data_dir).select(*PANEL_MEASURES)
-    return profiles.numeric_profile({"panel": measures}).drop("stage")
+    return profiles.numeric_profile(_measured_panel(spark, data_dir).select(*PANEL_MEASURES))
 
 
 def approx_panel_profile(spark: SparkSession, data_dir: str, accuracy: int = 2500) -> DataFrame:

@@ -37,11 +37,10 @@ class SessionStore:
         loaded = self._out.read_or_empty("loaded_exports", _EXPORT)
         unseen = raw.join(loaded, "received_at", "anti")
         accepted = sessions.accepted(sessions.validate(unseen, self._assume))
-        kept = [name for name in accepted.columns if name in self._SCHEMA.names]
         exports, clean = run_together(
             self._out.spark,
             partial(materialize, unseen.select("received_at").distinct()),
-            partial(materialize, accepted.select(*kept)),
+            partial(materialize, accepted),
         )
 
         def recount(stored: DataFrame, new: DataFrame) -> DataFrame:

@@ -77,6 +77,8 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions concurrently and return their results in order."""
+    if len(actions) < 2:
+        return [action() for action in actions]
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

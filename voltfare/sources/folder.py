@@ -69,6 +69,12 @@ class Folder:
         """Add rows to a table, creating it if need be."""
         rows.write.mode("append").partitionBy(*partition_columns).parquet(self.path(name))
 
+    def append_new(self, name: str, rows: DataFrame, key: Iterable[str]) -> DataFrame:
+        """Add the rows whose key is not stored yet, so a repeat adds nothing; return the table."""
+        stored = self.read_or_empty(name, rows.schema)
+        self.append(name, rows.join(stored, [rows[c].eqNullSafe(stored[c]) for c in key], "anti"))
+        return self._scan(name, rows.schema)
+
     def write_partition(self, name: str, rows: DataFrame, column: str, value: object) -> DataFrame:
         """Create or replace the partition ``column=value``, and return it as stored."""
         path = f"{self.path(name)}/{column}={value}"

@@ -12,7 +12,7 @@ from voltfare.functions.columns import named
 from voltfare.functions.numeric import nan_to_null, total
 from voltfare.operators import sessions
 from voltfare.plans.deliveries import DELIVERIES, arrival_spans
-from voltfare.runtime import run_together
+from voltfare.runtime import materialize, run_together
 from voltfare.sources import schemas
 from voltfare.sources.folder import Folder
 from voltfare.sources.partitioned import PartitionedTable, by_week
@@ -92,7 +92,7 @@ def start_station_queue(
     starts = clean.select("station_id", floor_to_hour("connection_time").alias("hour_slot"))
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        table.merge(sessions.station_hours(batch), _add_counts, batch_id=batch_id)
+        table.merge(materialize(sessions.station_hours(batch)), _add_counts, batch_id=batch_id)
 
     return start(starts, out, "station_queue", count, interval)
 
