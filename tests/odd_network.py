@@ -132,7 +132,7 @@ def _plans(rng: random.Random) -> list[dict]:
             "grid_id": rng.choice([-5, 10, 11, 12, 20, 21, 2**40, 999]),
             "plan_name": rng.choice(["night", "Night", "trial"]),
             "hour": rng.choice([*range(24), 24, None]),
-            "tariff_kwh": rng.choice([*map(float, TARIFFS), 15.5, 0.0, 150.0, 1e12, -8.0, nan, None]),
+            "tariff_kwh": rng.choice([*TARIFFS, 15.5, 0, 150, 1e12, -8, nan, None]),
             "submitted_at": START + timedelta(days=rng.randrange(3)),
         }
         for _ in range(900)
@@ -146,6 +146,10 @@ def _exports() -> list[dict]:
         {"sessionID": "a", "kWhDelivered": 7.5, "userInputs": [request, {"WhPerMile": 1}]},
         {"sessionid": "wrong case", "kWhDelivered": "7.5", "userInputs": None, "extra": [1]},
         {"sessionID": "é", "connectionTime": "soon", "userInputs": []},
+        {"sessionID": 7, "kWhDelivered": "", "userInputs": [3, request], "siteID": "after"},
+        {"kWhDelivered": "NaN", "userInputs": "none", "siteID": "after"},
+        None,
+        5,
     ]
     whole = json.dumps({"_meta": {}, "_items": items})
     bodies = [
@@ -180,6 +184,7 @@ def _logger_files() -> list[dict]:
 def _runs(rng: random.Random) -> list[dict]:
     q_values = {b: {str(t): rng.uniform(-1, 1) for t in (*TARIFFS, 30)} for b in UTIL_BINS}
     q_values["low"] |= {"8": 2.0, "10": 2.0 + 1e-12, "12": None, "24": 9.0}
+    q_values["note"] = "not a bin"
     del q_values["high"]
     memory = {
         "q_values": q_values,

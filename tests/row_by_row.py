@@ -65,7 +65,11 @@ def play(
 
 def assert_headline(row: dict, expected: dict[str, float]) -> None:
     """Assert that each figure in ``row`` is ``expected`` to the decimals it is reported with."""
-    decimals = {"charger_util_change": 4, "pricing_efficiency_score": 4, "wait_reduction_minutes": 2}
+    decimals = {
+        "charger_util_change": 4,
+        "pricing_efficiency_score": 4,
+        "wait_reduction_minutes": 2,
+    }
     for name in row.keys() & expected.keys():
         slack = 0.5001 * 10 ** -decimals.get(name, 3)
         assert abs(row[name] - expected[name]) <= slack, (name, row[name], expected[name])

@@ -43,7 +43,8 @@ CLOCK_COLUMNS = {"evaluate_episodes": ["evaluated_at"], "decision_log": ["logged
 @pytest.fixture(scope="module", params=["odd", "sample", "empty"])
 def data_dir(request, odd_dir, tmp_path_factory):
     if request.param == "empty":
-        return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(odd_network.tables(), []))
+        no_rows = {name: [] for name in odd_network.tables()}
+        return write_tables(tmp_path_factory.mktemp("empty"), **no_rows)
     return odd_dir if request.param == "odd" else sample_dir("sf0.001")
 
 

@@ -10,10 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.odd_network import session
-from tests.support import column_of, rows_of
+from tests.support import column_of, rows_of, write_tables
 from voltfare import cli
 from voltfare.config import Assumptions
-from voltfare.plans import exchange, importing, preprocess, pricing
+from voltfare.plans import conversion, exchange, preprocess, pricing
 from voltfare.runtime import small_frame
 from voltfare.sources import csv_tables, raw_files, schemas
 from voltfare.sources.folder import MissingColumnsError
@@ -81,7 +81,7 @@ def test_delivered_files_become_tables_that_the_jobs_can_read(spark, tmp_path, o
         "loggers/price/a.csv": "slot,7\n3,1.25\n",
         "runs/first/pricing.json": '{"episode_count": 15}',
     }
-    listed = importing.import_files(spark, write_files(tmp_path / "in", delivered), out_dir)
+    listed = conversion.import_files(spark, write_files(tmp_path / "in", delivered), out_dir)
     assert listed.count() == 11
 
     panel = rows_of(preprocess.align_panel(spark, out_dir), "grid_id", "timestamp_idx")
@@ -98,6 +98,17 @@ def test_delivered_files_become_tables_that_the_jobs_can_read(spark, tmp_path, o
     assert set(column_of(exchange.restore_policy_state(spark, out_dir), "episode_count")) == {15}
 
 
+def test_stored_tables_export_as_csv(spark, tmp_path, out_dir):
+    row = {"sheet_id": 1, "cells": [0.5, None], "received_at": datetime(2025, 3, 9, 2, 30)}
+    data_dir = write_tables(tmp_path / "in", price_matrix=[row])
+    (listed,) = rows_of(conversion.export_csv(spark, data_dir, out_dir))
+    (part,) = Path(listed["path"]).glob("part-*")
+    assert part.read_text().splitlines() == [
+        "sheet_id,timestamp_idx,cells,received_at",
+        '1,,"[0.5,null]",2025-03-09 02:30:00.000000',
+    ]
+
+
 def test_unreadable_input_is_set_aside_with_a_reason(spark, odd_dir, out_dir):
     def set_aside(job, table, *columns):
         job(spark, odd_dir, out_dir)

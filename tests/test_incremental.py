@@ -73,7 +73,7 @@ def test_exports_load_in_any_order_and_only_once(spark, odd_dir, out_dir):
     SessionStore(out).load(raw)
     SessionStore(out).load(raw)
     assert_same_rows(SessionStore(out).read(), run_sql(incremental_sql.REFRESH_SESSIONS, odd_dir))
-    assert run_sql("FROM loaded_exports", out_dir).num_rows == len(set(column_of(raw, "received_at")))
+    assert_same_rows(run_sql("FROM loaded_exports", out_dir), raw.select("received_at").distinct())
 
 
 def test_the_panel_heals_when_rows_come_in_any_order(spark, odd_dir, out_dir):
@@ -104,9 +104,12 @@ def test_a_change_reaches_as_many_days_as_the_window_needs(spark):
     assert rolling.days_affected(slots, days(4), 36) == (days(4, 5, 7, 8), days(2, 3, 4, 5, 7, 8))
 
 
-@pytest.mark.parametrize("name", ["upsert_sessions", "upsert_tariff_plans", "publish_current_tariffs"])
+@pytest.mark.parametrize(
+    "name", ["upsert_sessions", "upsert_tariff_plans", "publish_current_tariffs"]
+)
 def test_old_deliveries_never_replace_newer_rows(spark, odd_dir, out_dir, name):
-    job, expected = getattr(incremental, name), run_sql(getattr(incremental_sql, name.upper()), odd_dir)
+    job = getattr(incremental, name)
+    expected = run_sql(getattr(incremental_sql, name.upper()), odd_dir)
     assert_same_rows(job(spark, odd_dir, out_dir, deliveries=1), expected)
     assert_same_rows(job(spark, odd_dir, out_dir, deliveries=2), expected)
 
@@ -116,4 +119,5 @@ def test_invalid_plan_entries_are_set_aside_once(spark, odd_dir, out_dir):
         incremental.upsert_tariff_plans(spark, odd_dir, out_dir, deliveries=1)
     valid = "hour < 24 AND tariff_kwh >= 0 AND NOT isnan(tariff_kwh)"
     expected = run_sql(f"FROM tariff_plans WHERE ({valid}) IS NOT TRUE", odd_dir)
-    assert_same_rows(run_sql("SELECT * EXCLUDE reason FROM rejected_plan_entries", out_dir), expected)
+    rejected = run_sql("FROM rejected_plan_entries", out_dir)
+    assert_same_rows(rejected.drop_columns("reason"), expected)

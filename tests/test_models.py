@@ -1,4 +1,4 @@
-"""Models are judged on held-out rows. Tests of the jobs around them use small ensembles."""
+"""Models are scored on held-out rows. Tests of the jobs around them use small ensembles."""
 
 from datetime import timedelta
 

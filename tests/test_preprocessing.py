@@ -121,7 +121,9 @@ def test_preprocessing_stores_ordered_tables_and_can_be_rerun(spark, odd_dir, ou
     assert "pending" in set(rejected["connection_time"])
 
 
-@pytest.mark.parametrize(("table", "column"), [("charging_sessions", "site_id"), ("districts", "cbd")])
+@pytest.mark.parametrize(
+    ("table", "column"), [("charging_sessions", "site_id"), ("districts", "cbd")]
+)
 def test_a_missing_column_fails_before_anything_is_written(spark, tmp_path, out_dir, table, column):
     data_dir = write_tables(tmp_path / "in", **odd_network.tables())
     path = Path(data_dir, f"{table}.parquet")

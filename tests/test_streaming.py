@@ -20,6 +20,9 @@ SELECT *, received_at::DATE AS arrival_date, dense_rank() OVER (ORDER BY arrival
 FROM ({preprocess_sql.PREPARE_PANEL})
 JOIN matrix_headers USING (grid_id) JOIN occupancy_matrix USING (sheet_id, timestamp_idx)
 """
+DELIVERIES = f"""
+SELECT episode, arrival_date, avg(queue_length_proxy) AS queue FROM ({DELIVERED_PANEL}) GROUP BY ALL
+"""
 DELIVERED_SIGNAL = f"""
 SELECT episode, grid_id, hour, avg(charger_util_rate) AS mean_predicted_util,
     coalesce(sum(volume), 0) AS total_volume
@@ -69,8 +72,7 @@ def test_the_tariff_stream_learns_each_delivery_once_across_a_stop(spark, odd_di
     rows = rows_of(pricing.tariff_stream(spark, odd_dir, out_dir))
     assert rows_of(pricing.tariff_stream(spark, odd_dir, out_dir)) == rows
 
-    per_day = "SELECT episode, arrival_date, avg(queue_length_proxy) AS queue FROM ({}) GROUP BY ALL"
-    days = {d["episode"]: d for d in run_sql(per_day.format(DELIVERED_PANEL), odd_dir).to_pylist()}
+    days = {day["episode"]: day for day in run_sql(DELIVERIES, odd_dir).to_pylist()}
     signal = run_sql(pricing_sql.classified(DELIVERED_SIGNAL), odd_dir).to_pylist()
     episodes = list(row_by_row.play(signal))
     for row, episode in zip(rows, episodes, strict=True):

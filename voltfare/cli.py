@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 
 from voltfare.plans import (
     backtests,
+    conversion,
     exchange,
-    importing,
     incremental,
     modelling,
     preprocess,
@@ -31,7 +31,7 @@ from voltfare.streaming import sessions as session_streams
 Job = Callable[..., DataFrame]
 
 JOB_MODULES = (
-    importing,
+    conversion,
     preprocess,
     exchange,
     profiling,

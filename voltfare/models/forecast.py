@@ -14,7 +14,7 @@ from voltfare.functions.numeric import clip, rounded
 from voltfare.models import boosting
 
 HOUR_KEY = ("grid_id", "date", "hour")
-KNOWN_AHEAD = ("day_of_week", "is_weekend", "cbd", "dynamic_pricing", "charger_count")
+KNOWN_AHEAD = ("is_weekend", "cbd", "dynamic_pricing", "charger_count")
 FEATURES = (
     "hour",
     "is_weekend",
@@ -37,14 +37,16 @@ def _past_mean(*keys: str) -> Column:
     return F.sum(F.col(TARGET) * F.col("slots")).over(earlier) / F.sum("slots").over(earlier)
 
 
-def hourly_examples(panel: DataFrame) -> DataFrame:
-    """One row per integer ``period``, district and clock hour, with features and target."""
+def hourly_examples(panel: DataFrame, **further: Column) -> DataFrame:
+    """One row per integer ``period``, district and clock hour, with features and target.
+
+    Any ``further`` aggregates of the panel rows are computed in the same pass.
+    """
     figures = named(
         **{name: F.max(name) for name in KNOWN_AHEAD},
         observed_util=F.avg("charger_util_rate"),
         slots=F.count("*"),
-        volume=F.sum("volume"),
-        queue_length_proxy=F.avg("queue_length_proxy"),
+        **further,
     )
     hours = panel.groupBy("period", *HOUR_KEY).agg(*figures).repartition("grid_id")
     overall = F.coalesce(_past_mean(), F.lit(UNKNOWN))
@@ -67,5 +69,5 @@ def predict_period(examples: DataFrame, period: int, trees: Boosting = FORECAST_
         model = boosting.fit(examples.where(F.col("period") < period), FEATURES, TARGET, trees)
     except boosting.NoTrainingRowsError:
         return ahead.limit(0).withColumn("predicted_util", F.lit(None).cast("double"))
-    predicted = model.predict(ahead, "predicted_util")
-    return predicted.withColumn("predicted_util", clip(F.col("predicted_util"), 0, 1))
+    util = clip(F.col("prediction"), 0, 1)
+    return model.predict_each(ahead).withColumn("predicted_util", util).drop("prediction")

@@ -145,7 +145,7 @@ class Backtest:
     assume: Assumptions
 
     def q_tables(self) -> DataFrame:
-        """35 rows per step: ``q`` and ``n`` after it, ``q_before`` and whether it was ``chosen``."""
+        """35 cells per step: ``chosen`` and ``q_before`` at its start, ``q`` and ``n`` after it."""
         cells = []
         for scenario, episode, before, after in self.steps:
             chosen = before.best_tariffs().items()
@@ -169,7 +169,8 @@ class Backtest:
     def decisions_with_q(self) -> DataFrame:
         """:meth:`decisions` with ``q_before``, the chosen cell's value as the episode began."""
         keys = ["scenario", "episode", "util_bin"]
-        values = self.q_tables().selectExpr(*keys, "double(tariff) AS bandit_tariff_kwh", "q_before")
+        tariff = F.col("tariff").cast("double").alias("bandit_tariff_kwh")
+        values = self.q_tables().select(*keys, tariff, "q_before")
         return self.decisions().join(F.broadcast(values), [*keys, "bandit_tariff_kwh"])
 
 

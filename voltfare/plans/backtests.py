@@ -114,7 +114,11 @@ def exploration_rate_sweep(
         for seed in range(seeds if rate else 1)
     ]
     decisions = _in_hindsight(spark, data_dir, scenarios, assume).decisions()
-    means = {"mean_reward": "reward", "mean_tariff": "bandit_tariff_kwh", "explored_share": "explored"}
+    means = {
+        "mean_reward": "reward",
+        "mean_tariff": "bandit_tariff_kwh",
+        "explored_share": "explored",
+    }
     runs = decisions.groupBy("exploration_rate", "seed").agg(
         percent_gain(F.sum("bandit_total_revenue"), F.sum("base_total_revenue")).alias("gain"),
         *(F.avg(column).alias(name) for name, column in means.items()),
@@ -146,16 +150,19 @@ def walk_forward_pricing(
     the policy, so they run side by side.
     """
     panel = Network(spark, data_dir, assume).utilization("volume", episodic=True)
-    known = panel.dropna(subset=["timestamp", "charger_count"])
-    examples = materialize(forecast.hourly_examples(known.withColumnRenamed("episode", "period")))
+    sums = {"volume": F.sum("volume"), "queue_total": F.sum("queue_length_proxy")}
+    by_period = panel.withColumnRenamed("episode", "period")
+    examples = materialize(forecast.hourly_examples(by_period, **sums))
+    hours = examples.withColumn("episode", F.col("period"))
+
     episodes = range(assume.episodes, 0, -1)
-    refits = (partial(forecast.predict_period, examples, episode, trees) for episode in episodes)
-    forecasts = reduce(DataFrame.unionByName, run_together(spark, *refits))
-    predicted = materialize(forecasts.withColumnRenamed("period", "episode"))
+    refits = (partial(forecast.predict_period, hours, episode, trees) for episode in episodes)
+    predicted = materialize(reduce(DataFrame.unionByName, run_together(spark, *refits)))
+    rows = predicted.withColumn("queue_length_proxy", F.col("queue_total") / F.col("slots"))
+    signal = demand.signal(demand.district_hours(rows, assume=assume))
 
-    signal = demand.signal(demand.district_hours(predicted, assume=assume))
     run = backtest(signal, [Scenario(bandit, assume.elasticity)], assume=assume)
-    metrics = evaluation.episode_metrics(run.decisions(), demand.panel_queue(panel), assume)
+    metrics = evaluation.episode_metrics(run.decisions(), demand.mean_queue(hours), assume)
     errors = regression_scores(predicted, forecast.TARGET, "predicted_util", ["episode"])
     report = metrics.join(errors, "episode").selectExpr(
         "episode", "decisions", "rmse AS forecast_rmse", "r2 AS forecast_r2", *HEADLINE_FIGURES

@@ -1,8 +1,9 @@
-"""The job that turns a folder of delivered files into the raw tables that all others read."""
+"""Jobs that convert between Parquet tables and the CSV and JSON files of other systems."""
 
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voltfare.operators.matrices import number_calendar
 from voltfare.runtime import small_frame
@@ -69,3 +70,19 @@ def import_files(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     out, tables = Folder(spark, out_dir), dict(_tables(spark, data_dir))
     sizes = ({"table": name, "rows": out.write(name, df).count()} for name, df in tables.items())
     return small_frame(spark, sizes, "table string, rows bigint")
+
+
+def export_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every table of ``data_dir`` as ``<table>.csv``, and list each with its path.
+
+    Use it on the output folder of any job. Nested columns are written as JSON text.
+    """
+    stored, out = Folder(spark, data_dir), Folder(spark, out_dir)
+
+    def export(name: str) -> dict[str, str]:
+        table = spark.read.parquet(stored.path(name))
+        nested = {c: F.to_json(c) for c, kind in table.dtypes if kind.endswith(">")}
+        path = csv_tables.write_csv(table.withColumns(nested), out.root, name)
+        return {"table": name, "path": path}
+
+    return small_frame(spark, map(export, stored.names()), "table string, path string")

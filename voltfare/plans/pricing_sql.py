@@ -178,7 +178,8 @@ _ZONE_COLUMNS = ", ".join(
     for name in schemas.ZONE_FIGURES.names
 )
 _EPISODE_QUEUE = f"""
-SELECT mean FROM (SELECT episode, avg(queue_length_proxy) AS mean FROM ({_EPISODE_PANEL}) GROUP BY 1)
+SELECT mean
+FROM (SELECT episode, avg(queue_length_proxy) AS mean FROM ({_EPISODE_PANEL}) GROUP BY 1)
 WHERE episode = sums.episode
 """
 EPISODE_METRICS = f"""

@@ -5,7 +5,9 @@ from voltfare.plans.rounding_sql import half_even
 
 _SESSIONS, _PANEL = f"({PREPARE_SESSIONS})", f"({PREPARE_PANEL})"
 _TIMED = f"(SELECT * FROM {_PANEL} WHERE timestamp IS NOT NULL)"
-_DAY_ORDER = "list_position(['night', 'morning', 'afternoon', 'evening', 'late_night'], time_of_day)"
+_DAY_ORDER = (
+    "list_position(['night', 'morning', 'afternoon', 'evening', 'late_night'], time_of_day)"
+)
 _DAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
 
 
@@ -194,7 +196,8 @@ SELECT grid_id, min(timestamp) AS spell_start, max(timestamp) + INTERVAL 5 MINUT
     max(queue_length_proxy) AS max_queue, avg(price) AS mean_price
 FROM (
     SELECT *,
-        epoch(timestamp) - 300 * row_number() OVER (PARTITION BY grid_id ORDER BY timestamp) AS spell
+        epoch(timestamp) - 300 * row_number() OVER (PARTITION BY grid_id ORDER BY timestamp)
+            AS spell
     FROM {_TIMED} WHERE is_congested = 1)
 GROUP BY grid_id, spell
 """

@@ -35,6 +35,11 @@ class Folder:
         """Where the table is stored."""
         return f"{self.root}/{name}.parquet"
 
+    def names(self) -> list[str]:
+        """The tables in the folder."""
+        found = files.matching_names(self.spark, self.path("*"))
+        return sorted(name.removesuffix(".parquet") for name in found)
+
     def has(self, name: str) -> bool:
         """Whether the table exists."""
         return files.exists(self.spark, self.path(name))

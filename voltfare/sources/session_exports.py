@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltfare.functions.text import is_json, parse_json
+from voltfare.functions.text import is_json, json_fields, parse_json
 from voltfare.sources.schemas import RAW_SESSIONS
 
 # Field names of an exported session and of a customer's request, with the columns they fill.
@@ -31,23 +31,27 @@ def _declared(fields: dict[str, str]) -> str:
     return ", ".join(f"{f} {RAW_SESSIONS[c].dataType.simpleString()}" for f, c in fields.items())
 
 
-EXPORT_SCHEMA = (
-    f"_items array<struct<{_declared(SESSION_FIELDS)}, "
-    f"userInputs array<struct<{_declared(REQUEST_FIELDS)}>>>>"
-)
+# Arrays are taken apart as text and each element is parsed by itself, because a single element
+# of the wrong kind would otherwise cost Spark the whole array.
+EXPORT_SCHEMA = "_items array<string>"
+SESSION_SCHEMA = f"{_declared(SESSION_FIELDS)}, userInputs array<string>"
+REQUEST_SCHEMA = _declared(REQUEST_FIELDS)
 
 
 def flatten(exports: DataFrame) -> DataFrame:
     """One uncleaned row per exported session, with the first of its customer requests."""
-    items = F.posexplode(parse_json("body", EXPORT_SCHEMA)["_items"]).alias("place", "item")
-    requests = F.col("item.userInputs")
-    first_request = F.get(requests, 0)
-    return exports.select("export_id", items).select(
+    items = F.posexplode(parse_json("body", EXPORT_SCHEMA)["_items"]).alias("place", "text")
+    parsed = (
+        exports.select("export_id", items)
+        .withColumn("item", json_fields("text", SESSION_SCHEMA))
+        .withColumn("request", json_fields(F.get("item.userInputs", 0), REQUEST_SCHEMA))
+    )
+    return parsed.select(
         "export_id",
         (F.col("place") + 1).alias("item_no"),
         *(F.col(f"item.{field}").alias(column) for field, column in SESSION_FIELDS.items()),
-        F.coalesce(F.array_size(requests), F.lit(0)).alias("input_count"),
-        *(first_request[field].alias(column) for field, column in REQUEST_FIELDS.items()),
+        F.coalesce(F.array_size("item.userInputs"), F.lit(0)).alias("input_count"),
+        *(F.col(f"request.{field}").alias(column) for field, column in REQUEST_FIELDS.items()),
     )
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from voltfare.config import DEFAULTS, Assumptions
 from voltfare.functions.calendar import floor_to_hour
 from voltfare.functions.columns import named
 from voltfare.operators import demand, matrices, panel, rolling
@@ -88,14 +87,14 @@ def stream_panel_alignment(
     return _aligned_readings(out).read()
 
 
-def drop_overtaken(rows: DataFrame) -> DataFrame:
+def _drop_overtaken(rows: DataFrame) -> DataFrame:
     """Leave out the matrix rows for which a later time of their sheet was received earlier.
 
     The window has a row per upload of a sheet, so the calendar bounds it.
     """
-    upload = ["sheet_id", "received_at"]
+    upload = ["sheet_id", BATCH, "received_at"]
     uploads = rows.groupBy(*upload).agg(F.max("timestamp").alias("newest"))
-    sheet = Window.partitionBy("sheet_id").orderBy("received_at")
+    sheet = Window.partitionBy("sheet_id").orderBy(BATCH, "received_at")
     reached = F.max("newest").over(sheet.rowsBetween(Window.unboundedPreceding, -1))
     marked = rows.join(uploads.select(*upload, reached.alias("reached")), upload)
     return marked.where("reached IS NULL OR timestamp >= reached").drop("reached")
@@ -110,13 +109,16 @@ def start_rolling_volume(
     dropped. Each batch leaves the last rows of every sheet in ``sheet_tails`` for the next.
     """
     headers, window_rows = network.table("matrix_headers"), network.assume.rolling_rows
-    timed = matrices.attach_time(volume, network.table("time_slots")).dropna(subset=["timestamp"])
-    newest_first = Window.partitionBy("sheet_id").orderBy(F.desc("timestamp"), F.desc("timestamp_idx"))
+    sheets = volume.withColumnRenamed("cells", "volume")
+    timed = matrices.attach_time(sheets, network.table("time_slots")).dropna(subset="timestamp")
+    newest_first = Window.partitionBy("sheet_id").orderBy(
+        F.desc("timestamp"), F.desc("timestamp_idx")
+    )
 
     def extend(batch: DataFrame, batch_id: int) -> None:
         tails = out.read_or_empty("sheet_tails", SHEET_TAILS).where(F.col(BATCH) == batch_id - 1)
         unseen = batch.join(tails, list(SHEET_SLOT), "anti").withColumn(BATCH, F.lit(batch_id))
-        rows = materialize(drop_overtaken(tails.unionByName(unseen)))
+        rows = materialize(_drop_overtaken(tails.unionByName(unseen)))
         averaged = rolling.unpivot_with_rolling_volume(rows, rows, headers, window_rows)
         new_values = averaged.where(F.col(BATCH) == batch_id).select(*ROLLING_VOLUME.names)
         aged = rows.withColumn("age", F.row_number().over(newest_first))
@@ -128,7 +130,7 @@ def start_rolling_volume(
             partial(write, "sheet_tails", new_tails),
         )
 
-    return start(timed.withColumnRenamed("cells", "volume"), out, "rolling_volume", extend, interval)
+    return start(timed, out, "rolling_volume", extend, interval)
 
 
 def stream_rolling_volume(
@@ -178,8 +180,8 @@ def start_district_utilization(
 
     def add(batch: DataFrame, batch_id: int) -> None:
         sheets = matrices.attach_time(matrices.align_measures({"occupancy": batch}), time_slots)
-        timed = sheets.withColumn("hour_slot", floor_to_hour("timestamp")).dropna(subset=["timestamp"])
-        rows = matrices.unpivot_sheets(timed, districts)
+        timed = sheets.withColumn("hour_slot", floor_to_hour("timestamp"))
+        rows = matrices.unpivot_sheets(timed.dropna(subset="timestamp"), districts)
         hours = panel.add_utilization(rows, network.assume).groupBy("grid_id", "hour_slot")
         table.merge(materialize(hours.agg(*sums)), _add_hours, batch_id=batch_id)
 
