@@ -101,7 +101,8 @@ def test_a_change_reaches_as_many_days_as_the_window_needs(spark):
         for n in range(count)
     )
     slots = small_frame(spark, rows, "sheet_id bigint, timestamp timestamp_ntz")
-    assert rolling.days_affected(slots, days(4), 36) == (days(4, 5, 7, 8), days(2, 3, 4, 5, 7, 8))
+    daily = rolling.daily_counts(slots)
+    assert rolling.days_affected(daily, days(4), 36) == (days(4, 5, 7, 8), days(2, 3, 4, 5, 7, 8))
 
 
 @pytest.mark.parametrize(

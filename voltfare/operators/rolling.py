@@ -70,15 +70,20 @@ def unpivot_with_rolling_volume(
     return averaged.where(F.col("block") == own_block).drop("block", "slot_no")
 
 
+def daily_counts(slots: DataFrame) -> DataFrame:
+    """The ``count`` of slots per sheet and ``date``, which is null for untimed slots."""
+    return slots.groupBy("sheet_id", F.to_date("timestamp").alias("date")).count()
+
+
 def days_affected(
-    slots: DataFrame, changed: Collection[date], window_rows: int
+    daily: DataFrame, changed: Collection[date], window_rows: int
 ) -> tuple[set[date], set[date]]:
     """Which days go stale when the ``changed`` days do, and which are needed to rebuild them.
 
-    The window counts rows, so in a sheet with gaps it reaches across any number of days. This
-    is worked out from the number of ``slots`` per sheet and day.
+    The window counts rows, so in a sheet with gaps it reaches across any number of days. How far
+    follows from the :func:`daily_counts` of the whole history.
     """
-    counts = slots.groupBy("sheet_id", filing_day("timestamp").alias("day")).count()
+    counts = daily.withColumn("day", filing_day("date"))
 
     def within_reach(days: Collection[date], direction: Column) -> set[date]:
         sheet = Window.partitionBy("sheet_id").orderBy(direction)

@@ -57,6 +57,7 @@ class Network:
 
     def district_headers(self) -> DataFrame:
         """The matrix headers with the attributes of their districts."""
+        self.open("matrix_headers", "districts")
         return matrices.attach_districts(self.table("matrix_headers"), self.table("districts"))
 
     def episode_ends(self) -> list[episodes.EpisodeEnd]:

@@ -18,6 +18,7 @@ from voltfare.sources.folder import Folder
 from voltfare.sources.partitioned import PartitionedTable, by_day, by_week
 
 _EXPORT = schemas.subset(schemas.RAW_SESSIONS, "received_at")
+_SHEET_DAYS = schemas.struct(sheet_id=schemas.LONG, date=schemas.DATE, count=schemas.LONG)
 
 
 class SessionStore:
@@ -89,18 +90,23 @@ class MatrixStore:
 
 
 class PanelStore:
-    """The processed panel, fed with new and late matrix rows."""
+    """The processed panel, fed with new and late matrix rows.
+
+    ``sheet_days`` counts each sheet's rows per day, so that a load never scans the history.
+    """
 
     def __init__(self, out: Folder, network: Network) -> None:
         self._districts, self._assume = network.district_headers(), network.assume
         self._received = MatrixStore(out, network.table("time_slots"))
+        self._counts = PartitionedTable(out, "sheet_days", _SHEET_DAYS, by_day("date"))
         self._table = PartitionedTable(out, "panel", schemas.PANEL, by_day("timestamp"))
 
     def load(self, wide: Mapping[str, DataFrame]) -> None:
         """Take in new rows of the matrices, and rebuild the days whose panel rows they change."""
-        received = self._received
+        received, window_rows = self._received, self._assume.rolling_rows
         changed = received.add(matrices.tag_measures(wide))
-        stale, needed = rolling.days_affected(received.slots(), changed, self._assume.rolling_rows)
+        self._counts.replace(rolling.daily_counts(received.slots(changed)))
+        stale, needed = rolling.days_affected(self._counts.read(), changed, window_rows)
         if stale:
             sheets, slots = received.sheets(needed), received.slots(needed)
             rebuilt = panel.panel_table(sheets, slots, self._districts, self._assume)

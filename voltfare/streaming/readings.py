@@ -30,6 +30,7 @@ SHEET_TAILS = schemas.struct(
     volume=schemas.MATRIX["cells"].dataType,
     received_at=schemas.TIME,
     batch_id=schemas.LONG,
+    turn=schemas.INT,
 )
 
 # The last three columns are the sums to which later batches add.
@@ -107,6 +108,7 @@ def start_rolling_volume(
 
     A value once written never changes, so a reading that comes after a newer one of its sheet is
     dropped. Each batch leaves the last rows of every sheet in ``sheet_tails`` for the next.
+    Batches take turns on its two partitions, so a repeated batch still finds what it started from.
     """
     headers, window_rows = network.table("matrix_headers"), network.assume.rolling_rows
     sheets = volume.withColumnRenamed("cells", "volume")
@@ -116,18 +118,20 @@ def start_rolling_volume(
     )
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        tails = out.read_or_empty("sheet_tails", SHEET_TAILS).where(F.col(BATCH) == batch_id - 1)
-        unseen = batch.join(tails, list(SHEET_SLOT), "anti").withColumn(BATCH, F.lit(batch_id))
+        both_turns = out.read_or_empty("sheet_tails", SHEET_TAILS)
+        tails = both_turns.where(F.col("turn") != batch_id % 2).drop("turn")
+        numbered = batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+        unseen = numbered.join(tails, list(SHEET_SLOT), "anti")
         rows = materialize(_drop_overtaken(tails.unionByName(unseen)))
+
         averaged = rolling.unpivot_with_rolling_volume(rows, rows, headers, window_rows)
         new_values = averaged.where(F.col(BATCH) == batch_id).select(*ROLLING_VOLUME.names)
         aged = rows.withColumn("age", F.row_number().over(newest_first))
-        new_tails = aged.where(F.col("age") <= window_rows).drop("age", BATCH)
-        write = partial(out.write_partition, column=BATCH, value=batch_id)
+        new_tails = aged.where(F.col("age") <= window_rows).drop("age")
         run_together(
             out.spark,
-            partial(write, "rolling_volume", new_values),
-            partial(write, "sheet_tails", new_tails),
+            partial(out.write_partition, "rolling_volume", new_values, BATCH, batch_id),
+            partial(out.write_partition, "sheet_tails", new_tails, "turn", batch_id % 2),
         )
 
     return start(timed, out, "rolling_volume", extend, interval)
