@@ -10,7 +10,7 @@ from tests import odd_network
 from tests.support import assert_same_rows, column_of, rows_of, run_sql, sample_dir, write_tables
 from voltfare.config import Assumptions, Boosting
 from voltfare.models import attribution, boosting, demand, revenue
-from voltfare.models.validation import regression_scores
+from voltfare.models.validation import regression_scores, sample
 from voltfare.plans import backtests, modelling, preprocess_sql, pricing_sql
 from voltfare.plans.network import Network
 from voltfare.sources import model_store
@@ -72,7 +72,7 @@ def test_fitting_fails_clearly_without_a_feature_or_without_rows(synthetic):
 
 def test_shapley_values_recover_an_additive_effect(synthetic):
     model = boosting.fit(synthetic, ["a", "b", "constant"], "y", SMALL)
-    explained = attribution.sample(synthetic, ["id"], 40, seed=1)
+    explained = sample(synthetic, ["id"], 40, seed=1)
     values = attribution.shapley_values(model, explained, synthetic, ["id"], seed=1)
     assert column_of(attribution.importance(values), "feature") == ["a", "b", "constant"]
     rows = values.toPandas().pivot(index="id", columns="feature", values="shap_value")

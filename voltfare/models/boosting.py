@@ -2,9 +2,9 @@
 
 MLlib makes one pass per tree level, which is 1,800 passes for 300 trees of depth 6. Two things
 make that affordable. Trees tell only a few levels of each feature apart, so rows that agree on
-all levels are merged beforehand into one weighted row; under squared loss this changes no split.
-And trees are grown in stages of several at a time, as a forest on the current residuals, so that
-they share their passes.
+all levels are merged beforehand into one weighted row; under squared loss that changes no split's
+gain, though row sampling then picks among merged rows. And trees are grown in stages of several
+at a time, as a forest on the current residuals, so that they share their passes.
 """
 
 from collections.abc import Sequence
@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from voltfare.config import Boosting
 from voltfare.functions.columns import named
-from voltfare.functions.draws import uniform
 from voltfare.functions.numeric import rounded
+from voltfare.models.validation import sample
 from voltfare.runtime import materialize
 from voltfare.sources.folder import require_columns
 
@@ -102,11 +102,10 @@ def _splits(values: np.ndarray, levels: int) -> list[float]:
 
 
 def _choose_levels(rows: DataFrame, features: Sequence[str], boosting: Boosting) -> Bucketizer:
-    draw = uniform(boosting.seed, "levels", *rows.columns).alias("draw")
-    sample = rows.select(*features, draw).orderBy("draw").limit(LEVEL_SAMPLE_ROWS).toArrow()
-    if not sample.num_rows:
+    drawn = sample(rows, rows.columns, LEVEL_SAMPLE_ROWS, boosting.seed).select(*features).toArrow()
+    if not drawn.num_rows:
         raise NoTrainingRowsError("no row has all of the model's features and its target")
-    splits = [_splits(sample[name].to_numpy(), boosting.levels) for name in features]
+    splits = [_splits(drawn[name].to_numpy(), boosting.levels) for name in features]
     return Bucketizer(
         # MLlib insists on two ranges even for a constant feature.
         splitsArray=[edges if len(edges) > 2 else [-np.inf, 0.0, np.inf] for edges in splits],

@@ -1,4 +1,4 @@
-"""Holding rows out of a fit and scoring predictions against the truth."""
+"""Drawing holdouts and samples, and scoring predictions against the truth."""
 
 from collections.abc import Sequence
 
@@ -19,6 +19,17 @@ def mark_holdout(
     return rows.withColumn("is_holdout", flag(uniform(seed, "holdout", *key) < share))
 
 
+def sample(rows: DataFrame, key: Sequence[str], size: int, seed: int) -> DataFrame:
+    """A random ``size`` of the rows, or all if there are fewer; the same for any input order.
+
+    A limit alone would have every task send ``size`` candidates to a single one. So the rows are
+    first thinned out to a number that is small, yet too large ever to fall short in practice.
+    """
+    share = (2 * size + 100) / max(rows.count(), 1)
+    drawn = rows.withColumn("draw", uniform(seed, "sample", *key)).where(F.col("draw") < share)
+    return drawn.orderBy("draw", *key).limit(size).drop("draw")
+
+
 def regression_scores(
     rows: DataFrame, actual: str, predicted: str, by: Sequence[str] = (), decimals: int = 4
 ) -> DataFrame:

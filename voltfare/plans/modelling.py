@@ -18,7 +18,7 @@ from voltfare.config import (
 from voltfare.models import attribution, forecast, revenue
 from voltfare.models import demand as demand_model
 from voltfare.models.boosting import Regressor
-from voltfare.models.validation import regression_scores
+from voltfare.models.validation import regression_scores, sample
 from voltfare.operators import audit_log, demand, episodes
 from voltfare.operators.panel import PANEL_KEY
 from voltfare.plans.network import Network
@@ -34,7 +34,7 @@ TEST_DAYS = 3
 
 
 def model_panel(network: Network, *extra_columns: str) -> DataFrame:
-    """The demand model's columns, stored for the while because a fit reads them several times."""
+    """The demand model's columns, in a scratch table because a fit reads them several times."""
     columns = network.demand_panel().select(*demand_model.PANEL_COLUMNS, *extra_columns)
     return Folder(network.spark).write("model_panel", columns)
 
@@ -60,8 +60,8 @@ def explain_demand_model(model: Regressor, panel: DataFrame, out: Folder, seed:
     """Store ``shapley_values`` and ``feature_importance``, and return them joined."""
     examples = demand_model.examples(panel, seed)
     holdout, training = examples.where("is_holdout = 1"), examples.where("is_holdout = 0")
-    sample = materialize(attribution.sample(holdout, PANEL_KEY, attribution.EXPLAINED_ROWS, seed))
-    values = attribution.shapley_values(model, sample, training, PANEL_KEY, seed)
+    explained = materialize(sample(holdout, PANEL_KEY, attribution.EXPLAINED_ROWS, seed))
+    values = attribution.shapley_values(model, explained, training, PANEL_KEY, seed)
     stored = out.write("shapley_values", values)
     ranking = out.write("feature_importance", attribution.importance(stored))
     return stored.join(ranking, "feature").select(*stored.columns, *ranking.columns[1:])
