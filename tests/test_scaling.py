@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_network import START, session, slot
-from tests.support import column_of, write_tables
+from tests.support import assert_same_rows, column_of, write_tables
 from voltfare import runtime
-from voltfare.operators import ordering, versions
+from voltfare.operators import ordering, skew, versions
 from voltfare.plans import preprocess, pricing, reports
 from voltfare.plans.network import Network
 
@@ -52,6 +52,18 @@ def test_a_flood_of_copies_is_sorted_by_many_tasks(spark, scattered):
     assert largest_task_share(runtime.materialize(ordering.chronological(rows, ["time"]))) < 0.25
 
 
+@pytest.mark.parametrize("salted_keys", [1, skew.SALTED_KEYS])
+def test_hot_and_null_keys_are_joined_by_many_tasks(spark, scattered, monkeypatch, salted_keys):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
+    monkeypatch.setattr(skew, "SALTED_KEYS", salted_keys)
+    key = "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id % 50 END AS key"
+    rows = spark.range(0, 30_000, 1, 32).selectExpr(key)
+    counts = rows.groupBy("key").count()
+    joined = runtime.materialize(skew.join_back(rows, counts, ["key"], "count"))
+    assert_same_rows(joined, rows.join(counts, "key", "left"))
+    assert largest_task_share(joined) < 0.25
+
+
 def test_one_district_with_all_rows_is_averaged_by_many_tasks(spark, tmp_path, scattered):
     rows = [
         {"sheet_id": 1, "timestamp_idx": n, "cells": [float(n)], "received_at": START}

@@ -27,6 +27,7 @@ from voltfare.config import Boosting
 from voltfare.functions.columns import named
 from voltfare.functions.numeric import rounded
 from voltfare.models.validation import sample
+from voltfare.operators.skew import join_back
 from voltfare.runtime import materialize
 from voltfare.sources.folder import require_columns
 
@@ -75,10 +76,10 @@ class Regressor:
         """
         binned, key = _at_levels(rows, self.levels), self.levels.getOutputCols()
         tasks = rows.sparkSession.sparkContext.defaultParallelism
-        combinations = binned.select(*key).distinct().repartition(tasks, *key)
-        scores = self.trees.transform(_with_vector(combinations, self.levels))
-        lookup = scores.select(*key, F.col("prediction").alias(name))
-        return binned.join(lookup, key, "left").drop(*key)
+        combinations = binned.groupBy(*key).agg(F.count("*").alias("_rows"))
+        vectors = _with_vector(combinations.repartition(tasks, *key), self.levels)
+        scores = self.trees.transform(vectors).selectExpr(*key, "_rows", f"prediction AS {name}")
+        return join_back(binned, scores, key, "_rows").drop(*key, "_rows")
 
     def predict_each(self, rows: DataFrame) -> DataFrame:
         """:meth:`predict` in one pass without a shuffle, for rows that are few or all different."""

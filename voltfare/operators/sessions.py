@@ -7,6 +7,7 @@ from voltfare.config import DEFAULTS, Assumptions
 from voltfare.functions import calendar
 from voltfare.functions.columns import evaluated_once, named
 from voltfare.functions.numeric import clip, flag, nan_to_null, ratio_or_zero
+from voltfare.operators.skew import join_back
 from voltfare.sources import schemas
 
 CLEAN = "ok"
@@ -168,14 +169,14 @@ def add_station_counts(sessions: DataFrame) -> DataFrame:
     """Add, or recompute, how busy each session's station is in its hour and on its day.
 
     The counts are aggregated first and joined back, because a window would put a hub's whole
-    day into one task, whereas Spark splits a skewed join. The window below spans 24 rows at most.
+    day into one task. The window below spans 24 rows at most.
     """
     same_day = Window.partitionBy("station_id", F.to_date("hour_slot"))
     counts = station_hours(sessions).withColumn(
         "daily_sessions", F.sum("queue_length_proxy").over(same_day)
     )
     uncounted = sessions.drop("queue_length_proxy", "daily_sessions")
-    return uncounted.join(counts, list(STATION_HOUR), "left").withColumns(
+    return join_back(uncounted, counts, STATION_HOUR, "queue_length_proxy").withColumns(
         {
             "is_congested": has_queue(F.col("queue_length_proxy")),
             "occupancy_density": F.col("daily_sessions") / 24,
