@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltfare.runtime import materialize
+
 ROWS_PER_SALT = 10_000
 MAX_SALTS = 4096
 
@@ -26,7 +28,7 @@ def join_back(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str
         size: The column of ``groups`` that says how many of ``rows`` have the key.
     """
     salts = F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(MAX_SALTS)).cast("int")
-    sized = materialize(groups.withColumn("_salts", salts))
+    sized = materialize(groups.dropna(subset=list(keys)).withColumn("_salts", salts))
     largest = sized.where("_salts > 1").orderBy(F.desc(size), *keys).limit(SALTED_KEYS)
     copies = sized.withColumn("_salt", F.explode(F.expr("sequence(0, _salts - 1)"))).drop("_salts")
 
