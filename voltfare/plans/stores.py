@@ -80,8 +80,8 @@ class MatrixStore:
         self._table.append(single.join(self._table.read(days), list(self._KEY), "anti"))
         return days
 
-    def slots(self, days: Collection[date] | None = None) -> DataFrame:
-        """The occupancy rows of all days or some, with their ``timestamp``."""
+    def slots(self, days: Collection[date]) -> DataFrame:
+        """The occupancy rows of some days, with their ``timestamp``."""
         return self._table.read(days).where(F.col("measure") == "occupancy")
 
     def sheets(self, days: Collection[date]) -> DataFrame:
