@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.odd_network import START, session, slot
 from tests.support import assert_same_rows, column_of, write_tables
 from voltfare import runtime
-from voltfare.operators import ordering, skew, versions
+from voltfare.operators import matrices, ordering, skew, versions
 from voltfare.plans import preprocess, pricing, reports
 from voltfare.plans.network import Network
 
@@ -89,6 +89,18 @@ def test_districts_are_broadcast_only_while_they_are_small(spark, odd_dir, scatt
     assert "Broadcast" not in physical_plan(preprocess.align_panel(spark, odd_dir))
 
 
+def test_one_sheet_with_all_rows_is_unpivoted_by_many_tasks(spark, scattered, monkeypatch):
+    sheets = spark.range(60_000).selectExpr(
+        "1L AS sheet_id", "id AS timestamp_idx", "array(1D, 2D) AS volume"
+    )
+    headers = spark.range(1, 3).selectExpr("1L AS sheet_id", "id AS grid_id", "int(id) AS cell_no")
+    expected = matrices.unpivot_sheets(sheets, headers)
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
+    rows = runtime.materialize(matrices.unpivot_sheets(sheets, headers))
+    assert_same_rows(rows, expected)
+    assert largest_task_share(rows) < 0.3
+
+
 def test_a_job_needs_only_the_tables_it_reads(spark, tmp_path):
     data_dir = write_tables(tmp_path, charging_sessions=[session()])
     assert column_of(reports.sessions_by_hour(spark, data_dir), "sessions") == [1]

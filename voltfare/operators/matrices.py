@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from voltfare.functions.numeric import nan_to_null
 from voltfare.operators.ordering import number_rows
-from voltfare.runtime import broadcast_if_small
+from voltfare.runtime import is_small
 from voltfare.sources import schemas
 
 SHEET_SLOT = ("sheet_id", "timestamp_idx")
@@ -22,6 +22,9 @@ SHEET_SLOT = ("sheet_id", "timestamp_idx")
 # together lets hourly aggregates shrink before the next shuffle, yet no sheet fills one task.
 SLOTS_TOGETHER = 288
 
+# Tasks that share a sheet's history when the headers are too many to broadcast.
+SHEET_SALTS = 64
+
 
 def number_calendar(parts: DataFrame) -> DataFrame:
     """Add ``timestamp_idx`` to a calendar that comes without it: from 1, in time order."""
@@ -79,15 +82,22 @@ def attach_districts(headers: DataFrame, districts: DataFrame) -> DataFrame:
     """
     measured = [field.name for field in schemas.DISTRICTS if field.dataType == schemas.DOUBLE]
     attributes = districts.withColumns({name: nan_to_null(name) for name in measured})
-    return broadcast_if_small(headers.join(attributes, "grid_id", "left"), headers, districts)
+    return headers.join(attributes, "grid_id", "left")
 
 
 def unpivot_sheets(sheets: DataFrame, headers: DataFrame) -> DataFrame:
     """One row per wide row and header of its sheet, each measure reduced to that header's cell.
 
-    A cell that is absent or NaN becomes null.
+    A cell that is absent or NaN becomes null. Headers that are too many to broadcast are copied
+    for each salt, so that the runs of slots of one sheet expand in different tasks.
     """
     place = F.col("cell_no") - 1
     measures = [name for name in sheets.columns if name in schemas.MEASURES]
     cells = {measure: nan_to_null(F.get(measure, place)) for measure in measures}
-    return sheets.join(headers, "sheet_id").withColumns(cells).drop("sheet_id", "cell_no")
+    if is_small(headers):
+        rows = sheets.join(F.broadcast(headers), "sheet_id")
+    else:
+        salt = F.pmod(F.hash(F.expr(f"timestamp_idx DIV {SLOTS_TOGETHER}")), SHEET_SALTS)
+        copies = headers.withColumn("salt", F.explode(F.lit(list(range(SHEET_SALTS)))))
+        rows = sheets.withColumn("salt", salt).join(copies, ["sheet_id", "salt"])
+    return rows.withColumns(cells).drop("sheet_id", "cell_no", "salt")

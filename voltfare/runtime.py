@@ -1,5 +1,6 @@
 """Helpers for running on a cluster: shared scratch space, size checks and concurrent actions."""
 
+import hashlib
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -59,9 +60,22 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def broadcast_if_small(df: DataFrame, *sources: DataFrame) -> DataFrame:
-    """Broadcast ``df`` if ``sources``, whose total size bounds its own, are small enough."""
-    return F.broadcast(df) if sum(map(estimated_bytes, sources)) <= BROADCAST_BYTES else df
+def is_small(df: DataFrame) -> bool:
+    """Whether ``df``, which is no larger than the tables it is read from, may be broadcast."""
+    tables = df._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (tables.apply(n).computeStats().sizeInBytes() for n in range(tables.size()))
+    return sum(map(int, sizes)) <= BROADCAST_BYTES
+
+
+def identity(*parts: object) -> str:
+    """A short name that is the same whenever these settings and values are."""
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:24]
+
+
+def checksum(df: DataFrame) -> str:
+    """An :func:`identity` of the rows, whatever their order."""
+    hashed = F.xxhash64(*df.columns, *map(F.isnull, df.columns)).cast("decimal(38)")
+    return identity(df.columns, *df.agg(F.count("*"), F.sum(hashed)).first())
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
