@@ -19,6 +19,8 @@ from voltfare.sources import schemas
 
 def sample_dir(scale: str) -> str:
     """The folder with the sample tables of one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -60,6 +62,11 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def data_files(folder: str, table: str) -> set[Path]:
+    """The Parquet files of a stored table. A file that is written again gets a new name."""
+    return set(Path(folder, f"{table}.parquet").rglob("part-*"))
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:

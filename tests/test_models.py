@@ -1,23 +1,36 @@
 """Models are scored on held-out rows. Tests of the jobs around them use small ensembles."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tests import odd_network
-from tests.support import assert_same_rows, column_of, rows_of, run_sql, sample_dir, write_tables
+from tests.support import (
+    assert_same_rows,
+    column_of,
+    rows_of,
+    run_sql,
+    sample_dir,
+    settings,
+    write_tables,
+)
 from voltfare.config import Assumptions, Boosting
-from voltfare.models import attribution, boosting, demand, revenue
+from voltfare.models import attribution, boosting, demand, forecast, revenue, validation
+from voltfare.models.levels import choose_levels
 from voltfare.models.validation import regression_scores, sample
+from voltfare.operators.demand import district_hours
 from voltfare.plans import backtests, modelling, preprocess_sql, pricing_sql
 from voltfare.plans.network import Network
 from voltfare.sources import model_store
 from voltfare.sources.folder import Folder, MissingColumnsError
 from voltfare.streaming.pricing import stream_demand_scoring
 
-SMALL = Boosting(trees=8, depth=5, learning_rate=0.25, trees_per_stage=4)
+SMALL = Boosting(trees=8, depth=5, learning_rate=0.25)
 KEY = ["grid_id", "timestamp_idx"]
 
 
@@ -45,22 +58,84 @@ def no_fitting(trained, monkeypatch):
     monkeypatch.setattr(boosting, "fit", lambda *_: pytest.fail("the saved model must be reused"))
 
 
-@pytest.mark.parametrize("trees_per_stage", [1, 4])
-def test_boosting_improves_on_its_first_stage(synthetic, trees_per_stage):
+def test_boosting_improves_on_its_first_tree(synthetic):
     def error(trees):
-        shape = Boosting(trees, depth=3, learning_rate=0.25, trees_per_stage=trees_per_stage)
+        shape = Boosting(trees, depth=3, learning_rate=0.25)
         model = boosting.fit(synthetic.where("id % 3 > 0"), ["a", "b"], "y", shape)
         assert model.trees.getNumTrees == trees
         held_out = model.predict(synthetic.where("id % 3 = 0"))
         return regression_scores(held_out, "y", "prediction").first()["rmse"]
 
-    assert error(14) < 0.6 * error(trees_per_stage)
+    assert error(14) < 0.6 * error(1)
+
+
+def test_each_tree_fits_the_residual_of_all_before_it(synthetic):
+    shape = Boosting(trees=6, depth=2, row_share=1.0, feature_share=1.0)
+    model = boosting.fit(synthetic, ["a", "b"], "y", shape).trees
+    points = [(a, b) for a in range(20) for b in range(7)]
+    residual = np.array([3.0 * a + b for a, b in points])
+    for number, (tree, weight) in enumerate(zip(model.trees, model.treeWeights, strict=True)):
+        outputs = np.array([tree.predict(Vectors.dense(point)) for point in points])
+        # After the first tree, the target is the gradient of the squared error: twice the residual.
+        target = 2 * residual if number else residual
+        for leaf in set(outputs):
+            assert target[outputs == leaf].mean() == pytest.approx(leaf)
+        residual = residual - weight * outputs
+
+
+def test_the_model_depends_neither_on_input_order_nor_on_the_cluster(spark, synthetic, monkeypatch):
+    shape = replace(SMALL, task_rows=1000)
+    first = boosting.fit(synthetic, ["a", "b"], "y", shape)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        shuffled = synthetic.orderBy(F.hash("id")).repartition(5)
+        second = boosting.fit(shuffled, ["a", "b"], "y", shape)
+    assert_same_rows(first.predict(synthetic), second.predict(synthetic))
 
 
-def test_the_model_does_not_depend_on_the_order_of_its_input(synthetic):
-    shuffled = synthetic.orderBy(F.hash("id")).repartition(3)
-    first, second = (boosting.fit(rows, ["a", "b"], "y", SMALL) for rows in (synthetic, shuffled))
-    assert_same_rows(first.predict(synthetic), second.predict(synthetic))
+def test_a_rare_flag_is_learned(spark):
+    rows = spark.range(200_000).selectExpr("int(id < 2) AS flag", "if(id < 2, 100D, 4D) AS y")
+    model = boosting.fit(rows, ["flag"], "y", Boosting(trees=2, depth=1, row_share=1.0))
+    assert column_of(model.predict(rows.distinct()), "prediction", "flag") == [4, 100]
+
+
+def test_a_common_value_takes_one_level_and_the_others_share_the_rest(spark, scattered):
+    rows = spark.range(10_000).selectExpr("greatest(id - 4999, 0) AS x")
+    (splits,) = choose_levels(rows, 10_000, ["x"], 10).getSplitsArray()
+    sizes, _ = np.histogram(column_of(rows, "x"), splits)
+    assert list(sizes) == [5000, 200, *[600] * 8]
+
+
+def test_features_can_be_chosen(spark, odd_dir, out_dir):
+    shape = replace(SMALL, trees=2, features=("hour", "slow_count"))
+    assert modelling.score_demand(spark, odd_dir, out_dir, shape).count() > 0
+    saved = model_store.load(Folder(spark, out_dir), modelling.DEMAND_MODEL)
+    assert saved.features == ["hour", "slow_count"]
+
+
+def test_a_model_is_shared_only_between_jobs_on_the_same_rows(spark, trained, no_fitting, odd_dir):
+    data_dir, _, rows = trained
+    scored = modelling.score_demand(spark, data_dir)
+    assert column_of(scored, "predicted_util", *KEY) == list(rows["prediction"].clip(0, 1))
+    with pytest.raises(pytest.fail.Exception, match="must be reused"):
+        modelling.score_demand(spark, odd_dir)
+
+
+def test_an_hour_weighs_as_much_as_its_slots(spark):
+    hours = spark.range(2).selectExpr(
+        *(f"1 AS {name}" for name in (*forecast.FEATURES, "cbd", "dynamic_pricing", "volume")),
+        "id AS queue_length_proxy",
+        "double(id) AS observed_util",
+        "if(id = 0, 12, 4) AS slots",
+    )
+    examples = hours.withColumn("period", F.explode(F.lit([1, 2])))
+    predicted = forecast.predict_period(examples, 2, Boosting(trees=2, row_share=1.0))
+    assert column_of(predicted, "predicted_util") == [0.25, 0.25]
+
+    observed = hours.withColumnRenamed("observed_util", "predicted_util")
+    (signal,) = rows_of(district_hours(observed, ["hour"], slots=F.col("slots")))
+    assert (signal["mean_predicted_util"], signal["discount_prob"]) == (0.25, 0.75)
+    assert (signal["slots"], signal["queue_total"]) == (16, 4)
 
 
 def test_fitting_fails_clearly_without_a_feature_or_without_rows(synthetic):
@@ -93,7 +168,7 @@ def test_the_demand_model_is_accurate_on_its_holdout(spark, trained):
     assert list(rows[["rmse", "mae", "r2"]].iloc[0]) == pytest.approx(scores, abs=5.1e-5)
     assert scores[2] > 0.9
     saved = model_store.load(Folder(spark, out_dir), modelling.DEMAND_MODEL)
-    assert saved.trees.treeWeights == [0.05] * 300
+    assert saved.trees.treeWeights == [1.0] + [0.05] * 299
 
 
 def test_batch_and_stream_score_alike_with_the_saved_model(spark, trained, no_fitting, odd_dir):
@@ -154,6 +229,13 @@ def test_copies_of_a_session_are_held_out_one_by_one(spark, odd_dir):
     assert len(copies) == 200 and np.mean(copies) == pytest.approx(0.2, abs=0.1)
 
 
+def test_copies_are_numbered_without_a_sort(spark, monkeypatch):
+    monkeypatch.setattr(validation, "COPIES_TOGETHER", 4)
+    numbered = validation.number_copies(spark.range(11).selectExpr("if(id = 0, 1, NULL) AS x"))
+    assert column_of(numbered, "copy_no", "x", "copy_no") == [1, *range(1, 11)]
+    assert "Sort" not in numbered._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_forecast_is_accurate_on_the_last_three_days(spark, out_dir):
     rows = modelling.forecast_demand_forward(spark, sample_dir("sf0.01"), out_dir).toPandas()
     assert rows["timestamp"].dt.date.nunique() == 3 and rows["predicted_util"].between(0, 1).all()

@@ -91,13 +91,14 @@ class Boosting:
     Attributes:
         trees: Trees in the ensemble.
         depth: Greatest depth of a tree.
-        learning_rate: Weight of a tree.
+        learning_rate: Weight of each tree after the first, which counts in full.
         row_share: Share of the training rows that a tree sees.
         feature_share: Share of the features that a split considers.
         seed: Fixes the holdout and both kinds of sampling.
         levels: Distinct values to which a feature is reduced for finding splits.
-        trees_per_stage: Trees grown side by side on the same residuals. They share their passes
-            over the data; 1 gives strictly sequential boosting.
+        task_rows: Training rows per task. Rows are sampled task by task, so this changes the
+            draws as another seed would; the size of the cluster does not.
+        features: The columns to learn from, if not the model's usual ones.
     """
 
     trees: int = 300
@@ -106,12 +107,9 @@ class Boosting:
     row_share: float = 0.8
     feature_share: float = 0.8
     seed: int = 42
-    levels: int = 32
-    trees_per_stage: int = 20
-
-    def __post_init__(self) -> None:
-        if self.trees_per_stage * self.learning_rate > 1:
-            raise ValueError("a stage overshoots if trees_per_stage * learning_rate exceeds 1")
+    levels: int = 128
+    task_rows: int = 131_072
+    features: tuple[str, ...] = ()
 
 
 DEFAULTS = Assumptions()
@@ -119,4 +117,4 @@ EXPLORING = Bandit()
 GREEDY = Bandit(exploration_rate=0.0)
 DEMAND_TREES = Boosting()
 REVENUE_TREES = Boosting(trees=200, depth=5)
-FORECAST_TREES = Boosting(trees=20, depth=7)
+FORECAST_TREES = Boosting(trees=30, depth=4, learning_rate=0.1)

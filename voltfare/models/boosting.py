@@ -1,59 +1,37 @@
-"""Gradient-boosted regression trees, fitted with as few passes over the data as possible.
+"""Gradient-boosted regression trees on named columns, fitted alike on any cluster.
 
-MLlib makes one pass per tree level, which is 1,800 passes for 300 trees of depth 6. Two things
-make that affordable. Trees tell only a few levels of each feature apart, so rows that agree on
-all levels are merged beforehand into one weighted row; under squared loss that changes no split's
-gain, though row sampling then picks among merged rows. And trees are grown in stages of several
-at a time, as a forest on the current residuals, so that they share their passes.
+MLlib draws its row samples partition by partition. The training rows are therefore laid out by
+their own values first, so that the model depends only on the rows and the settings.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any
+from math import ceil
 
-import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import (
-    GBTRegressionModel,
-    GBTRegressor,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltfare.config import Boosting
 from voltfare.functions.columns import named
 from voltfare.functions.numeric import rounded
-from voltfare.models.validation import sample
-from voltfare.operators.skew import join_back
+from voltfare.models.levels import choose_levels
 from voltfare.runtime import materialize
 from voltfare.sources.folder import require_columns
 
-# Rows from which the feature levels are chosen. All rows then take part in the fit.
-LEVEL_SAMPLE_ROWS = 20_000
-
-# Fewest and most training rows worth giving to one task.
-TASK_ROWS = (5_000, 1_000_000)
+# MLlib seeks split points among maxBins squared rows, which here is as many as it can count, so it
+# overlooks no rare level. It allocates bins only for the levels that exist.
+_SPLIT_SEARCH_BINS = 46_340
 
 
 class NoTrainingRowsError(ValueError):
     """There is nothing to fit a model on."""
 
 
-def _at_levels(rows: DataFrame, levels: Bucketizer) -> DataFrame:
-    """The rows that have all features, with each feature's level added as a small integer."""
-    features = levels.getInputCols()
-    require_columns(rows, features, "the model's input")
-    binned = levels.transform(rows.dropna(subset=features))
-    compact = (f"smallint({name}) AS {name}" for name in levels.getOutputCols())
-    return binned.selectExpr(*(f"`{name}`" for name in rows.columns), *compact)
-
-
-def _with_vector(binned: DataFrame, levels: Bucketizer) -> DataFrame:
-    values = F.array(*levels.getOutputCols()).cast("array<double>")
-    return binned.withColumn("features", array_to_vector(values))
+def _vector(levels: Bucketizer) -> Column:
+    return array_to_vector(F.array(*levels.getOutputCols())).alias("features")
 
 
 @dataclass(frozen=True)
@@ -69,114 +47,48 @@ class Regressor:
         return self.levels.getInputCols()
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
-        """The rows that have all features, with the prediction added as ``name``.
-
-        Walking hundreds of trees costs far more per row than a join does. So each combination of
-        levels is scored once and joined back, for which ``rows`` is read twice.
-        """
-        binned, key = _at_levels(rows, self.levels), self.levels.getOutputCols()
-        tasks = rows.sparkSession.sparkContext.defaultParallelism
-        combinations = binned.groupBy(*key).agg(F.count("*").alias("_rows"))
-        vectors = _with_vector(combinations.repartition(tasks, *key), self.levels)
-        scores = self.trees.transform(vectors).selectExpr(*key, "_rows", f"prediction AS {name}")
-        return join_back(binned, scores, key, "_rows").drop(*key, "_rows")
-
-    def predict_each(self, rows: DataFrame) -> DataFrame:
-        """:meth:`predict` in one pass without a shuffle, for rows that are few or all different."""
-        vectors = _with_vector(_at_levels(rows, self.levels), self.levels)
-        return self.trees.transform(vectors).select(*rows.columns, "prediction")
+        """The rows that have all features, with the prediction added as ``name``."""
+        require_columns(rows, self.features, "the model's input")
+        binned = self.levels.transform(rows.dropna(subset=self.features))
+        scored = self.trees.transform(binned.select(*rows.columns, _vector(self.levels)))
+        return scored.select(*rows.columns, F.col("prediction").alias(name))
 
     def unscorable(self, rows: DataFrame) -> DataFrame:
         """The rows that :meth:`predict` leaves out."""
         return rows.where(" OR ".join(f"{name} IS NULL" for name in self.features))
 
 
-def _splits(values: np.ndarray, levels: int) -> list[float]:
-    """Edges of at most ``levels`` ranges with similar shares; a common value takes only one."""
-    distinct, counts = np.unique(values.astype(float), return_counts=True)
-    gaps = np.arange(len(distinct) - 1)
-    if len(distinct) > levels:
-        mass = np.minimum(counts, len(values) / levels).cumsum()
-        gaps = np.intersect1d(gaps, np.searchsorted(mass, mass[-1] * np.arange(1, levels) / levels))
-    midpoints = np.unique((distinct[gaps] + distinct[gaps + 1]) / 2)
-    return [-np.inf, *midpoints[np.isfinite(midpoints)].tolist(), np.inf]
-
-
-def _choose_levels(rows: DataFrame, features: Sequence[str], boosting: Boosting) -> Bucketizer:
-    drawn = sample(rows, rows.columns, LEVEL_SAMPLE_ROWS, boosting.seed).select(*features).toArrow()
-    if not drawn.num_rows:
-        raise NoTrainingRowsError("no row has all of the model's features and its target")
-    splits = [_splits(drawn[name].to_numpy(), boosting.levels) for name in features]
-    return Bucketizer(
-        # MLlib insists on two ranges even for a constant feature.
-        splitsArray=[edges if len(edges) > 2 else [-np.inf, 0.0, np.inf] for edges in splits],
-        inputCols=list(features),
-        outputCols=[f"{name}_level" for name in features],
-    )
-
-
-def _condense(rows: DataFrame, levels: Bucketizer, target: str) -> DataFrame:
-    """One row per combination of feature levels, with its mean target as ``residual``.
+def fit(
+    rows: DataFrame,
+    features: Sequence[str],
+    target: str,
+    boosting: Boosting,
+    weight: str | None = None,
+) -> Regressor:
+    """Fit one tree after another on all rows that have every feature and the target.
 
-    The rows are laid out by their values alone, so the trees do not depend on the input order.
+    ``boosting.features``, if set, is used in place of ``features``. ``weight`` names a column
+    that says how much each row counts.
     """
-    key = levels.getOutputCols()
-    figures = named(weight=F.count("*").cast("double"), residual=rounded(F.avg(target)))
-    merged = materialize(_at_levels(rows, levels).groupBy(*key).agg(*figures))
-    size, (fewest, most) = merged.count(), TASK_ROWS
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, size // fewest), size // most + 1)
-    laid_out = merged.repartition(tasks, *key).sortWithinPartitions(*key)
-    return _with_vector(laid_out, levels).drop(*key)
-
-
-def _as_one_model(
-    spark: SparkSession, stages: Sequence[tuple[RandomForestRegressionModel, float]]
-) -> GBTRegressionModel:
-    """Join the stages' trees, each with its weight; PySpark does not wrap this constructor."""
-    weighted = [(tree, weight) for forest, weight in stages for tree in forest._java_obj.trees()]
-    gateway, regression = spark.sparkContext._gateway, spark._jvm.org.apache.spark.ml.regression
-    trees = gateway.new_array(regression.DecisionTreeRegressionModel, len(weighted))
-    weights = gateway.new_array(gateway.jvm.double, len(weighted))
-    for place, (tree, weight) in enumerate(weighted):
-        trees[place], weights[place] = tree, weight
-    return GBTRegressionModel(regression.GBTRegressionModel("boosted_trees", trees, weights))
-
-
-def _tree_settings(boosting: Boosting) -> dict[str, Any]:
-    return {
-        "labelCol": "residual",
-        "weightCol": "weight",
-        "maxDepth": boosting.depth,
-        "maxBins": boosting.levels,
-        "subsamplingRate": boosting.row_share,
-        "featureSubsetStrategy": str(float(boosting.feature_share)),
-        "seed": boosting.seed,
-    }
-
-
-def _boost_in_stages(remaining: DataFrame, boosting: Boosting) -> GBTRegressionModel:
-    """As in MLlib, the first stage counts in full, since it supplies the target's overall level."""
-    learner = RandomForestRegressor(bootstrap=False, **_tree_settings(boosting))
-    stages = []
-    for grown in range(0, boosting.trees, boosting.trees_per_stage):
-        size = min(boosting.trees_per_stage, boosting.trees - grown)
-        weight = boosting.learning_rate if stages else 1 / size
-        residuals = materialize(remaining)
-        forest = learner.setNumTrees(size).setSeed(boosting.seed + grown).fit(residuals)
-        stages.append((forest, float(weight)))
-        left_over = F.col("residual") - size * weight * F.col("prediction")
-        remaining = forest.transform(residuals).withColumn("residual", left_over).drop("prediction")
-    return _as_one_model(remaining.sparkSession, stages)
-
-
-def fit(rows: DataFrame, features: Sequence[str], target: str, boosting: Boosting) -> Regressor:
-    """Fit boosted trees on the rows that have all features and the target; reads them twice."""
+    features = boosting.features or features
     require_columns(rows, [*features, target], "the training table")
-    usable = rows.dropna(subset=[*features, target])
-    levels = _choose_levels(usable, features, boosting)
-    merged = _condense(usable, levels, target)
-    if boosting.trees_per_stage > 1:
-        return Regressor(levels, _boost_in_stages(merged, boosting))
-    steps = {"maxIter": boosting.trees, "stepSize": boosting.learning_rate}
-    return Regressor(levels, GBTRegressor(**steps, **_tree_settings(boosting)).fit(merged))
+    goal = named(label=rounded(target), weight=F.col(weight) if weight else F.lit(1))
+    usable = rows.dropna(subset=[*features, target]).select(*features, *goal)
+    if not (size := usable.count()):
+        raise NoTrainingRowsError("no row has all of the model's features and its target")
+
+    levels = choose_levels(usable, size, features, boosting.levels)
+    binned = levels.transform(usable).drop(*features)
+    dealt = binned.repartition(ceil(size / boosting.task_rows), *binned.columns)
+    training = dealt.sortWithinPartitions(*binned.columns).select(_vector(levels), "label", "weight")
+    learner = GBTRegressor(
+        maxIter=boosting.trees,
+        maxDepth=boosting.depth,
+        stepSize=boosting.learning_rate,
+        subsamplingRate=boosting.row_share,
+        featureSubsetStrategy=str(float(boosting.feature_share)),
+        maxBins=_SPLIT_SEARCH_BINS,
+        weightCol="weight",
+        seed=boosting.seed,
+    )
+    return Regressor(levels, learner.fit(materialize(training)))

@@ -2,7 +2,8 @@
 
 The panel is divided into periods, such as days or episodes. A row's features draw only on earlier
 periods, and the model that predicts a period is fitted only on earlier ones. No feature varies
-within a clock hour, so all of this is done on hourly rows, a twelfth of the panel.
+within a clock hour, so all of this is done on hourly rows, a twelfth of the panel. Each
+counts as much as the slots it stands for.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -64,10 +65,10 @@ def hourly_examples(panel: DataFrame, **further: Column) -> DataFrame:
 
 def predict_period(examples: DataFrame, period: int, trees: Boosting = FORECAST_TREES) -> DataFrame:
     """The :func:`hourly_examples` of one period with ``predicted_util``; none without a past."""
-    ahead = examples.where(F.col("period") == period)
+    past, ahead = examples.where(f"period < {period}"), examples.where(f"period = {period}")
     try:
-        model = boosting.fit(examples.where(F.col("period") < period), FEATURES, TARGET, trees)
+        model = boosting.fit(past, FEATURES, TARGET, trees, weight="slots")
     except boosting.NoTrainingRowsError:
         return ahead.limit(0).withColumn("predicted_util", F.lit(None).cast("double"))
     util = clip(F.col("prediction"), 0, 1)
-    return model.predict_each(ahead).withColumn("predicted_util", util).drop("prediction")
+    return model.predict(ahead).withColumn("predicted_util", util).drop("prediction")

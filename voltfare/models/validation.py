@@ -10,6 +10,7 @@ from voltfare.functions.draws import uniform
 from voltfare.functions.numeric import flag, rounded
 
 HOLDOUT_SHARE = 0.2
+COPIES_TOGETHER = 10_000
 
 
 def mark_holdout(
@@ -19,6 +20,17 @@ def mark_holdout(
     return rows.withColumn("is_holdout", flag(uniform(seed, "holdout", *key) < share))
 
 
+def number_copies(rows: DataFrame) -> DataFrame:
+    """Add ``copy_no``, which numbers equal rows from 1, without sorting.
+
+    Equal rows are counted and then made again, a flood of them in many tasks.
+    """
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    firsts = F.explode(F.expr(f"sequence(1L, copies, {COPIES_TOGETHER})"))
+    numbers = f"explode(sequence(first, least(copies, first + {COPIES_TOGETHER - 1}))) AS copy_no"
+    return counted.withColumn("first", firsts).hint("rebalance").selectExpr(*rows.columns, numbers)
+
+
 def sample(rows: DataFrame, key: Sequence[str], size: int, seed: int) -> DataFrame:
     """A random ``size`` of the rows, or all if there are fewer; the same for any input order.
 

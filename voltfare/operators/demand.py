@@ -32,24 +32,32 @@ def in_hindsight(panel: DataFrame) -> DataFrame:
 
 
 def district_hours(
-    panel: DataFrame, keys: Sequence[str] = DECISION_KEY, assume: Assumptions = DEFAULTS
+    panel: DataFrame,
+    keys: Sequence[str] = DECISION_KEY,
+    assume: Assumptions = DEFAULTS,
+    slots: Column | int = 1,
 ) -> DataFrame:
     """All that pricing needs from the panel, in one pass: see :func:`signal`, :func:`mean_queue`.
 
     Rows with a null ``predicted_util`` count toward the queue but not toward the signal.
+    Rows that stand for several ``slots`` of the panel weigh as much as those.
     """
-    util = F.col("predicted_util")
+    util, slots = F.col("predicted_util"), F.lit(slots)
+
+    def mean(value: Column) -> Column:
+        return F.sum(value.cast("double") * slots) / F.sum(F.when(F.isnotnull(util), slots))
+
     figures = named(
-        mean_predicted_util=F.avg(util),
+        mean_predicted_util=mean(util),
         max_predicted_util=F.max(util),
-        congestion_prob=F.avg((util > assume.surge_above).cast("double")),
-        discount_prob=F.avg((util < assume.discount_below).cast("double")),
+        congestion_prob=mean(util > assume.surge_above),
+        discount_prob=mean(util < assume.discount_below),
         total_volume=total(F.when(F.isnotnull(util), F.col("volume"))),
         is_cbd=F.max("cbd"),
         has_dynamic_pricing=F.max("dynamic_pricing"),
         total_chargers=F.max("charger_count"),
-        slots=F.count("*"),
-        queue_total=F.sum("queue_length_proxy"),
+        slots=F.sum(slots),
+        queue_total=F.sum(F.col("queue_length_proxy") * slots),
     )
     return panel.groupBy(*keys).agg(*figures)
 

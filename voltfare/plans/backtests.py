@@ -159,7 +159,7 @@ def walk_forward_pricing(
     refits = (partial(forecast.predict_period, hours, episode, trees) for episode in episodes)
     predicted = materialize(reduce(DataFrame.unionByName, run_together(spark, *refits)))
     rows = predicted.withColumn("queue_length_proxy", F.col("queue_total") / F.col("slots"))
-    signal = demand.signal(demand.district_hours(rows, assume=assume))
+    signal = demand.signal(demand.district_hours(rows, assume=assume, slots=F.col("slots")))
 
     run = backtest(signal, [Scenario(bandit, assume.elasticity)], assume=assume)
     metrics = evaluation.episode_metrics(run.decisions(), demand.mean_queue(hours), assume)

@@ -1,6 +1,8 @@
 """Jobs that fit, apply and explain the demand and revenue models."""
 
+import uuid
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
@@ -23,7 +25,8 @@ from voltfare.operators import audit_log, demand, episodes
 from voltfare.operators.panel import PANEL_KEY
 from voltfare.plans.network import Network
 from voltfare.plans.pricing_run import append_to_log
-from voltfare.runtime import materialize, run_together
+from voltfare.plans.stage_inputs import PREDICTED_HOURS
+from voltfare.runtime import checksum, identity, materialize, run_together, shared_folder
 from voltfare.sources import model_store
 from voltfare.sources.folder import Folder
 
@@ -35,7 +38,7 @@ TEST_DAYS = 3
 
 def model_panel(network: Network, *extra_columns: str) -> DataFrame:
     """The demand model's columns, in a scratch table because a fit reads them several times."""
-    columns = network.demand_panel().select(*demand_model.PANEL_COLUMNS, *extra_columns)
+    columns = network.demand_panel().select(*demand_model.columns_for(extra_columns))
     return Folder(network.spark).write("model_panel", columns)
 
 
@@ -47,21 +50,42 @@ def _save_demand_model(model: Regressor, holdout: DataFrame, out: Folder) -> Dat
     return stored
 
 
+def _fit_demand_model(panel: DataFrame, trees: Boosting, reuse: bool) -> Regressor:
+    """Fit the model and leave a copy in the shared folder, or ``reuse`` such a copy.
+
+    The same rows and settings always give the same model, so a copy is filed under those.
+    """
+    shared = Folder(panel.sparkSession, shared_folder(panel.sparkSession))
+    name = f"{DEMAND_MODEL}-{identity(trees, checksum(demand_model.examples(panel, trees)))}"
+    if reuse and (copy := model_store.find(shared, name)):
+        return model_store.load(shared, copy)
+    model = demand_model.fit(panel, trees)
+    model_store.save(shared, f"{name}-{uuid.uuid4().hex}", model)
+    return model
+
+
 def load_or_fit_demand_model(panel: DataFrame, out: Folder, trees: Boosting) -> Regressor:
     """The demand model as loaded from ``out``, after fitting it on ``panel`` if none is saved."""
     if not model_store.is_saved(out, DEMAND_MODEL):
-        model = demand_model.fit(panel, trees)
-        holdout = demand_model.examples(panel, trees.seed).where("is_holdout = 1")
+        model = _fit_demand_model(panel, trees, reuse=True)
+        holdout = demand_model.examples(panel, trees).where("is_holdout = 1")
         _save_demand_model(model, model.predict(holdout), out)
     return model_store.load(out, DEMAND_MODEL)
 
 
-def explain_demand_model(model: Regressor, panel: DataFrame, out: Folder, seed: int) -> DataFrame:
+def explain_demand_model(
+    model: Regressor,
+    panel: DataFrame,
+    out: Folder,
+    seed: int,
+    background_rows: int = attribution.BACKGROUND_ROWS,
+) -> DataFrame:
     """Store ``shapley_values`` and ``feature_importance``, and return them joined."""
-    examples = demand_model.examples(panel, seed)
+    as_fitted = replace(DEMAND_TREES, seed=seed, features=tuple(model.features))
+    examples = demand_model.examples(panel, as_fitted)
     holdout, training = examples.where("is_holdout = 1"), examples.where("is_holdout = 0")
     explained = materialize(sample(holdout, PANEL_KEY, attribution.EXPLAINED_ROWS, seed))
-    values = attribution.shapley_values(model, explained, training, PANEL_KEY, seed)
+    values = attribution.shapley_values(model, explained, training, PANEL_KEY, seed, background_rows)
     stored = out.write("shapley_values", values)
     ranking = out.write("feature_importance", attribution.importance(stored))
     return stored.join(ranking, "feature").select(*stored.columns, *ranking.columns[1:])
@@ -77,7 +101,7 @@ class RevenueFit(NamedTuple):
 
 def fit_and_save_revenue_model(sessions: DataFrame, out: Folder, trees: Boosting) -> RevenueFit:
     """Store a new revenue model, ``revenue_model_scores`` and ``revenue_by_hour``."""
-    examples = revenue.examples(sessions, trees.seed)
+    examples = materialize(revenue.examples(sessions, trees.seed))
     model = revenue.fit(examples, trees)
     scored = materialize(model.predict(examples, "predicted_revenue"))
     holdout = scored.where("is_holdout = 1")
@@ -104,9 +128,9 @@ def train_demand_model(
     Stores every usable row with its unclipped prediction in ``demand_model_fit``, and returns
     those rows with the holdout scores.
     """
-    out, panel = Folder(spark, out_dir), model_panel(Network(spark, data_dir))
-    model = demand_model.fit(panel, trees)
-    predicted = model.predict(demand_model.examples(panel, trees.seed))
+    out, panel = Folder(spark, out_dir), model_panel(Network(spark, data_dir), *trees.features)
+    model = _fit_demand_model(panel, trees, reuse=False)
+    predicted = model.predict(demand_model.examples(panel, trees))
     columns = [*PANEL_KEY, demand_model.TARGET, "is_holdout", "prediction"]
     rows = out.write("demand_model_fit", predicted.select(*columns))
     scores = _save_demand_model(model, rows.where("is_holdout = 1"), out)
@@ -120,7 +144,7 @@ def score_demand(
 
     The demand model saved in ``out_dir`` is used; one is fitted only if there is none.
     """
-    out, panel = Folder(spark, out_dir), model_panel(Network(spark, data_dir))
+    out, panel = Folder(spark, out_dir), model_panel(Network(spark, data_dir), *trees.features)
     model = load_or_fit_demand_model(panel, out, trees)
     scored = demand_model.score(panel, model)
     return out.write("scored_panel", scored.select(*demand_model.PREDICTION_COLUMNS))
@@ -135,24 +159,32 @@ def predict_demand_signal(
 ) -> DataFrame:
     """Demand stage: condense the model's predictions per episode, district and hour of day.
 
-    Reuses a saved model, replaces ``episode_predictions`` and logs ``predict_demand``.
+    Reuses a saved model, replaces ``episode_predictions`` and logs ``predict_demand``. Later
+    stages price this signal if they are given ``out_dir`` as their ``signal_dir``.
     """
     network, out = Network(spark, data_dir, assume), Folder(spark, out_dir)
-    panel = model_panel(network)
+    panel = model_panel(network, *trees.features)
     model = load_or_fit_demand_model(panel, out, trees)
     rows = episodes.label_episodes(panel, network.episode_ends())
     stored = out.write("episode_predictions", demand_model.score(rows, model, assume))
-    signal = materialize(demand.signal(demand.district_hours(stored, assume=assume)))
-    append_to_log(out, audit_log.entries(demand.summarize(signal), ["predict_demand"]))
-    return signal
+    predicted = stored.unionByName(model.unscorable(rows), allowMissingColumns=True)
+    hours = out.write(PREDICTED_HOURS, demand.district_hours(predicted, assume=assume))
+    entries = audit_log.entries(demand.summarize(demand.signal(hours)), ["predict_demand"])
+    append_to_log(out, entries, "predict_demand_signal", network.version(), model.trees.uid)
+    return demand.signal(hours)
 
 
 def feature_attribution(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, trees: Boosting = DEMAND_TREES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    trees: Boosting = DEMAND_TREES,
+    background_rows: int = attribution.BACKGROUND_ROWS,
 ) -> DataFrame:
     """Explain the demand model with Shapley values for a sample of 500 holdout rows."""
-    out, panel = Folder(spark, out_dir), model_panel(Network(spark, data_dir))
-    return explain_demand_model(load_or_fit_demand_model(panel, out, trees), panel, out, trees.seed)
+    out, panel = Folder(spark, out_dir), model_panel(Network(spark, data_dir), *trees.features)
+    model = load_or_fit_demand_model(panel, out, trees)
+    return explain_demand_model(model, panel, out, trees.seed, background_rows)
 
 
 def train_revenue_model(

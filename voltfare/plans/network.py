@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from voltfare.config import DEFAULTS, Assumptions
 from voltfare.operators import demand, episodes, matrices, panel, sessions
-from voltfare.runtime import run_together, spread
+from voltfare.runtime import identity, run_together, spread
+from voltfare.sources import files
 from voltfare.sources.folder import Folder
 from voltfare.sources.schemas import MEASURES
 
@@ -32,6 +33,14 @@ class Network:
         self.open(name)
         return self._tables[name]
 
+    def version(self) -> str:
+        """An identity of the assumptions, and of the files and size of each table read so far."""
+        tables = (
+            (sorted(table.inputFiles()), files.total_bytes(self.spark, self._folder.path(name)))
+            for name, table in self._tables.items()
+        )
+        return identity(self.assume, sorted(tables))
+
     def validated_sessions(self) -> DataFrame:
         """Every row of the session export with its verdict."""
         raw = spread(self.table("charging_sessions"), "connection_time")

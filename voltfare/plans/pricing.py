@@ -2,6 +2,7 @@
 
 They take the utilization that was observed as if it had been predicted. That shows what the
 tariffs themselves achieve, apart from any error of the demand model and from any learning.
+The two stage jobs can instead take a predicted signal and a learned policy from stored results.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from voltfare.operators import audit_log, demand, evaluation, tariffs
 from voltfare.operators.demand import DECISION_KEY
 from voltfare.plans.network import Network
 from voltfare.plans.pricing_run import STORED_METRICS, append_to_log
+from voltfare.plans.stage_inputs import StageInputs, stage_inputs
 from voltfare.runtime import materialize
 from voltfare.sources import schemas
 from voltfare.sources.folder import Folder
@@ -21,9 +23,9 @@ def _decisions(spark: SparkSession, data_dir: str, assume: Assumptions) -> DataF
     return tariffs.recommend(Network(spark, data_dir, assume).hindsight_signal(), assume=assume)
 
 
-def _metrics(spark: SparkSession, data_dir: str, assume: Assumptions) -> DataFrame:
-    hours = materialize(Network(spark, data_dir, assume).hindsight_hours())
-    decisions = tariffs.recommend(demand.signal(hours), assume=assume)
+def _metrics(inputs: StageInputs, assume: Assumptions) -> DataFrame:
+    hours = materialize(inputs.hours)
+    decisions = tariffs.recommend(demand.signal(hours), inputs.policy, assume=assume)
     outcomes = tariffs.add_outcome(decisions, assume)
     return evaluation.episode_metrics(outcomes, demand.mean_queue(hours), assume)
 
@@ -112,37 +114,52 @@ def recommend_tariffs(
     out_dir: str | None = None,
     bandit: Bandit = EXPLORING,
     assume: Assumptions = DEFAULTS,
+    signal_dir: str | None = None,
+    policy_dir: str | None = None,
 ) -> DataFrame:
     """Pricing stage: choose an exploring bandit tariff and a rule tariff per district-hour.
 
-    Replaces ``hindsight_recommendations`` and logs ``set_tariffs`` for each episode.
+    Replaces ``hindsight_recommendations`` and logs ``set_tariffs`` for each episode. It prices the
+    signal predicted into ``signal_dir`` by the policy learned in ``policy_dir``, if they are given.
     """
     out = Folder(spark, out_dir)
-    signal = Network(spark, data_dir, assume).hindsight_signal()
-    decisions = tariffs.recommend(signal, bandit=bandit, assume=assume)
+    hours, policy, version = stage_inputs(Network(spark, data_dir, assume), signal_dir, policy_dir)
+    decisions = tariffs.recommend(demand.signal(hours), policy, bandit, assume=assume)
     recommended = decisions.select(*tariffs.RECOMMENDATION_COLUMNS, "pricing_recommendation")
     stored = out.write("hindsight_recommendations", recommended)
-    append_to_log(out, audit_log.entries(tariffs.summarize(stored), ["set_tariffs"]))
+    entries = audit_log.entries(tariffs.summarize(stored), ["set_tariffs"])
+    append_to_log(out, entries, "recommend_tariffs", version, bandit)
     return stored.drop("pricing_recommendation")
 
 
 def evaluate_episodes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, assume: Assumptions = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    assume: Assumptions = DEFAULTS,
+    signal_dir: str | None = None,
+    policy_dir: str | None = None,
 ) -> DataFrame:
     """Monitoring stage: measure each episode's tariffs on revenue, utilization and waiting.
 
-    Replaces ``hindsight_metrics`` and logs ``evaluate_episode`` for each episode.
+    Replaces ``hindsight_metrics`` and logs ``evaluate_episode`` for each episode. It measures the
+    policy learned in ``policy_dir`` on the signal predicted into ``signal_dir``, if they are given.
     """
     out = Folder(spark, out_dir)
-    metrics = _metrics(spark, data_dir, assume)
-    stored = out.write("hindsight_metrics", metrics.select(*STORED_METRICS.names))
-    append_to_log(out, audit_log.entries(stored, ["evaluate_episode"]))
+    inputs = stage_inputs(Network(spark, data_dir, assume), signal_dir, policy_dir)
+    stored = out.write("hindsight_metrics", _metrics(inputs, assume).select(*STORED_METRICS.names))
+    entries = audit_log.entries(stored, ["evaluate_episode"])
+    append_to_log(out, entries, "evaluate_episodes", inputs.version)
     return stored.select(*schemas.METRICS.names)
 
 
 def decision_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, assume: Assumptions = DEFAULTS
 ) -> DataFrame:
-    """Append to the audit log what the demand, pricing and monitoring stages did per episode."""
-    entries = audit_log.entries(_metrics(spark, data_dir, assume))
-    return append_to_log(Folder(spark, out_dir), entries)
+    """Append to the audit log what the demand, pricing and monitoring stages did per episode.
+
+    Returns the rows of this run; the stored log tells runs apart by ``job`` and ``run_id``.
+    """
+    inputs = stage_inputs(Network(spark, data_dir, assume))
+    entries = audit_log.entries(_metrics(inputs, assume))
+    return append_to_log(Folder(spark, out_dir), entries, "decision_log", inputs.version)

@@ -22,6 +22,12 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.globStatus(location) or ()]
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the file, or of all files in the folder; 0 if there is none."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. Having no content, it cannot be left half written."""
     system, location = _locate(spark, path)
