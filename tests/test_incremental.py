@@ -1,20 +1,21 @@
 """Stored tables must come out the same however deliveries are cut, repeated or interrupted."""
 
 from datetime import date, datetime, timedelta
-from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
-from tests.support import assert_same_rows, column_of, run_sql, stopping_at
+from tests.support import assert_same_rows, column_of, data_files, run_sql, stopping_at
 from voltfare.operators import rolling, versions
-from voltfare.plans import incremental, incremental_sql
+from voltfare.plans import incremental, incremental_sql, preprocess
 from voltfare.plans.deliveries import arrival_spans
 from voltfare.plans.network import Network
 from voltfare.plans.stores import PanelStore, SessionStore
 from voltfare.runtime import small_frame
 from voltfare.sources import files, schemas
-from voltfare.sources.folder import Folder
+from voltfare.sources.folder import Folder, LayoutError
 from voltfare.sources.partitioned import PartitionedTable, by_day
+from voltfare.sources.versioned import VersionedTable
 
 EVENTS = schemas.struct(key=schemas.STRING, time=schemas.TIME, version=schemas.INT)
 
@@ -29,24 +30,57 @@ def events(spark, *rows):
     return small_frame(spark, listed, EVENTS)
 
 
+def together(stored: DataFrame, new: DataFrame):
+    return stored.unionByName(new)
+
+
 def newest(rows):
     return versions.first_per_key(rows, ["key"], [rows["version"].desc()])
 
 
-def test_a_row_can_move_out_of_a_partition_and_others_stay_untouched(spark, out_dir, open_table):
-    table = open_table()
-    table.upsert(events(spark, ("a", 1, 1), ("b", 2, 1)), newest, moving_key=["key"])
-    untouched = set(Path(out_dir, "events.parquet", "day=2025-01-02").iterdir())
-    table.upsert(events(spark, ("a", 3, 2)), newest, moving_key=["key"])
-    table.upsert(events(spark, ("a", 1, 1)), newest, moving_key=["key"])
-    assert_same_rows(table.read(), events(spark, ("a", 3, 2), ("b", 2, 1)))
-    assert set(Path(out_dir, "events.parquet", "day=2025-01-02").iterdir()) == untouched
+@pytest.fixture
+def keyed(spark, out_dir):
+    return VersionedTable(Folder(spark, out_dir), "events", EVENTS, newest)
+
+
+def test_an_upsert_neither_reads_nor_rewrites_the_history(spark, out_dir, keyed, monkeypatch):
+    keyed.upsert(events(spark, ("a", 1, 1), ("b", 2, 1)))
+    untouched = data_files(out_dir, "events")
+    with monkeypatch.context() as patch:
+        patch.delattr(Folder, "read_or_empty")
+        keyed.upsert(events(spark, ("a", 3, 2)))
+        keyed.upsert(events(spark, ("a", 1, 1)))
+    assert_same_rows(keyed.read(), events(spark, ("a", 3, 2), ("b", 2, 1)))
+    assert untouched < data_files(out_dir, "events")
+
+
+def test_a_table_is_compacted_only_once_it_has_grown(spark, out_dir, keyed):
+    keyed.upsert(events(spark, *((str(n), 1, 1) for n in range(2000))))
+    keyed.compact(growth=2)
+    compacted = data_files(out_dir, "events")
+    keyed.upsert(events(spark, ("7", 1, 2)))
+    keyed.compact(growth=2)
+    assert compacted < data_files(out_dir, "events")
+    keyed.compact()
+    assert_same_rows(keyed.read(), run_sql("SELECT key, time, version FROM events", out_dir))
+
+
+@pytest.mark.parametrize(
+    "stop", [(Folder, "write_partition", 1), (files, "touch", 1), (Folder, "write_partition", 2)]
+)
+def test_a_stopped_compaction_loses_nothing(spark, keyed, stop):
+    keyed.upsert(events(spark, ("a", 1, 1), ("b", 1, 1)))
+    with stopping_at(*stop):
+        keyed.compact()
+    keyed.upsert(events(spark, ("a", 2, 2)))
+    keyed.compact()
+    assert_same_rows(keyed.read(), events(spark, ("a", 2, 2), ("b", 1, 1)))
 
 
 def test_a_partition_lost_while_it_is_overwritten_comes_back(spark, out_dir, open_table):
-    open_table().upsert(events(spark, ("a", 1, 1)), newest)
+    open_table().merge(events(spark, ("a", 1, 1)), together)
     with stopping_at(PartitionedTable, "replace"):
-        open_table().upsert(events(spark, ("b", 1, 1)), newest)
+        open_table().merge(events(spark, ("b", 1, 1)), together)
     Folder(spark, out_dir).write_partition("events", events(spark), "day", "2025-01-01")
     assert column_of(open_table().read(), "key", "key") == ["a", "b"]
 
@@ -54,7 +88,7 @@ def test_a_partition_lost_while_it_is_overwritten_comes_back(spark, out_dir, ope
 @pytest.mark.parametrize(("step", "call"), [("touch", 1), ("touch", 2), ("rename", 1)])
 def test_a_batch_is_added_once_wherever_it_is_stopped(spark, open_table, step, call):
     def add(key, batch_id):
-        open_table().upsert(events(spark, (key, 1, 1)), lambda rows: rows, batch_id=batch_id)
+        open_table().merge(events(spark, (key, 1, 1)), together, batch_id=batch_id)
 
     add("a", 0)
     with stopping_at(files, step, call):
@@ -90,6 +124,33 @@ def test_the_panel_heals_when_rows_come_in_any_order(spark, odd_dir, out_dir):
     assert_same_rows(store.read(), run_sql(incremental_sql.REFRESH_PANEL, odd_dir))
 
 
+def test_a_late_row_leaves_other_days_and_sheets_untouched(spark, odd_dir, out_dir):
+    network = Network(spark, odd_dir)
+    store, wide = PanelStore(Folder(spark, out_dir), network, sheets_together=1), network.matrices()
+    late = "sheet_id = 1 AND timestamp_idx = 5"
+    store.load({measure: rows.where(f"NOT ({late})") for measure, rows in wide.items()})
+    before = data_files(out_dir, "panel")
+    store.load({measure: rows.where(late) for measure, rows in wide.items()})
+    after = data_files(out_dir, "panel")
+
+    assert {file.parent.name for file in before ^ after} == {"sheets_by_1=1"}
+    assert len({file.parent.name for file in before & after} - {"sheets_by_1=1"}) > 0
+    assert any(file.parent.name == "sheets_by_1=1" for file in before & after)
+    assert len(after) == len({file.parent for file in after})
+    assert_same_rows(store.read(), run_sql(incremental_sql.REFRESH_PANEL, odd_dir))
+    with pytest.raises(LayoutError):
+        PanelStore(Folder(spark, out_dir), network, sheets_together=2)
+
+
+@pytest.mark.parametrize("table", ["sessions", "panel"])
+def test_a_prepared_table_is_not_refreshed_in_place(spark, odd_dir, out_dir, table):
+    getattr(preprocess, f"prepare_{table}")(spark, odd_dir, out_dir)
+    tables, prepared = Folder(spark, out_dir).names(), data_files(out_dir, table)
+    with pytest.raises(LayoutError, match=table):
+        getattr(incremental, f"refresh_{table}")(spark, odd_dir, out_dir)
+    assert (Folder(spark, out_dir).names(), data_files(out_dir, table)) == (tables, prepared)
+
+
 def test_a_change_reaches_as_many_days_as_the_window_needs(spark):
     def days(*numbers):
         return {date(2025, 1, number) for number in numbers}

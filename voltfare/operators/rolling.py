@@ -6,7 +6,7 @@ at the start of the next as its run-up. Every block can then be averaged exactly
 """
 
 from collections.abc import Collection
-from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,22 +76,24 @@ def daily_counts(slots: DataFrame) -> DataFrame:
 
 
 def days_affected(
-    daily: DataFrame, changed: Collection[date], window_rows: int
-) -> tuple[set[date], set[date]]:
+    daily: DataFrame, changed: Collection[Any], window_rows: int, filed_under: Column | None = None
+) -> tuple[set[Any], set[Any]]:
     """Which days go stale when the ``changed`` days do, and which are needed to rebuild them.
 
     The window counts rows, so in a sheet with gaps it reaches across any number of days. How far
-    follows from the :func:`daily_counts` of the whole history.
+    follows from the :func:`daily_counts` of the whole history. Days are named by their date, or by
+    what they are ``filed_under`` if that also tells sheets apart.
     """
-    counts = daily.withColumn("day", filing_day("date"))
+    day = filing_day("date")
+    counts = daily.withColumns({"day": day, "name": day if filed_under is None else filed_under})
 
-    def within_reach(days: Collection[date], direction: Column) -> set[date]:
+    def within_reach(days: Collection[Any], direction: Column) -> set[Any]:
         sheet = Window.partitionBy("sheet_id").orderBy(direction)
         placed = counts.withColumn("start", sum_before("count", sheet))
-        end = F.when(F.col("day").isin(*days), F.col("start") + F.col("count"))
+        end = F.when(F.col("name").isin(*days), F.col("start") + F.col("count"))
         gaps = placed.withColumn("rows_between", F.col("start") - F.max(end).over(sheet))
         reached = gaps.where(F.col("rows_between") < window_rows - 1)
-        return {day for (day,) in reached.select("day").distinct().collect()}
+        return {name for (name,) in reached.select("name").distinct().collect()}
 
     stale = within_reach(changed, F.asc("day"))
     return stale, within_reach(stale, F.desc("day"))

@@ -1,7 +1,6 @@
 """The stored tables that are kept up to date delivery by delivery."""
 
 from collections.abc import Collection, Mapping
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,13 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from voltfare.config import DEFAULTS, Assumptions
-from voltfare.functions.calendar import filing_day
 from voltfare.operators import matrices, panel, rolling, sessions, versions
 from voltfare.plans.network import Network
 from voltfare.runtime import materialize, run_together
 from voltfare.sources import schemas
 from voltfare.sources.folder import Folder
-from voltfare.sources.partitioned import PartitionedTable, by_day, by_week
+from voltfare.sources.partitioned import PartitionedTable, by_day, by_sheets, by_week
+
+# Sheets whose rows of one day share a partition, and so are rebuilt together.
+SHEETS_TOGETHER = 16
 
 _EXPORT = schemas.subset(schemas.RAW_SESSIONS, "received_at")
 _SHEET_DAYS = schemas.struct(sheet_id=schemas.LONG, date=schemas.DATE, count=schemas.LONG)
@@ -58,35 +59,49 @@ class SessionStore:
 
 
 class MatrixStore:
-    """Every matrix row received so far, filed under the day that it describes.
+    """Every matrix row received so far, filed under the day that it describes and its sheets.
 
     A measure waits here for its occupancy row. Tables that are derived from these rows can have
-    any day rebuilt, which also repairs whatever a stopped run has left half done.
+    any partition rebuilt, which also repairs whatever a stopped run has left half done.
     """
 
     _KEY = ("measure", *matrices.SHEET_SLOT)
 
-    def __init__(self, out: Folder, time_slots: DataFrame) -> None:
+    def __init__(self, out: Folder, time_slots: DataFrame, sheets_together: int) -> None:
         extra = schemas.struct(measure=schemas.STRING, timestamp=schemas.TIME)
+        layout = by_day("timestamp"), by_sheets(sheets_together)
         schema = StructType([*schemas.MATRIX, *extra])
-        self._table = PartitionedTable(out, "matrix_rows", schema, by_day("timestamp"))
+        self._table = PartitionedTable(out, "matrix_rows", schema, *layout)
         self._time_slots = time_slots
 
-    def add(self, tagged: DataFrame) -> set[date]:
-        """Store the rows that are not stored yet; return the days of all the rows given."""
+    def add(self, tagged: DataFrame) -> set[str]:
+        """Store the rows that are not stored yet; return the partitions of all the rows given."""
         timed = matrices.attach_time(tagged, self._time_slots)
-        days = self._table.partitions_of(timed)
+        touched = self._table.partitions_of(timed)
         single = versions.first_per_key(timed, self._KEY, ["received_at"])
-        self._table.append(single.join(self._table.read(days), list(self._KEY), "anti"))
-        return days
+        self._table.append(single.join(self._table.read(touched), list(self._KEY), "anti"))
+        return touched
+
+    def slots(self, partitions: Collection[str]) -> DataFrame:
+        """The occupancy rows of some partitions, with their ``timestamp``."""
+        return self._table.read(partitions).where(F.col("measure") == "occupancy")
+
+    def sheets(self, partitions: Collection[str]) -> DataFrame:
+        """The aligned wide rows of some partitions, with their ``timestamp``."""
+        return matrices.pivot_measures(self._table.read(partitions))
+
+
+def remembering_sheet(headers: DataFrame) -> DataFrame:
+    """Headers whose unpivoted rows still know their sheet, as a :func:`derived_table` needs."""
+    return headers.withColumn("from_sheet", F.col("sheet_id"))
 
-    def slots(self, days: Collection[date]) -> DataFrame:
-        """The occupancy rows of some days, with their ``timestamp``."""
-        return self._table.read(days).where(F.col("measure") == "occupancy")
 
-    def sheets(self, days: Collection[date]) -> DataFrame:
-        """The aligned wide rows of some days, with their ``timestamp``."""
-        return matrices.pivot_measures(self._table.read(days))
+def derived_table(
+    out: Folder, name: str, schema: StructType, sheets_together: int
+) -> PartitionedTable:
+    """A table of unpivoted rows with the same partitions as the :class:`MatrixStore`."""
+    layout = by_day("timestamp"), by_sheets(sheets_together, "from_sheet")
+    return PartitionedTable(out, name, schema, *layout)
 
 
 class PanelStore:
@@ -95,22 +110,27 @@ class PanelStore:
     ``sheet_days`` counts each sheet's rows per day, so that a load never scans the history.
     """
 
-    def __init__(self, out: Folder, network: Network) -> None:
-        self._districts, self._assume = network.district_headers(), network.assume
-        self._received = MatrixStore(out, network.table("time_slots"))
-        self._counts = PartitionedTable(out, "sheet_days", _SHEET_DAYS, by_day("date"))
-        self._table = PartitionedTable(out, "panel", schemas.PANEL, by_day("timestamp"))
+    def __init__(
+        self, out: Folder, network: Network, sheets_together: int = SHEETS_TOGETHER
+    ) -> None:
+        self._districts = remembering_sheet(network.district_headers())
+        self._assume = network.assume
+        self._table = derived_table(out, "panel", schemas.PANEL, sheets_together)
+        self._received = MatrixStore(out, network.table("time_slots"), sheets_together)
+        layout = by_day("date"), by_sheets(sheets_together)
+        self._counts = PartitionedTable(out, "sheet_days", _SHEET_DAYS, *layout)
 
     def load(self, wide: Mapping[str, DataFrame]) -> None:
-        """Take in new rows of the matrices, and rebuild the days whose panel rows they change."""
-        received, window_rows = self._received, self._assume.rolling_rows
+        """Take in new rows of the matrices, and rebuild the partitions whose rows they change."""
+        received, counts, window_rows = self._received, self._counts, self._assume.rolling_rows
         changed = received.add(matrices.tag_measures(wide))
-        self._counts.replace(rolling.daily_counts(received.slots(changed)))
-        stale, needed = rolling.days_affected(self._counts.read(), changed, window_rows)
+        counts.replace(rolling.daily_counts(received.slots(changed)))
+        stale, needed = rolling.days_affected(counts.read(), changed, window_rows, counts.partition)
         if stale:
             sheets, slots = received.sheets(needed), received.slots(needed)
-            rebuilt = panel.panel_table(sheets, slots, self._districts, self._assume)
-            self._table.replace(rebuilt.where(filing_day("timestamp").isin(*stale)))
+            rows = panel.demand_panel(sheets, slots, self._districts, self._assume)
+            rebuilt = panel.add_revenue(rows, self._assume)
+            self._table.replace(rebuilt.where(self._table.partition.isin(*stale)))
 
     def read(self) -> DataFrame:
         """The panel as it stands."""

@@ -13,6 +13,10 @@ class MissingColumnsError(ValueError):
     """An input lacks columns that a job needs."""
 
 
+class LayoutError(ValueError):
+    """A stored table is partitioned in another way than the job that would add to it."""
+
+
 def require_columns(df: DataFrame, names: Iterable[str], what: str) -> None:
     """Raise :class:`MissingColumnsError` unless ``df``, described by ``what``, has all names."""
     present = set(df.columns)
@@ -48,6 +52,21 @@ class Folder:
         """Whether :meth:`write` stored the table to the end."""
         return files.exists(self.spark, f"{self.path(name)}/_SUCCESS")
 
+    def require_layout(self, name: str, *partition_columns: str) -> None:
+        """Raise :class:`LayoutError` if the table is stored with other partition columns.
+
+        Spark would read only one of two layouts in a folder, and silently hide the other's rows.
+        """
+        path = self.path(name)
+        for column in (*partition_columns, ""):
+            for entry in files.matching_names(self.spark, f"{path}/[^_.]*")[:1]:
+                if entry.rpartition("=")[0] != column:
+                    raise LayoutError(
+                        f"{self.path(name)} is not partitioned by {', '.join(partition_columns)}: "
+                        "another job or setting wrote it, so use a new output folder"
+                    )
+                path = f"{path}/{entry}"
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Read a table with its declared schema, failing if a declared column is not stored.
 
@@ -80,16 +99,22 @@ class Folder:
         self.append(name, rows.join(stored, [rows[c].eqNullSafe(stored[c]) for c in key], "anti"))
         return self._scan(name, rows.schema)
 
-    def write_partition(self, name: str, rows: DataFrame, column: str, value: object) -> DataFrame:
+    def has_partition(self, name: str, column: str, value: object) -> bool:
+        """Whether :meth:`write_partition` stored this partition to the end."""
+        return files.exists(self.spark, f"{self.path(name)}/{column}={value}/_SUCCESS")
+
+    def write_partition(
+        self, name: str, rows: DataFrame, column: str, value: object, *inner_columns: str
+    ) -> DataFrame:
         """Create or replace the partition ``column=value``, and return it as stored."""
         path = f"{self.path(name)}/{column}={value}"
-        rows.write.mode("overwrite").parquet(path)
+        rows.write.mode("overwrite").partitionBy(*inner_columns).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def write_partitions(self, name: str, rows: DataFrame, column: str) -> None:
+    def write_partitions(self, name: str, rows: DataFrame, *columns: str) -> None:
         """Create or replace the partitions that occur in ``rows``, leaving the others alone."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(column).parquet(self.path(name))
+        writer.partitionBy(*columns).parquet(self.path(name))
 
     def _scan(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name)).selectExpr(*schema.names)

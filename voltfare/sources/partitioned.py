@@ -1,12 +1,12 @@
-"""Merging deliveries into a plain, partitioned Parquet table.
+"""Keeping a plain, partitioned Parquet table up to date, partition by partition.
 
 A merge rewrites only the partitions that the delivery touches. Their new contents depend on the
 old ones, which Spark discards as it overwrites, so they are staged in full first. If the job
 stops while it overwrites, the next one to open the table finishes from the staged copy.
 """
 
-from collections.abc import Callable, Collection, Sequence
-from typing import Any, NamedTuple
+from collections.abc import Callable, Collection
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from voltfare.functions.calendar import filing_day
 from voltfare.sources import files, schemas
 from voltfare.sources.folder import Folder
 
-_PENDING, _PUBLISHED, _EMPTIED, _BATCH = "_PENDING", "_PUBLISHED", "_EMPTIED.", "_BATCH."
+_PENDING, _PUBLISHED, _BATCH = "_PENDING", "_PUBLISHED", "_BATCH."
 
 
 class Partitioning(NamedTuple):
@@ -37,48 +37,54 @@ def by_week(time: str) -> Partitioning:
     return Partitioning("week", schemas.DATE, F.trunc(filing_day(time), "week"))
 
 
-def by_hash(key: str, buckets: int) -> Partitioning:
-    """A fixed number of partitions, for tables whose key has nothing to do with time."""
-    return Partitioning("bucket", schemas.INT, F.pmod(F.hash(key), F.lit(buckets)))
+def by_sheets(together: int, sheet: str = "sheet_id") -> Partitioning:
+    """One partition per ``together`` sheet ids, so that their number grows with the network.
+
+    The size is part of the stored name, which keeps a table from being opened with another.
+    """
+    return Partitioning(f"sheets_by_{together}", schemas.LONG, F.expr(f"{sheet} DIV {together}"))
 
 
 class PartitionedTable:
-    """A table that one job at a time keeps up to date."""
+    """A table that one job at a time keeps up to date.
 
-    def __init__(
-        self, folder: Folder, name: str, schema: StructType, partitioning: Partitioning
-    ) -> None:
-        self._folder, self._name, self._schema, self._by = folder, name, schema, partitioning
-        self._staging = f"{name}_staged"
+    Attributes:
+        partition: The partition of a row, as text such as ``2025-03-24/7``.
+    """
+
+    def __init__(self, folder: Folder, name: str, schema: StructType, *by: Partitioning) -> None:
+        self._folder, self._name, self._schema, self._by = folder, name, schema, by
+        self._levels, self._staging = [level.name for level in by], f"{name}_staged"
+        self.partition = F.concat_ws("/", *(level.value for level in by))
+        folder.require_layout(name, *self._levels)
         if _PENDING in self._markers():
             self._publish()
 
-    def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows, or only those of some partitions. A new table is empty."""
-        stored = StructType([*self._schema, StructField(self._by.name, self._by.type)])
-        rows = self._folder.read_or_empty(self._name, stored)
+        levels = (StructField(level.name, level.type) for level in self._by)
+        rows = self._folder.read_or_empty(self._name, StructType([*self._schema, *levels]))
         if partitions is not None:
-            rows = rows.where(F.col(self._by.name).isin(*partitions))
-        return rows.drop(self._by.name)
+            rows = rows.where(F.concat_ws("/", *self._levels).isin(*partitions))
+        return rows.drop(*self._levels)
 
-    def partitions_of(self, rows: DataFrame) -> set[Any]:
+    def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions to which ``rows`` belong."""
-        return {value for (value,) in rows.select(self._by.value).distinct().collect()}
+        return {value for (value,) in rows.select(self.partition).distinct().collect()}
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their partitions."""
-        self._folder.append(self._name, self._clustered(rows), self._by.name)
+        self._folder.append(self._name, self._clustered(rows), *self._levels)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, is_clustered: bool = False) -> None:
         """Overwrite the partitions that occur in ``rows``, which must not derive from the table."""
-        filed = rows.withColumn(self._by.name, self._by.value)
-        self._folder.write_partitions(self._name, filed, self._by.name)
+        filed = self._filed(rows) if is_clustered else self._clustered(rows)
+        self._folder.write_partitions(self._name, filed, *self._levels)
 
     def merge(
         self,
         delivery: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
-        moving_key: Sequence[str] = (),
         batch_id: int | None = None,
     ) -> None:
         """Replace the touched partitions with ``combine(their rows, delivery)``, all or nothing.
@@ -86,48 +92,28 @@ class PartitionedTable:
         Args:
             delivery: The new rows.
             combine: Gives the full new contents of the touched partitions.
-            moving_key: The key, if a new version of a row may belong to another partition than
-                the old one. The partitions that hold the delivered keys are then touched too.
             batch_id: Makes a repeat of the latest micro-batch do nothing.
         """
         if batch_id is not None and {f"{_BATCH}{batch_id}", _PUBLISHED} <= self._markers():
             return
-        affected = delivery
-        if moving_key:
-            superseded = self.read().join(delivery.select(*moving_key), list(moving_key), "semi")
-            affected = delivery.unionByName(superseded)
-        touched = self.partitions_of(affected)
-        if not touched:
+        if not (touched := self.partitions_of(delivery)):
             return
-
-        merged = combine(self.read(touched), delivery)
-        staged = self._folder.write(self._staging, self._clustered(merged))
-        if moving_key:
-            for partition in touched - self.partitions_of(staged):
-                self._mark(f"{_EMPTIED}{partition}")
+        self._folder.write(self._staging, self._clustered(combine(self.read(touched), delivery)))
         if batch_id is not None:
             self._mark(f"{_BATCH}{batch_id}")
         self._mark(_PENDING)
         self._publish()
 
-    def upsert(
-        self, delivery: DataFrame, reduce_rows: Callable[[DataFrame], DataFrame], **options: Any
-    ) -> None:
-        """:meth:`merge`, with ``reduce_rows`` making one row per key of the old and new rows."""
-        self.merge(delivery, lambda old, new: reduce_rows(old.unionByName(new)), **options)
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        levels = (level.value.alias(level.name) for level in self._by)
+        return rows.select(*self._schema.names, *levels)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Rows grouped into few files per partition; Spark splits a partition that is too large."""
-        filed = rows.select(*self._schema.names, self._by.value.alias(self._by.name))
-        return filed.hint("rebalance", self._by.name)
+        return self._filed(rows).hint("rebalance", *self._levels)
 
     def _publish(self) -> None:
-        staged = self._folder.read_or_empty(self._staging, self._schema)
-        self.replace(staged)
-        for marker in self._markers():
-            if marker.startswith(_EMPTIED):
-                partition = marker.removeprefix(_EMPTIED)
-                self._folder.write_partition(self._name, staged.limit(0), self._by.name, partition)
+        self.replace(self._folder.read_or_empty(self._staging, self._schema), is_clustered=True)
         files.rename(self._folder.spark, self._marker(_PENDING), self._marker(_PUBLISHED))
 
     def _marker(self, name: str) -> str:

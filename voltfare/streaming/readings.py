@@ -13,7 +13,7 @@ from voltfare.operators import demand, matrices, panel, rolling
 from voltfare.operators.matrices import SHEET_SLOT
 from voltfare.plans.deliveries import DELIVERIES, arrival_spans
 from voltfare.plans.network import Network
-from voltfare.plans.stores import MatrixStore
+from voltfare.plans.stores import SHEETS_TOGETHER, MatrixStore, derived_table, remembering_sheet
 from voltfare.runtime import materialize, run_together
 from voltfare.sources import schemas
 from voltfare.sources.folder import Folder
@@ -50,42 +50,51 @@ HOURLY_UTILIZATION = schemas.struct(
 _RUNNING_SUMS = HOURLY_UTILIZATION.names[-3:]
 
 
-def _aligned_readings(out: Folder) -> PartitionedTable:
-    return PartitionedTable(out, "aligned_readings", schemas.READINGS, by_day("timestamp"))
+def _aligned_readings(out: Folder, sheets_together: int) -> PartitionedTable:
+    return derived_table(out, "aligned_readings", schemas.READINGS, sheets_together)
 
 
 def start_panel_alignment(
-    wide: Mapping[str, DataFrame], network: Network, out: Folder, interval: str | None = None
+    wide: Mapping[str, DataFrame],
+    network: Network,
+    out: Folder,
+    interval: str | None = None,
+    sheets_together: int = SHEETS_TOGETHER,
 ) -> StreamingQuery:
     """Keep ``aligned_readings`` up to date from the stream of each measure in ``wide``.
 
     A join of the streams would have to hold a row back until all its measures are in, or give
-    up on late ones. Instead a row appears with its occupancy, and its day is rebuilt whenever
-    more arrives for it.
+    up on late ones. Instead a row appears with its occupancy, and its partition is rebuilt
+    whenever more arrives for it.
     """
-    received, table = MatrixStore(out, network.table("time_slots")), _aligned_readings(out)
-    headers = network.table("matrix_headers")
+    received = MatrixStore(out, network.table("time_slots"), sheets_together)
+    table = _aligned_readings(out, sheets_together)
+    headers = remembering_sheet(network.table("matrix_headers"))
 
     def align(batch: DataFrame, _batch_id: int) -> None:
         sheets = received.sheets(received.add(batch))
-        table.replace(matrices.unpivot_sheets(sheets, headers).select(*schemas.READINGS.names))
+        table.replace(matrices.unpivot_sheets(sheets, headers))
 
     return start(matrices.tag_measures(wide), out, "panel_alignment", align, interval)
 
 
 def stream_panel_alignment(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+    sheets_together: int = SHEETS_TOGETHER,
 ) -> DataFrame:
     """Align the four matrices, as they arrive independently, to one row per district and slot."""
     network, out = Network(spark, data_dir), Folder(spark, out_dir)
     wide = network.matrices()
 
     def start_job(**streams: DataFrame) -> StreamingQuery:
-        return start_panel_alignment(streams, network, out)
+        return start_panel_alignment(streams, network, out, sheets_together=sheets_together)
 
     spans = arrival_spans(wide.values(), "received_at", deliveries)
     replay(wide, spans, out, "panel_alignment", start_job)
-    return _aligned_readings(out).read()
+    return _aligned_readings(out, sheets_together).read()
 
 
 def _drop_overtaken(rows: DataFrame) -> DataFrame:
