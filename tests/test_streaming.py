@@ -1,11 +1,13 @@
 """Streams must lose and double nothing when a batch fails after its results are stored."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests import row_by_row
-from tests.support import assert_same_rows, rows_of, run_sql, stopping_at
+from tests.support import assert_same_rows, rows_of, run_sql, sample_dir, stopping_at
 from voltfare.config import GREEDY, Boosting
 from voltfare.models import demand as demand_model
 from voltfare.plans import modelling, preprocess_sql, pricing_sql
@@ -14,6 +16,7 @@ from voltfare.plans.pricing_run import PricingRun
 from voltfare.sources import loop_state
 from voltfare.sources.folder import Folder
 from voltfare.streaming import pricing, readings, sessions, streams_sql
+from voltfare.streaming.running import ChangedInputError
 
 DELIVERED_PANEL = f"""
 SELECT *, received_at::DATE AS arrival_date, dense_rank() OVER (ORDER BY arrival_date) AS episode
@@ -66,6 +69,13 @@ def test_a_repeated_batch_changes_nothing(spark, odd_dir, out_dir, batches, job)
     assert_same_rows(result, run_sql(getattr(streams_sql, job.__name__.upper()), odd_dir))
 
 
+def test_new_input_in_a_used_folder_is_refused(spark, odd_dir, out_dir):
+    first = sessions.stream_session_ingest(spark, odd_dir, out_dir, deliveries=1).toArrow()
+    with pytest.raises(ChangedInputError):
+        sessions.stream_session_ingest(spark, sample_dir("sf0.001"), out_dir, deliveries=1)
+    assert_same_rows(sessions.stream_session_ingest(spark, odd_dir, out_dir, deliveries=1), first)
+
+
 def test_the_tariff_stream_learns_each_delivery_once_across_a_stop(spark, odd_dir, out_dir):
     with stopping_at(loop_state, "save", call=3):
         pricing.tariff_stream(spark, odd_dir, out_dir)
@@ -83,23 +93,34 @@ def test_the_tariff_stream_learns_each_delivery_once_across_a_stop(spark, odd_di
 
     state, final = loop_state.load(Folder(spark, out_dir)), episodes[-1].after
     assert state.episode == len(days) > len(episodes)
+    deliveries = run_sql("SELECT DISTINCT batch_id, arrival_date FROM arrived_panel", out_dir)
+    assert sorted(deliveries["batch_id"].to_pylist()) == list(range(len(days)))
     assert (state.policy.n, state.policy.q) == (final.n, pytest.approx(final.q))
 
 
-def test_a_live_stream_prices_by_model_and_ignores_a_resent_day(spark, odd_dir, out_dir):
+def test_a_live_stream_prices_a_whole_day_however_it_is_split(spark, odd_dir, out_dir):
     out = Folder(spark, out_dir)
     stored = modelling.model_panel(Network(spark, odd_dir))
     panel = stored.withColumn("arrival_date", F.to_date(F.lit("2025-03-20")))
     model, run = demand_model.fit(panel, Boosting(trees=4, depth=4)), PricingRun(out, GREEDY)
-    out.append("incoming", panel)
-    stream = out.read_stream("incoming", panel.schema)
-    query = pricing.start_tariff_stream(stream, run, model, interval="1 second")
-    try:
-        query.processAllAvailable()
-        out.append("incoming", panel)
-        query.processAllAvailable()
-    finally:
-        query.stop()
+
+    def deliver(*batches):
+        stream = out.read_stream("incoming", panel.schema)
+        query = pricing.start_tariff_stream(stream, run, model, interval="1 second")
+        try:
+            for rows in batches:
+                query.processAllAvailable()
+                out.append("incoming", rows)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+    out.append("incoming", panel.where("hour IS NULL OR hour < 12"))
+    deliver(panel.where("hour >= 10"))
+    assert run.metrics().isEmpty()
+    pricing.close_days(run, model, through=date(2025, 3, 20))
+    deliver(panel.where("hour = 3"))
+    assert run_sql("FROM refused_panel", out_dir).num_rows == panel.where("hour = 3").count() > 0
 
     (metrics,) = rows_of(run.metrics())
     hours = demand_model.score(panel, model).groupBy("grid_id", "hour").avg("predicted_util")

@@ -4,15 +4,20 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from voltfare.runtime import run_together
+from voltfare.runtime import checksum, run_together
 from voltfare.sources import files
 from voltfare.sources.folder import Folder
 
 BATCH = "batch_id"
 
 
+class ChangedInputError(ValueError):
+    """A folder holds the replay of other rows than those given now."""
+
+
 def start(
     stream: DataFrame,
     out: Folder,
@@ -43,19 +48,38 @@ def replay(
     Each span lands in ``<out>/inbox/<name>`` as a delivery. The job is then started from its
     stored progress, with a stream per table as keyword arguments, and stops when it has caught
     up. A delivery that has landed before is left alone, so a stopped replay can be run again.
+
+    Raises:
+        ChangedInputError: If what has landed is not what these tables and spans would deliver.
     """
     spark, inbox = out.spark, f"{out.root}/inbox/{name}"
 
+    def has_landed(table: str, number: int) -> bool:
+        return files.exists(spark, f"{inbox}/{table}/{number}/_SUCCESS")
+
     def land(table: str, number: int) -> None:
-        path = f"{inbox}/{table}/{number}"
-        if not files.exists(spark, f"{path}/_SUCCESS"):
-            tables[table].where(spans[number]).write.mode("overwrite").parquet(path)
+        if not has_landed(table, number):
+            delivery = tables[table].where(spans[number])
+            delivery.write.mode("overwrite").parquet(f"{inbox}/{table}/{number}")
+
+    def is_unchanged(table: str) -> bool:
+        rows, landed = tables[table], [n for n in range(len(spans)) if has_landed(table, n)]
+        if not landed:
+            return True
+        stored = spark.read.schema(rows.schema).parquet(*(f"{inbox}/{table}/{n}" for n in landed))
+        due = rows.where(F.array_contains(F.array(*(spans[n] for n in landed)), True))
+        return checksum(stored) == checksum(due)
 
     def follow(table: str) -> DataFrame:
         reader = spark.readStream.schema(tables[table].schema)
         return reader.option("recursiveFileLookup", True).parquet(f"{inbox}/{table}")
 
     begun = [int(n) for table in tables for n in files.matching_names(spark, f"{inbox}/{table}/*")]
+    if begun and (max(begun) >= len(spans) or not all(map(is_unchanged, tables))):
+        raise ChangedInputError(
+            f"{inbox} holds a replay of other input or deliveries; "
+            "use a new output folder, or give new rows to the live stream"
+        )
     for number in range(max(begun, default=0), len(spans)):
         run_together(spark, *(partial(land, table, number) for table in tables))
         start_job(**{table: follow(table) for table in tables}).awaitTermination()
