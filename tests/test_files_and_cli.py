@@ -129,6 +129,28 @@ def test_unreadable_input_is_set_aside_with_a_reason(spark, odd_dir, out_dir):
     assert {run_id for run_id, state in states if state == "pricing_state"} == {2, 4}
 
 
+def test_an_export_that_continues_after_its_end_gives_no_rows(spark, tmp_path, out_dir):
+    whole = '{"_items":[{"sessionID":"b"}]}'
+    bodies = [{"export_id": 1, "body": whole}, {"export_id": 2, "body": whole + ',"_meta":{"a":1}'}]
+    data_dir = write_tables(tmp_path / "in", session_exports=bodies)
+    assert column_of(exchange.read_session_exports(spark, data_dir, out_dir), "export_id") == [1]
+    set_aside = spark.read.parquet(f"{out_dir}/unreadable_exports.parquet")
+    assert column_of(set_aside, "export_id") == [2]
+
+
+def test_a_history_element_of_the_wrong_kind_costs_only_its_own_fields(spark, tmp_path):
+    history = [{"episode": 1, "revenue_gain_pct": 2.5}, 5, None, {"episode": 3}]
+    state = json.dumps({"memory": {"episode_history": history}})
+    data_dir = write_tables(tmp_path, saved_runs=[{"run_id": 1, "monitor_state": state}])
+    rows = rows_of(exchange.saved_episode_history(spark, data_dir), "record_no")
+    assert [(row["record_no"], row["episode"], row["revenue_gain_pct"]) for row in rows] == [
+        (1, 1, 2.5),
+        (2, None, None),
+        (3, None, None),
+        (4, 3, None),
+    ]
+
+
 def test_the_command_line_runs_a_job_and_exports_its_result(spark, odd_dir, out_dir, capsys):
     setting = "assume.max_session_kwh=-9"
     cli.main(["validate_sessions", odd_dir, "--out", out_dir, "--csv", out_dir, "--set", setting])
@@ -141,6 +163,7 @@ def test_the_command_line_runs_a_job_and_exports_its_result(spark, odd_dir, out_
 def test_settings_become_job_options():
     options = cli.job_options(pricing.tariff_summary, ["assume.episodes=3", "assume.elasticity=-1"])
     assert options == {"assume": Assumptions(episodes=3, elasticity=-1)}
+    assert cli.job_options(pricing.evaluate_episodes, ["policy_dir=/a/b"]) == {"policy_dir": "/a/b"}
     for mistake in ("episodes=3", "assume.colour=1", "assume.episodes=three"):
         with pytest.raises(ValueError, match="episodes|colour"):
             cli.job_options(pricing.tariff_summary, [mistake])

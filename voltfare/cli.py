@@ -5,6 +5,7 @@ import ast
 import dataclasses
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -48,18 +49,23 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """Every job by name: the public functions of ``(spark, data_dir)`` in the job modules."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and _required_parameters(function) == ["spark", "data_dir"]
     }
 
 
+def _required_parameters(function: Job) -> list[str]:
+    parameters = inspect.signature(function).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+
+
 def job_options(job: Job, settings: Sequence[str]) -> dict[str, Any]:
     """Keyword arguments for ``job`` from settings like ``deliveries=1`` or ``bandit.seed=7``."""
     defaults = {
@@ -74,19 +80,21 @@ def job_options(job: Job, settings: Sequence[str]) -> dict[str, Any]:
         if name not in defaults:
             raise ValueError(f"{job.__name__} has no option {name!r}")
         try:
-            value = ast.literal_eval(text)
+            default = getattr(defaults[name], field) if field else defaults[name]
+            is_text = isinstance(default, str) or name.endswith("_dir")
+            value = text if is_text else ast.literal_eval(text)
             if field:
                 value = dataclasses.replace(options.get(name, defaults[name]), **{field: value})
-        except (SyntaxError, TypeError, ValueError) as error:
+        except (AttributeError, SyntaxError, TypeError, ValueError) as error:
             raise ValueError(f"cannot apply {setting!r}: {error}") from error
         options[name] = value
     return options
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="voltfare", description="Charging demand and tariffs.")
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="voltfare", description="Run a job on a data folder.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         text = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -111,9 +119,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
     """Run the job named in ``arguments`` and print the start of its result."""
-    parser = _parser()
+    parser = _parser(modules)
     args = parser.parse_args(arguments)
     try:
         options = job_options(args.job, args.set)
