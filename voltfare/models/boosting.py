@@ -80,7 +80,8 @@ def fit(
     levels = choose_levels(usable, size, features, boosting.levels)
     binned = levels.transform(usable).drop(*features)
     dealt = binned.repartition(ceil(size / boosting.task_rows), *binned.columns)
-    training = dealt.sortWithinPartitions(*binned.columns).select(_vector(levels), "label", "weight")
+    laid_out = dealt.sortWithinPartitions(*binned.columns)
+    training = laid_out.select(_vector(levels), "label", "weight")
     learner = GBTRegressor(
         maxIter=boosting.trees,
         maxDepth=boosting.depth,

@@ -85,7 +85,9 @@ def explain_demand_model(
     examples = demand_model.examples(panel, as_fitted)
     holdout, training = examples.where("is_holdout = 1"), examples.where("is_holdout = 0")
     explained = materialize(sample(holdout, PANEL_KEY, attribution.EXPLAINED_ROWS, seed))
-    values = attribution.shapley_values(model, explained, training, PANEL_KEY, seed, background_rows)
+    values = attribution.shapley_values(
+        model, explained, training, PANEL_KEY, seed, background_rows
+    )
     stored = out.write("shapley_values", values)
     ranking = out.write("feature_importance", attribution.importance(stored))
     return stored.join(ranking, "feature").select(*stored.columns, *ranking.columns[1:])
