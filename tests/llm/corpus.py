@@ -54,7 +54,7 @@ def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
 def documents(spark: SparkSession, texts, ids=None) -> DataFrame:
     """English documents of one source, numbered from 0 unless ``ids`` are given."""
     rows = zip(ids or range(len(texts)), texts, strict=True)
-    return frame(spark, DOCUMENTS, ((id_, text, "en", "web", len(text or "")) for id_, text in rows))
+    return frame(spark, DOCUMENTS, ((n, text, "en", "web", len(text or "")) for n, text in rows))
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:

@@ -91,7 +91,8 @@ def test_the_memory_of_words_is_bounded(monkeypatch):
 
 def test_odd_rows_make_the_round_trip(spark):
     texts = [*ODD_TEXTS, prose(1, 250_000), "twice", "twice"]
-    encoded = bpe.encode(with_clashes(documents(spark, texts, [*range(10), None, None])), BYTE_LEVEL)
+    odd = with_clashes(documents(spark, texts, [*range(10), None, None]))
+    encoded = bpe.encode(odd, BYTE_LEVEL)
     rows = rows_of(bpe.decode(encoded, BYTE_LEVEL), "doc_id")
     assert [row["token_ids"] for row in rows] == brute_force.token_ids(BYTE_LEVEL, texts)
     assert [row["decoded"] for row in rows] == [text or "" for text in texts]
@@ -99,7 +100,8 @@ def test_odd_rows_make_the_round_trip(spark):
 
 
 def test_missing_and_unknown_ids_decode_to_nothing(spark):
-    lists = frame(spark, "n int, token_ids array<long>", enumerate([None, [], [64, None, -5, 2**40, 65]]))
+    ids = [None, [], [64, None, -5, 2**40, 65]]
+    lists = frame(spark, "n int, token_ids array<long>", enumerate(ids))
     assert column_of(bpe.decode(lists, BYTE_LEVEL), "decoded", "n") == ["", "", "ab"]
 
 

@@ -36,7 +36,7 @@ def test_the_best_branches_are_those_that_walking_every_path_finds(spark):
             while parents[path[0]] is not None:
                 path.insert(0, parents[path[0]])
         paths.sort(key=lambda path: (-sum(map(scores.get, path)) / len(path), -len(path), path[-1]))
-        expected += [(conv_id, rank, list(map(str, path))) for rank, path in enumerate(paths[:3], 1)]
+        expected += [(conv_id, n, list(map(str, path))) for n, path in enumerate(paths[:3], 1)]
 
     formatted = chat.format_reply_trees(frame(spark, MESSAGES, messages), branches=3)
     assert not re.search("Python|Arrow|Cartesian", formatted._jdf.queryExecution().toString())
@@ -90,4 +90,5 @@ def test_no_turns_give_no_conversations(spark):
 def test_the_sample_conversations_read_back_as_they_are_stored(spark):
     data_dir = sample_dir("sf0.001")
     digests = jobs.conversation_digests(jobs.read_table(spark, data_dir, "conversations"))
-    assert_same_rows(digests.drop("formatted_chars"), run_sql(jobs_sql.CONVERSATION_DIGESTS, data_dir))
+    expected = run_sql(jobs_sql.CONVERSATION_DIGESTS, data_dir)
+    assert_same_rows(digests.drop("formatted_chars"), expected)

@@ -4,7 +4,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, frame, prose, sample_rows, with_clashes
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    SYLLABLES,
+    documents,
+    frame,
+    prose,
+    sample_rows,
+    with_clashes,
+)
 from tests.support import column_of, rows_of, sample_dir
 from voltfare.llm import jobs, language
 
@@ -67,7 +75,8 @@ def test_texts_without_a_known_language_are_undetermined(spark, model):
 
 
 def test_a_tie_goes_to_the_first_language_and_is_not_kept(spark):
-    twins = language.fit_text_model(frame(spark, "lang string, text string", zip("ba", ["same"] * 2)))
+    examples = frame(spark, "lang string, text string", [("b", "same"), ("a", "same")])
+    twins = language.fit_text_model(examples)
     (row,) = identified(spark, twins, [("tie", "same", None, None)]).values()
     assert (row["language"], row["kept"]) == ("a", False)
 
@@ -83,13 +92,14 @@ def test_without_labels_only_texts_without_letters_go(spark):
 @pytest.mark.parametrize(
     ("html", "declared", "words"),
     [
-        ('<html\nLANG="de-AT"><script>a="</p>"</script><nav>menu</nav>Tag&nbsp;<!-- x -->', "de", "Tag"),
+        ('<html\nLANG="de-AT"><script>"</p>"</script><nav>x</nav>Tag&nbsp;<!--x-->', "de", "Tag"),
         ("<meta content=fr http-equiv=Content-Language><p lang=en>a < b<style>open", "fr", "a < b"),
         ("<html data-lang=x>", None, ""),
     ],
 )
 def test_pages_give_their_declared_language_and_visible_text(spark, html, declared, words):
-    row = spark.range(1).select(language.markup_language(F.lit(html)), language.visible_text(F.lit(html)))
+    page = F.lit(html)
+    row = spark.range(1).select(language.markup_language(page), language.visible_text(page))
     tag, text = row.first()
     assert (tag, text.split()) == (declared, words.split())
 
@@ -100,6 +110,7 @@ def test_held_out_documents_and_all_pages_are_identified(spark):
     urls = {row["page_id"]: row["url"] for row in sample_rows("pages", "sf0.01")}
     assert len(rows) == len(labels) + len(urls)
     tested = [row for row in rows if row["held_out"] and row["doc_id"] is not None]
-    assert np.mean([row["kept"] and row["language"] == labels[row["doc_id"]] for row in tested]) > 0.98
+    right = [row["kept"] and row["language"] == labels[row["doc_id"]] for row in tested]
+    assert np.mean(right) > 0.98
     pages = [row for row in rows if row["page_id"] is not None]
     assert np.mean([f"/{row['language']}/" in urls[row["page_id"]] for row in pages]) > 0.97

@@ -17,7 +17,7 @@ many_examples = settings(max_examples=400, deadline=None, database=None, derando
 
 
 def each_bin(plan):
-    return [list(Counter(dict(contents)).elements()) for count, contents in plan for _ in range(count)]
+    return [list(Counter(dict(held)).elements()) for count, held in plan for _ in range(count)]
 
 
 def count_sequences(rows, capacity):
@@ -32,7 +32,7 @@ def count_sequences(rows, capacity):
 
 def expected_pieces(ids, texts, length):
     return Counter(
-        (doc_id, start // length, start, np.array([*tokens, 1][start : start + length], "<u4").tobytes())
+        (doc_id, start // length, start, np.array([*tokens, 1][start:][:length], "<u4").tobytes())
         for doc_id, tokens in zip(ids, brute_force.token_ids(TOKENIZER, texts))
         for start in range(0, len(tokens) + 1, length)
     )
@@ -72,11 +72,13 @@ def test_the_plan_for_a_trillion_pieces_is_small():
 
 def test_odd_documents_are_cut_and_placed(spark):
     texts, ids = [*ODD_TEXTS, "a " * 63, "a " * 64, prose(1), prose(1)], [*range(10), None, 11, 11]
-    pieces = packing.cut_pieces(with_clashes(documents(spark, texts, ids)), packing.Sequences(length=64))
+    odd = with_clashes(documents(spark, texts, ids))
+    pieces = packing.cut_pieces(odd, packing.Sequences(length=64))
     rows = rows_of(packing.pack(with_clashes(pieces), 64))
     found = Counter((row["doc_id"], row["piece"], row["start"], row["token_ids"]) for row in rows)
     assert found == expected_pieces(ids, texts, 64)
-    assert count_sequences(rows, 64) <= len(brute_force.best_fit_loads([r["length"] for r in rows], 64))
+    best_fit = brute_force.best_fit_loads([row["length"] for row in rows], 64)
+    assert count_sequences(rows, 64) <= len(best_fit)
 
 
 def test_places_do_not_depend_on_partitioning(spark, scattered):
@@ -100,6 +102,7 @@ def test_the_sample_fills_its_sequences(spark):
     ids, texts = zip(*((row["doc_id"], row["text"]) for row in sample_rows("documents", "sf0.01")))
     rows = rows_of(jobs.pack_sequences(spark, sample_dir("sf0.01")))
     found = [(r["doc_id"], r["piece"], r["start"], 4 * r["length"], r["ids_crc32"]) for r in rows]
-    expected = [(*key, len(ids), zlib.crc32(ids)) for *key, ids in expected_pieces(ids, texts, 4096)]
+    pieces = expected_pieces(ids, texts, 4096)
+    expected = [(*key, len(tokens), zlib.crc32(tokens)) for *key, tokens in pieces]
     assert sorted(found) == sorted(expected)
     assert count_sequences(rows, 4096) < 1.01 * sum(row["length"] for row in rows) / 4096

@@ -46,8 +46,9 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, ou
 
     texts = [*(text for text, _ in clean.values()), long, prose(47), prose(48)]
     assert [row["text"] for row in kept] == texts
-    assert [row["n_chars"] for row in kept] == [None if text is long else len(text) for text in texts]
-    expected = [id_ for ids in brute_force.token_ids(Sequences.tokenizer_path, texts) for id_ in (*ids, 1)]
+    assert [row["n_chars"] for row in kept] == [None if t is long else len(t) for t in texts]
+    encoded = brute_force.token_ids(Sequences.tokenizer_path, texts)
+    expected = [id_ for ids in encoded for id_ in (*ids, 1)]
     assert np.frombuffer(b"".join(row["token_ids"] for row in pieces), "<u4").tolist() == expected
 
 

@@ -18,7 +18,8 @@ LABELS = "doc_id long, label int"
 def test_the_gradients_are_those_of_the_loss():
     draw, model = np.random.default_rng(10), GatedAttention(5, Training(hidden=4, gates=3))
     model.weights = {name: draw.normal(size=values.shape) for name, values in model.weights.items()}
-    instances, bounds, labels = draw.normal(size=(9, 5)), np.array([0, 1, 4, 9]), np.array([1, 0, 1])
+    instances = draw.normal(size=(9, 5))
+    bounds, labels = np.array([0, 1, 4, 9]), np.array([1, 0, 1])
 
     def loss():
         scores, _ = model.predict(instances, bounds)
@@ -35,7 +36,8 @@ def test_every_passage_is_encoded_regardless_of_the_texts_around_it():
     features, bounds = passages.encode_passages(pa.array(texts))
     alone = [passages.encode_passages(pa.array([text]))[0] for text in texts]
     assert np.array_equal(features, np.vstack(alone)) and 0 <= features.min() <= features.max() <= 1
-    assert np.diff(bounds).tolist() == [max(-(-len(brute_force.words_of(t)) // 64), 1) for t in texts]
+    words = (len(brute_force.words_of(text)) for text in texts)
+    assert np.diff(bounds).tolist() == [max(-(-count // 64), 1) for count in words]
 
 
 def test_attention_finds_the_one_bad_passage_from_document_labels(spark):
@@ -56,7 +58,8 @@ def test_attention_finds_the_one_bad_passage_from_document_labels(spark):
 def test_odd_rows_and_labels_give_every_text_a_score(spark):
     texts = [*ODD_TEXTS, prose(1, 100_000), prose(2), prose(2), prose(2)]
     given = with_clashes(documents(spark, texts, [*range(11), 10, None]))
-    labels = [(0, 0), (8, 0), (8, 0), (9, 1), (10, 1), (3, 0), (3, 1), (4, None), (None, 1), (99, 1)]
+    labels = [(0, 0), (8, 0), (8, 0), (9, 1), (10, 1), (3, 0), (3, 1)]
+    labels += [(4, None), (None, 1), (99, 1)]
     model = fit_classifier(given, frame(spark, LABELS, labels), training=Training(steps=30))
     rows = rows_of(score_documents(given, model), "doc_id")
     scores = [row["score"] for row in rows]
@@ -75,7 +78,7 @@ def test_without_labels_nothing_is_preferred(spark, texts):
 @pytest.mark.parametrize(("bounds", "bags"), [((7, 1000), 7), ((30, 21), 10)])
 def test_the_training_sample_keeps_its_bounds(spark, monkeypatch, bounds, bags):
     seen = []
-    monkeypatch.setattr(GatedAttention, "fit", lambda _, rows, __, labels, ___: seen.extend([rows, labels]))
+    monkeypatch.setattr(GatedAttention, "fit", lambda _, *given: seen.extend(given[::2]))
     labels = frame(spark, LABELS, ((n, 1) for n in range(500)))
     fit_classifier(documents(spark, [prose(n) for n in range(40)]), labels, *bounds)
     assert list(map(len, seen)) == [2 * bags, bags]
@@ -91,7 +94,8 @@ def test_held_out_documents_are_classified_and_their_labels_are_never_used(spark
     tested = [row for row in rows if row["held_out"] and row["doc_id"] in labels]
     assert np.mean([row["predicted"] == labels[row["doc_id"]] for row in tested]) > 0.97
 
-    flipped = [row | {"quality": row["quality"] ^ is_held_out(row)} for row in sample_rows("labels", stored)]
+    truth = sample_rows("labels", stored)
+    flipped = [row | {"quality": row["quality"] ^ is_held_out(row)} for row in truth]
     texts = pa.Table.from_pylist(sample_rows("documents", stored)[::-1]).select(["doc_id", "text"])
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
     pq.write_table(texts, tmp_path / "documents.parquet")

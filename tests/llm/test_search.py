@@ -19,7 +19,8 @@ def test_many_small_blocks_find_what_brute_force_does_despite_ties(spark):
     queries = {vec_id: vector for vec_id, vector in vectors.items() if vec_id % 10 == 0}
     layout = search.PivotSearch(pivots=6, query_block=20, candidate_block=200)
     sides = (frame(spark, INTEGERS, side.items()) for side in (queries, vectors))
-    assert found(search.top_k(*sides, 7, layout=layout)) == brute_force.best_matches(queries, vectors, 7)
+    expected = brute_force.best_matches(queries, vectors, 7)
+    assert found(search.top_k(*sides, 7, layout=layout)) == expected
 
 
 def test_pivots_eliminate_most_of_clustered_vectors_and_miss_nothing():

@@ -48,9 +48,11 @@ def test_keys_give_unrelated_orders_at_any_size():
 def test_undoing_the_shuffle_gives_back_every_token(written):
     folder, index = written
     manifest, records = shards.read_manifest(folder), list(shards.read_sequences(folder))
-    stream = [id_ for ids in brute_force.token_ids(SHORT.tokenizer_path, TEXTS) for id_ in (*ids, 1)]
+    encoded = brute_force.token_ids(SHORT.tokenizer_path, TEXTS)
+    stream = [id_ for ids in encoded for id_ in (*ids, 1)]
     slots = manifest.permutation().forward(range(manifest.sequences))
-    assert np.concatenate([records[slot] for slot in slots]).tolist() == stream + [7] * (-len(stream) % 100)
+    padding = [7] * (-len(stream) % 100)
+    assert np.concatenate([records[slot] for slot in slots]).tolist() == stream + padding
     assert (manifest.dtype, manifest.tokens) == ("<u2", sum(row["n_tokens"] for row in index))
 
     files = shard_bytes(folder)
@@ -89,8 +91,9 @@ def test_no_documents_give_an_empty_dataset(spark, out_dir):
 
 
 def test_the_sample_is_written_whole(spark, out_dir):
-    index = rows_of(jobs.write_training_shards(spark, sample_dir("sf0.001"), out_dir), "sequence_id")
-    records, texts = list(shards.read_sequences(out_dir)), [r["text"] for r in sample_rows("documents")]
+    written = jobs.write_training_shards(spark, sample_dir("sf0.001"), out_dir)
+    index, records = rows_of(written, "sequence_id"), list(shards.read_sequences(out_dir))
+    texts = [row["text"] for row in sample_rows("documents")]
     stream = np.concatenate([records[row["slot"]][: row["n_tokens"]] for row in index])
     expected = brute_force.token_ids(SHORT.tokenizer_path, texts)
     assert stream.tolist() == [id_ for ids in expected for id_ in (*ids, 1)]

@@ -60,7 +60,7 @@ def test_components_are_joined_across_tasks(spark):
     links = [*pairwise(nodes[:100]), *((nodes[100], spoke) for spoke in nodes[101:280]), (7, 7)]
     roots = components.smallest_reachable(frame(spark, components.LINKS, links), task_links=40)
     expected = brute_force.smallest_linked([*nodes, 7], links)
-    assert sorted(roots.collect()) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
+    assert sorted(roots.collect()) == sorted((n, root) for n, root in expected.items() if n != root)
 
 
 def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
@@ -88,4 +88,4 @@ def test_the_sample_groups_match_brute_force(spark):
     groups = brute_force.close_groups(fingerprints, 4)
     assert len(set(groups.values())) < len(set(fingerprints.values())) < len(stored)
     rows = jobs.near_duplicates(spark, sample_dir("sf0.01")).drop("component_size").collect()
-    assert sorted(rows) == [(n, f"{value:016x}", groups[n]) for n, value in sorted(fingerprints.items())]
+    assert sorted(rows) == [(n, f"{fingerprints[n]:016x}", groups[n]) for n in sorted(groups)]

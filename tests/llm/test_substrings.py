@@ -29,7 +29,7 @@ def test_exactly_the_repeated_windows_go(spark, settings):
     expected = brute_force.repeated_places(texts, settings.window)
     for row, text, removed in zip(rows, texts, expected, strict=True):
         words = brute_force.words_of(text)
-        spans = [range(span["start"], span["start"] + span["length"]) for span in row["removed_spans"]]
+        spans = [range(at["start"], at["start"] + at["length"]) for at in row["removed_spans"]]
         assert [at for span in spans for at in span] == sorted(removed)
         assert (row["n_words"], row["n_removed"]) == (len(words), len(removed))
         kept = [word for at, word in enumerate(words) if at not in removed]

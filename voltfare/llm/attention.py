@@ -73,7 +73,9 @@ class GatedAttention:
             "classifier_bias": by_logit.sum(keepdims=True),
         }
 
-    def fit(self, instances: np.ndarray, bounds: np.ndarray, labels: np.ndarray, training: Training) -> None:
+    def fit(
+        self, instances: np.ndarray, bounds: np.ndarray, labels: np.ndarray, training: Training
+    ) -> None:
         """Learn from random batches of whole bags, at a rate that falls to zero."""
         random, sizes = np.random.default_rng(training.seed), np.diff(bounds)
         mean, square = dict.fromkeys(self.weights, 0.0), dict.fromkeys(self.weights, 0.0)
@@ -82,7 +84,8 @@ class GatedAttention:
             batch = instances[ranges(bounds[bags], sizes[bags])].astype(float)
             rate = training.learning_rate * (1 - (step - 1) / training.steps)
             rate *= (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-            for name, gradient in self.gradients(batch, bounds_of(sizes[bags]), labels[bags]).items():
+            gradients = self.gradients(batch, bounds_of(sizes[bags]), labels[bags])
+            for name, gradient in gradients.items():
                 gradient += training.weight_decay * self.weights[name]
                 mean[name] = 0.9 * mean[name] + 0.1 * gradient
                 square[name] = 0.999 * square[name] + 0.001 * gradient**2

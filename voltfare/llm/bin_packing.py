@@ -26,7 +26,9 @@ def plan_bins(histogram: Mapping[int, int], capacity: int) -> list[Bins]:
     return fixed + best_fit_decreasing(rest, capacity)
 
 
-def reduce_dominated(histogram: Mapping[int, int], capacity: int) -> tuple[list[Bins], dict[int, int]]:
+def reduce_dominated(
+    histogram: Mapping[int, int], capacity: int
+) -> tuple[list[Bins], dict[int, int]]:
     """Fix bins of up to three items that some optimal packing has; return them and what is left.
 
     This is the reduction of Martello and Toth (1990). A bin dominates another that shares an item
@@ -59,7 +61,8 @@ def best_fit_decreasing(histogram: Mapping[int, int], capacity: int) -> list[Bin
             # A bin that takes one item stays the best fit until it has no room for another.
             repeats = min(room // length, items)
             filled = min(bins.count, items // repeats)
-            insort(by_room, (room - repeats * length, Bins(filled, (*bins.contents, (length, repeats)))))
+            fuller = Bins(filled, (*bins.contents, (length, repeats)))
+            insort(by_room, (room - repeats * length, fuller))
             if bins.contents and filled < bins.count:
                 insort(by_room, (room, Bins(bins.count - filled, bins.contents)))
             items -= filled * repeats
@@ -67,7 +70,7 @@ def best_fit_decreasing(histogram: Mapping[int, int], capacity: int) -> list[Bin
 
 
 def _dominant_partners(counts: np.ndarray) -> list[int] | None:
-    """The filling that dominates all others of the room ``len(counts) - 1``, if a small one does."""
+    """The filling of the room ``len(counts) - 1`` that dominates all, if a small one does."""
     room, lengths = len(counts) - 1, np.flatnonzero(counts)
     items = np.repeat(lengths, np.minimum(counts[lengths], 3))
     if not len(items):

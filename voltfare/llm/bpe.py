@@ -47,7 +47,8 @@ class Vocabulary:
         self._born = np.full(self._size, -1)
         self._left, self._right = np.zeros((2, self._size), np.int64)
         self._born[made], self._left[made], self._right[made] = np.arange(len(made)), lefts, rights
-        if len(set(self._made)) < len(made) or (self._born[merges[:, :2]].T >= self._born[made]).any():
+        too_early = np.maximum(self._born[lefts], self._born[rights]) >= self._born[made]
+        if len(set(self._made)) < len(made) or too_early.any():
             raise ValueError("each merge must make a new token from earlier ones")
 
         keys = lefts * self._size + rights
@@ -78,10 +79,12 @@ class Vocabulary:
             start += len(self.tokens[ids[-1]])
         return ids
 
-    def compatible(self, left: np.ndarray, right: np.ndarray, until: np.ndarray | int = _NEVER) -> np.ndarray:
+    def compatible(
+        self, left: np.ndarray, right: np.ndarray, until: np.ndarray | int = _NEVER
+    ) -> np.ndarray:
         """For each pair of tokens, whether no merge of a rank below ``until`` crosses their seam.
 
-        The merges that made the two tokens are undone, the latest first. At each step, the two parts
+        The merges that made the two tokens are undone, the latest first. At each step, the parts
         that touch the seam must not have a merge that would have come before the one just undone.
         """
         fits, pair = np.ones(len(left), bool), np.arange(len(left))
@@ -147,7 +150,7 @@ class Codec:
         # Regex engines differ on recent Unicode letters, so words are split by the format's own.
         self._splitter = pre_tokenizers.Split(Regex(BYTE_LEVEL_WORDS), "isolated")
         self._encoder = Encoder(self._encode_new, wordwise=True)
-        spelled = self.vocabulary.tokens | {id_: text.encode() for text, id_ in self._special.items()}
+        spelled = self.vocabulary.tokens | {n: text.encode() for text, n in self._special.items()}
         self._spellings = pa.array([spelled.get(id_, b"") for id_ in range(max(spelled) + 2)])
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -158,7 +161,8 @@ class Codec:
     def decode(self, lists: pa.Array) -> pa.Array:
         """The text of each list of ids."""
         ids, nothing = lists.flatten().fill_null(-1).to_numpy(), len(self._spellings) - 1
-        data, bounds = bytes_of(self._spellings.take(np.where((ids >= 0) & (ids < nothing), ids, nothing)))
+        known = np.where((ids >= 0) & (ids < nothing), ids, nothing)
+        data, bounds = bytes_of(self._spellings.take(known))
         lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
         raw = binary_array(data, bounds[bounds_of(lengths)]).to_pylist()
         return pa.array([text.decode(errors="replace") for text in raw], pa.string())
@@ -187,7 +191,8 @@ def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     A null or empty text has no ids. Each row is encoded by itself and keeps its other columns.
     """
     definition = _read_supported(tokenizer_path)
-    ids = text_function(documents.sparkSession, lambda t: _codec(definition).encode(t), "array<int>")
+    spark = documents.sparkSession
+    ids = text_function(spark, lambda texts: _codec(definition).encode(texts), "array<int>")
     return documents.withColumn("token_ids", ids("text"))
 
 
@@ -216,7 +221,8 @@ def round_trip(documents: DataFrame, tokenizer_path: str) -> DataFrame:
         ids = codec.encode(texts)
         return pa.StructArray.from_arrays([ids, codec.decode(ids)], ["token_ids", "decoded"])
 
-    both = text_function(documents.sparkSession, there_and_back, "token_ids array<int>, decoded string")
+    fields = "token_ids array<int>, decoded string"
+    both = text_function(documents.sparkSession, there_and_back, fields)
     return with_fields(documents, both("text"))
 
 
@@ -227,7 +233,8 @@ def _read_supported(path: str) -> str:
     if (
         not is_wordwise(definition)
         or definition["normalizer"]
-        or (definition["pre_tokenizer"]["type"], definition["model"]["type"]) != ("ByteLevel", "BPE")
+        or definition["pre_tokenizer"]["type"] != "ByteLevel"
+        or definition["model"]["type"] != "BPE"
         or any(definition["model"].get(name) for name in variations)
     ):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")

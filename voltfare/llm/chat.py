@@ -38,14 +38,16 @@ def read_turns(formatted: Column) -> Column:
 
     def parse(turn: Column) -> Column:
         role = F.substr(F.substring_index(turn, SAYS, 1), F.lit(len(OPEN) + 1))
-        return F.struct(*named(role=unescape(role), text=unescape(F.substring_index(turn, SAYS, -1))))
+        text = F.substring_index(turn, SAYS, -1)
+        return F.struct(*named(role=unescape(role), text=unescape(text)))
 
     return F.transform(F.array_remove(F.split(formatted, CLOSE), ""), parse)
 
 
 def masked_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped, with nothing between the spans."""
-    parts = F.transform(loss_spans, lambda at: unescape(F.substr(formatted, at.start + 1, at.length)))
+    escaped = F.transform(loss_spans, lambda span: F.substr(formatted, span.start + 1, span.length))
+    parts = F.transform(escaped, unescape)
     return F.array_join(parts, "")
 
 
@@ -87,7 +89,7 @@ def format_turns(turns: DataFrame, trained_roles: Sequence[str] = TRAINED_ROLES)
     in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "content")
     links = turns.select("conv_id", "turn", _content_key())
     links = links.withColumn("message_id", F.row_number().over(in_order))
-    links = links.withColumns({"parent_id": F.expr("nullif(message_id - 1, 0)"), "score": F.lit(0.0)})
+    links = links.selectExpr("*", "nullif(message_id - 1, 0) AS parent_id", "0D AS score")
     return _render(_best_paths(links, 1), turns, trained_roles)
 
 
@@ -105,7 +107,7 @@ def _node(message_id: str) -> Column:
 
 
 def _climb(nodes: DataFrame) -> list[DataFrame]:
-    """Level ``k``: the ``depth`` and score ``total`` of up to ``2 ** k`` messages from each node up.
+    """Level ``k``: the ``depth`` and score ``total`` of up to ``2 ** k`` messages from a node up.
 
     ``above`` is the next ancestor, or null once the root is passed; the node then leaves the climb.
     """
@@ -129,9 +131,10 @@ def _climb(nodes: DataFrame) -> list[DataFrame]:
 
 
 def _best_paths(links: DataFrame, branches: int) -> DataFrame:
-    """One row per message of each chosen path: the ``path``, its ``place`` there, its ``content``."""
+    """A row per message of each chosen ``path``, with its ``place`` there and its ``content``."""
     above = F.when(F.col("parent_id").isNotNull(), _node("parent_id"))
-    nodes = materialize(links.select(*named(node=_node("message_id"), above=above), "score", "content"))
+    node = _node("message_id")
+    nodes = materialize(links.select(*named(node=node, above=above), "score", "content"))
     levels = _climb(nodes)
 
     rooted = levels[0]
@@ -156,7 +159,8 @@ def _best_paths(links: DataFrame, branches: int) -> DataFrame:
 
 
 def _render(members: DataFrame, messages: DataFrame, trained_roles: Sequence[str]) -> DataFrame:
-    contents = messages.select(_content_key(), *named(role=_or_empty("role"), text=_or_empty("text")))
+    said = named(role=_or_empty("role"), text=_or_empty("text"))
+    contents = messages.select(_content_key(), *said)
     turns = members.join(contents.dropDuplicates(["content"]), "content").select(
         "path",
         "place",

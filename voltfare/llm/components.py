@@ -62,7 +62,8 @@ def smallest_reachable(links: DataFrame, task_links: int = TASK_LINKS) -> DataFr
         lows = links.join(nodes.select("node", "low"), "node")
         lows = lows.join(nodes.selectExpr("node AS parent", "low AS target"), "parent")
         moved = lows.selectExpr("if(parent = low, node, low) AS source", "target")
-        moved = moved.selectExpr("greatest(source, target) AS node", "least(source, target) AS parent")
+        downwards = "greatest(source, target) AS node", "least(source, target) AS parent"
+        moved = moved.selectExpr(*downwards)
         links = materialize(moved.where("node != parent").distinct())
 
 

@@ -27,7 +27,7 @@ FOLDS = 5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the folder with all its columns, dealt out to the cores if it is one small file."""
+    """A table of the folder with all its columns, dealt out to the cores if it is small."""
     return spread(spark.read.parquet(Folder(spark, data_dir).path(name)))
 
 
@@ -45,7 +45,8 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         chat.masked_text(formatted, F.col("loss_spans")).alias("masked"),
         F.length(formatted).cast("bigint").alias("formatted_chars"),
     )
-    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    feed = F.lit("\n")
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, feed, turn.text, feed))
     digests = named(
         n_turns=F.size("turns").cast("bigint"),
         turns_sha256=F.sha2(F.array_join(lines, ""), 256),
@@ -112,7 +113,9 @@ def identify_languages(
 
 
 def quality_verdicts(
-    spark: SparkSession, data_dir: str, policy: quality_rules.QualityPolicy = quality_rules.QualityPolicy()
+    spark: SparkSession,
+    data_dir: str,
+    policy: quality_rules.QualityPolicy = quality_rules.QualityPolicy(),
 ) -> DataFrame:
     """Every document's main counts, its probability of being good by the rules, and the verdict."""
     verdicts = quality_rules.judge(read_table(spark, data_dir, "documents"), policy)
@@ -127,7 +130,8 @@ def repeated_passages(
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
     digest = F.sha2(spaced, 256).alias("kept_sha256")
-    return substrings.remove_repeats(documents, settings).select("doc_id", "n_words", "n_removed", digest)
+    cut = substrings.remove_repeats(documents, settings)
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def pack_sequences(
@@ -147,13 +151,14 @@ def write_training_shards(
     sharding: shards.Sharding = shards.Sharding(),
 ) -> DataFrame:
     """Write all documents as binary token shards in shuffled order, and return their index."""
-    return shards.write_shards(read_table(spark, data_dir, "documents"), out_dir, sequences, sharding)
+    documents = read_table(spark, data_dir, "documents")
+    return shards.write_shards(documents, out_dir, sequences, sharding)
 
 
 def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_path: str = "byte_bpe_50k.json"
 ) -> DataFrame:
-    """Encode and decode every document; its number of tokens and digests of the ids and the text."""
+    """Encode and decode every document; its number of tokens, and digests of ids and text."""
     coded = bpe.round_trip(read_table(spark, data_dir, "documents"), tokenizer_path)
     digests = named(
         n_tokens=F.size("token_ids").cast("bigint"),

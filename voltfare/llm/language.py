@@ -72,11 +72,12 @@ class TextModel:
     def votes(self, texts: pa.Array) -> pa.Array:
         """Each text's likelihood per language, scaled to sum to 1; all 0 if it has no letters."""
         buckets, bounds = _trigrams(texts)
-        scores = np.stack([list_sums(row.take(buckets), bounds) for row in self.log_probabilities], 1)
+        sums = [list_sums(row.take(buckets), bounds) for row in self.log_probabilities]
+        scores = np.stack(sums, axis=1)
         # Each byte lies in three trigrams, which would count its evidence three times.
         odds = np.exp((scores - scores.max(axis=1, keepdims=True)) / 3, dtype=float)
         shares = odds / odds.sum(axis=1, keepdims=True) * (np.diff(bounds) > 0)[:, None]
-        return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(self.languages), shares.ravel())
+        return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(sums), shares.ravel())
 
 
 def fit_text_model(labelled: DataFrame) -> TextModel:
@@ -97,7 +98,8 @@ def fit_text_model(labelled: DataFrame) -> TextModel:
     table, shares = counts.toArrow(), np.zeros((len(names), BUCKETS))
     rows = np.searchsorted(np.array(names, str), table["lang"].to_numpy().astype(str))
     shares[rows, table["bucket"].to_numpy()] = table["n"].to_numpy()
-    shares = (1 - FOREIGN_SHARE) * shares / shares.sum(axis=1, keepdims=True) + FOREIGN_SHARE / BUCKETS
+    shares /= shares.sum(axis=1, keepdims=True)
+    shares = (1 - FOREIGN_SHARE) * shares + FOREIGN_SHARE / BUCKETS
     shares = np.vstack([shares, np.full(BUCKETS, 1 / BUCKETS)])
     return TextModel((*names, UNDETERMINED), np.log(shares).astype(np.float32))
 
@@ -113,7 +115,7 @@ def markup_language(html: Column) -> Column:
     value = r"""\s*=\s*["']?\s*([a-z]+)"""
     element = rf"(?i)<html\b[^<>]*?[\s:]lang{value}"
     meta = rf"(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent{value}"
-    return F.coalesce(*(F.nullif(F.regexp_extract(html, form, 1), F.lit("")) for form in (element, meta)))
+    return F.coalesce(_extract(html, element), _extract(html, meta))
 
 
 def identify(evidence: DataFrame, model: TextModel, fusion: Fusion = Fusion()) -> DataFrame:
@@ -135,7 +137,7 @@ def identify(evidence: DataFrame, model: TextModel, fusion: Fusion = Fusion()) -
     """
     names, size = F.lit(list(model.languages)), len(model.languages)
     tag = _primary_tag(F.col("declared"))
-    host = F.regexp_extract(F.lower("address"), r"^\s*(?:[a-z][\w+.-]*://)?(?:[^/?#@]*@)?([^/?#:\s]*)", 1)
+    host = _extract(F.lower("address"), r"^\s*(?:[a-z][\w+.-]*://)?(?:[^/?#@]*@)?([^/?#:\s]*)")
     measured = named(
         votes=text_function(evidence.sparkSession, model.votes, "array<double>")("text"),
         declared=F.pmod(F.array_position(names, tag) - 1, size).cast("int"),
@@ -147,13 +149,13 @@ def identify(evidence: DataFrame, model: TextModel, fusion: Fusion = Fusion()) -
     rows = join_back(rows, _address_votes(rows, size), ["host"], "rows")
     rows = rows.withColumn("prior", F.lit(corpus_prior.tolist()))
     for level in ("suffix", "domain", "host"):
-        others = F.zip_with(f"{level}_votes", "votes", lambda all_, own: F.greatest(all_ - own, F.lit(0.0)))
+        others = F.expr(f"zip_with({level}_votes, votes, (seen, own) -> greatest(seen - own, 0))")
         smoothed = F.zip_with(others, "prior", lambda seen, prior: seen + fusion.smoothing * prior)
         rows = rows.withColumn("prior", F.coalesce(_normalized(smoothed), "prior"))
 
     declared = F.get(F.lit(declared_given_language.tolist()), "declared")
     joint = F.zip_with("votes", "prior", lambda text, prior: text * prior)
-    joint = F.zip_with(joint, F.coalesce(declared, F.lit([1.0] * size)), lambda rest, said: rest * said)
+    joint = F.zip_with(joint, F.coalesce(declared, F.lit([1.0] * size)), lambda a, b: a * b)
     rows = rows.withColumn("posterior", _normalized(joint))
 
     def likeliest(shares: str) -> Column:
@@ -162,7 +164,9 @@ def identify(evidence: DataFrame, model: TextModel, fusion: Fusion = Fusion()) -
 
     confidence = F.coalesce(F.array_max("posterior"), F.lit(0.0))
     wanted = fusion.wanted or model.languages[:-1] or model.languages
-    found = named(language=likeliest("posterior"), confidence=confidence, text_language=likeliest("votes"))
+    found = named(
+        language=likeliest("posterior"), confidence=confidence, text_language=likeliest("votes")
+    )
     kept = F.col("language").isin(*wanted) & (F.col("confidence") >= fusion.min_confidence)
     return rows.select("key", *found).withColumn("kept", kept)
 
@@ -173,13 +177,18 @@ def keep_languages(documents: DataFrame, model: TextModel, fusion: Fusion = Fusi
     ``lang`` is taken as a document's declared language and ``source`` as its address.
     """
     key = row_key(documents).alias("key")
-    evidence = documents.select(key, "text", *named(declared=F.col("lang"), address=F.col("source")))
+    surroundings = named(declared=F.col("lang"), address=F.col("source"))
+    evidence = documents.select(key, "text", *surroundings)
     rejected = identify(evidence, model, fusion).where("NOT kept").selectExpr("key AS row_key")
     return match_keys(documents, materialize(rejected), "anti")
 
 
+def _extract(text: Column, pattern: str) -> Column:
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+
+
 def _primary_tag(tag: Column) -> Column:
-    return F.nullif(F.regexp_extract(F.lower(tag), r"^\s*([a-z]+)", 1), F.lit(""))
+    return _extract(F.lower(tag), r"^\s*([a-z]+)")
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -206,7 +215,8 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             parts = (_trigrams(texts[part])[0] for part in text_slices(texts))
             counts = sum(np.bincount(buckets, minlength=BUCKETS) for buckets in parts)
             seen = np.flatnonzero(counts)
-            yield pa.record_batch({"lang": pa.repeat(name, len(seen)), "bucket": seen, "n": counts[seen]})
+            lang = pa.repeat(name, len(seen))
+            yield pa.record_batch({"lang": lang, "bucket": seen, "n": counts[seen]})
 
 
 def _summed(votes: str, size: int) -> Column:
@@ -221,7 +231,7 @@ def _normalized(weights: Column) -> Column:
 
 
 def _corpus_evidence(rows: DataFrame, size: int, fusion: Fusion) -> tuple[np.ndarray, np.ndarray]:
-    """P(language), and P(declared | language) with a row per declaration; one row each is collected."""
+    """P(language), and P(declared | language) with a row for each possible declaration."""
     totals = np.ones(size)
     assumed = fusion.declared_accuracy * np.eye(size) + (1 - fusion.declared_accuracy) / size
     confusion = fusion.smoothing * assumed
@@ -239,16 +249,14 @@ def _address_votes(rows: DataFrame, size: int) -> DataFrame:
         summed = _summed(votes, size).alias(f"{level}_votes")
         return members.groupBy(level).agg(summed, F.count("*").alias(count))
 
-    def part_of_host(pattern: str) -> Column:
-        return F.nullif(F.regexp_extract("host", pattern, 1), F.lit(""))
-
     registry = rf"(?:{'|'.join(REGISTRY_LABELS)})\.[a-z]{{2}}"
     parts = {
-        "domain": part_of_host(rf"(?:^|\.)([^.]+\.(?:{registry}|[a-z][^.]*))$"),
-        "suffix": part_of_host(r"\.([a-z][^.]*)$"),
+        "domain": _extract(F.col("host"), rf"(?:^|\.)([^.]+\.(?:{registry}|[a-z][^.]*))$"),
+        "suffix": _extract(F.col("host"), r"\.([a-z][^.]*)$"),
     }
     hosts = extended = materialize(totals(rows, "host", "votes", "rows").withColumns(parts))
     for level in parts:
-        extended = join_back(extended, totals(hosts, level, "host_votes", "hosts"), [level], "hosts")
+        summed = totals(hosts, level, "host_votes", "hosts")
+        extended = join_back(extended, summed, [level], "hosts")
         extended = extended.drop(level, "hosts")
     return extended

@@ -22,7 +22,9 @@ from voltfare.llm.workers import text_function
 from voltfare.operators.ordering import number_rows
 from voltfare.runtime import materialize, small_frame
 
-_PLACES = "length long, first long, pieces long, repeats long, first_sequence long, first_offset long"
+_PLACES = (
+    "length long, first long, pieces long, repeats long, first_sequence long, first_offset long"
+)
 
 
 @dataclass(frozen=True)
@@ -56,10 +58,12 @@ def cut_pieces(documents: DataFrame, sequences: Sequences = Sequences()) -> Data
         ids, bounds = library_encoder(definition).encode_documents(texts, sequences.end_id)
         counts = -(-np.diff(bounds) // sequences.length)
         starts = np.repeat(bounds[:-1], counts) + sequences.length * ranges(0, counts)
-        return pa.ListArray.from_arrays(bounds_of(counts), binary_array(ids, np.append(starts, len(ids))))
+        cut = binary_array(ids, np.append(starts, len(ids)))
+        return pa.ListArray.from_arrays(bounds_of(counts), cut)
 
     pieces = text_function(documents.sparkSession, pieces_of, "array<binary>")("text")
-    return documents.select("doc_id", F.posexplode_outer(pieces).alias("piece", "token_ids")).selectExpr(
+    numbered = documents.select("doc_id", F.posexplode_outer(pieces).alias("piece", "token_ids"))
+    return numbered.selectExpr(
         "doc_id",
         "piece",
         f"bigint(piece) * {sequences.length} AS start",
@@ -89,7 +93,8 @@ def pack(pieces: DataFrame, capacity: int = Sequences.length) -> DataFrame:
 
     # The plan has at most three groups of sequences per length, each of a few distinct lengths.
     plan = small_frame(pieces.sparkSession, _places(plan_bins(histogram, capacity)), _PLACES)
-    numbered = number_rows(sizes, "number", ["draw"], by=["length"]).join(F.broadcast(plan), "length")
+    numbered = number_rows(sizes, "number", ["draw"], by=["length"])
+    numbered = numbered.join(F.broadcast(plan), "length")
     placed = numbered.where("number >= first AND number < first + pieces").selectExpr(
         row,
         "first_sequence + (number - first) DIV repeats AS sequence_id",
@@ -99,7 +104,7 @@ def pack(pieces: DataFrame, capacity: int = Sequences.length) -> DataFrame:
 
 
 def _places(plan: list[Bins]) -> Iterator[dict[str, int]]:
-    """Where the pieces of each length go, by their number from 1 among the pieces of that length."""
+    """Where the pieces go, by their length and their number from 1 among those of that length."""
     dealt, sequence = Counter(), 0
     for count, contents in plan:
         offset = 0

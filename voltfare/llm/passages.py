@@ -22,14 +22,14 @@ BYTE_CLASSES = (
 )
 _CLASSES = len(BYTE_CLASSES) + 1
 _CLASS_OF = np.array(
-    [next((n for n, members in enumerate(BYTE_CLASSES, 1) if byte in members), 0) for byte in range(256)],
+    [sum(n for n, kind in enumerate(BYTE_CLASSES, 1) if byte in kind) for byte in range(256)],
     np.uint8,
 )
 FEATURES = _CLASSES**2 + WORD_LENGTHS + WORD_BUCKETS + 3
 
 
 def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A row of :data:`FEATURES` numbers from 0 to 1 per passage, and the bounds of each text's rows.
+    """A row of :data:`FEATURES` numbers from 0 to 1 per passage, and the bounds of each text's.
 
     A text is cut into the fewest equal passages of at most :data:`PASSAGE_WORDS` words, so every
     word is in one; a text without words is one passage. The features are square roots of shares:
@@ -43,7 +43,9 @@ def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.diff(first_words, append=len(words))
     passage = owners(sizes)
 
-    def shares(members: np.ndarray, values: np.ndarray | int, width: int, totals: np.ndarray) -> np.ndarray:
+    def shares(
+        members: np.ndarray, values: np.ndarray | int, width: int, totals: np.ndarray
+    ) -> np.ndarray:
         tally = np.bincount(members * width + values, minlength=len(sizes) * width)
         return tally.reshape(-1, width) / np.maximum(totals, 1)[:, None]
 
@@ -55,7 +57,8 @@ def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     previous[words.text_bounds] = _CLASS_OF[ord("\n")]
 
     lengths = np.minimum(words.ends - words.starts, WORD_LENGTHS) - 1
-    vocabulary, _ = np.unique(passage << 32 | (words.hashes >> 32).view(np.int64), return_counts=True)
+    in_passage = passage << 32 | (words.hashes >> 32).view(np.int64)
+    vocabulary, _ = np.unique(in_passage, return_counts=True)
     features = [
         shares(owners(byte_counts), previous[:-1] * _CLASSES + classes, _CLASSES**2, byte_counts),
         shares(passage, lengths, WORD_LENGTHS, sizes),

@@ -48,11 +48,13 @@ def fit_classifier(
         features, bounds = encode_passages(texts)
         return binary_array(features.astype("<f2").ravel(), bounds * FEATURES)
 
-    labels = labels.where("label BETWEEN 0 AND 1").groupBy("doc_id").agg(F.avg("label").alias("label"))
+    valid = labels.where("label BETWEEN 0 AND 1")
+    labels = valid.groupBy("doc_id").agg(F.avg("label").alias("label"))
     labels = materialize(labels.join(documents.select("doc_id").distinct(), "doc_id", "semi"))
     drawn = sample(labels, ["doc_id"], max_documents, training.seed)
     texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    bags = texts.withColumn("bag", text_function(documents.sparkSession, stored_passages, "binary")("text"))
+    bag = text_function(documents.sparkSession, stored_passages, "binary")
+    bags = texts.withColumn("bag", bag("text"))
     bags = bags.groupBy(F.xxhash64("doc_id").alias("draw"), "label").agg(F.max("bag").alias("bag"))
     bags = materialize(bags.where(F.length("bag") <= max_passages * _STORED_PASSAGE.itemsize))
 
@@ -64,7 +66,8 @@ def fit_classifier(
         examples = bags.where(F.col("draw") <= last).toArrow().sort_by("draw")
         data, bounds = bytes_of(examples["bag"].combine_chunks())
         passages = np.frombuffer(data, _STORED_PASSAGE)
-        model.fit(passages, bounds // _STORED_PASSAGE.itemsize, examples["label"].to_numpy(), training)
+        bounds //= _STORED_PASSAGE.itemsize
+        model.fit(passages, bounds, examples["label"].to_numpy(), training)
     return model
 
 
@@ -80,7 +83,7 @@ def score_documents(documents: DataFrame, model: GatedAttention) -> DataFrame:
         passages, bounds = encode_passages(texts)
         scores, attention = model.predict(passages, bounds)
         weights = pa.ListArray.from_arrays(bounds, attention)
-        return pa.StructArray.from_arrays([pa.array(scores.round(9)), weights], ["score", "attention"])
+        return pa.StructArray.from_arrays([scores.round(9), weights], ["score", "attention"])
 
     score = text_function(documents.sparkSession, scored, "score double, attention array<double>")
     return with_fields(documents, score("text"))

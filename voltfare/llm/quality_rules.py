@@ -121,7 +121,8 @@ def fit_label_model(patterns: Mapping[tuple[int, ...], int], rules: int) -> Labe
         prior, weights = model.log_odds()
         good, bad = {}, {}
         for votes, texts in sorted(patterns.items()):
-            odds = math.exp(prior + sum(weight.get(vote, 0) for weight, vote in zip(weights, votes)))
+            evidence = sum(weight.get(vote, 0) for weight, vote in zip(weights, votes))
+            odds = math.exp(prior + evidence)
             good[votes], bad[votes] = texts * odds / (1 + odds), texts / (1 + odds)
         before = model
         model = LabelModel(

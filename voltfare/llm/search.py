@@ -174,7 +174,8 @@ class Block:
 
 def _usable(rows: DataFrame, number: str) -> DataFrame:
     rows = rows.where(F.col("vec_id").isNotNull() & is_finite_vector(F.col("embedding")))
-    return rows.selectExpr("bigint(vec_id) AS vec_id", f"cast(embedding AS array<{number}>) AS vector")
+    vector = F.col("embedding").cast(f"array<{number}>").alias("vector")
+    return rows.select(F.col("vec_id").cast("bigint"), vector)
 
 
 def _key() -> Column:
@@ -199,7 +200,7 @@ def _matrix(lists: pa.Array | pa.ChunkedArray, least_width: int = 0) -> np.ndarr
 def _search_tile(tile: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
     is_query = tile["is_query"].to_numpy()
     columns = tile["vec_id"].to_numpy(), _matrix(tile["vector"]), _matrix(tile["to_pivots"])
-    queries, block = (Block(*(column[side] for column in columns)) for side in (is_query, ~is_query))
+    queries, block = (Block(*(each[side] for each in columns)) for side in (is_query, ~is_query))
     largest_square = queries.squares.max(initial=0) * block.squares.max(initial=0)
     if block.vectors.dtype.kind == "i" and largest_square >= 2.0**126:
         raise OverflowError("inner products of these vectors may not fit in 64 bits")

@@ -35,6 +35,7 @@ from voltfare.llm.tokens import library_encoder, read_tokenizer
 from voltfare.llm.workers import prepare_workers, text_slices
 from voltfare.operators.ordering import sum_before
 from voltfare.runtime import materialize
+from voltfare.sources import files
 from voltfare.sources.folder import Folder
 
 MANIFEST = "manifest.json"
@@ -109,15 +110,15 @@ def write_shards(
     """
     spark = documents.sparkSession
     prepare_workers(spark)
-    root = Folder(spark, out_dir).root
-    root = root if urlparse(root).scheme else os.path.abspath(root)
+    root = files.qualified(spark, Folder(spark, out_dir).root)
     system, folder = _locate(root)
     if system.get_file_info(f"{folder}/{MANIFEST}").is_file:
         raise FileExistsError(f"{root} already holds a dataset")
     system.create_dir(folder)
 
     definition = read_tokenizer(sequences.tokenizer_path)
-    largest = max(*Tokenizer.from_str(definition).get_vocab().values(), sequences.end_id, sharding.pad_id)
+    vocabulary = Tokenizer.from_str(definition).get_vocab()
+    largest = max(*vocabulary.values(), sequences.end_id, sharding.pad_id)
     dtype = "<u2" if largest < 1 << 16 else "<u4"
     tokenize = partial(_tokenize, definition=definition, end_id=sequences.end_id, dtype=dtype)
     runs = documents.select("text").mapInArrow(tokenize, "before long, tokens long, ids binary")
@@ -130,10 +131,12 @@ def write_shards(
     starts = parts.select("part", sum_before("tokens", Window.orderBy("part")).alias("start"))
     placed = runs.join(F.broadcast(starts), "part").selectExpr("start + before AS start", "ids")
 
-    fragments = placed.mapInArrow(partial(_scatter, manifest=manifest), "slot long, start long, ids binary")
+    scatter = partial(_scatter, manifest=manifest)
+    fragments = placed.mapInArrow(scatter, "slot long, start long, ids binary")
     # Slots are dense, so the bounds of the ranges are known without sampling.
     shard = F.expr(f"int(slot DIV {manifest.shard_sequences})")
-    ranged = fragments.repartitionById(max(manifest.shards, 1), shard).sortWithinPartitions("slot", "start")
+    ranged = fragments.repartitionById(max(manifest.shards, 1), shard)
+    ranged = ranged.sortWithinPartitions("slot", "start")
     index = ranged.mapInArrow(partial(_write, root=root, manifest=manifest), INDEX)
     index = Folder(spark, root).write("index", index)
     with _new_file(root, MANIFEST) as file:
@@ -165,8 +168,9 @@ def shard_name(shard: int) -> str:
 
 
 def _locate(root: str) -> tuple[fs.FileSystem, str]:
-    uri = root.replace("s3a://", "s3://", 1) if urlparse(root).scheme else os.path.abspath(root)
-    return fs.FileSystem.from_uri(uri)
+    if urlparse(root).scheme in ("", "file"):
+        return fs.LocalFileSystem(), os.path.abspath(root.removeprefix("file:"))
+    return fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
 
 
 @contextmanager
@@ -210,7 +214,9 @@ def _scatter(batches: Iterator[pa.RecordBatch], manifest: Manifest) -> Iterator[
             )
 
 
-def _write(batches: Iterator[pa.RecordBatch], root: str, manifest: Manifest) -> Iterator[pa.RecordBatch]:
+def _write(
+    batches: Iterator[pa.RecordBatch], root: str, manifest: Manifest
+) -> Iterator[pa.RecordBatch]:
     """Stream fragments, sorted by slot, into their shard, and yield its rows of the index."""
     decompress = zstandard.ZstdDecompressor().decompress
     padding = np.full(manifest.sequence_length, manifest.pad_id, manifest.dtype)

@@ -47,8 +47,10 @@ def fingerprints(texts: pa.Array, settings: SimHash) -> pa.Array:
     words, size = Words(pc.ascii_lower(texts)), settings.shingle_words
     counts = np.maximum(words.counts - size + 1, words.counts > 0)
     text = owners(counts)
-    shingles = words.phrases(ranges(words.bounds[:-1], counts), np.minimum(words.counts, size)[text])
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(settings.seed)), "<u8", len(text))
+    firsts = ranges(words.bounds[:-1], counts)
+    shingles = words.phrases(firsts, np.minimum(words.counts, size)[text])
+    digests = map(xxhash.xxh64_intdigest, shingles, repeat(settings.seed))
+    hashes = np.fromiter(digests, "<u8", len(text))
     set_bits = [
         np.bincount(256 * text + byte, minlength=256 * len(texts)).reshape(-1, 256) @ _BITS_OF_BYTE
         for byte in hashes.view(np.uint8).reshape(-1, 8).T
@@ -73,8 +75,8 @@ def near_duplicate_groups(documents: DataFrame, settings: SimHash = SimHash()) -
         ``doc_id``, ``row_key``, ``fingerprint`` (bigint), ``component_id`` (the group's smallest
         id), ``component_size`` and ``is_representative``, true for one distinct row per group.
     """
-    fingerprint = text_function(documents.sparkSession, partial(fingerprints, settings=settings), "long")
-    rows = materialize(documents.select(row_key(documents), fingerprint("text").alias("fingerprint")))
+    of_text = text_function(documents.sparkSession, lambda t: fingerprints(t, settings), "long")
+    rows = materialize(documents.select(row_key(documents), of_text("text").alias("fingerprint")))
 
     # Copies collapse here, so that only distinct fingerprints enter the trie.
     precedence = F.struct(F.col("row_key.doc_id").isNull().alias("unnamed"), "row_key")
@@ -86,7 +88,8 @@ def near_duplicate_groups(documents: DataFrame, settings: SimHash = SimHash()) -
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
     totals = named(first=F.min("first"), component_size=F.sum("rows"), members=F.count("*"))
-    labels = join_back(rooted.drop("first"), rooted.groupBy("root").agg(*totals), ["root"], "members")
+    components = rooted.groupBy("root").agg(*totals)
+    labels = join_back(rooted.drop("first"), components, ["root"], "members")
     return join_back(rows, labels, ["fingerprint"], "rows").selectExpr(
         "row_key.doc_id",
         "row_key",

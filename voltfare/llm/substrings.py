@@ -23,7 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltfare.llm.arrays import binary_array, bounds_of, ranges, scramble
@@ -81,11 +81,12 @@ class Sketch:
         )
 
     def reports(self, cells: np.ndarray) -> Reports:
-        """A block's sparse sketch by shard: gaps between used cells, each with a bit for "twice"."""
+        """A block's sparse sketch by shard: gaps between used cells, each with a bit for twice."""
         used, counts = np.unique(cells, return_counts=True)
         shards, places = np.divmod(used, self.depth * self.width)
         for shard, part in _runs(shards):
-            entries = (2 * np.diff(places[part], prepend=np.uint64(0)) + (counts[part] > 1)).astype("<u4")
+            gaps = np.diff(places[part], prepend=np.uint64(0))
+            entries = (2 * gaps + (counts[part] > 1)).astype("<u4")
             yield shard, zstandard.compress(entries.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
     def merge(self, reports: Iterable[bytes]) -> list[np.ndarray]:
@@ -104,7 +105,8 @@ class Block:
 
     def __init__(self, stored: pa.Buffer, window: int, sketch: Sketch) -> None:
         self.rows = pa.ipc.open_stream(stored).read_next_batch()
-        self.words, self.window, self.sketch = Words(self.rows["text"].fill_null("")), window, sketch
+        self.window, self.sketch = window, sketch
+        self.words = Words(self.rows["text"].fill_null(""))
         self.firsts = self.words.windows(window)
         self.cells = sketch.cells(self.words.window_hashes(self.firsts, window))
 
@@ -153,9 +155,27 @@ def remove_repeats(documents: DataFrame, settings: Repeats = Repeats()) -> DataF
         ``removed_spans``, a list of ``(start, length)`` in words from 0. These replace input
         columns of the same names.
     """
+    names = documents.withColumns(_placeholders()).columns
+    columns = (name if name in RESULTS else F.col("others")[name].alias(name) for name in names)
+    return _cut_rows(documents, settings).select(*columns)
+
+
+def without_repeats(documents: DataFrame, settings: Repeats = Repeats()) -> DataFrame:
+    """:func:`remove_repeats` with just the input's columns; ``n_chars`` follows a cut text."""
+    n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("others.n_chars"))
+    row = F.col("others").withField("text", F.col("text"))
+    row = row.withField("n_chars", n_chars) if "n_chars" in documents.columns else row
+    return _cut_rows(documents, settings).select(row.alias("row")).select("row.*")
+
+
+def _placeholders() -> dict[str, Column]:
+    return {name: F.lit(None).cast(kind) for name, kind in RESULTS.items()}
+
+
+def _cut_rows(documents: DataFrame, settings: Repeats) -> DataFrame:
+    """The :data:`RESULTS` of each row, beside the struct ``others``: the row without its text."""
     spark = documents.sparkSession
     prepare_workers(spark)
-    shaped = documents.withColumns({name: F.lit(None).cast(kind) for name, kind in RESULTS.items()})
     rows = documents.select(F.struct("*").withField("text", F.lit("")).alias("others"), "text")
     blocks = rows.mapInArrow(partial(_pack, settings=settings), "windows long, stored binary")
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
@@ -176,9 +196,7 @@ def remove_repeats(documents: DataFrame, settings: Repeats = Repeats()) -> DataF
             results = _cut(block, block.repeated(*answers))
             yield pa.record_batch([block.rows["others"], *results], ["others", *RESULTS])
 
-    schema = rows.withColumns({name: F.lit(None).cast(kind) for name, kind in RESULTS.items()}).schema
-    columns = [name if name in RESULTS else F.col("others")[name].alias(name) for name in shaped.columns]
-    return blocks.mapInArrow(cut, schema).select(*columns)
+    return blocks.mapInArrow(cut, rows.withColumns(_placeholders()).schema)
 
 
 def _pack(batches: Iterator[pa.RecordBatch], settings: Repeats) -> Iterator[pa.RecordBatch]:
@@ -189,7 +207,8 @@ def _pack(batches: Iterator[pa.RecordBatch], settings: Repeats) -> Iterator[pa.R
             with pa.ipc.new_stream(sink, rows.schema, options=compressed) as stream:
                 stream.write_batch(rows)
             windows = np.maximum(Words(rows["text"].fill_null("")).counts - settings.window + 1, 0)
-            yield pa.record_batch({"windows": [windows.sum()], "stored": [sink.getvalue().to_pybytes()]})
+            stored = sink.getvalue().to_pybytes()
+            yield pa.record_batch({"windows": [windows.sum()], "stored": [stored]})
 
 
 def _loaded(
@@ -198,7 +217,10 @@ def _loaded(
     """Each block with its number and, per earlier pass, one flag for each entry it reported."""
 
     def flags(answers: list[dict] | None) -> np.ndarray:
-        parts = [np.unpackbits(np.frombuffer(a["bits"], np.uint8), count=a["size"]) for a in answers or ()]
+        parts = [
+            np.unpackbits(np.frombuffer(answer["bits"], np.uint8), count=answer["size"])
+            for answer in answers or ()
+        ]
         return np.concatenate([np.zeros(0, np.uint8), *parts]).view(bool)
 
     for batch in batches:
@@ -218,16 +240,19 @@ def _consult_shards(
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block, answers in _loaded(batches, load):
             reports = dict(report(block, *answers))
-            yield pa.record_batch([list(reports), [number] * len(reports), list(reports.values())], sent)
+            columns = [list(reports), [number] * len(reports), list(reports.values())]
+            yield pa.record_batch(columns, sent)
 
     def reply(shard: pa.Table) -> pa.Table:
         flags = answer(shard["report"].to_pylist())
         sizes, bits = [len(each) for each in flags], [np.packbits(each).tobytes() for each in flags]
-        return pa.table({"shard": shard["shard"], "block": shard["block"], "size": sizes, "bits": bits})
+        return pa.table(dict(shard=shard["shard"], block=shard["block"], size=sizes, bits=bits))
 
     reports = blocks.mapInArrow(send, "shard long, block long, report binary")
-    replies = reports.groupBy("shard").applyInArrow(reply, "shard long, block long, size long, bits binary")
-    return replies.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("shard", "size", "bits"))))
+    by_shard = reports.groupBy("shard")
+    replies = by_shard.applyInArrow(reply, "shard long, block long, size long, bits binary")
+    in_shard_order = F.sort_array(F.collect_list(F.struct("shard", "size", "bits")))
+    return replies.groupBy("block").agg(in_shard_order)
 
 
 def _runs(ordered: np.ndarray) -> Iterator[tuple[int, slice]]:
@@ -260,7 +285,8 @@ def _cut(block: Block, repeated: np.ndarray) -> list[pa.Array]:
     text = np.searchsorted(words.bounds, repeated, "right") - 1
     breaks = np.ones(len(repeated) + 1, bool)
     breaks[1:-1] = (np.diff(repeated) > block.window) | (np.diff(text) > 0)
-    firsts, ends, text = repeated[breaks[:-1]], repeated[breaks[1:]] + block.window, text[breaks[:-1]]
+    firsts, ends = repeated[breaks[:-1]], repeated[breaks[1:]] + block.window
+    text = text[breaks[:-1]]
     span_bounds = np.searchsorted(text, np.arange(len(texts) + 1))
 
     # A span takes the white space after it along or, at the end of its text, that before it.
@@ -271,7 +297,8 @@ def _cut(block: Block, repeated: np.ndarray) -> list[pa.Array]:
     kept = np.delete(words.data, ranges(cut_from, cut_to - cut_from))
     kept_bounds = words.text_bounds - bounds_of(cut_to - cut_from)[span_bounds]
 
-    spans = pa.StructArray.from_arrays([firsts - words.bounds[text], ends - firsts], ["start", "length"])
+    starts = firsts - words.bounds[text]
+    spans = pa.StructArray.from_arrays([starts, ends - firsts], ["start", "length"])
     return [
         pc.if_else(texts.is_valid(), binary_array(kept, kept_bounds).view(pa.string()), texts),
         pa.array(words.counts),

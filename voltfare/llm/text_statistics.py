@@ -14,6 +14,7 @@ from voltfare.functions.columns import named
 REPEAT_WINDOW = 3
 SYMBOLS = "#*$%&|<>"
 SENTENCE_ENDS = ".!?。！？।"
+_LETTERLESS_WORD = r"\s[^\s\p{L}]++(?!\S)"
 
 
 def text_statistics(text: Column) -> Column:
@@ -40,7 +41,7 @@ def text_statistics(text: Column) -> Column:
             n_words=F.size(parts.words),
             n_distinct_words=F.size(F.array_distinct(parts.words)),
             word_chars=word_chars,
-            n_letterless_words=F.regexp_count(F.concat(F.lit(" "), text), F.lit(r"\s[^\s\p{L}]++(?!\S)")),
+            n_letterless_words=F.regexp_count(F.concat(F.lit(" "), text), F.lit(_LETTERLESS_WORD)),
             n_letters=word_chars - F.length(parts.rest) + characters(r"\p{L}"),
             n_capitals=characters(r"\p{Lu}"),
             n_symbols=characters(SYMBOLS),

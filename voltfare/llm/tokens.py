@@ -26,14 +26,15 @@ BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 WORD_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 _WORDWISE_SPLITTERS = (
-    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
-    {"type": "Split", "pattern": {"Regex": WORD_LEVEL_WORDS}, "behavior": "Removed", "invert": True},
+    dict(type="ByteLevel", add_prefix_space=False, use_regex=True),
+    dict(type="Split", pattern={"Regex": WORD_LEVEL_WORDS}, behavior="Removed", invert=True),
 )
 _WORDWISE_NORMALIZERS = (
-    {"type": "NFC"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    dict(type="NFC"),
+    dict(type="Lowercase"),
+    dict(type="Replace", pattern={"Regex": r"\s+"}, content=" "),
 )
+_LOOKING_AROUND = ("lstrip", "rstrip", "single_word")
 
 # The first bytes of all Unicode white space.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -54,13 +55,14 @@ def is_wordwise(definition: dict) -> bool:
     def steps(step: dict | None, members: str) -> list[dict]:
         return step.get(members, [step]) if step else []
 
+    normalizers = steps(definition["normalizer"], "normalizers")
     first, *later = steps(definition["pre_tokenizer"], "pretokenizers") or [{}]
     return (
         any(known.items() <= first.items() for known in _WORDWISE_SPLITTERS)
         and all(step["type"] == "ByteLevel" for step in later)
-        and all(step in _WORDWISE_NORMALIZERS for step in steps(definition["normalizer"], "normalizers"))
+        and all(step in _WORDWISE_NORMALIZERS for step in normalizers)
         and not any(
-            set(token["content"]) & set(" .,") or token["lstrip"] or token["rstrip"] or token["single_word"]
+            set(token["content"]) & set(" .,") or any(map(token.get, _LOOKING_AROUND))
             for token in definition["added_tokens"]
         )
     )
@@ -89,7 +91,8 @@ class Encoder:
         data, text_bounds = bytes_of(texts)
         cuts = segments(data, text_bounds) if self._wordwise else np.unique(text_bounds)
         coded = binary_array(data, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(coded.dictionary.to_numpy(False).tolist()), pa.large_binary())
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        encoded = pa.array(self._look_up(distinct), pa.large_binary())
         ids, bounds = bytes_of(encoded.take(coded.indices))
         return ids.view(TOKEN), bounds[np.searchsorted(cuts, text_bounds)] // TOKEN.itemsize
 

@@ -54,14 +54,16 @@ def spanning_links(
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for swapped, head_budget, *sides in zip(*batch.columns):
-                trie = Trie(*(side.values.to_numpy().view(np.uint64) for side in sides if side.is_valid))
+                runs = (side.values.to_numpy().view(np.uint64) for side in sides if side.is_valid)
+                trie = Trie(*runs)
                 originals = (trie.keys << 32) | (trie.keys >> 32) if swapped.as_py() else trie.keys
                 forest = Forest(originals.view(np.int64))
                 for left, right in trie.close_pairs(max_distance, head_budget.as_py()):
                     forest.join(left, right)
                 yield forest.stars()
 
-    work = pairs.selectExpr("a.swapped", "a.head_budget", "a_keys", "if(a = b, NULL, b_keys) AS b_keys")
+    other_keys = "if(a = b, NULL, b_keys) AS b_keys"
+    work = pairs.selectExpr("a.swapped", "a.head_budget", "a_keys", other_keys)
     return work.mapInArrow(walk, LINKS)
 
 
@@ -86,12 +88,13 @@ class Trie:
             levels.append((firsts, ~free, nodes + 2 * (np.cumsum(inner) - 1)))
             firsts, ends = firsts[inner], ends[inner]
             middles = np.searchsorted(self.keys, self.keys[firsts] | (free[inner] >> 1), "right")
-            firsts, ends = np.stack([firsts, middles], 1).ravel(), np.stack([middles, ends], 1).ravel()
+            firsts = np.stack([firsts, middles], axis=1).ravel()
+            ends = np.stack([middles, ends], axis=1).ravel()
         self.first, self.fixed, self.child = map(np.concatenate, zip(*levels))
         self.prefix = self.keys[self.first]
 
     def close_pairs(self, budget: int, head_budget: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Places in ``keys`` of the pairs within ``budget`` bits, ``head_budget`` in the upper half.
+        """Places in ``keys`` of the pairs within ``budget`` bits, ``head_budget`` in the top half.
 
         With one run these are the pairs within it, with two the pairs across. The walk is depth
         first over chunks of node pairs, so its memory does not grow with their number.
@@ -103,7 +106,8 @@ class Trie:
             fixed_a, fixed_b = self.fixed[a], self.fixed[b]
             compared = fixed_a & fixed_b
             errors = (self.prefix[a] ^ self.prefix[b]) & compared
-            alive = (np.bitwise_count(errors) <= budget) & (np.bitwise_count(errors >> 32) <= head_budget)
+            alive = np.bitwise_count(errors) <= budget
+            alive &= np.bitwise_count(errors >> 32) <= head_budget
             leaves = ~compared == 0
             if len(linked := np.flatnonzero(alive & leaves)):
                 yield self.first[a[linked]], self.first[b[linked]]
@@ -123,7 +127,7 @@ def _node(depth: int) -> Column:
 
 
 def _walk_top(keys: DataFrame, budget: int, subtrie_keys: int) -> tuple[DataFrame, DataFrame]:
-    """The keys with the ``node`` of their subtrie, and the pairs ``(a, b)`` of nodes still alive."""
+    """The keys with the ``node`` of their subtrie, and the surviving node pairs ``(a, b)``."""
     errors = "((a.prefix ^ b.prefix) & a.fixed & b.fixed)"
     alive = f"""a.prefix <= b.prefix AND bit_count({errors}) <= {budget}
                 AND bit_count(shiftrightunsigned({errors}, 32)) <= a.head_budget"""
@@ -145,5 +149,5 @@ def _walk_top(keys: DataFrame, budget: int, subtrie_keys: int) -> tuple[DataFram
             return keys, pairs
         depth, pairs = depth + _LEVELS_PER_ROUND, materialize(pairs)
         keys = keys.join(broadcast_if_few(large, count), "node", "left")
-        keys = keys.withColumn("node", F.when(F.col("large"), _node(depth)).otherwise(F.col("node")))
+        keys = keys.withColumn("node", F.coalesce(F.when(F.col("large"), _node(depth)), "node"))
         keys = keys.drop("large")
