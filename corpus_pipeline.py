@@ -30,10 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur twice out of ``text``, and recount ``n_chars`` where any were cut."""
-    cut = substrings.remove_repeats(docs.select(F.struct("*").withField("text", F.lit("")).alias("row"), "text"))
-    n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
-    row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return cut.select(row.alias("row")).select("row.*")
+    return substrings.without_repeats(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
