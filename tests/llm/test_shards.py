@@ -3,11 +3,13 @@ from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, with_clashes
-from tests.support import rows_of, sample_dir, stopping_at
+from tests.support import rows_of, sample_dir, settings, stopping_at
 from voltfare.llm import jobs, shards
 from voltfare.llm.packing import Sequences
 from voltfare.llm.permutation import FeistelPermutation
@@ -80,6 +82,19 @@ def test_a_stopped_write_is_redone_alike_and_a_complete_one_is_kept(spark, out_d
     assert shard_bytes(out_dir) == shard_bytes(written[0])
 
 
+@pytest.mark.parametrize("split_bytes", ["4k", "1g"])
+def test_stored_documents_give_the_same_bytes_however_they_are_split(
+    spark, tmp_path, out_dir, written, split_bytes
+):
+    (table := tmp_path / "documents.parquet").mkdir()
+    for name, texts in [("a.parquet", TEXTS[:5]), ("b.parquet", TEXTS[5:])]:
+        pq.write_table(pa.table({"text": texts}), table / name, row_group_size=2)
+    splitting = {"maxPartitionBytes": split_bytes, "openCostInBytes": "0"}
+    with settings(spark, {f"spark.sql.files.{name}": value for name, value in splitting.items()}):
+        jobs.write_training_shards(spark, str(tmp_path), out_dir, SHORT, SMALL)
+    assert shard_bytes(out_dir) == shard_bytes(written[0])
+
+
 def test_large_ids_take_four_bytes(spark, out_dir):
     shards.write_shards(documents(spark, [None]), out_dir, Sequences(length=2, end_id=70_000))
     assert [ids.tolist() for ids in shards.read_sequences(out_dir)] == [[70_000, 0]]

@@ -1,5 +1,7 @@
 """NumPy helpers for many short lists stored end to end, and for 64-bit hashes."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -20,6 +22,12 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)
 
 
+def equal_runs(values: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each run of equal neighbours, as its value and where it lies."""
+    starts = np.flatnonzero(np.append(len(values) > 0, values[1:] != values[:-1])).tolist()
+    return zip(values[starts].tolist(), map(slice, starts, [*starts[1:], None]))
+
+
 def list_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of each list, 0 for an empty one."""
     filled = bounds[:-1] < bounds[1:]

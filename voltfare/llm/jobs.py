@@ -151,8 +151,8 @@ def write_training_shards(
     sharding: shards.Sharding = shards.Sharding(),
 ) -> DataFrame:
     """Write all documents as binary token shards in shuffled order, and return their index."""
-    documents = read_table(spark, data_dir, "documents")
-    return shards.write_shards(documents, out_dir, sequences, sharding)
+    documents = spark.read.parquet(Folder(spark, data_dir).path("documents"))
+    return shards.write_shards(documents, out_dir, sequences, sharding, shards.stored_order())
 
 
 def token_round_trip(

@@ -13,6 +13,7 @@ import json
 import os
 import uuid
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -25,12 +26,14 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from voltfare.llm.arrays import equal_runs
 from voltfare.llm.packing import Sequences
 from voltfare.llm.permutation import FeistelPermutation
+from voltfare.llm.rows import broadcast_if_few
 from voltfare.llm.tokens import library_encoder, read_tokenizer
 from voltfare.llm.workers import prepare_workers, text_slices
 from voltfare.operators.ordering import sum_before
@@ -93,13 +96,16 @@ def write_shards(
     out_dir: str | None = None,
     sequences: Sequences = Sequences(),
     sharding: Sharding = Sharding(),
+    part: Column | None = None,
 ) -> DataFrame:
     """Tokenize every whole ``text`` and write the dataset; ids take two bytes if they all fit.
 
-    The stream follows the partitions of ``documents``, so the same files, split size and key give
-    the same bytes; sort the input first to be free of its layout. A null or empty text is the end
-    id alone, repeated rows are each written, and other columns are ignored. No documents give a
-    dataset without shards. A task that is run again writes the same file again.
+    The stream runs through the values of ``part`` in order, and through each one's rows as they
+    come. A part must lie in one piece in one partition. By default it is the partition; with
+    :func:`stored_order` the same files and key give the same bytes on any cluster.
+
+    A null or empty text is the end id alone, repeated rows are each written, and other columns are
+    ignored. No documents give a dataset without shards. A repeated task writes the same file again.
 
     Returns:
         The index, a row per sequence: its ``slot``, ``sequence_id`` (its number in the stream),
@@ -121,15 +127,19 @@ def write_shards(
     largest = max(*vocabulary.values(), sequences.end_id, sharding.pad_id)
     dtype = "<u2" if largest < 1 << 16 else "<u4"
     tokenize = partial(_tokenize, definition=definition, end_id=sequences.end_id, dtype=dtype)
-    runs = documents.select("text").mapInArrow(tokenize, "before long, tokens long, ids binary")
-    runs = materialize(runs.withColumn("part", F.spark_partition_id()))
+    part = F.spark_partition_id() if part is None else part
+    texts = documents.select("text", part.alias("part"), F.xxhash64(part).alias("part_hash"))
+    run_schema = f"part {dict(texts.dtypes)['part']}, before long, tokens long, ids binary"
+    runs = materialize(texts.mapInArrow(tokenize, run_schema))
 
-    # One summary row per partition is enough to place every run in the stream.
+    # One summary row per part is enough to place every run in the stream.
     parts = materialize(runs.groupBy("part").agg(F.sum("tokens").alias("tokens")))
-    tokens = parts.agg(F.sum("tokens")).first()[0] or 0
-    manifest = Manifest(tokens, sequences.length, dtype, **asdict(sharding))
-    starts = parts.select("part", sum_before("tokens", Window.orderBy("part")).alias("start"))
-    placed = runs.join(F.broadcast(starts), "part").selectExpr("start + before AS start", "ids")
+    count, tokens = parts.agg(F.count("*"), F.sum("tokens")).first()
+    manifest = Manifest(tokens or 0, sequences.length, dtype, **asdict(sharding))
+    start = sum_before("tokens", Window.orderBy("part"))
+    starts = parts.select(F.xxhash64("part").alias("part_hash"), start.alias("start"))
+    placed = runs.join(broadcast_if_few(starts, count), F.xxhash64("part") == F.col("part_hash"))
+    placed = placed.selectExpr("start + before AS start", "ids")
 
     scatter = partial(_scatter, manifest=manifest)
     fragments = placed.mapInArrow(scatter, "slot long, start long, ids binary")
@@ -144,6 +154,11 @@ def write_shards(
     return index
 
 
+def stored_order() -> Column:
+    """The ``part`` of documents that are read straight from files: by file, then as stored."""
+    return F.struct("_metadata.file_path", "_metadata.file_block_start")
+
+
 def read_manifest(root: str) -> Manifest:
     """The manifest of a complete dataset."""
     system, folder = _locate(root)
@@ -186,15 +201,18 @@ def _new_file(root: str, name: str) -> Iterator[pa.NativeFile]:
 def _tokenize(
     batches: Iterator[pa.RecordBatch], definition: str, end_id: int, dtype: str
 ) -> Iterator[pa.RecordBatch]:
-    """Compressed runs of ids, each with the number of ids before it in its partition."""
-    before = 0
+    """Compressed runs of ids, each with the number of ids before it in its part."""
+    before = Counter()
     for batch in batches:
-        texts = batch["text"].fill_null("")
-        for part in text_slices(texts):
-            ids, _ = library_encoder(definition).encode_documents(texts[part], end_id)
-            compressed = zstandard.compress(ids.astype(dtype).tobytes())
-            yield pa.record_batch({"before": [before], "tokens": [len(ids)], "ids": [compressed]})
-            before += len(ids)
+        for part_hash, rows in equal_runs(batch["part_hash"].to_numpy()):
+            texts, part = batch["text"][rows].fill_null(""), batch["part"][rows][:1]
+            for some in text_slices(texts):
+                ids, _ = library_encoder(definition).encode_documents(texts[some], end_id)
+                compressed = zstandard.compress(ids.astype(dtype).tobytes())
+                yield pa.record_batch(
+                    dict(part=part, before=[before[part_hash]], tokens=[len(ids)], ids=[compressed])
+                )
+                before[part_hash] += len(ids)
 
 
 def _scatter(batches: Iterator[pa.RecordBatch], manifest: Manifest) -> Iterator[pa.RecordBatch]:
