@@ -40,7 +40,8 @@ def test_accuracies_are_recovered_from_votes_alone():
 def test_one_unreliable_rule_cannot_reject_but_agreeing_rules_do(spark):
     coin = quality_rules.Rule("coin", "word_chars % 2", (0, 0), (0, 0))
     policy = quality_rules.QualityPolicy((*quality_rules.RULES, coin))
-    clean = [prose(n) for n in range(200)]
+    with_heading = f"{prose(0, 12)}\n{prose(1, 48)}\n{prose(0, 12)}"
+    clean = [with_heading, *(prose(n) for n in range(1, 200))]
     # Junk is made up by corrupting clean text.
     junk = [prose(n).replace(" ", filler) for n in range(15) for filler in (" | ", "### ")]
     texts, ids = clean + clean[:2] + junk + [None], [*range(200), 0, None, *range(30), None]

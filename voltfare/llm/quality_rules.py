@@ -58,8 +58,8 @@ RULES = (
     Rule("capitals", "try_divide(n_capitals, n_letters)", (0, 0.1), (0, 0.3)),
     Rule("sentence_length", "n_words / greatest(n_sentences, 1)", (5, 40), (2, 80)),
     Rule("vocabulary", "try_divide(n_distinct_words, sqrt(n_words))", (5, math.inf), (3, math.inf)),
-    Rule("repeated_lines", "if(n_lines > 1, n_dup_lines / n_lines, NULL)", (0, 0.1), (0, 0.3)),
-    Rule("repeated_words", "try_divide(n_repeat_words, n_words)", (0, 0.1), (0, 0.3)),
+    Rule("repeated_lines", "if(n_lines > 4, n_dup_lines / n_lines, NULL)", (0, 0.1), (0, 0.3)),
+    Rule("repeated_words", "try_divide(n_repeat_words, n_words)", (0, 0.1), (0, 0.5)),
 )
 
 
