@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, sample_rows, with_clashes
-from tests.support import column_of, rows_of, sample_dir
+from tests.support import column_of, sample_dir
 from voltfare.llm import components, jobs, simhash, trie_join
 
 

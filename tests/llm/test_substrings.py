@@ -7,7 +7,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import assert_same_rows, column_of, rows_of, run_sql, sample_dir
-from voltfare.llm import jobs, jobs_sql
+from voltfare.llm import jobs, jobs_sql, substrings
 from voltfare.llm.substrings import Repeats, Sketch, remove_repeats
 
 
@@ -77,6 +77,12 @@ def test_merged_sketches_never_undercount_and_clear_most_single_windows():
     assert suspected[repeated].all() and suspected[~repeated].mean() < 0.07
 
 
+def test_digests_that_share_their_first_half_are_told_apart():
+    reports = [np.array(halves, "<u8").tobytes() for halves in ([5, 1, 5, 2], [5, 2, 5, 3], [5, 1])]
+    answers = substrings._held_by_several(reports)
+    assert [each.tolist() for each in answers] == [[True, True], [True, False], [True]]
+
+
 def test_the_sample_matches_its_sql(spark):
     data_dir = sample_dir("sf0.01")
     expected = run_sql(jobs_sql.REPEATED_PASSAGES, data_dir)

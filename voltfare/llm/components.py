@@ -50,7 +50,7 @@ def smallest_reachable(links: DataFrame, task_links: int = TASK_LINKS) -> DataFr
     prepare_workers(links.sparkSession)
     links = materialize(links)
     tasks = max(ceil(links.count() / task_links), 1)
-    links = materialize(links.repartition(tasks).mapInArrow(_contract, LINKS))
+    links = materialize(links.repartition(tasks).mapInArrow(_to_stars, LINKS))
     while True:
         ends = links.selectExpr("stack(2, node, parent, 1, parent, parent, 0) AS (node, low, up)")
         nodes = ends.groupBy("node").agg(
@@ -67,7 +67,7 @@ def smallest_reachable(links: DataFrame, task_links: int = TASK_LINKS) -> DataFr
         links = materialize(moved.where("node != parent").distinct())
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if held := [np.stack([batch["node"], batch["parent"]]) for batch in batches]:
         nodes, places = np.unique(np.hstack(held), return_inverse=True)
         forest = Forest(nodes)

@@ -1,7 +1,6 @@
 """Near-duplicate documents by SimHash (Charikar, 2002), linked by a trie self-join."""
 
 from dataclasses import dataclass
-from functools import partial
 from itertools import repeat
 
 import numpy as np
