@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.odd_network import START, session, slot
 from tests.support import assert_same_rows, column_of, write_tables
 from voltfare import runtime
-from voltfare.operators import matrices, ordering, skew, versions
+from voltfare.operators import district_reports, matrices, ordering, skew, versions
 from voltfare.plans import preprocess, pricing, reports
 from voltfare.plans.network import Network
 
@@ -101,6 +101,17 @@ def test_one_sheet_with_all_rows_is_unpivoted_by_many_tasks(spark, scattered, mo
     assert largest_task_share(rows) < 0.3
 
 
+def test_spells_found_day_by_day_are_joined_across_midnights(spark):
+    panel = spark.range(1000).selectExpr(
+        "1L AS grid_id",
+        "TIMESTAMP_NTZ '2025-03-08 00:02:00' + id * INTERVAL 5 MINUTES AS timestamp",
+        "int(id NOT IN (3, 10, 800, 863)) AS is_congested",
+        *(f"1D AS {name}" for name in ("queue_length_proxy", "charger_util_rate", "price")),
+    )
+    spells = district_reports.congestion_spells(panel)
+    assert column_of(spells, "slots", "spell_start") == [3, 6, 789, 62, 136]
+
+
 def test_a_job_needs_only_the_tables_it_reads(spark, tmp_path):
     data_dir = write_tables(tmp_path, charging_sessions=[session()])
     assert column_of(reports.sessions_by_hour(spark, data_dir), "sessions") == [1]

@@ -71,25 +71,45 @@ def revenue_ranking(panel: DataFrame) -> DataFrame:
     return number_rows(districts, "gain_rank", [F.desc("gain_pct"), "grid_id"])
 
 
+def _join_adjacent(stretches: DataFrame, *keys: str) -> DataFrame:
+    """Within each key, merge every stretch with one that ends where it starts."""
+    in_order = Window.partitionBy(*keys).orderBy("spell_start")
+    continues = flag(F.lag("spell_end").over(in_order) == F.col("spell_start"))
+    marked = stretches.withColumn("starts_spell", 1 - continues)
+    spells = marked.withColumn("spell", F.sum("starts_spell").over(in_order))
+    return spells.groupBy(*keys, "spell").agg(
+        F.min("spell_start").alias("spell_start"),
+        *(F.max(name).alias(name) for name in ("spell_end", "max_queue")),
+        *(F.sum(name).alias(name) for name in ("slots", "util_sum", "prices", "price_sum")),
+    )
+
+
 def congestion_spells(panel: DataFrame) -> DataFrame:
     """One row per unbroken run of congested slots in a district.
 
-    The window sees only congested rows that have a time, so the length of the calendar bounds
-    it for every district.
+    Runs are found day by day. Only those next to midnight, two a day, are then joined across a
+    district's history.
     """
-    slot, time = F.expr(SLOT_LENGTH), F.col("timestamp")
-    district = Window.partitionBy("grid_id").orderBy("timestamp")
-    continues = flag(F.lag(time).over(district) + slot == time)
-    so_far = district.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    congested = panel.where(F.isnotnull(time) & (F.col("is_congested") == 1))
-    marked = congested.withColumn("starts_spell", 1 - continues)
-    spells = marked.withColumn("spell", F.sum("starts_spell").over(so_far))
-    figures = named(
-        spell_start=F.min(time),
-        spell_end=F.max(time) + slot,
-        slots=F.count("*"),
-        mean_util=F.avg("charger_util_rate"),
-        max_queue=F.max("queue_length_proxy"),
-        mean_price=F.avg("price"),
+    slots = panel.where("timestamp IS NOT NULL AND is_congested = 1").selectExpr(
+        "grid_id",
+        "date(timestamp) AS day",
+        "timestamp AS spell_start",
+        f"timestamp + {SLOT_LENGTH} AS spell_end",
+        "queue_length_proxy AS max_queue",
+        "1 AS slots",
+        "charger_util_rate AS util_sum",
+        "int(price IS NOT NULL) AS prices",
+        "price AS price_sum",
+    )
+    clear_of_midnight = F.expr(f"date(spell_start - {SLOT_LENGTH}) = date(spell_end)")
+    runs = _join_adjacent(slots, "grid_id", "day")
+    runs = runs.withColumn("day", F.when(clear_of_midnight, F.col("day")))
+    return _join_adjacent(runs, "grid_id", "day").selectExpr(
+        "grid_id",
+        "spell_start",
+        "spell_end",
+        "slots",
+        "util_sum / slots AS mean_util",
+        "max_queue",
+        "try_divide(price_sum, prices) AS mean_price",
     )
-    return spells.groupBy("grid_id", "spell").agg(*figures).drop("spell")
