@@ -26,7 +26,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltfare.llm.arrays import binary_array, bounds_of, ranges, scramble
+from voltfare.llm.arrays import binary_array, bounds_of, equal_runs, ranges, scramble
 from voltfare.llm.words import Words
 from voltfare.llm.workers import prepare_workers, text_slices
 from voltfare.runtime import materialize
@@ -37,6 +37,7 @@ RESULTS = {
     "n_removed": "long",
     "removed_spans": "array<struct<start: long, length: long>>",
 }
+_BLOCKS_PER_TASK = 4
 _DIGEST = np.dtype([("high", "<u8"), ("low", "<u8")])
 
 Reports = Iterator[tuple[int, bytes]]
@@ -84,7 +85,7 @@ class Sketch:
         """A block's sparse sketch by shard: gaps between used cells, each with a bit for twice."""
         used, counts = np.unique(cells, return_counts=True)
         shards, places = np.divmod(used, self.depth * self.width)
-        for shard, part in _runs(shards):
+        for shard, part in equal_runs(shards):
             gaps = np.diff(places[part], prepend=np.uint64(0))
             entries = (2 * gaps + (counts[part] > 1)).astype("<u4")
             yield shard, zstandard.compress(entries.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
@@ -117,7 +118,8 @@ class Block:
     def suspect_reports(self, crowded: np.ndarray) -> Reports:
         """The distinct digests of the suspects, given which of the block's cells reached two."""
         distinct, _, _ = self._group(self._suspects(crowded))
-        return ((shard, distinct[part].tobytes()) for shard, part in _runs(self._shards(distinct)))
+        shards = (distinct["high"] >> 32) * self.sketch.shards >> 32
+        return ((shard, distinct[part].tobytes()) for shard, part in equal_runs(shards))
 
     def repeated(self, crowded: np.ndarray, elsewhere: np.ndarray) -> np.ndarray:
         """The first word of each repeated window, given which digests other blocks hold too."""
@@ -134,9 +136,6 @@ class Block:
         digests = map(xxhash.xxh3_128_digest, self.words.phrases(firsts, self.window))
         return _group_digests(np.fromiter(digests, "V16", len(firsts)).view(_DIGEST))
 
-    def _shards(self, digests: np.ndarray) -> np.ndarray:
-        return (digests["high"] >> 32) * self.sketch.shards >> 32
-
 
 def remove_repeats(documents: DataFrame, settings: Repeats = Repeats()) -> DataFrame:
     """Remove every word covered by a window whose words also occur elsewhere, in any document.
@@ -144,7 +143,7 @@ def remove_repeats(documents: DataFrame, settings: Repeats = Repeats()) -> DataF
     All occurrences go, and windows are judged on the input. White space does not matter to a
     match; what stays keeps its own. Texts without a repeat, null and blank ones among them, are
     returned unchanged. Every row gives one row: ids play no part, so repeated rows are copies of
-    each other and lose their windows. A text longer than a block is a block of its own.
+    each other and lose their windows. A text of any length stays in one block.
 
     Args:
         documents: ``text`` and any other columns, which are passed on.
@@ -180,15 +179,18 @@ def _cut_rows(documents: DataFrame, settings: Repeats) -> DataFrame:
     blocks = rows.mapInArrow(partial(_pack, settings=settings), "windows long, stored binary")
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
 
-    windows = blocks.agg(F.sum("windows")).first()[0] or 1
-    shards = max(ceil(windows / settings.shard_windows), 4 * spark.sparkContext.defaultParallelism)
+    count, windows = (n or 1 for n in blocks.agg(F.count("*"), F.sum("windows")).first())
+    least_tasks = min(count, 4 * spark.sparkContext.defaultParallelism)
+    shards = max(ceil(windows / settings.shard_windows), least_tasks)
     sketch = Sketch(settings.depth, shards, ceil(settings.cells_per_window * windows / shards))
     load = partial(Block, window=settings.window, sketch=sketch)
+    consult = partial(_consult_shards, load=load, shards=shards)
 
     blocks = blocks.select("block", "stored")
-    crowded = materialize(_consult_shards(blocks, load, Block.sketch_reports, sketch.merge))
+    crowded = materialize(consult(blocks, Block.sketch_reports, sketch.merge))
+    blocks = blocks.repartition(max(ceil(count / _BLOCKS_PER_TASK), least_tasks), "block")
     blocks = blocks.join(crowded.toDF("block", "crowded").hint("merge"), "block", "left")
-    elsewhere = _consult_shards(blocks, load, Block.suspect_reports, _held_by_several)
+    elsewhere = consult(blocks, Block.suspect_reports, _held_by_several)
     blocks = blocks.join(elsewhere.toDF("block", "elsewhere").hint("merge"), "block", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,12 +232,13 @@ def _loaded(
 
 def _consult_shards(
     blocks: DataFrame,
-    load: Callable[[pa.Buffer], Block],
     report: Callable[..., Reports],
     answer: Callable[[list[bytes]], list[np.ndarray]],
+    load: Callable[[pa.Buffer], Block],
+    shards: int,
 ) -> DataFrame:
     """Send each block's reports to their shards, and gather the answers by block in shard order."""
-    sent = pa.schema({"shard": pa.int64(), "block": pa.int64(), "report": pa.binary()})
+    sent = pa.schema({"shard": pa.int32(), "block": pa.int64(), "report": pa.binary()})
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block, answers in _loaded(batches, load):
@@ -248,19 +251,13 @@ def _consult_shards(
         sizes, bits = [len(each) for each in flags], [np.packbits(each).tobytes() for each in flags]
         return pa.table(dict(shard=shard["shard"], block=shard["block"], size=sizes, bits=bits))
 
-    reports = blocks.mapInArrow(send, "shard long, block long, report binary")
-    by_shard = reports.groupBy("shard")
-    replies = by_shard.applyInArrow(reply, "shard long, block long, size long, bits binary")
+    reports = blocks.mapInArrow(send, "shard int, block long, report binary")
+    by_shard = reports.repartitionById(shards, "shard").groupBy("shard")
+    replies = by_shard.applyInArrow(reply, "shard int, block long, size long, bits binary")
     in_shard_order = F.sort_array(F.collect_list(F.struct("shard", "size", "bits")))
     return replies.groupBy("block").agg(in_shard_order)
 
 
-def _runs(ordered: np.ndarray) -> Iterator[tuple[int, slice]]:
-    """Each value of a sorted array with the part that holds it."""
-    starts = np.flatnonzero(np.append(len(ordered) > 0, ordered[1:] != ordered[:-1])).tolist()
-    return zip(ordered[starts].tolist(), map(slice, starts, [*starts[1:], None]))
-
-
 def _group_digests(digests: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct digests in order, each digest's place among them, and their counts."""
     order = np.argsort(digests["high"])
