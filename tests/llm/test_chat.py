@@ -44,6 +44,22 @@ def test_the_best_branches_are_those_that_walking_every_path_finds(spark):
     assert [(row["conv_id"], row["branch"], texts_of(row)) for row in rows] == expected
 
 
+def test_a_huge_tree_is_not_gathered(spark, monkeypatch):
+    monkeypatch.setattr(chat, "GATHERED_ROWS", 100)
+    huge = [(None, n, 0 if n else None, "user", str(n), float(n)) for n in range(1000)]
+    messages = frame(spark, MESSAGES, huge + huge[:1] * 500 + [(1, 0, None, "user", "small", 0.0)])
+    gathered, contents = [], chat._contents
+
+    def recording(*arguments):
+        gathered.append(contents(*arguments))
+        return gathered[-1]
+
+    monkeypatch.setattr(chat, "_contents", recording)
+    rows = read_back(chat.format_reply_trees(messages), "conv_id")
+    assert list(map(texts_of, rows)) == [["small"], ["0", "999"]]
+    assert gathered[0].count() == 3
+
+
 def test_broken_trees_have_defined_paths(spark):
     messages = [
         (1, 1, 99, "user", "orphan", None),

@@ -2,7 +2,7 @@
 
 Paths are found on ids and scores alone, by pointer doubling: each self-join doubles how far a
 message looks up its tree, so depth ``d`` takes ``log2(d)`` joins and no tree is ever gathered in
-one task. Texts are joined to the chosen paths only.
+one task. Texts are then shuffled once, to meet the chosen paths of their conversation.
 
 A turn is written ``<turn>ROLE<says>TEXT</turn>`` and a line feed. Where a role or text holds one of
 these markers, with any number of backslashes after its ``<``, it gets one backslash more. Other
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltfare.functions.columns import named
+from voltfare.llm.rows import broadcast_if_few
 from voltfare.operators.ordering import sum_before
 from voltfare.runtime import materialize
 
@@ -22,6 +23,9 @@ OPEN, SAYS, CLOSE = "<turn>", "<says>", "</turn>\n"
 TRAINED_ROLES = ("assistant",)
 _MARKER_TAIL = r"(\\*(?:/?turn|says)>)"
 
+# Of a conversation with more rows than this, only the texts on its chosen paths are gathered.
+GATHERED_ROWS = 10_000
+
 
 def escape(text: Column) -> Column:
     """``text`` without anything that reads as a marker."""
@@ -155,27 +159,44 @@ def _best_paths(links: DataFrame, branches: int) -> DataFrame:
         ancestor = F.struct(*named(node=F.col("above"), place=F.col("place") - 2**power))
         both = F.inline(F.array(F.struct("node", "place"), ancestor))
         members = members.join(jumps, "node", "left").select("path", both).where("node IS NOT NULL")
-    return members.join(nodes, "node").select("path", "place", "content")
+    return members.join(nodes, "node").select("path.*", "place", "content")
+
+
+def _contents(messages: DataFrame, members: DataFrame) -> DataFrame:
+    """What was ``said`` in each ``content``, leaving out what no path of a large tree needs."""
+    conversation = F.struct("conv_id")
+    said = F.struct(*named(role=_or_empty("role"), text=_or_empty("text"))).alias("said")
+    contents = messages.select("conv_id", _content_key(), said)
+    sizes = messages.groupBy(conversation.alias("large")).count()
+    large = materialize(sizes.where(F.col("count") > GATHERED_ROWS).select("large"))
+    if not (count := large.count()):
+        return contents
+    large, is_large = broadcast_if_few(large, count), conversation == F.col("large")
+    distinct = contents.join(large, is_large, "semi").dropDuplicates(["content"])
+    needed = distinct.join(members, "content", "semi")
+    return contents.join(large, is_large, "anti").unionByName(needed)
 
 
 def _render(members: DataFrame, messages: DataFrame, trained_roles: Sequence[str]) -> DataFrame:
-    said = named(role=_or_empty("role"), text=_or_empty("text"))
-    contents = messages.select(_content_key(), *said)
-    turns = members.join(contents.dropDuplicates(["content"]), "content").select(
-        "path",
-        "place",
-        F.col("role").isin(*trained_roles).alias("trained"),
-        F.concat(F.lit(OPEN), escape(F.col("role")), F.lit(SAYS)).alias("head"),
-        escape(F.col("text")).alias("body"),
-    )
+    # One partitioning serves the lookup of texts, the running offsets and the final grouping.
+    contents = _contents(messages, members)
+    gathered = members.unionByName(contents, allowMissingColumns=True).repartition("conv_id")
+    said = F.first("said", ignorenulls=True).over(Window.partitionBy("conv_id", "content"))
+    parts = {
+        "head": F.concat(F.lit(OPEN), escape(F.col("said.role")), F.lit(SAYS)),
+        "body": escape(F.col("said.text")),
+        "trained": F.col("said.role").isin(*trained_roles),
+    }
+    turns = gathered.withColumn("said", said).where("place IS NOT NULL").withColumns(parts)
+
     chars = F.length("head") + F.length("body") + len(CLOSE)
-    start = sum_before(chars, Window.partitionBy("path").orderBy("place")) + F.length("head")
-    span = F.struct(*named(start=start.cast("int"), length=F.length("body")))
+    before = sum_before(chars, Window.partitionBy("conv_id", "branch").orderBy("place"))
+    span = F.struct(*named(start=(before + F.length("head")).cast("int"), length=F.length("body")))
     written = F.struct("place", F.concat("head", "body", F.lit(CLOSE)).alias("turn"))
     results = named(
         n_turns=F.count("*"),
         formatted=F.array_join(F.sort_array(F.collect_list(written)).turn, ""),
         loss_spans=F.sort_array(F.collect_list("span")),
     )
-    paths = turns.withColumn("span", F.when(F.col("trained"), span)).groupBy("path").agg(*results)
-    return paths.select("path.*", "n_turns", "formatted", "loss_spans")
+    spanned = turns.withColumn("span", F.when(F.col("trained"), span))
+    return spanned.groupBy("conv_id", "branch", "leaf_id", "score").agg(*results)
