@@ -97,8 +97,9 @@ def top_k(
     def search(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, k, skip_own_id)
 
-    tiled = table.withColumn("tile", F.explode(_tiles(query_blocks, candidate_blocks)))
-    tiled = tiled.repartition(query_blocks * candidate_blocks, "tile").groupBy("tile")
+    tiles = _tiles(query_blocks, candidate_blocks).cast("array<int>")
+    tiled = table.withColumn("tile", F.explode(tiles))
+    tiled = tiled.repartitionById(query_blocks * candidate_blocks, "tile").groupBy("tile")
     found = tiled.applyInArrow(search, f"query_id long, key long, vec_id long, score {number}")
     best_first = Window.partitionBy("query_id", "key").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
