@@ -60,24 +60,34 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _with_twin(values: Column, part: Callable[[Column], Column]) -> Column:
+    """The values whose leading ``part`` another value has too."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(value: Column, rank: Column) -> Column:
+            return part(value).isin(part(F.get(ordered, rank - 1)), part(F.get(ordered, rank + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return _let(F.sort_array(values), among)
+
+
 def _repeat_words(words: Column) -> Column:
-    def window_at(place: Column) -> Column:
-        return F.concat_ws(" ", *(words[place + step] for step in range(REPEAT_WINDOW)))
-
-    def covered_words(ordered: Column) -> Column:
-        def has_twin(entry: Column, rank: Column) -> Column:
-            return (entry.words == F.get(ordered, rank - 1).words) | (
-                entry.words == F.get(ordered, rank + 1).words
-            )
-
-        starts = F.filter(ordered, has_twin).place
-        covered = F.transform(starts, lambda start: F.sequence(start, start + (REPEAT_WINDOW - 1)))
-        return F.size(F.array_distinct(F.flatten(covered)))
-
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, at: F.struct(*named(words=window, place=at)))
-        any_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(any_repeats, _let(F.sort_array(placed), covered_words)).otherwise(0)
-
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window_at)
-    return F.when(F.size(words) > REPEAT_WINDOW, _let(windows, count)).otherwise(0)
+    """Windows are sorted by a short hash first, and only those that share one by their words."""
+
+    def window_at(place: Column) -> list[Column]:
+        return [words[place + step] for step in range(REPEAT_WINDOW)]
+
+    def hash_and_place(place: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window_at(place)), 32) + place
+
+    def words_and_place(key: Column) -> Column:
+        place = key.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(*named(words=F.concat_ws(" ", *window_at(place)), place=place))
+
+    keys = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), hash_and_place)
+    suspects = F.transform(_with_twin(keys, lambda key: F.shiftright(key, 32)), words_and_place)
+    starts = _with_twin(suspects, lambda window: window.words).place
+    covered = F.transform(starts, lambda start: F.sequence(start, start + (REPEAT_WINDOW - 1)))
+    count = F.size(F.array_distinct(F.flatten(covered)))
+    return F.when(F.size(words) > REPEAT_WINDOW, count).otherwise(0)
