@@ -10,6 +10,7 @@ text is left as it is, and :func:`read_turns` restores the original exactly.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -141,11 +142,9 @@ def _best_paths(links: DataFrame, branches: int) -> DataFrame:
     nodes = materialize(links.select(*named(node=node, above=above), "score", "content"))
     levels = _climb(nodes)
 
-    rooted = levels[0]
-    for level in levels[1:]:
-        rooted = rooted.unionByName(level)
+    rooted = reduce(DataFrame.unionByName, levels).where("above IS NULL")
     answered = nodes.selectExpr("above AS node").distinct()
-    leaves = rooted.where("above IS NULL").join(answered, "node", "anti")
+    leaves = nodes.select("node").join(answered, "node", "anti").join(rooted, "node")
     leaves = leaves.selectExpr("*", "node.conv_id", "node.id AS leaf_id", "total / depth AS score")
     best_first = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("depth"), "leaf_id")
     chosen = leaves.withColumn("branch", F.row_number().over(best_first))

@@ -26,9 +26,14 @@ from voltfare.sources.folder import Folder
 FOLDS = 5
 
 
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the folder with all its columns."""
+    return spark.read.parquet(Folder(spark, data_dir).path(name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the folder with all its columns, dealt out to the cores if it is small."""
-    return spread(spark.read.parquet(Folder(spark, data_dir).path(name)))
+    """A :func:`stored_table` for costly work per row: dealt out to the cores if it is small."""
+    return spread(stored_table(spark, data_dir, name))
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -58,7 +63,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
 def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as one training text, with the spans that its loss mask covers."""
-    return chat.format_turns(read_table(spark, data_dir, "conversations"))
+    return chat.format_turns(stored_table(spark, data_dir, "conversations"))
 
 
 def nearest_embeddings(
@@ -151,7 +156,7 @@ def write_training_shards(
     sharding: shards.Sharding = shards.Sharding(),
 ) -> DataFrame:
     """Write all documents as binary token shards in shuffled order, and return their index."""
-    documents = spark.read.parquet(Folder(spark, data_dir).path("documents"))
+    documents = stored_table(spark, data_dir, "documents")
     return shards.write_shards(documents, out_dir, sequences, sharding, shards.stored_order())
 
 
