@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltfare.operators import district_reports, panel, panel_reports, session_reports
+from voltfare.operators import district_reports, panel, panel_reports, session_reports, site_load
 from voltfare.plans.network import Network
 from voltfare.plans.preprocess import processed_folder
 from voltfare.runtime import run_together, small_frame
@@ -123,6 +123,11 @@ def idle_cost_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_reports.idle_cost_by_site(Network(spark, data_dir).session_table())
 
 
+def site_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn sessions into each site's occupancy, energy and peak number of cars per clock hour."""
+    return site_load.hourly_load(Network(spark, data_dir).clean_sessions())
+
+
 def utilization_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the mean charger utilization by hour of day and day of the week."""
     return panel_reports.utilization_heatmap(Network(spark, data_dir).utilization())

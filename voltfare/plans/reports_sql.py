@@ -110,6 +110,30 @@ SELECT site_id, date_trunc('month', date)::DATE AS month_start, count(*) AS sess
 FROM {_SESSIONS} WHERE site_id IS NOT NULL GROUP BY site_id, month_start
 """
 
+SITE_HOURLY_LOAD = f"""
+WITH hours AS (
+    SELECT site_id, connection_time AS came, done_charging_time AS done, disconnect_time AS went,
+        kwh_delivered, unnest(range(hour_slot, disconnect_time, INTERVAL 1 HOUR)) AS hour_slot
+    FROM {_SESSIONS} WHERE site_id IS NOT NULL),
+stays AS (
+    SELECT *, greatest(came, hour_slot) AS since, least(went, hour_slot + INTERVAL 1 HOUR) AS till,
+        greatest(date_diff('second', since, least(done, till)), 0) AS charging
+    FROM hours),
+present AS (
+    SELECT site_id, hour_slot, count(*) AS cars
+    FROM (SELECT DISTINCT site_id, hour_slot, since AS moment FROM stays)
+    JOIN stays USING (site_id, hour_slot)
+    WHERE since <= moment AND moment < till GROUP BY site_id, hour_slot, moment),
+peaks AS (SELECT site_id, hour_slot, max(cars) AS peak_plugged FROM present GROUP BY ALL)
+SELECT site_id, hour_slot, count(*) FILTER (came >= hour_slot) AS arrivals,
+    sum(date_diff('second', since, till)) / 3600 AS plugged_hours,
+    sum(charging) / 3600 AS charging_hours,
+    sum(CASE WHEN done = came THEN if(came >= hour_slot, kwh_delivered, 0) WHEN charging = 0 THEN 0
+        ELSE kwh_delivered * charging / date_diff('second', came, done) END) AS kwh,
+    peak_plugged
+FROM stays JOIN peaks USING (site_id, hour_slot) GROUP BY site_id, hour_slot, peak_plugged
+"""
+
 UTILIZATION_HEATMAP = _by_weekday({"charger_util_rate": ""})
 PRICING_WINDOWS = _by_weekday({"is_congested": "_congested", "is_underutilized": "_underused"})
 
