@@ -1,9 +1,9 @@
 """Jobs that fit, apply and explain the demand and revenue models."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,20 +17,22 @@ from voltfare.config import (
     Assumptions,
     Boosting,
 )
-from voltfare.models import attribution, forecast, revenue
+from voltfare.models import attribution, elasticity, forecast, revenue
 from voltfare.models import demand as demand_model
 from voltfare.models.boosting import Regressor
 from voltfare.models.validation import regression_scores, sample
 from voltfare.operators import audit_log, demand, episodes
+from voltfare.operators.ordering import report_order
 from voltfare.operators.panel import PANEL_KEY
 from voltfare.plans.network import Network
 from voltfare.plans.pricing_run import append_to_log
 from voltfare.plans.stage_inputs import PREDICTED_HOURS
 from voltfare.runtime import checksum, identity, materialize, run_together, shared_folder
-from voltfare.sources import model_store
-from voltfare.sources.folder import Folder
+from voltfare.sources import model_store, schemas
+from voltfare.sources.folder import Folder, require_columns
 
 DEMAND_MODEL, REVENUE_MODEL = "demand_model", "revenue_model"
+FIT_COLUMNS = (*PANEL_KEY, demand_model.TARGET, "is_holdout", "prediction")
 
 # Days at the end of the panel on which forecasts are tested.
 TEST_DAYS = 3
@@ -38,8 +40,11 @@ TEST_DAYS = 3
 
 def model_panel(network: Network, *extra_columns: str) -> DataFrame:
     """The demand model's columns, in a scratch table because a fit reads them several times."""
-    columns = network.demand_panel().select(*demand_model.columns_for(extra_columns))
-    return Folder(network.spark).write("model_panel", columns)
+    panel, columns = network.demand_panel(), demand_model.columns_for(extra_columns)
+    if (set(columns) - set(panel.columns)) & set(schemas.PANEL.names):
+        panel = network.panel_table()
+    require_columns(panel, columns, "the panel")
+    return Folder(network.spark).write("model_panel", panel.select(*columns))
 
 
 def _save_demand_model(model: Regressor, holdout: DataFrame, out: Folder) -> DataFrame:
@@ -133,12 +138,53 @@ def train_demand_model(
     out, panel = Folder(spark, out_dir), model_panel(Network(spark, data_dir), *trees.features)
     model = _fit_demand_model(panel, trees, reuse=False)
     predicted = model.predict(demand_model.examples(panel, trees))
-    columns = [*PANEL_KEY, demand_model.TARGET, "is_holdout", "prediction"]
-    rows = out.write("demand_model_fit", predicted.select(*columns))
+    rows = out.write("demand_model_fit", predicted.select(*FIT_COLUMNS))
     scores = _save_demand_model(model, rows.where("is_holdout = 1"), out)
     return _with_scores(rows, scores, ["rmse", "mae", "r2"])
 
 
+def _fit_feature_set(panel: DataFrame, out: Folder, name: str, trees: Boosting) -> DataFrame:
+    """Fit and save one list's model, and return the rows as the saved model predicts them."""
+    stem = f"feature_set_{name}"
+    model_store.save(out, stem, demand_model.fit(panel, trees))
+    model = model_store.load(out, stem)
+    predicted = model.predict(demand_model.examples(panel, trees))
+    label = F.lit(name).alias("feature_set")
+    rows = out.write(f"{stem}_fit", predicted.select(label, *FIT_COLUMNS))
+    scores = regression_scores(rows.where("is_holdout = 1"), demand_model.TARGET, "prediction")
+    described = scores.select(label, F.lit(model.features).alias("features"), "*")
+    return _with_scores(rows, out.write(f"{stem}_scores", described), ["rmse", "mae", "r2"])
+
+
+def compare_demand_features(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    feature_sets: Mapping[str, Sequence[str]] = demand_model.FEATURE_SETS,
+    trees: Boosting = DEMAND_TREES,
+) -> DataFrame:
+    """Fit a demand model per feature list, to show how much accuracy rests on which features.
+
+    By default, all features are set against those known before the slot. Every model gets the same
+    holdout and the same rows: those that have the features of all lists. A list's model is saved as
+    ``feature_set_<name>``, beside the tables ``feature_set_<name>_fit`` and ``..._scores``. Returns
+    each list's rows with their unclipped prediction and its holdout scores.
+    """
+    if not feature_sets:
+        raise ValueError("there must be at least one feature set")
+    for name, features in feature_sets.items():
+        if not (name.isidentifier() and features):
+            raise ValueError(f"feature set {name!r} needs features and a one-word name")
+    used = [feature for features in feature_sets.values() for feature in features]
+    out = Folder(spark, out_dir)
+    panel = model_panel(Network(spark, data_dir), *used).dropna(subset=sorted(set(used)))
+    fits = (
+        partial(_fit_feature_set, panel, out, name, replace(trees, features=tuple(features)))
+        for name, features in feature_sets.items()
+    )
+    return reduce(DataFrame.unionByName, run_together(spark, *fits))
+
+
 def score_demand(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, trees: Boosting = DEMAND_TREES
 ) -> DataFrame:
@@ -246,3 +292,14 @@ def forecast_demand_forward(
     stored = out.write("demand_forecast", tested.select(*columns))
     out.write("demand_forecast_scores", regression_scores(stored, *columns[-2:]))
     return stored
+
+
+def estimate_price_elasticity(
+    spark: SparkSession, data_dir: str, assume: Assumptions = DEFAULTS
+) -> DataFrame:
+    """Measure how occupancy and volume answered the prices charged, to test the assumed elasticity.
+
+    Returns an estimate with its standard error for business districts, suburbs and both together.
+    """
+    panel = Network(spark, data_dir, assume).aligned("price", "volume")
+    return report_order(elasticity.estimate(panel, assume.elasticity), *elasticity.FIT)
