@@ -20,6 +20,7 @@ from voltfare.plans import (
     pricing,
     pricing_loop,
     profiling,
+    publishing,
     reports,
     what_if,
 )
@@ -42,6 +43,7 @@ JOB_MODULES = (
     what_if,
     backtests,
     pricing_loop,
+    publishing,
     incremental,
     session_streams,
     reading_streams,

@@ -145,19 +145,19 @@ class Backtest:
     assume: Assumptions
 
     def q_tables(self) -> DataFrame:
-        """35 cells per step: ``chosen`` and ``q_before`` at its start, ``q`` and ``n`` after it."""
+        """35 cells per step: ``chosen``, ``q_before`` and ``n_before``, then ``q`` and ``n``."""
         cells = []
         for scenario, episode, before, after in self.steps:
             chosen = before.best_tariffs().items()
             for cell in after.cells():
                 key = (cell["util_bin"], cell["tariff"])
-                start = {"chosen": int(key in chosen), "q_before": before.q[key]}
-                cells.append({"scenario": scenario, "episode": episode, **cell, **start})
+                step = {"scenario": scenario, "episode": episode, "chosen": int(key in chosen)}
+                cells.append({**step, **cell, "q_before": before.q[key], "n_before": before.n[key]})
         return small_frame(
             self.rows.sparkSession,
             cells,
             "scenario int, episode int, util_bin string, tariff int, chosen int, "
-            "q_before double, q double, n bigint",
+            "q_before double, n_before bigint, q double, n bigint",
         )
 
     def decisions(self) -> DataFrame:
@@ -167,10 +167,10 @@ class Backtest:
         return _with_outcome(self.rows.join(F.broadcast(chosen), keys), "best_tariff", self.assume)
 
     def decisions_with_q(self) -> DataFrame:
-        """:meth:`decisions` with ``q_before``, the chosen cell's value as the episode began."""
+        """:meth:`decisions` with the chosen cell's ``q_before`` and ``n_before`` the episode."""
         keys = ["scenario", "episode", "util_bin"]
         tariff = F.col("tariff").cast("double").alias("bandit_tariff_kwh")
-        values = self.q_tables().select(*keys, tariff, "q_before")
+        values = self.q_tables().select(*keys, tariff, "q_before", "n_before")
         return self.decisions().join(F.broadcast(values), [*keys, "bandit_tariff_kwh"])
 
 
