@@ -51,6 +51,13 @@ def validate(raw: DataFrame, assume: Assumptions = DEFAULTS) -> DataFrame:
     return raw.withColumn("parsed", evaluated_once(times)).withColumn("verdict", verdict)
 
 
+def without_spent_text(validated: DataFrame) -> DataFrame:
+    """Blank the raw values that neither :func:`accepted` nor :func:`rejected` would return."""
+    is_rejected = F.col("verdict") != CLEAN
+    spent = (PROFILED_ONLY | set(schemas.SESSION_TIMES)) & set(validated.columns)
+    return validated.withColumns({name: F.when(is_rejected, F.col(name)) for name in spent})
+
+
 def typed(validated: DataFrame) -> DataFrame:
     """Every validated row, with parsed times in place of their text and null in place of NaN."""
     times = {name: F.col(f"parsed.{name}") for name in schemas.SESSION_TIMES}
