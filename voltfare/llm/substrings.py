@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from voltfare.llm.arrays import binary_array, bounds_of, equal_runs, ranges, scramble
 from voltfare.llm.words import Words
-from voltfare.llm.workers import prepare_workers, text_slices
+from voltfare.llm.workers import prepare_workers, release_memory, text_slices
 from voltfare.runtime import materialize
 
 RESULTS = {
@@ -228,6 +228,7 @@ def _loaded(
     for batch in batches:
         for number, stored, *passes in zip(*batch.columns):
             yield number.as_py(), load(stored.as_buffer()), [flags(each.as_py()) for each in passes]
+            release_memory()
 
 
 def _consult_shards(

@@ -1,5 +1,7 @@
 """Running vectorised Python over texts inside Spark tasks, in bounded memory."""
 
+import ctypes
+import sys
 import threading
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -19,6 +21,7 @@ BATCH_BYTES = 8 << 20
 SLICE_BYTES = 1 << 20
 
 _shipping = threading.Lock()
+_trim_heap = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -38,6 +41,13 @@ def prepare_workers(spark: SparkSession) -> None:
             spark.sparkContext.addPyFile(str(archive))
 
 
+def release_memory() -> None:
+    """Return freed memory to the system; a reused worker would keep it through later stages."""
+    pa.default_memory_pool().release_unused()
+    if _trim_heap:
+        _trim_heap(ctypes.c_size_t(0))
+
+
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about ``size`` bytes; one text more than that at most."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
@@ -57,6 +67,8 @@ def text_function(
     @F.arrow_udf(result_type)
     def over_texts(texts: pa.Array) -> pa.Array:
         texts = texts.fill_null("")
-        return pa.concat_arrays([function(texts[part]) for part in text_slices(texts)])
+        results = pa.concat_arrays([function(texts[part]) for part in text_slices(texts)])
+        release_memory()
+        return results
 
     return over_texts
