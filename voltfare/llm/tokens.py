@@ -8,18 +8,21 @@ import json
 import os
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import batched, chain, islice
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from voltfare.llm.arrays import binary_array, bounds_of, bytes_of
+from voltfare.llm.memo import Memo
 
 TOKEN = np.dtype("<u4")
-REMEMBERED_SEGMENTS = 600_000
+REMEMBERED_SEGMENTS = 1_000_000
 LONGEST_REMEMBERED = 48
+_SEGMENTS_AT_ONCE = 4096
 
 # How the common byte-level and word-level vocabularies split a text before merging.
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -84,16 +87,14 @@ class Encoder:
 
     def __init__(self, encode_new: Callable[[list[str]], list[list[int]]], wordwise: bool) -> None:
         self._encode_new, self._wordwise = encode_new, wordwise
-        self._known: dict[bytes, bytes] = {}
+        self._known = Memo(REMEMBERED_SEGMENTS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the bounds of each text's ids."""
         data, text_bounds = bytes_of(texts)
         cuts = segments(data, text_bounds) if self._wordwise else np.unique(text_bounds)
         coded = binary_array(data, cuts).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = pa.array(self._look_up(distinct), pa.large_binary())
-        ids, bounds = bytes_of(encoded.take(coded.indices))
+        ids, bounds = bytes_of(self._look_up(coded.dictionary).take(coded.indices))
         return ids.view(TOKEN), bounds[np.searchsorted(cuts, text_bounds)] // TOKEN.itemsize
 
     def encode_documents(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -101,19 +102,20 @@ class Encoder:
         ids, bounds = self.encode(texts)
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _look_up(self, distinct: list[bytes]) -> list[bytes]:
-        if len(self._known) > REMEMBERED_SEGMENTS:  # Frequent words were among the first to come.
-            self._known = dict(islice(self._known.items(), REMEMBERED_SEGMENTS * 3 // 4))
-        found = list(map(self._known.get, distinct))
-        for places in batched([at for at, ids in enumerate(found) if ids is None], 4096):
-            lists = self._encode_new([distinct[at].decode(errors="replace") for at in places])
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        found = self._known.get(distinct)
+        if not found.null_count:
+            return found
+        new, parts = distinct.filter(found.is_null()), []
+        for at in range(0, len(new), _SEGMENTS_AT_ONCE):
+            some = new[at : at + _SEGMENTS_AT_ONCE].to_numpy(zero_copy_only=False)
+            lists = self._encode_new([segment.decode(errors="replace") for segment in some])
             flat = np.fromiter(chain.from_iterable(lists), TOKEN)
-            encoded = binary_array(flat, bounds_of(list(map(len, lists)))).to_numpy(False)
-            for at, ids in zip(places, encoded):
-                found[at] = ids
-                if len(distinct[at]) <= LONGEST_REMEMBERED:
-                    self._known[distinct[at]] = ids
-        return found
+            parts.append(binary_array(flat, bounds_of(list(map(len, lists)))))
+        encoded = pa.concat_arrays(parts)
+        short = pc.less_equal(pc.binary_length(new), LONGEST_REMEMBERED)
+        self._known.add(new.filter(short), encoded.filter(short))
+        return pc.replace_with_mask(found, found.is_null(), encoded)
 
 
 @lru_cache(maxsize=1)
