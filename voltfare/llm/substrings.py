@@ -25,8 +25,9 @@ import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from voltfare.llm.arrays import binary_array, bounds_of, equal_runs, ranges, scramble
+from voltfare.llm.arrays import binary_array, bounds_of, equal_runs, scramble
 from voltfare.llm.words import Words
 from voltfare.llm.workers import prepare_workers, release_memory, text_slices
 from voltfare.runtime import materialize
@@ -128,8 +129,9 @@ class Block:
         return suspects[(elsewhere | (counts > 1))[group]]
 
     def _suspects(self, crowded: np.ndarray) -> np.ndarray:
-        used, _ = np.unique(self.cells, return_counts=True)
-        hits = pc.is_in(self.cells.ravel(), pa.array(used[crowded])).to_numpy(zero_copy_only=False)
+        in_cell_order = np.repeat(crowded, np.unique(self.cells, return_counts=True)[1])
+        hits = np.empty_like(in_cell_order)
+        hits[np.argsort(self.cells, axis=None)] = in_cell_order
         return self.firsts[hits.reshape(self.cells.shape).all(axis=0)]
 
     def _group(self, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -193,12 +195,11 @@ def _cut_rows(documents: DataFrame, settings: Repeats) -> DataFrame:
     elsewhere = consult(blocks, Block.suspect_reports, _held_by_several)
     blocks = blocks.join(elsewhere.toDF("block", "elsewhere").hint("merge"), "block", "left")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, block, answers in _loaded(batches, load):
-            results = _cut(block, block.repeated(*answers))
-            yield pa.record_batch([block.rows["others"], *results], ["others", *RESULTS])
+    def cut(_: int, block: Block, answers: list[np.ndarray]) -> pa.RecordBatch:
+        results = _cut(block, block.repeated(*answers))
+        return pa.record_batch([block.rows["others"], *results], ["others", *RESULTS])
 
-    return blocks.mapInArrow(cut, rows.withColumns(_placeholders()).schema)
+    return _map_blocks(blocks, load, cut, rows.withColumns(_placeholders()).schema)
 
 
 def _pack(batches: Iterator[pa.RecordBatch], settings: Repeats) -> Iterator[pa.RecordBatch]:
@@ -213,10 +214,16 @@ def _pack(batches: Iterator[pa.RecordBatch], settings: Repeats) -> Iterator[pa.R
             yield pa.record_batch({"windows": [windows.sum()], "stored": [stored]})
 
 
-def _loaded(
-    batches: Iterator[pa.RecordBatch], load: Callable[[pa.Buffer], Block]
-) -> Iterator[tuple[int, Block, list[np.ndarray]]]:
-    """Each block with its number and, per earlier pass, one flag for each entry it reported."""
+def _map_blocks(
+    blocks: DataFrame,
+    load: Callable[[pa.Buffer], Block],
+    work: Callable[[int, Block, list[np.ndarray]], pa.RecordBatch],
+    schema: StructType | str,
+) -> DataFrame:
+    """Apply ``work`` to one block at a time, freeing each before the next is loaded.
+
+    It gets the block's number, the block and, per earlier pass, a flag for each entry it reported.
+    """
 
     def flags(answers: list[dict] | None) -> np.ndarray:
         parts = [
@@ -225,10 +232,14 @@ def _loaded(
         ]
         return np.concatenate([np.zeros(0, np.uint8), *parts]).view(bool)
 
-    for batch in batches:
-        for number, stored, *passes in zip(*batch.columns):
-            yield number.as_py(), load(stored.as_buffer()), [flags(each.as_py()) for each in passes]
-            release_memory()
+    def over_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, stored, *passes in zip(*batch.columns):
+                answers = [flags(each.as_py()) for each in passes]
+                yield work(number.as_py(), load(stored.as_buffer()), answers)
+                release_memory()
+
+    return blocks.mapInArrow(over_blocks, schema)
 
 
 def _consult_shards(
@@ -241,18 +252,17 @@ def _consult_shards(
     """Send each block's reports to their shards, and gather the answers by block in shard order."""
     sent = pa.schema({"shard": pa.int32(), "block": pa.int64(), "report": pa.binary()})
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, block, answers in _loaded(batches, load):
-            reports = dict(report(block, *answers))
-            columns = [list(reports), [number] * len(reports), list(reports.values())]
-            yield pa.record_batch(columns, sent)
+    def send(number: int, block: Block, answers: list[np.ndarray]) -> pa.RecordBatch:
+        reports = dict(report(block, *answers))
+        columns = [list(reports), [number] * len(reports), list(reports.values())]
+        return pa.record_batch(columns, sent)
 
     def reply(shard: pa.Table) -> pa.Table:
         flags = answer(shard["report"].to_pylist())
         sizes, bits = [len(each) for each in flags], [np.packbits(each).tobytes() for each in flags]
         return pa.table(dict(shard=shard["shard"], block=shard["block"], size=sizes, bits=bits))
 
-    reports = blocks.mapInArrow(send, "shard int, block long, report binary")
+    reports = _map_blocks(blocks, load, send, "shard int, block long, report binary")
     by_shard = reports.repartitionById(shards, "shard").groupBy("shard")
     replies = by_shard.applyInArrow(reply, "shard int, block long, size long, bits binary")
     in_shard_order = F.sort_array(F.collect_list(F.struct("shard", "size", "bits")))
@@ -292,7 +302,8 @@ def _cut(block: Block, repeated: np.ndarray) -> list[pa.Array]:
     after_previous = np.where(at_start, words.text_bounds[text], words.ends[firsts - 1])
     cut_from = np.where(at_end, after_previous, words.starts[firsts])
     cut_to = np.where(at_end, words.text_bounds[text + 1], words.starts.take(ends, mode="clip"))
-    kept = np.delete(words.data, ranges(cut_from, cut_to - cut_from))
+    runs = np.diff(np.stack([cut_from, cut_to], axis=1).ravel(), prepend=0, append=len(words.data))
+    kept = words.data[np.repeat(np.arange(len(runs)) % 2 == 0, runs)]
     kept_bounds = words.text_bounds - bounds_of(cut_to - cut_from)[span_bounds]
 
     starts = firsts - words.bounds[text]
