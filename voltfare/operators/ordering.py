@@ -69,6 +69,36 @@ def number_rows(
     return numbered.select(*df.columns, (F.col(PLACE) + F.col("_shift")).alias(name))
 
 
+def running_sums(
+    rows: DataFrame,
+    by: Sequence[str],
+    block: str,
+    order: Sequence[Column | str],
+    values: Sequence[str],
+) -> DataFrame:
+    """Add ``<value>_before`` and ``<value>_total``: sums over a group's earlier and all rows.
+
+    A task sees one block of a group at a time; only the blocks' totals meet in one place.
+
+    Args:
+        rows: Read twice, so they should be stored.
+        by: The columns that tell groups apart; none may be null.
+        block: A non-null column that never falls as a group goes on, such as :data:`PART`.
+        order: The order within a block.
+        values: The columns to sum.
+    """
+    keys, group = [*by, block], Window.partitionBy(*by)
+    blocks = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in values))
+    offsets = blocks.select(
+        *keys,
+        *(sum_before(name, group.orderBy(block)).alias(f"{name}_before") for name in values),
+        *(F.sum(name).over(group).alias(f"{name}_total") for name in values),
+    )
+    within = Window.partitionBy(*keys).orderBy(*order)
+    sums = {f"{name}_before": F.col(f"{name}_before") + sum_before(name, within) for name in values}
+    return rows.join(offsets.hint("merge"), keys).withColumns(sums)
+
+
 def chronological(df: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
     """Sort by ``keys`` with nulls last; with ``limit``, preview only the first rows."""
     order = [F.asc_nulls_last(key) for key in keys]

@@ -2,13 +2,16 @@
 
 import hashlib
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import Any
+from zipfile import ZipFile
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,6 +21,9 @@ BROADCAST_BYTES = 10 << 20
 SMALLEST_FILE_SPLIT_BYTES = 4 << 20
 SMALLEST_TASK_BYTES = 512 << 10
 CONCURRENT_ACTIONS = 8
+PACKAGE = Path(__file__).resolve().parent
+
+_shipping = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,6 +53,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Send this library to the executors, for tasks that run its Python code.
+
+    The archive is staged where Spark keeps the files it serves; executors fetch it through Spark.
+    """
+    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{PACKAGE.name}.zip")
+    with _shipping:
+        if PACKAGE.is_dir() and not archive.exists():
+            archive.parent.mkdir(exist_ok=True)
+            with ZipFile(archive, "w", strict_timestamps=False) as sources:
+                for path in PACKAGE.rglob("*.py"):
+                    sources.write(path, path.relative_to(PACKAGE.parent))
+            spark.sparkContext.addPyFile(str(archive))
+
+
 def small_frame(
     spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType | str
 ) -> DataFrame:

@@ -118,3 +118,8 @@ class Folder:
 
     def _scan(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name)).selectExpr(*schema.names)
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, compressed and readable column by column."""
+    return Folder(rows.sparkSession).write("rows", rows)
