@@ -3,12 +3,13 @@
 import os
 import re
 import string
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import cache
 from hashlib import sha256
 from itertools import combinations
 
 import xxhash
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -114,3 +115,75 @@ def fewest_bins(lengths: list[int], capacity: int) -> int:
             if sum(loads[at : at + 1]) + length <= capacity
         }
     return min(map(len, packings))
+
+
+def token_counts(name: str, texts: list[str | None]) -> list[int]:
+    if name.endswith(".json"):
+        return list(map(len, token_ids(name, texts)))
+    model = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], name))
+    return [len(model.encode(text or "")) for text in texts]
+
+
+def trie_nodes(conversations: dict[int, list[tuple[str, str]]]) -> list[dict]:
+    members, children = defaultdict(list), defaultdict(set)
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    for prefix in filter(None, members):
+        children[prefix[:-1]].add(prefix)
+
+    def subtree(prefix):
+        return [prefix, *(node for child in children[prefix] for node in subtree(child))]
+
+    def saved(prefix):
+        return (len(members[prefix]) - 1) * len(prefix[-1][1]) if prefix else 0
+
+    return [
+        {
+            "conv_id": ids[0],
+            "depth": len(prefix),
+            "parent_conv_id": members[prefix[:-1]][0] if prefix else None,
+            "n_convs": len(ids),
+            "n_children": len(children[prefix]),
+            "n_leaves": sum(not children[node] for node in subtree(prefix)),
+            "saved_tokens": sum(map(saved, subtree(prefix))),
+            "ends_sha256": digest(
+                ",".join(str(n) for n in ids if len(conversations[n]) == len(prefix))
+            ),
+        }
+        for prefix, ids in members.items()
+    ]
+
+
+def merkle_leaf(row: tuple) -> str:
+    framed = ("-" if value is None else f"{len(str(value).encode())}:{value}" for value in row)
+    return digest("".join(framed))
+
+
+def merkle_tree(level: list[str], fanout: int) -> tuple[str, list[list[dict]]]:
+    """The root over some digests, and the proof of each."""
+    if len(level) == 1:
+        return level[0], [[]]
+    runs = [level[at : at + fanout] for at in range(0, len(level), fanout)]
+    root, above = merkle_tree([digest("".join(run)) for run in runs], fanout)
+    return root, [
+        [{"before": "".join(run[:slot]), "after": "".join(run[slot + 1 :])}, *proof]
+        for run, proof in zip(runs, above)
+        for slot in range(len(run))
+    ]
+
+
+def merkle_manifest(rows: list[tuple], fanout: int) -> tuple[str, list[dict]]:
+    """The root and the leaves for rows of id, source, language, length and text."""
+    sources = sorted({row[1] for row in rows}, key=lambda s: (s is not None, (s or "").encode()))
+    members = [
+        sorted((row[0] is not None, row[0], merkle_leaf(row)) for row in rows if row[1] == source)
+        for source in sources
+    ]
+    trees = [merkle_tree([leaf for *_, leaf in of_source], fanout) for of_source in members]
+    root, above = merkle_tree([subroot for subroot, _ in trees], fanout)
+    return root, [
+        dict(doc_id=id_, source=source, position=n, leaf=leaf, subroot=subroot, proof=proof + rest)
+        for source, of_source, (subroot, proofs), rest in zip(sources, members, trees, above)
+        for n, ((_, id_, leaf), proof) in enumerate(zip(of_source, proofs))
+    ]

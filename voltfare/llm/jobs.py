@@ -12,14 +12,18 @@ from voltfare.llm import (
     bpe,
     chat,
     language,
+    merkle,
     packing,
+    prefix_trie,
     quality_classifier,
     quality_rules,
     search,
     shards,
     simhash,
     substrings,
+    token_counts,
 )
+from voltfare.llm.id_digests import EMPTY_DIGEST, id_digests
 from voltfare.runtime import spread
 from voltfare.sources.folder import Folder
 
@@ -194,3 +198,62 @@ def quality_scores(
         (F.col("score") >= threshold).cast("int").alias("predicted"),
         F.size("attention").alias("n_passages"),
     )
+
+
+def count_tokens(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_path: str = token_counts.TOKENIZER,
+    limit: int = packing.Sequences.length,
+) -> DataFrame:
+    """Every document's bytes and tokens, and whether it has more tokens than ``limit``."""
+    counts = token_counts.count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path)
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """A row per node of the prefix trie, with a digest of the conversations that end there.
+
+    ``saved_tokens`` takes each code point for a token.
+    """
+    trie = prefix_trie.build_trie(turns, conversations)
+    ended = trie.nodes.join(id_digests(trie.ends, "node", "conv_id").hint("merge"), "node", "left")
+    return ended.selectExpr(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_chars AS saved_tokens",
+        f"coalesce(sha256, '{EMPTY_DIGEST}') AS ends_sha256",
+    )
+
+
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with who shares it and what sharing saves."""
+    return trie_report(stored_table(spark, data_dir, "conversations"))
+
+
+def audit_texts(documents: DataFrame, presented: str) -> DataFrame:
+    """Build the documents' manifest, and test the column ``presented`` as each one's ``text``."""
+    fields = [presented if name == "text" else name for name in merkle.FIELDS]
+    differs = ~F.col(presented).eqNullSafe(F.col("text"))
+    manifest = merkle.build_manifest(documents, other=F.when(differs, merkle.leaf_digest(fields)))
+    digests = named(
+        root=F.lit(manifest.root).cast("string"), proof_sha256=merkle.proof_digest(F.col("proof"))
+    )
+    verified = manifest.verify(F.coalesce("other", "leaf"))
+    return verified.select("doc_id", "leaf", "subroot", *digests, "folded_root", "verified")
+
+
+def write_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store a Merkle proof for every document, and return each source's subroot with the root.
+
+    Replaces ``manifest_leaves`` and then ``manifest_sources``.
+    """
+    out = Folder(spark, out_dir)
+    manifest = merkle.build_manifest(read_table(spark, data_dir, "documents"))
+    out.write("manifest_leaves", manifest.leaves)
+    root = F.lit(manifest.root).cast("string")
+    return out.write("manifest_sources", manifest.sources.withColumn("root", root)).drop("proof")

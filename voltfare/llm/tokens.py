@@ -44,12 +44,17 @@ _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
+def tokenizer_file(path: str) -> Path:
+    """Where a tokenizer file is; a relative path starts at ``$TOKENIZER_DIR`` if that is set."""
+    return Path(os.environ.get("TOKENIZER_DIR", ""), path)
+
+
 def read_tokenizer(path: str) -> str:
-    """The text of a tokenizer file; a relative path starts at ``$TOKENIZER_DIR`` if that is set.
+    """The text of a :func:`tokenizer_file`.
 
     Tasks are sent this text, so the file is needed only where the application starts.
     """
-    return Path(os.environ.get("TOKENIZER_DIR", ""), path).read_text(encoding="utf-8")
+    return tokenizer_file(path).read_text(encoding="utf-8")
 
 
 def is_wordwise(definition: dict) -> bool:

@@ -2,43 +2,29 @@
 
 import ctypes
 import sys
-import threading
 from collections.abc import Callable, Iterator
 from itertools import pairwise
-from pathlib import Path
-from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-PACKAGE = Path(__file__).resolve().parents[1]
+from voltfare.runtime import ship_library
+
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 8 << 20
 SLICE_BYTES = 1 << 20
 
-_shipping = threading.Lock()
 _trim_heap = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Send this library to the executors, and keep Arrow batches small unless their size is set.
-
-    The archive is staged where Spark keeps the files it serves; executors fetch it through Spark.
-    """
+    """Send this library to the executors, and keep Arrow batches small unless a size is set."""
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
-    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{PACKAGE.name}.zip")
-    with _shipping:
-        if PACKAGE.is_dir() and not archive.exists():
-            archive.parent.mkdir(exist_ok=True)
-            with ZipFile(archive, "w", strict_timestamps=False) as sources:
-                for path in PACKAGE.rglob("*.py"):
-                    sources.write(path, path.relative_to(PACKAGE.parent))
-            spark.sparkContext.addPyFile(str(archive))
+    ship_library(spark)
 
 
 def release_memory() -> None:
