@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from voltfare.sources import schemas
@@ -87,6 +88,17 @@ def column_of(df: DataFrame, name: str, *order: str) -> list:
     return [row[name] for row in rows_of(df, *order)]
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The plan that Spark would run."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_task_share(df: DataFrame) -> float:
+    """The share of the rows that lie in the fullest partition."""
+    sizes = column_of(df.groupBy(F.spark_partition_id()).count(), "count")
+    return max(sizes) / sum(sizes)
+
+
 def _in_canonical_order(table: pa.Table) -> pa.Table:
     floats = [field.name for field in table.schema if pa.types.is_floating(field.type)]
     keys = {name: table[name] for name in table.column_names if name not in floats}

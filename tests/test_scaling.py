@@ -4,25 +4,21 @@ import re
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.odd_network import START, session, slot
-from tests.support import assert_same_rows, column_of, write_tables
+from tests.support import (
+    assert_same_rows,
+    column_of,
+    largest_task_share,
+    physical_plan,
+    write_tables,
+)
 from voltfare import runtime
 from voltfare.operators import district_reports, matrices, ordering, skew, versions
 from voltfare.plans import preprocess, pricing, reports
 from voltfare.plans.network import Network
 
 
-def physical_plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
-def largest_task_share(df):
-    sizes = column_of(df.groupBy(F.spark_partition_id()).count(), "count")
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize(
     "job", [preprocess.align_panel, reports.idle_cost_by_site, pricing.rule_tariffs]
 )

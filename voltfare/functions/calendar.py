@@ -24,6 +24,8 @@ TIMES_OF_DAY = {
 # Rows without a time are filed under this day, which makes them sort last.
 UNDATED = date.max
 
+EPOCH = datetime(1970, 1, 1)
+
 _EXPORT_TIME = (
     rf"(?i)\A(?:{'|'.join(DAYS)}), \d\d? (?:{'|'.join(MONTHS)}) (?!0000)\d{{4}} "
     r"\d\d:\d\d:\d\d GMT\z"
@@ -48,6 +50,17 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def to_micros(time: Column | str) -> Column:
+    """Microseconds from the :data:`EPOCH` to a zone-less time."""
+    seconds = (as_column(time) - time_literal(EPOCH)).cast("decimal(18, 6)")
+    return (seconds * 1_000_000).cast("bigint")
+
+
+def from_micros(micros: Column) -> Column:
+    """The inverse of :func:`to_micros`."""
+    return time_literal(EPOCH) + micros * F.expr("INTERVAL '0.000001' SECOND")
+
+
 def hours_between(start: Column | str, end: Column | str) -> Column:
     """Hours from ``start`` to ``end``, to the second."""
     return (as_column(end) - as_column(start)).cast("bigint") / 3600

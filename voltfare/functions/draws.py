@@ -4,13 +4,26 @@
 when a lost task is run again. A hash of the key does neither.
 """
 
+from itertools import accumulate
+from math import exp, factorial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DOUBLE_BITS = 53
 
+# Counts from here on are together less likely than the smallest step of a draw.
+_LARGEST_COUNT = 18
+
 
 def uniform(seed: Column | int, purpose: str, *keys: Column | str) -> Column:
     """A number in ``[0, 1)`` for each key; draws for different purposes are independent."""
     hashed = F.xxhash64(F.lit(seed).cast("bigint"), F.lit(purpose), *keys)
     return F.shiftrightunsigned(hashed, 64 - _DOUBLE_BITS) / 2.0**_DOUBLE_BITS
+
+
+def poisson_count(draw: Column) -> Column:
+    """Turn a :func:`uniform` draw into a count that is Poisson distributed with mean 1."""
+    at_most = accumulate(exp(-1) / factorial(count) for count in range(_LARGEST_COUNT))
+    steps = (F.when(draw < chance, count) for count, chance in enumerate(at_most))
+    return F.coalesce(*steps, F.lit(_LARGEST_COUNT))

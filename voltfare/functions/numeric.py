@@ -18,6 +18,11 @@ def nan_to_null(value: Column | str) -> Column:
     return F.nanvl(value, F.lit(None))
 
 
+def is_finite(value: Column | str) -> Column:
+    """Whether ``value`` is neither infinite nor NaN; null for null."""
+    return F.abs(value) < float("inf")
+
+
 def flag(condition: Column) -> Column:
     """1 where ``condition`` holds, 0 where it is false or null."""
     return F.when(condition, 1).otherwise(0)

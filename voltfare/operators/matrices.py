@@ -85,19 +85,23 @@ def attach_districts(headers: DataFrame, districts: DataFrame) -> DataFrame:
     return headers.join(attributes, "grid_id", "left")
 
 
+def own_cells(rows: DataFrame) -> DataFrame:
+    """Reduce each measure to the cell of the row's ``cell_no``; null if it is absent or NaN."""
+    place = F.col("cell_no") - 1
+    measures = [name for name in rows.columns if name in schemas.MEASURES]
+    return rows.withColumns({measure: nan_to_null(F.get(measure, place)) for measure in measures})
+
+
 def unpivot_sheets(sheets: DataFrame, headers: DataFrame) -> DataFrame:
     """One row per wide row and header of its sheet, each measure reduced to that header's cell.
 
     A cell that is absent or NaN becomes null. Headers that are too many to broadcast are copied
     for each salt, so that the runs of slots of one sheet expand in different tasks.
     """
-    place = F.col("cell_no") - 1
-    measures = [name for name in sheets.columns if name in schemas.MEASURES]
-    cells = {measure: nan_to_null(F.get(measure, place)) for measure in measures}
     if is_small(headers):
         rows = sheets.join(F.broadcast(headers), "sheet_id")
     else:
         salt = F.pmod(F.hash(F.expr(f"timestamp_idx DIV {SLOTS_TOGETHER}")), SHEET_SALTS)
         copies = headers.withColumn("salt", F.explode(F.lit(list(range(SHEET_SALTS)))))
         rows = sheets.withColumn("salt", salt).join(copies, ["sheet_id", "salt"])
-    return rows.withColumns(cells).drop("sheet_id", "cell_no", "salt")
+    return own_cells(rows).drop("sheet_id", "cell_no", "salt")

@@ -61,6 +61,12 @@ def _quantiles(shares: Mapping[str, float]) -> list[Column]:
     return [quantile(share).alias(name) for name, share in shares.items()]
 
 
+def order_statistic(counts: DataFrame, rank: int) -> float | None:
+    """The ``rank``-th smallest value, from 1, among ungrouped :func:`frequencies`."""
+    ranked = _ranked(sorted_parts(counts, ["value"]), ())
+    return ranked.where(F.col("below") < rank).agg(F.max("value")).first()[0]
+
+
 def describe(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles from :func:`frequencies`.
 

@@ -120,6 +120,12 @@ def add_exploration(classified: DataFrame, rate: Column | float, seed: Column |
     )
 
 
+def greedy_tariff(policy: Policy) -> Column:
+    """The tariff that ``policy`` finds best for a row's ``util_bin``."""
+    best = F.create_map(*(F.lit(x) for entry in policy.best_tariffs().items() for x in entry))
+    return best[F.col("util_bin")]
+
+
 def add_bandit_tariff(explored: DataFrame, best_tariff: Column) -> DataFrame:
     """Add ``bandit_tariff_kwh``: the tariff tried where a row explores, else ``best_tariff``."""
     tariff = F.coalesce("tried_tariff", best_tariff).cast("double")
@@ -152,12 +158,11 @@ def recommend(
     assume: Assumptions = DEFAULTS,
 ) -> DataFrame:
     """Price every signal row by the fixed rule and by ``policy``, which learns nothing here."""
-    best = F.create_map(*(F.lit(x) for entry in policy.best_tariffs().items() for x in entry))
     return (
         signal.transform(classify, assume)
         .transform(add_rule_tariff, hourly, assume)
         .transform(add_exploration, bandit.exploration_rate, bandit.seed)
-        .transform(add_bandit_tariff, best[F.col("util_bin")])
+        .transform(add_bandit_tariff, greedy_tariff(policy))
         .transform(add_revenue, assume)
     )
 
@@ -167,6 +172,12 @@ def demand_factor(price_change_pct: Column, elasticity: Column | float) -> Colum
     return 1 + elasticity * price_change_pct / 100
 
 
+def responsive_tariff(tariff: Column | float, assume: Assumptions = DEFAULTS) -> Column | float:
+    """What ``tariff`` earns, once demand has reacted, per kWh that the flat tariff would sell."""
+    change_pct = 100 * (tariff - assume.base_tariff) / assume.base_tariff
+    return tariff * demand_factor(change_pct, assume.elasticity)
+
+
 def add_price_response(decisions: DataFrame, elasticity: Column | float) -> DataFrame:
     """Add the bandit tariff's change from the flat one and the utilization expected after it."""
     change = percent_change("bandit_tariff_kwh", "base_tariff_kwh")

@@ -64,6 +64,10 @@ class Network:
         """The rows of the occupancy matrix with their ``timestamp``."""
         return matrices.attach_time(self.table("occupancy_matrix"), self.table("time_slots"))
 
+    def timed_sheets(self, *measures: str) -> DataFrame:
+        """The wide occupancy rows with their ``timestamp`` and the cells of ``measures``."""
+        return matrices.attach_time(self._sheets(*measures), self.table("time_slots"))
+
     def district_headers(self) -> DataFrame:
         """The matrix headers with the attributes of their districts."""
         self.open("matrix_headers", "districts")
@@ -105,12 +109,12 @@ class Network:
 
     def demand_panel(self) -> DataFrame:
         """The panel without prices and revenue."""
-        sheets = matrices.attach_time(self._sheets("volume"), self.table("time_slots"))
+        sheets = self.timed_sheets("volume")
         return panel.demand_panel(sheets, self.slots(), self.district_headers(), self.assume)
 
     def panel_table(self) -> DataFrame:
         """The processed panel."""
-        sheets = matrices.attach_time(self._sheets(*MEASURES), self.table("time_slots"))
+        sheets = self.timed_sheets(*MEASURES)
         return panel.panel_table(sheets, self.slots(), self.district_headers(), self.assume)
 
     def hindsight_hours(self) -> DataFrame:

@@ -1,5 +1,7 @@
 """Marker files and listings on whichever file system Spark is configured for."""
 
+from collections.abc import Iterable
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -22,10 +24,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The last part of each path that matches the glob ``pattern``."""
+def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
+    """The paths of those ``names`` that exist below ``folder``, which is not listed to find out."""
+    system, root = _locate(spark, folder)
+    return [f"{folder}/{name}" for name in names if system.exists(root.suffix(f"/{name}"))]
+
+
+def matching_names(spark: SparkSession, pattern: str, limit: int | None = None) -> list[str]:
+    """The last part of each path that matches the glob ``pattern``, or of the first few."""
     system, location = _locate(spark, pattern)
-    return [entry.getPath().getName() for entry in system.globStatus(location) or ()]
+    return [entry.getPath().getName() for entry in islice(system.globStatus(location) or (), limit)]
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
@@ -41,7 +49,7 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a marker file a new name."""
+    """Give a file or folder a name that is not in use."""
     system, location = _locate(spark, path)
     if not system.rename(location, _locate(spark, new_path)[1]):
         raise OSError(f"could not rename {path} to {new_path}")

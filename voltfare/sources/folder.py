@@ -59,7 +59,7 @@ class Folder:
         """
         path = self.path(name)
         for column in (*partition_columns, ""):
-            for entry in files.matching_names(self.spark, f"{path}/[^_.]*")[:1]:
+            for entry in files.matching_names(self.spark, f"{path}/[^_.]*", limit=1):
                 if entry.rpartition("=")[0] != column:
                     raise LayoutError(
                         f"{self.path(name)} is not partitioned by {', '.join(partition_columns)}: "
@@ -80,6 +80,15 @@ class Folder:
         """Read a table that jobs build up over time and that may not have been started."""
         return self._scan(name, schema) if self.has(name) else small_frame(self.spark, [], schema)
 
+    def read_partitions(self, name: str, schema: StructType, parts: Iterable[str]) -> DataFrame:
+        """Read some partitions, such as ``day=2025-03-24``, without listing any other.
+
+        Those that do not exist are empty. ``schema`` leaves out the partition columns.
+        """
+        if not (paths := files.existing(self.spark, self.path(name), parts)):
+            return small_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+
     def read_stream(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Follow a table as a stream of the files appended to it."""
         return self.spark.readStream.schema(schema or schemas.TABLES[name]).parquet(self.path(name))
