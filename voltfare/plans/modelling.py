@@ -3,12 +3,14 @@
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from datetime import date
 from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltfare import __version__
 from voltfare.config import (
     DEFAULTS,
     DEMAND_TREES,
@@ -17,7 +19,8 @@ from voltfare.config import (
     Assumptions,
     Boosting,
 )
-from voltfare.models import attribution, elasticity, forecast, revenue
+from voltfare.functions.numeric import rounded
+from voltfare.models import attribution, calibration, drift, elasticity, forecast, revenue
 from voltfare.models import demand as demand_model
 from voltfare.models.boosting import Regressor
 from voltfare.models.validation import regression_scores, sample
@@ -29,7 +32,7 @@ from voltfare.plans.pricing_run import append_to_log
 from voltfare.plans.stage_inputs import PREDICTED_HOURS
 from voltfare.runtime import checksum, identity, materialize, run_together, shared_folder
 from voltfare.sources import model_store, schemas
-from voltfare.sources.folder import Folder, require_columns
+from voltfare.sources.folder import Folder, require_columns, scratch_table
 
 DEMAND_MODEL, REVENUE_MODEL = "demand_model", "revenue_model"
 FIT_COLUMNS = (*PANEL_KEY, demand_model.TARGET, "is_holdout", "prediction")
@@ -37,6 +40,11 @@ FIT_COLUMNS = (*PANEL_KEY, demand_model.TARGET, "is_holdout", "prediction")
 # Days at the end of the panel on which forecasts are tested.
 TEST_DAYS = 3
 
+# Days before those on which a forecast is calibrated, and days at the start that drift is measured
+# against.
+CALIBRATION_DAYS = 3
+BASELINE_DAYS = 7
+
 
 def model_panel(network: Network, *extra_columns: str) -> DataFrame:
     """The demand model's columns, in a scratch table because a fit reads them several times."""
@@ -58,10 +66,11 @@ def _save_demand_model(model: Regressor, holdout: DataFrame, out: Folder) -> Dat
 def _fit_demand_model(panel: DataFrame, trees: Boosting, reuse: bool) -> Regressor:
     """Fit the model and leave a copy in the shared folder, or ``reuse`` such a copy.
 
-    The same rows and settings always give the same model, so a copy is filed under those.
+    The same rows, settings and software always give the same model, so a copy is filed under those.
     """
     shared = Folder(panel.sparkSession, shared_folder(panel.sparkSession))
-    name = f"{DEMAND_MODEL}-{identity(trees, checksum(demand_model.examples(panel, trees)))}"
+    rows = checksum(demand_model.examples(panel, trees))
+    name = f"{DEMAND_MODEL}-{identity(trees, rows, __version__, panel.sparkSession.version)}"
     if reuse and (copy := model_store.find(shared, name)):
         return model_store.load(shared, copy)
     model = demand_model.fit(panel, trees)
@@ -108,7 +117,7 @@ class RevenueFit(NamedTuple):
 
 def fit_and_save_revenue_model(sessions: DataFrame, out: Folder, trees: Boosting) -> RevenueFit:
     """Store a new revenue model, ``revenue_model_scores`` and ``revenue_by_hour``."""
-    examples = materialize(revenue.examples(sessions, trees.seed))
+    examples = materialize(revenue.examples(sessions, trees.seed, trees.features))
     model = revenue.fit(examples, trees)
     scored = materialize(model.predict(examples, "predicted_revenue"))
     holdout = scored.where("is_holdout = 1")
@@ -256,11 +265,11 @@ def revenue_by_hour(
     return fit_and_save_revenue_model(sessions, Folder(spark, out_dir), trees).hourly
 
 
-def _with_test_period(panel: DataFrame) -> DataFrame:
-    """Rows with a time and chargers; ``period`` is 0 on the test days and counts back before."""
+def _with_test_period(panel: DataFrame, days: int = TEST_DAYS) -> DataFrame:
+    """Rows with a time and chargers; ``period`` is 0 on the last days and counts back before."""
     known = panel.dropna(subset=["timestamp", "charger_count"])
     (last_day,) = known.agg(F.max("date")).first()
-    days_ahead = F.datediff("date", F.lit(last_day)) + (TEST_DAYS - 1)
+    days_ahead = F.datediff("date", F.lit(last_day)) + (days - 1)
     return known.withColumn("period", F.least(days_ahead, F.lit(0)))
 
 
@@ -294,6 +303,63 @@ def forecast_demand_forward(
     return stored
 
 
+def calibrate_congestion_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    coverage: float = calibration.COVERAGE,
+    trees: Boosting = FORECAST_TREES,
+    assume: Assumptions = DEFAULTS,
+) -> DataFrame:
+    """Give the demand forecast a real congestion probability and an interval, and test both.
+
+    The last three days are the ``test`` split and the three before them the ``calibration`` split.
+    The forecast knows only the days before both. There are no rows unless history and calibration
+    days have some. Replaces ``congestion_forecast``, its ``..._scores`` and ``..._reliability`` on
+    the test days, and ``congestion_calibration``, the curve.
+    """
+    out, panel = Folder(spark, out_dir), Network(spark, data_dir, assume).utilization()
+    rows = _with_test_period(panel, CALIBRATION_DAYS + TEST_DAYS)
+    examples = materialize(forecast.hourly_examples(rows))
+    (last_day,) = examples.agg(F.max("date")).first()
+    is_test = F.datediff(F.lit(last_day), "date") < TEST_DAYS
+    hourly = forecast.predict_period(examples, 0, trees).select(
+        *forecast.HOUR_KEY,
+        F.when(is_test, "test").otherwise("calibration").alias("split"),
+        rounded("predicted_util", calibration.FORECAST_DECIMALS).alias("predicted_util"),
+    )
+    columns = [*PANEL_KEY, "split", "charger_util_rate", "predicted_util", "is_congested"]
+    ahead = rows.where("period = 0").join(hourly, list(forecast.HOUR_KEY))
+    forecasts = scratch_table(ahead.select(*columns))
+
+    fitted = calibration.calibrate(forecasts.where("split = 'calibration'"), coverage)
+    stored = out.write("congestion_forecast", fitted.apply(forecasts))
+    tested = stored.where("split = 'test'")
+    run_together(
+        spark,
+        partial(out.write, "congestion_forecast_scores", fitted.scores(tested, assume.surge_above)),
+        partial(out.write, "congestion_forecast_reliability", calibration.reliability(tested)),
+        partial(out.write, "congestion_calibration", fitted.points(spark)),
+    )
+    return stored.drop("is_congested")
+
+
+def monitor_demand_drift(
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str] = ("charger_util_rate", "rolling_3h_volume"),
+    baseline_days: int = BASELINE_DAYS,
+) -> DataFrame:
+    """Measure how far each district's daily demand has moved from the network's first week.
+
+    The saved demand model is never refitted by itself. A growing ``distance`` says when it is time.
+    """
+    network, known = Network(spark, data_dir), ["timestamp", "charger_count"]
+    last_baseline_day = F.date_add(F.min("date"), baseline_days - 1)
+    (end,) = network.aligned().dropna(subset=known).agg(last_baseline_day).first()
+    return drift.daily_drift(network.demand_panel().dropna(subset=known), columns, end or date.max)
+
+
 def estimate_price_elasticity(
     spark: SparkSession, data_dir: str, assume: Assumptions = DEFAULTS
 ) -> DataFrame:

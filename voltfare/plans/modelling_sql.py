@@ -1,4 +1,4 @@
-"""DuckDB SQL for the one result of :mod:`voltfare.plans.modelling` that needs no fitted model."""
+"""DuckDB SQL for the results of :mod:`voltfare.plans.modelling` that need no fitted model."""
 
 from voltfare.plans.preprocess_sql import PREPARE_PANEL
 from voltfare.plans.rounding_sql import half_even
@@ -17,3 +17,28 @@ SELECT grid_id, test_rows, {half_even("sqrt(mse)", 4)} AS rmse,
     {half_even("mean_error", 4)} AS mae, {half_even("1 - mse / spread", 4)} AS r2
 FROM errors
 """
+
+MONITOR_DEMAND_DRIFT = f"""
+WITH known AS (
+    SELECT grid_id, date, date <= min(date) OVER () + 6 AS in_baseline,
+        charger_util_rate, rolling_3h_volume
+    FROM ({PREPARE_PANEL}) WHERE timestamp IS NOT NULL AND charger_count IS NOT NULL),
+stacked AS (
+    SELECT *, round(value, 9) AS x
+    FROM known UNPIVOT (value FOR column_name IN (charger_util_rate, rolling_3h_volume))
+    WHERE isfinite(value)),
+days AS (SELECT DISTINCT grid_id, date AS day, column_name FROM stacked WHERE NOT in_baseline),
+shares AS (
+    SELECT grid_id, day, column_name, in_baseline, value,
+        sum((NOT in_baseline)::INT) OVER at_most / sum((NOT in_baseline)::INT) OVER pair
+        - sum(in_baseline::INT) OVER at_most / nullif(sum(in_baseline::INT) OVER pair, 0) AS gap
+    FROM days JOIN stacked USING (grid_id, column_name) WHERE in_baseline OR date = day
+    WINDOW pair AS (PARTITION BY grid_id, day, column_name),
+        at_most AS (PARTITION BY grid_id, day, column_name ORDER BY x))
+SELECT grid_id, day AS date, column_name,
+    count(*) FILTER (NOT in_baseline) AS day_values,
+    avg(value) FILTER (NOT in_baseline) AS day_mean,
+    count(*) FILTER (in_baseline) AS baseline_values,
+    avg(value) FILTER (in_baseline) AS baseline_mean, max(abs(gap)) AS distance
+FROM shares GROUP BY ALL
+"""
