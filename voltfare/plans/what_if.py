@@ -1,11 +1,13 @@
 """Jobs that assess the tariff plans proposed by planners against the observed demand."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltfare.config import DEFAULTS, GREEDY, Assumptions
 from voltfare.functions.numeric import rounded
-from voltfare.operators import demand, evaluation, learning, tariffs, versions
+from voltfare.operators import demand, evaluation, learning, schedules, tariffs, versions
 from voltfare.operators.ordering import number_rows
 from voltfare.plans.network import Network
 from voltfare.runtime import materialize
@@ -13,6 +15,9 @@ from voltfare.sources.schemas import HEADLINE_FIGURES
 
 DISTRICT_HOUR = ("grid_id", "hour")
 
+# Days from submitting a tariff until it applies.
+NOTICE_DAYS = 14
+
 
 def _typical_hours(network: Network) -> DataFrame:
     """Observed demand per district and hour of day, over the whole panel."""
@@ -80,3 +85,21 @@ def update_q(
     rewards = outcomes.withColumn("tariff", F.floor("tariff_kwh").try_cast("int"))
     cells = learning.learn_from_priors(rewards, ["plan_name"], DISTRICT_HOUR, learning_rate)
     return cells.withColumn("q", rounded("q"))
+
+
+def replay_tariff_plans(
+    spark: SparkSession,
+    data_dir: str,
+    notice_days: float = NOTICE_DAYS,
+    assume: Assumptions = DEFAULTS,
+) -> DataFrame:
+    """Replay each plan's history: the tariff in force in every district and slot, and its revenue.
+
+    An entry applies from ``notice_days`` after it was submitted until the next one does. Where a
+    plan has none in force, the flat tariff applies.
+    """
+    network = Network(spark, data_dir, assume)
+    entries = versions.valid_plan_entries(network.table("tariff_plans"))
+    headers, notice = network.table("matrix_headers"), timedelta(days=notice_days)
+    intervals = schedules.schedule(entries, headers, notice, assume.base_tariff)
+    return schedules.replay(intervals, network.timed_sheets("volume"), headers, assume)

@@ -2,7 +2,7 @@
 
 from voltfare.plans.exchange_sql import PRIOR_CELLS
 from voltfare.plans.incremental_sql import UPSERT_TARIFF_PLANS
-from voltfare.plans.preprocess_sql import PREPARE_PANEL
+from voltfare.plans.preprocess_sql import ALIGN_PANEL, PREPARE_PANEL
 from voltfare.plans.pricing_sql import classified, measured, rewarded, row_gain
 from voltfare.sources.schemas import HEADLINE_FIGURES
 
@@ -43,3 +43,24 @@ SELECT plan_name, util_bin, cells.tariff,
     coalesce(len(in_order), 0) AS n
 FROM cells LEFT JOIN ordered USING (plan_name, util_bin, tariff)
 """
+
+REPLAY_TARIFF_PLANS = f"""
+WITH entries AS (
+    SELECT plan_name, grid_id, hour, submitted_at + INTERVAL 14 DAYS AS valid_from,
+        min(tariff_kwh) AS planned
+    FROM tariff_plans
+    WHERE hour BETWEEN 0 AND 23 AND tariff_kwh >= 0 AND NOT isnan(tariff_kwh) GROUP BY ALL),
+intervals AS (
+    SELECT *,
+        lead(valid_from) OVER (PARTITION BY plan_name, grid_id, hour ORDER BY valid_from)
+            AS valid_to
+    FROM entries),
+slots AS (
+    SELECT plan_name, grid_id, timestamp_idx, timestamp, hour(timestamp) AS hour, volume
+    FROM (SELECT DISTINCT plan_name FROM entries) JOIN ({ALIGN_PANEL}) ON timestamp IS NOT NULL)
+SELECT s.plan_name, s.grid_id, timestamp_idx, timestamp, coalesce(planned, 15) AS tariff_kwh,
+    valid_from, valid_to, tariff_kwh * 9 * volume AS revenue
+FROM slots s ASOF LEFT JOIN intervals i
+    ON s.plan_name = i.plan_name AND s.grid_id = i.grid_id AND s.hour = i.hour
+    AND timestamp >= valid_from
+"""
