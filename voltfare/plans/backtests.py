@@ -21,7 +21,7 @@ from voltfare.functions.columns import named
 from voltfare.functions.numeric import percent_gain, rounded
 from voltfare.models import forecast
 from voltfare.models.validation import regression_scores
-from voltfare.operators import demand, evaluation
+from voltfare.operators import demand, evaluation, off_policy, tariffs
 from voltfare.operators.demand import DECISION_KEY
 from voltfare.operators.learning import Backtest, Scenario, backtest
 from voltfare.operators.ordering import report_order
@@ -31,6 +31,18 @@ from voltfare.runtime import materialize, run_together, small_frame
 from voltfare.sources.folder import Folder
 from voltfare.sources.schemas import HEADLINE_FIGURES
 
+# What the log of an exploring run says about a decision.
+LOGGED_COLUMNS = (
+    *DECISION_KEY,
+    "predicted_util",
+    "util_bin",
+    "total_volume",
+    "explored",
+    "bandit_tariff_kwh",
+    "q_before",
+    "reward",
+)
+
 
 def _in_hindsight(
     spark: SparkSession, data_dir: str, scenarios: Sequence[Scenario], assume: Assumptions
@@ -62,16 +74,35 @@ def backtest_exploring(
     final = run.steps[-1].after if run.steps else PRIORS
     cells = small_frame(spark, final.cells(), CELL_SCHEMA)
     Folder(spark, out_dir).write("final_policy", report_order(cells, "util_bin", "tariff"))
-    return run.decisions_with_q().select(
-        *DECISION_KEY,
-        "predicted_util",
-        "util_bin",
-        "total_volume",
-        "explored",
-        "bandit_tariff_kwh",
-        "q_before",
-        "reward",
-    )
+    return run.decisions_with_q().select(*LOGGED_COLUMNS)
+
+
+def evaluate_policies_offline(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    bandit: Bandit = EXPLORING,
+    bootstrap: off_policy.Bootstrap = off_policy.Bootstrap(),
+    assume: Assumptions = DEFAULTS,
+) -> DataFrame:
+    """Estimate from an exploring run's log alone what other policies would have earned.
+
+    The policies are the ``flat`` tariff, the fixed ``rule`` and the ``bandit`` as it starts. Their
+    mean reward and revenue gain, with intervals, replace ``policy_estimates``. Returns every logged
+    decision once per policy, with its weight and the policy's estimates.
+    """
+    run = _in_hindsight(spark, data_dir, [Scenario(bandit, assume.elasticity)], assume)
+    targets = {
+        "flat": F.col("base_tariff_kwh"),
+        "rule": F.col("rule_tariff_kwh"),
+        "bandit": tariffs.greedy_tariff(PRIORS),
+    }
+    weighted = off_policy.weigh(off_policy.add_propensity(run.decisions_with_q()), targets)
+    weights = ["target_tariff_kwh", "propensity", "weight"]
+    weighted = materialize(weighted.select("policy", *LOGGED_COLUMNS, *weights))
+    estimates = off_policy.estimate(weighted, bootstrap=bootstrap, assume=assume)
+    stored = Folder(spark, out_dir).write("policy_estimates", report_order(estimates, "policy"))
+    return weighted.join(F.broadcast(stored.select("policy", *off_policy.ESTIMATES)), "policy")
 
 
 def backtest_parameter_sweep(
