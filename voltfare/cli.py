@@ -26,6 +26,7 @@ from voltfare.plans import (
 )
 from voltfare.session import build_session
 from voltfare.sources.csv_tables import write_csv
+from voltfare.streaming import alerts
 from voltfare.streaming import pricing as pricing_streams
 from voltfare.streaming import readings as reading_streams
 from voltfare.streaming import sessions as session_streams
@@ -48,6 +49,7 @@ JOB_MODULES = (
     session_streams,
     reading_streams,
     pricing_streams,
+    alerts,
 )
 
 

@@ -46,3 +46,16 @@ SELECT grid_id, date_trunc('hour', timestamp) AS hour_slot, count(*) AS slots,
         ELSE 'standard' END AS pricing_recommendation
 FROM ({PREPARE_PANEL}) WHERE timestamp IS NOT NULL GROUP BY grid_id, hour_slot
 """
+
+STREAM_CONGESTION_ALERTS = f"""
+SELECT grid_id, min(timestamp) AS spell_start, max(timestamp) + INTERVAL 5 MINUTES AS spell_end,
+    count(*) AS slots, avg(charger_util_rate) AS mean_util, min(received_at) AS alerted_at
+FROM (
+    SELECT *,
+        epoch(timestamp) - 300 * row_number() OVER (PARTITION BY grid_id ORDER BY timestamp)
+            AS spell
+    FROM ({PREPARE_PANEL})
+    JOIN matrix_headers USING (grid_id) JOIN occupancy_matrix USING (sheet_id, timestamp_idx)
+    WHERE is_congested = 1 AND received_at <= timestamp + INTERVAL 24 HOURS)
+GROUP BY grid_id, spell
+"""
