@@ -9,7 +9,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltfare.operators import district_reports, panel, panel_reports, session_reports, site_load
+from voltfare.operators import (
+    district_reports,
+    nearby,
+    panel,
+    panel_reports,
+    session_reports,
+    site_load,
+)
 from voltfare.plans.network import Network
 from voltfare.plans.preprocess import processed_folder
 from voltfare.runtime import run_together, small_frame
@@ -208,3 +215,11 @@ def congestion_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each district's unbroken spells of congestion, with their queue and price."""
     rows = Network(spark, data_dir).utilization("price", "volume")
     return district_reports.congestion_spells(rows)
+
+
+def nearby_spare_capacity(
+    spark: SparkSession, data_dir: str, radius_km: float = nearby.RADIUS_KM
+) -> DataFrame:
+    """For every congested district and slot, find the free chargers nearby and the nearest ones."""
+    network = Network(spark, data_dir)
+    return nearby.spare_capacity(network.timed_sheets(), network.district_headers(), radius_km)

@@ -225,3 +225,27 @@ FROM (
     FROM {_TIMED} WHERE is_congested = 1)
 GROUP BY grid_id, spell
 """
+
+NEARBY_SPARE_CAPACITY = f"""
+WITH placed AS (
+    SELECT *, lon BETWEEN -180 AND 180 AND la BETWEEN -90 AND 90 AS has_position,
+        radians(if(has_position, lon, NULL)) AS east, radians(if(has_position, la, NULL)) AS north
+    FROM {_PANEL}),
+pairs AS (
+    SELECT a.grid_id, timestamp_idx, b.grid_id AS other, b.charger_count - b.occupancy AS spare,
+        2 * 6371 * asin(least(1, sqrt(sin((b.north - a.north) / 2) ** 2
+            + cos(a.north) * cos(b.north) * sin((b.east - a.east) / 2) ** 2))) AS km
+    FROM placed a JOIN placed b USING (timestamp_idx)
+    WHERE a.has_position AND b.has_position AND a.is_congested = 1 AND b.is_congested = 0
+        AND b.charger_count > 0 AND b.occupancy >= 0),
+found AS (
+    SELECT grid_id, timestamp_idx, count(*) AS districts, sum(spare) AS chargers,
+        first(struct_pack(other, km, spare) ORDER BY round(km, 6), other) AS nearest
+    FROM pairs WHERE round(km, 6) <= 5 GROUP BY ALL)
+SELECT grid_id, timestamp_idx, timestamp,
+    if(has_position, coalesce(districts, 0), NULL) AS alternatives,
+    if(has_position, coalesce(chargers, 0), NULL) AS spare_chargers,
+    found.nearest.other AS nearest_grid_id, found.nearest.km AS nearest_km,
+    found.nearest.spare AS nearest_spare
+FROM placed LEFT JOIN found USING (grid_id, timestamp_idx) WHERE is_congested = 1
+"""
