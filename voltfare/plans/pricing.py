@@ -5,16 +5,18 @@ tariffs themselves achieve, apart from any error of the demand model and from an
 The two stage jobs can instead take a predicted signal and a learned policy from stored results.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltfare.config import DEFAULTS, EXPLORING, Assumptions, Bandit
-from voltfare.operators import audit_log, demand, evaluation, tariffs
+from voltfare.operators import audit_log, billing, demand, evaluation, price_cap, tariffs
 from voltfare.operators.demand import DECISION_KEY
 from voltfare.plans.network import Network
 from voltfare.plans.pricing_run import STORED_METRICS, append_to_log
 from voltfare.plans.stage_inputs import StageInputs, stage_inputs
-from voltfare.runtime import materialize
+from voltfare.runtime import materialize, run_together
 from voltfare.sources import schemas
 from voltfare.sources.folder import Folder
 
@@ -108,6 +110,40 @@ def policy_comparison(
     return evaluation.compare_policies(_decisions(spark, data_dir, assume), assume)
 
 
+def optimize_capped_tariffs(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cap: float = DEFAULTS.base_tariff,
+    assume: Assumptions = DEFAULTS,
+) -> DataFrame:
+    """Choose each episode's tariffs together, to earn the most with their mean within ``cap``.
+
+    Replaces ``capped_tariffs`` and ``capped_episodes``, unless no allowed choice meets the cap.
+    Each returned row also has its episode's mean tariff, revenue, and a bound that no choice beats.
+    """
+    classified = tariffs.classify(Network(spark, data_dir, assume).hindsight_signal(), assume)
+    decisions = classified.select(*DECISION_KEY, "util_bin", "total_volume")
+    out, capped = Folder(spark, out_dir), price_cap.optimize(decisions, cap, assume)
+    chosen, episodes = run_together(
+        spark,
+        partial(out.write, "capped_tariffs", capped.decisions),
+        partial(out.write, "capped_episodes", capped.episodes),
+    )
+    return chosen.join(F.broadcast(episodes.drop("shadow_price")), "episode")
+
+
+def bill_sessions(spark: SparkSession, data_dir: str, assume: Assumptions = DEFAULTS) -> DataFrame:
+    """Bill every clean session at the dynamic tariffs, on the energy that it really took.
+
+    Sessions belong to no district, so they pay the network's mean tariff of each hour of day.
+    """
+    hourly = billing.network_tariffs(_decisions(spark, data_dir, assume), assume)
+    columns = ["session_id", "site_id", "connection_time", "kwh_delivered", "done_charging_time"]
+    sessions = Network(spark, data_dir, assume).clean_sessions().select(*columns)
+    return billing.bill(sessions, hourly, assume).drop("done_charging_time")
+
+
 def recommend_tariffs(
     spark: SparkSession,
     data_dir: str,

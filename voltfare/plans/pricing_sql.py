@@ -219,3 +219,29 @@ FROM (
         FROM ({TARIFF_DECISIONS}))
     GROUP BY episode, policy)
 """
+
+BILL_SESSIONS = f"""
+WITH hourly AS (
+    SELECT hour, sum(bandit_tariff_kwh * total_volume) / sum(total_volume) AS tariff
+    FROM ({TARIFF_DECISIONS}) GROUP BY hour HAVING sum(total_volume) > 0),
+sessions AS (
+    SELECT session_id, site_id, connection_time, kwh_delivered, done_charging_time AS done
+    FROM ({PREPARE_SESSIONS})),
+hours AS (
+    SELECT *,
+        unnest(generate_series(date_trunc('hour', connection_time), done, INTERVAL 1 HOUR)) AS start
+    FROM (SELECT DISTINCT connection_time, done FROM sessions)),
+parts AS (
+    SELECT connection_time, done, coalesce(tariff, 15) AS t,
+        if(done = connection_time, 1, date_diff('second', greatest(start, connection_time),
+            least(start + INTERVAL 1 HOUR, done))) AS weight
+    FROM hours LEFT JOIN hourly ON hourly.hour = hour(start)),
+spans AS (
+    SELECT connection_time, done, sum(t * weight) / sum(weight) AS effective_tariff_kwh,
+        sum(t * (1 - 0.3 * (t - 15) / 15) * weight) / sum(weight) AS responsive
+    FROM parts GROUP BY ALL)
+SELECT session_id, site_id, connection_time, kwh_delivered, effective_tariff_kwh,
+    15 * kwh_delivered AS flat_revenue, effective_tariff_kwh * kwh_delivered AS dynamic_revenue,
+    responsive * kwh_delivered AS responsive_revenue
+FROM sessions JOIN spans USING (connection_time, done)
+"""
