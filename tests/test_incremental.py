@@ -3,9 +3,17 @@
 from datetime import date, datetime, timedelta
 
 import pytest
-from pyspark.sql import DataFrame
-
-from tests.support import assert_same_rows, column_of, data_files, run_sql, stopping_at
+from pyspark.sql import DataFrame, DataFrameReader
+
+from tests.odd_network import START, slot
+from tests.support import (
+    assert_same_rows,
+    column_of,
+    data_files,
+    run_sql,
+    stopping_at,
+    write_tables,
+)
 from voltfare.operators import rolling, versions
 from voltfare.plans import incremental, incremental_sql, preprocess
 from voltfare.plans.deliveries import arrival_spans
@@ -142,6 +150,37 @@ def test_a_late_row_leaves_other_days_and_sheets_untouched(spark, odd_dir, out_d
         PanelStore(Folder(spark, out_dir), network, sheets_together=2)
 
 
+def test_a_late_row_opens_only_its_own_partitions_of_a_long_history(spark, tmp_path, monkeypatch):
+    sheets, days, per_day = range(5), 24, 48
+    step = timedelta(days=1) / per_day
+    calendar = [slot(n, datetime(2025, 1, 1) + n * step) for n in range(days * per_day)]
+    rows = [
+        {"sheet_id": sheet, "timestamp_idx": n, "cells": [float(n % 7)], "received_at": START}
+        for sheet in sheets
+        for n in range(days * per_day)
+    ]
+    data_dir = write_tables(
+        tmp_path / "in",
+        **{f"{measure}_matrix": rows for measure in schemas.MEASURES},
+        matrix_headers=[{"grid_id": sheet, "sheet_id": sheet, "cell_no": 1} for sheet in sheets],
+        time_slots=calendar,
+        districts=[],
+    )
+    network, out = Network(spark, data_dir), Folder(spark, str(tmp_path / "out"))
+    wide, late = network.matrices(), f"sheet_id = 3 AND timestamp_idx = {10 * per_day}"
+    PanelStore(out, network, 1).load({m: rows.where(f"NOT ({late})") for m, rows in wide.items()})
+
+    opened, read = [], DataFrameReader.parquet
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameReader, "parquet", lambda *a: opened.extend(a[1:]) or read(*a))
+        PanelStore(out, network, 1).load({m: rows.where(late) for m, rows in wide.items()})
+    near = (f"matrix_rows.parquet/day=2025-01-{day}/sheets_by_1=3" for day in (10, 11, 12))
+    expected = {*near, "sheet_days.parquet/sheets_by_1=3", "sheet_days_staged.parquet"}
+    assert {path.removeprefix(f"{out.root}/") for path in opened} == expected
+    refreshed = PanelStore(out, network, 1).read()
+    assert_same_rows(refreshed, run_sql(incremental_sql.REFRESH_PANEL, data_dir))
+
+
 @pytest.mark.parametrize("table", ["sessions", "panel"])
 def test_a_prepared_table_is_not_refreshed_in_place(spark, odd_dir, out_dir, table):
     getattr(preprocess, f"prepare_{table}")(spark, odd_dir, out_dir)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from voltfare.functions.calendar import filing_day
 from voltfare.operators.matrices import unpivot_sheets
 from voltfare.operators.ordering import sum_before
+from voltfare.runtime import small_frame
 
 BLOCK_ROWS = 8192
 
@@ -88,9 +89,12 @@ def days_affected(
     counts = daily.withColumns({"day": day, "name": day if filed_under is None else filed_under})
 
     def within_reach(days: Collection[Any], direction: Column) -> set[Any]:
+        listed = ({"name": name} for name in days)
+        given = small_frame(daily.sparkSession, listed, counts.select("name").schema)
+        marked = counts.join(given.withColumn("is_given", F.lit(True)), "name", "left")
         sheet = Window.partitionBy("sheet_id").orderBy(direction)
-        placed = counts.withColumn("start", sum_before("count", sheet))
-        end = F.when(F.col("name").isin(*days), F.col("start") + F.col("count"))
+        placed = marked.withColumn("start", sum_before("count", sheet))
+        end = F.when(F.col("is_given"), F.col("start") + F.col("count"))
         gaps = placed.withColumn("rows_between", F.col("start") - F.max(end).over(sheet))
         reached = gaps.where(F.col("rows_between") < window_rows - 1)
         return {name for (name,) in reached.select("name").distinct().collect()}

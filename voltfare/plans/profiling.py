@@ -1,12 +1,24 @@
 """Jobs that describe the quality and the range of the data."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltfare.functions.columns import named
-from voltfare.operators import district_reports, panel, profiles, session_reports, sessions
+from voltfare.operators import (
+    district_reports,
+    panel,
+    profiles,
+    session_reports,
+    sessions,
+    summaries,
+)
+from voltfare.plans.deliveries import DELIVERIES, arrival_spans
 from voltfare.plans.network import Network
 from voltfare.plans.preprocess import align_panel
+from voltfare.plans.stores import SummaryStore
+from voltfare.sources.folder import Folder, scratch_table
 
 # The stages of cleaning: which rows reach each, and which columns are described there.
 SESSION_STAGES = {
@@ -89,6 +101,27 @@ def approx_panel_profile(spark: SparkSession, data_dir: str, accuracy: int = 250
     return profiles.approx_numeric_profile(dated, PANEL_MEASURES, ["date"], accuracy)
 
 
+def profile_date_ranges(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+    range_days: Sequence[int] = (3, 7, 30),
+) -> DataFrame:
+    """Keep daily summaries of the panel's measures, and describe date ranges from them alone.
+
+    Rows are added to ``daily_summaries`` in order of arrival, each only once. Returns the ranges of
+    ``range_days`` that end on each stored date. Only the quartiles are approximate.
+    """
+    network, store = Network(spark, data_dir), SummaryStore(Folder(spark, out_dir))
+    sheets = scratch_table(network.timed_sheets("price", "duration", "volume"))
+    for span in arrival_spans([sheets], "received_at", deliveries):
+        store.load(sheets.where(span), network.district_headers(), PANEL_MEASURES)
+    daily = store.read()
+    ranges = named(end_date=F.col("date"), range_days=F.explode(F.lit(list(range_days))))
+    return summaries.describe_ranges(daily, daily.select(*ranges))
+
+
 def panel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit each district's readings for gaps, which would otherwise pass for idle chargers."""
     network = Network(spark, data_dir)

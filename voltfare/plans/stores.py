@@ -1,6 +1,6 @@
 """The stored tables that are kept up to date delivery by delivery."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from voltfare.config import DEFAULTS, Assumptions
-from voltfare.operators import matrices, panel, rolling, sessions, versions
+from voltfare.operators import matrices, panel, rolling, sessions, summaries, versions
 from voltfare.plans.network import Network
 from voltfare.runtime import materialize, run_together
 from voltfare.sources import schemas
 from voltfare.sources.folder import Folder
-from voltfare.sources.partitioned import PartitionedTable, by_day, by_sheets, by_week
+from voltfare.sources.partitioned import PartitionedTable, Partitioning, by_day, by_sheets, by_week
 
 # Sheets whose rows of one day share a partition, and so are rebuilt together.
 SHEETS_TOGETHER = 16
@@ -72,7 +72,7 @@ class MatrixStore:
         layout = by_day("timestamp"), by_sheets(sheets_together)
         schema = StructType([*schemas.MATRIX, *extra])
         self._table = PartitionedTable(out, "matrix_rows", schema, *layout)
-        self._time_slots = time_slots
+        self._time_slots, self.partition = time_slots, self._table.partition
 
     def add(self, tagged: DataFrame) -> set[str]:
         """Store the rows that are not stored yet; return the partitions of all the rows given."""
@@ -104,10 +104,16 @@ def derived_table(
     return PartitionedTable(out, name, schema, *layout)
 
 
+def _recounted(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Matrix rows are only ever added, so of two counts the larger is the newer."""
+    return stored.unionByName(new).groupBy("sheet_id", "date").agg(F.max("count").alias("count"))
+
+
 class PanelStore:
     """The processed panel, fed with new and late matrix rows.
 
-    ``sheet_days`` counts each sheet's rows per day, so that a load never scans the history.
+    A load lists and opens only the partitions that it needs. It learns which from ``sheet_days``,
+    which counts each sheet's rows per day in one small file for the sheets that are kept together.
     """
 
     def __init__(
@@ -117,21 +123,72 @@ class PanelStore:
         self._assume = network.assume
         self._table = derived_table(out, "panel", schemas.PANEL, sheets_together)
         self._received = MatrixStore(out, network.table("time_slots"), sheets_together)
-        layout = by_day("date"), by_sheets(sheets_together)
-        self._counts = PartitionedTable(out, "sheet_days", _SHEET_DAYS, *layout)
+        self._counts = PartitionedTable(out, "sheet_days", _SHEET_DAYS, by_sheets(sheets_together))
 
     def load(self, wide: Mapping[str, DataFrame]) -> None:
         """Take in new rows of the matrices, and rebuild the partitions whose rows they change."""
-        received, counts, window_rows = self._received, self._counts, self._assume.rolling_rows
+        received, window_rows = self._received, self._assume.rolling_rows
         changed = received.add(matrices.tag_measures(wide))
-        counts.replace(rolling.daily_counts(received.slots(changed)))
-        stale, needed = rolling.days_affected(counts.read(), changed, window_rows, counts.partition)
+        self._counts.merge(materialize(rolling.daily_counts(received.slots(changed))), _recounted)
+        counts = self._counts.read({name.rpartition("/")[2] for name in changed})
+        daily = counts.withColumn("timestamp", F.col("date"))
+        stale, needed = rolling.days_affected(daily, changed, window_rows, received.partition)
         if stale:
             sheets, slots = received.sheets(needed), received.slots(needed)
             rows = panel.demand_panel(sheets, slots, self._districts, self._assume)
-            rebuilt = panel.add_revenue(rows, self._assume)
-            self._table.replace(rebuilt.where(self._table.partition.isin(*stale)))
+            self._table.replace(self._table.within(panel.add_revenue(rows, self._assume), stale))
 
     def read(self) -> DataFrame:
         """The panel as it stands."""
         return self._table.read()
+
+
+class SummaryStore:
+    """A summary of some panel columns for each date, from which any range of dates is described.
+
+    A sketch cannot tell a repeated value from a new one. So a ledger lists the slots of each sheet
+    that are counted. It is a part of the same table, ``daily_summaries``, and a delivery changes
+    both or neither.
+    """
+
+    _SCHEMA = f"date date, {summaries.SUMMARY}, sheet_id long, slots array<long>"
+
+    def __init__(self, out: Folder) -> None:
+        part = F.when(F.isnull("sheet_id"), "summaries").otherwise("ledger")
+        layout = Partitioning("part", schemas.STRING, part), by_day("date")
+        schema = StructType.fromDDL(self._SCHEMA)
+        self._table = PartitionedTable(out, "daily_summaries", schema, *layout)
+
+    def load(
+        self,
+        sheets: DataFrame,
+        headers: DataFrame,
+        columns: Sequence[str],
+        assume: Assumptions = DEFAULTS,
+    ) -> None:
+        """Add the finished wide rows that are new to the summaries of their own dates.
+
+        Rows without a ``timestamp`` are left out. No earlier panel row is read.
+        """
+        dated = sheets.withColumn("date", F.to_date("timestamp")).where(F.isnotnull("date"))
+        ledger = self._table.read(self._table.partitions_of(dated))
+        counted = ledger.select("sheet_id", F.explode("slots").alias("timestamp_idx"))
+        key = list(matrices.SHEET_SLOT)
+        new = materialize(dated.join(counted, key, "anti").dropDuplicates(key))
+
+        rows = panel.add_queue(panel.add_utilization(matrices.unpivot_sheets(new, headers), assume))
+        added = summaries.summarize(panel.add_revenue(rows, assume), columns, ["date"])
+        slots = F.sort_array(F.collect_list("timestamp_idx")).alias("slots")
+        entries = new.groupBy("date", "sheet_id").agg(slots)
+        delivery = materialize(added.unionByName(entries, allowMissingColumns=True))
+        self._table.merge(delivery, self._combine)
+
+    def read(self) -> DataFrame:
+        """The summaries as they stand."""
+        return self._table.read(["summaries"]).drop("sheet_id", "slots")
+
+    @staticmethod
+    def _combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        both = stored.unionByName(new)
+        merged = summaries.merge(both.where(F.isnull("sheet_id")), ["date"])
+        return merged.unionByName(both.where(F.isnotnull("sheet_id")), allowMissingColumns=True)

@@ -1,8 +1,8 @@
 """Keeping a plain, partitioned Parquet table up to date, partition by partition.
 
-A merge rewrites only the partitions that the delivery touches. Their new contents depend on the
-old ones, which Spark discards as it overwrites, so they are staged in full first. If the job
-stops while it overwrites, the next one to open the table finishes from the staged copy.
+A merge lists, reads and rewrites only the partitions that the delivery touches. Their new contents
+depend on the old ones, which Spark discards as it overwrites, so they are staged in full first. If
+the job stops while it overwrites, the next one to use the table finishes from the staged copy.
 """
 
 from collections.abc import Callable, Collection
@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from voltfare.functions.calendar import filing_day
+from voltfare.runtime import small_frame
 from voltfare.sources import files, schemas
 from voltfare.sources.folder import Folder
 
 _PENDING, _PUBLISHED, _BATCH = "_PENDING", "_PUBLISHED", "_BATCH."
 
+# What Spark calls the partition of a null value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Partitioning(NamedTuple):
     """The name and type of a partition column, and how a row's value is derived."""
@@ -55,18 +59,29 @@ class PartitionedTable:
     def __init__(self, folder: Folder, name: str, schema: StructType, *by: Partitioning) -> None:
         self._folder, self._name, self._schema, self._by = folder, name, schema, by
         self._levels, self._staging = [level.name for level in by], f"{name}_staged"
-        self.partition = F.concat_ws("/", *(level.value for level in by))
+        values = (F.coalesce(level.value.cast("string"), F.lit(_NULL_PARTITION)) for level in by)
+        self.partition = F.concat_ws("/", *values)
         folder.require_layout(name, *self._levels)
-        if _PENDING in self._markers():
-            self._publish()
+        self._recover()
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The stored rows, or only those of some partitions. A new table is empty."""
-        levels = (StructField(level.name, level.type) for level in self._by)
-        rows = self._folder.read_or_empty(self._name, StructType([*self._schema, *levels]))
-        if partitions is not None:
-            rows = rows.where(F.concat_ws("/", *self._levels).isin(*partitions))
-        return rows.drop(*self._levels)
+        """The stored rows, or only those of some partitions. A new table is empty.
+
+        A partition that is named by its first levels alone stands for all those below it.
+        """
+        if partitions is None:
+            levels = (StructField(level.name, level.type) for level in self._by)
+            rows = self._folder.read_or_empty(self._name, StructType([*self._schema, *levels]))
+            return rows.drop(*self._levels)
+        steps = (zip(self._levels, partition.split("/")) for partition in sorted(partitions))
+        paths = ("/".join(map("=".join, of_partition)) for of_partition in steps)
+        return self._folder.read_partitions(self._name, self._schema, paths)
+
+    def within(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
+        """Those of ``rows`` that belong to one of the ``partitions``."""
+        listed = ({"_partition": partition} for partition in partitions)
+        wanted = small_frame(self._folder.spark, listed, "_partition string")
+        return rows.join(wanted, self.partition == F.col("_partition"), "semi")
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions to which ``rows`` belong."""
@@ -94,6 +109,7 @@ class PartitionedTable:
             combine: Gives the full new contents of the touched partitions.
             batch_id: Makes a repeat of the latest micro-batch do nothing.
         """
+        self._recover()
         if batch_id is not None and {f"{_BATCH}{batch_id}", _PUBLISHED} <= self._markers():
             return
         if not (touched := self.partitions_of(delivery)):
@@ -112,6 +128,10 @@ class PartitionedTable:
         """Rows grouped into few files per partition; Spark splits a partition that is too large."""
         return self._filed(rows).hint("rebalance", *self._levels)
 
+    def _recover(self) -> None:
+        if _PENDING in self._markers():
+            self._publish()
+
     def _publish(self) -> None:
         self.replace(self._folder.read_or_empty(self._staging, self._schema), is_clustered=True)
         files.rename(self._folder.spark, self._marker(_PENDING), self._marker(_PUBLISHED))
