@@ -129,3 +129,11 @@ def test_a_live_stream_prices_a_whole_day_however_it_is_split(spark, odd_dir, ou
     assert metrics["charger_util_before"] == pytest.approx(sum(utils) / len(utils), abs=1e-4)
     (queue,) = panel.agg(F.avg("queue_length_proxy")).first()
     assert metrics["queue_before"] == pytest.approx(queue, abs=1e-4)
+
+
+def test_a_date_far_ahead_closes_no_day():
+    first, second, third = (date(2025, 3, day) for day in (1, 2, 20))
+    wrong = date(2099, 1, 1)
+    assert pricing.finished_days([first, wrong]) == []
+    assert pricing.finished_days([first, second, wrong]) == [first]
+    assert pricing.finished_days([second, third, date(2025, 3, 21), wrong]) == [second, third]
