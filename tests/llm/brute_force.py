@@ -1,5 +1,6 @@
 """What the corpus operators must compute, written out the slow and obvious way."""
 
+import math
 import os
 import re
 import string
@@ -73,15 +74,17 @@ def close_groups(fingerprints: dict[int, int], distance: int) -> dict[int, int]:
     return smallest_linked(fingerprints, links)
 
 
-def best_matches(queries: dict, candidates: dict, k: int) -> list[tuple]:
-    found = []
-    for query_id, query in sorted(queries.items()):
+def best_matches(queries: list[tuple], candidates: list[tuple], k: int) -> Counter:
+    found = Counter()
+    for query_id, query in queries:
+        others = list(candidates)
+        if (query_id, query) in others:
+            others.remove((query_id, query))
         scored = sorted(
-            (-sum(a * b for a, b in zip(query, vector)), vec_id)
-            for vec_id, vector in candidates.items()
-            if vec_id != query_id
+            (-sum(a * b for a, b in zip(query, vector)), vec_id is None, vec_id)
+            for vec_id, vector in others
         )
-        found += [(query_id, n, vec_id, -score) for n, (score, vec_id) in enumerate(scored[:k], 1)]
+        found.update((query_id, n, id_, -score) for n, (score, _, id_) in enumerate(scored[:k], 1))
     return found
 
 
@@ -187,3 +190,92 @@ def merkle_manifest(rows: list[tuple], fanout: int) -> tuple[str, list[dict]]:
         for source, of_source, (subroot, proofs), rest in zip(sources, members, trees, above)
         for n, ((_, id_, leaf), proof) in enumerate(zip(of_source, proofs))
     ]
+
+
+def normalized(weights: dict) -> dict:
+    return {name: weight / sum(weights.values()) for name, weight in weights.items()}
+
+
+def trigram_buckets(text: str) -> list[int]:
+    words = [b"\0%b\0" % word for word in re.findall(rb"[a-z\x80-\xff]+", text.encode().lower())]
+    codes = (a << 16 | c << 8 | b for word in words for a, b, c in zip(word, word[1:], word[2:]))
+    return [code * 0x9E3779B1 % 2**32 >> 16 for code in codes]
+
+
+def language_posteriors(examples: dict[str, str], rows: list[tuple]) -> list[dict]:
+    """For rows of a text, its declared language, and its suffix, domain and host (if any)."""
+    counts = {lang: Counter(trigram_buckets(text)) for lang, text in examples.items()}
+    totals, names = {lang: seen.total() for lang, seen in counts.items()}, [*examples, "und"]
+
+    def chance(lang, bucket):
+        return 2**-16 if lang == "und" else 0.8 * counts[lang][bucket] / totals[lang] + 0.2 / 2**16
+
+    def likelihood(lang, text):
+        return math.prod(chance(lang, bucket) ** (1 / 3) for bucket in trigram_buckets(text))
+
+    votes = [normalized({lang: likelihood(lang, text) for lang in names}) for text, *_ in rows]
+
+    def summed(lang, numbers):
+        return sum(votes[number][lang] for number in numbers)
+
+    def declared_as(tag, lang):
+        declaring = (n for n, row in enumerate(rows) if row[1] == tag)
+        return summed(lang, declaring) + 20 * (0.9 * (tag == lang) + 0.1 / len(names))
+
+    posteriors = []
+    for own, (_, declared, address) in enumerate(rows):
+        prior = normalized({lang: 1 + summed(lang, range(len(rows))) for lang in names})
+        for level, place in enumerate(address):
+            others = [n for n, row in enumerate(rows) if n != own and place in row[2][level:][:1]]
+            prior = normalized({lang: summed(lang, others) + 20 * prior[lang] for lang in names})
+        joint = {lang: votes[own][lang] * prior[lang] for lang in names}
+        if declared:
+            for lang in names:
+                joint[lang] *= normalized({tag: declared_as(tag, lang) for tag in names})[declared]
+        posteriors.append(normalized(joint))
+    return posteriors
+
+
+def good_probabilities(votes: list[list[int]], rounds: int = 300) -> list[float]:
+    """Expectation-maximisation text by text; a vote is 1 for good, -1 for bad and 0 for neither."""
+    by_rule = list(zip(*votes))
+    share, on_good, on_bad = 0.5, [0.95] * len(by_rule), [0.4] * len(by_rule)
+
+    def posterior(of_text):
+        odds = share / (1 - share)
+        for vote, good, bad in zip(of_text, on_good, on_bad):
+            odds *= {1: max(good / (1 - bad), 1), 0: 1, -1: min((1 - good) / bad, 1)}[vote]
+        return odds / (1 + odds)
+
+    def accuracy(of_rule, weights, right, assumed):
+        cast = [(vote, weight) for vote, weight in zip(of_rule, weights) if vote]
+        hits = sum(weight for vote, weight in cast if vote == right)
+        return (hits + 10 * assumed) / (sum(weight for _, weight in cast) + 10)
+
+    for _ in range(rounds):
+        good = list(map(posterior, votes))
+        share = (sum(good) + 1) / (len(good) + 2)
+        on_good = [accuracy(of_rule, good, 1, 0.95) for of_rule in by_rule]
+        on_bad = [accuracy(of_rule, [1 - p for p in good], -1, 0.4) for of_rule in by_rule]
+    return list(map(posterior, votes))
+
+
+def attended_score(weights: dict, bag: list[list[float]]) -> tuple[float, list[float]]:
+    """A bag's score under gated attention, and the attention on each of its instances."""
+
+    def dot(a, b):
+        return sum(x * y for x, y in zip(a, b, strict=True))
+
+    def sigmoid(x):
+        return 1 / (1 + math.exp(-x))
+
+    def energy(h):
+        units = zip(weights["content"].T, weights["gate"].T)
+        gated = [math.tanh(dot(h, content)) * sigmoid(dot(h, gate)) for content, gate in units]
+        return math.exp(dot(gated, weights["attention"]))
+
+    layer = list(zip(weights["encoder"].T, weights["encoder_bias"]))
+    encoded = [[math.tanh(dot(x, unit) + bias) for unit, bias in layer] for x in bag]
+    attention = list(normalized(dict(enumerate(map(energy, encoded)))).values())
+    pooled = [dot(attention, unit) for unit in zip(*encoded)]
+    return sigmoid(dot(pooled, weights["classifier"]) + weights["classifier_bias"][0]), attention

@@ -1,42 +1,70 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpus import frame, with_clashes
 from tests.support import assert_same_rows, rows_of, run_sql, sample_dir
-from voltfare.llm import jobs, jobs_sql, search
+from voltfare.llm import jobs, jobs_sql, pivots, rows, search
 
 INTEGERS = "vec_id long, embedding array<long>"
 REALS = "vec_id long, embedding array<double>"
 
 
 def found(result):
-    return [tuple(row.values()) for row in rows_of(result, "query_id", "rank", "score")]
+    return Counter(tuple(row.values()) for row in rows_of(result))
 
 
-def test_many_small_blocks_find_what_brute_force_does_despite_ties(spark):
-    vectors = dict(enumerate(np.random.default_rng(0).integers(-2, 3, (900, 3)).tolist()))
-    queries = {vec_id: vector for vec_id, vector in vectors.items() if vec_id % 10 == 0}
+def test_many_small_blocks_find_what_brute_force_does_despite_ties(spark, monkeypatch):
+    monkeypatch.setattr(rows, "BROADCAST_ROWS", 0)
+    vectors = list(enumerate(np.random.default_rng(0).integers(-2, 3, (900, 3)).tolist()))
+    queries = vectors[::10]
     layout = search.PivotSearch(pivots=6, query_block=20, candidate_block=200)
-    sides = (frame(spark, INTEGERS, side.items()) for side in (queries, vectors))
+    sides = (frame(spark, INTEGERS, side) for side in (queries, vectors))
     expected = brute_force.best_matches(queries, vectors, 7)
     assert found(search.top_k(*sides, 7, layout=layout)) == expected
 
 
+def test_repeated_rows_and_shared_or_null_ids_are_all_candidates_and_queries(spark):
+    draw = np.random.default_rng(2)
+    ids = draw.choice([None, *range(30)], 150).tolist()
+    vectors = list(zip(ids, draw.integers(-9, 10, (150, 4)).tolist()))
+    vectors += vectors[:40] + vectors[:1] * 100
+    table = frame(spark, INTEGERS, vectors)
+    assert found(search.top_k(table, table, 5)) == brute_force.best_matches(vectors, vectors, 5)
+
+
 def test_pivots_eliminate_most_of_clustered_vectors_and_miss_nothing():
     random = np.random.default_rng(1)
     vectors = random.normal(size=(50, 32)).repeat(80, axis=0) + random.normal(0, 0.1, (4000, 32))
-    table = search.pivot_distances(vectors, search.farthest_first(vectors, 32))
-    block = search.Block(np.arange(4000), vectors, table)
-    queries = search.Block(block.ids[::40], vectors[::40], table[::40])
-    results = list(block.search(queries, 5, skip_own_id=False))
+    table = pivots.pivot_distances(vectors, pivots.farthest_first(vectors, 32))
+    block, queries = pivots.Block(vectors, table), pivots.Block(vectors[::40], table[::40])
+    results = list(block.search(queries, 5, np.full(100, -np.inf)))
     best = np.argsort(-queries.vectors @ vectors.T)[:, :5]
-    assert [ids.tolist() for ids, _, _ in results] == best.tolist()
+    assert [places.tolist() for places, _, _ in results] == best.tolist()
     assert np.mean([scored for _, _, scored in results]) < 0.1 * len(vectors)
 
 
+def test_queries_are_not_sent_to_most_blocks_of_clustered_vectors(spark, monkeypatch):
+    draw = np.random.default_rng(3)
+    points = draw.normal(0, 100, (20, 24)).repeat(150, axis=0) + draw.normal(0, 5, (3000, 24))
+    vectors = list(enumerate(points.astype(int).tolist()))
+    shares, search_blocks = [], search.PivotIndex.search_blocks
+
+    def recording(index, queries, routes, k):
+        shares.append(routes.count() / (queries.count() * index.blocks.count()))
+        return search_blocks(index, queries, routes, k)
+
+    monkeypatch.setattr(search.PivotIndex, "search_blocks", recording)
+    sides = (frame(spark, INTEGERS, side) for side in (vectors[::50], vectors))
+    result = search.top_k(*sides, 5, layout=search.PivotSearch(candidate_block=50))
+    assert found(result) == brute_force.best_matches(vectors[::50], vectors, 5)
+    assert sum(shares) < 0.15
+
+
 def test_odd_vectors_have_defined_results(spark):
-    rows = [
+    listed = [
         (1, [1.0, 1.0]),
         (1, [1.0, 1.0]),
         (2, [3.0]),
@@ -46,23 +74,24 @@ def test_odd_vectors_have_defined_results(spark):
         (6, [1.0, None]),
         (7, [float("nan"), 1.0]),
         (8, [float("-inf"), 1.0]),
-        (None, [5.0, 5.0]),
+        (None, [1.5, 1.5]),
     ]
-    vectors = with_clashes(frame(spark, REALS, rows))
-    result = search.top_k(vectors.where("vec_id = 1 OR vec_id > 4"), vectors, 5)
-    assert found(result) == [(1, 1, 2, 3.0), (1, 2, 3, 0.0), (1, 3, 4, -1.0)]
+    vectors = with_clashes(frame(spark, REALS, listed))
+    result = search.top_k(vectors.where("vec_id = 1 OR vec_id > 4"), vectors, 9)
+    ranking = [(1, 1, 2, 3.0), (1, 2, None, 3.0), (1, 3, 1, 2.0), (1, 4, 3, 0.0), (1, 5, 4, -1.0)]
+    assert found(result) == Counter(2 * ranking)
 
 
 def test_integer_scores_stay_exact_beyond_the_range_of_doubles(spark):
-    vectors = {0: [2**30, 1], 1: [2**30, 1], 2: [2**30, 2]}
-    rows = frame(spark, INTEGERS, vectors.items())
-    assert found(search.top_k(rows, rows, 1)) == brute_force.best_matches(vectors, vectors, 1)
+    vectors = [(0, [2**30, 1]), (1, [2**30, 1]), (2, [2**30, 2])]
+    table = frame(spark, INTEGERS, vectors)
+    assert found(search.top_k(table, table, 1)) == brute_force.best_matches(vectors, vectors, 1)
 
 
 @pytest.mark.parametrize("sizes", [(0, 1), (1, 0)])
 def test_an_empty_side_gives_no_rows(spark, sizes):
     sides = (frame(spark, INTEGERS, [(1, [1])] * size) for size in sizes)
-    assert search.top_k(*sides, 3, skip_own_id=False).isEmpty()
+    assert search.top_k(*sides, 3, skip_own_row=False).isEmpty()
 
 
 def test_the_sample_search_matches_its_sql(spark):

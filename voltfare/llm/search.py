@@ -1,18 +1,17 @@
-"""Exact top-k search by inner product, with a pivot table (LAESA; Micó, Oncina and Vidal, 1994).
+"""Exact top-k search by inner product, eliminating blocks and then vectors by a pivot table.
 
-Every vector's distances to a set of pivots are computed once. By the triangle inequality,
-``|d(q, p) - d(x, p)| <= d(q, x)`` for each pivot ``p``, and the largest of these lower bounds caps
-the score, since ``2 q.x = |q|^2 + |x|^2 - d(q, x)^2``. A query scores candidates from the highest
-cap down and stops at the first cap below its k-th best score, so nothing it skips could matter.
+Candidates are sorted by their nearest pivot, their *cell*, and by the distance to it, and cut into
+blocks of bounded size. The range of each pivot's distances in a cell or block caps the score of all
+its vectors, as one vector's distances cap its own in :mod:`voltfare.llm.pivots`.
 
-Queries and candidates are hashed into blocks of bounded size, and each task searches one block of
-candidates for one block of queries. Pivots eliminate much on clustered vectors and little on
-vectors that fill many dimensions evenly; the result is exact either way.
+A query first searches the most promising block of its own cell, which gives it a k-th best score.
+It is then sent only to the blocks whose cap reaches that score, and a block is shipped only as
+often as its queries need. Pivots eliminate much on clustered vectors and little on vectors that
+fill many dimensions evenly; the result is exact either way.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +20,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from voltfare.functions.columns import named
+from voltfare.llm.arrays import owners
+from voltfare.llm.pivots import ROUNDING_SLACK, Block, farthest_first, pivot_distances
+from voltfare.llm.rows import broadcast_if_few
 from voltfare.llm.workers import prepare_workers
 from voltfare.models.validation import sample
+from voltfare.operators.ordering import number_rows
+from voltfare.operators.skew import join_back
 from voltfare.runtime import materialize
 
-_BOUNDS_AT_ONCE = 1 << 16
-_CANDIDATES_PER_STEP = 128
-_ROUNDING_SLACK = 1e-6
-
 
 @dataclass(frozen=True)
 class PivotSearch:
@@ -50,145 +51,150 @@ def top_k(
     queries: DataFrame,
     candidates: DataFrame,
     k: int,
-    skip_own_id: bool = True,
+    skip_own_row: bool = True,
     layout: PivotSearch = PivotSearch(),
 ) -> DataFrame:
     """Each query's ``k`` candidates with the highest inner product, or all if there are fewer.
 
-    Ties go to the smaller id. Rows with a null id, or a vector that is null or holds a null or
-    non-finite component, take no part. Shorter vectors are extended with zeros. Rows equal in id
-    and vector count once, while different vectors under one id each count, as queries with a
-    ranking of their own. Other columns are ignored, and an empty side gives no rows.
+    Ties go to the smaller id, and null ids come last. Every row counts by itself, as a candidate
+    and as a query, also if it is repeated or shares its id. Rows whose vector is null or holds a
+    null or non-finite component take no part. Shorter vectors are extended with zeros. Other
+    columns are ignored, and an empty side gives no rows.
 
     Args:
         queries, candidates: ``vec_id`` and ``embedding``. If both hold integers, scores are exact
             integers, and a score beyond 64 bits is an error.
         k: The number of results per query.
-        skip_own_id: Whether a candidate with the query's id is left out.
+        skip_own_row: Whether to leave out one candidate that equals the query in id and vector.
         layout: Pivots and block sizes.
 
     Returns:
         ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
     """
-    spark = candidates.sparkSession
-    prepare_workers(spark)
+    prepare_workers(candidates.sparkSession)
     kinds = [side.schema["embedding"].dataType.elementType for side in (queries, candidates)]
     number = "bigint" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
-    queries, candidates = _usable(queries, number), _usable(candidates, number)
-
-    drawn = sample(candidates, ["vec_id"], layout.pivot_sample, seed=0).toArrow()
-    pivots = farthest_first(_matrix(drawn["vector"]).astype(float), layout.pivots)
-
-    @F.arrow_udf("array<float>")
-    def pivot_row(vectors: pa.Array) -> pa.Array:
-        table = pivot_distances(_matrix(vectors, pivots.shape[1]), pivots)
-        return pa.ListArray.from_arrays(np.arange(len(table) + 1) * len(pivots), table.ravel())
-
-    sides = queries.withColumn("is_query", F.lit(True))
-    sides = sides.unionByName(candidates.withColumn("is_query", F.lit(False))).distinct()
-    table = materialize(sides.withColumns({"key": _key(), "to_pivots": pivot_row("vector")}))
-    rows = dict(table.groupBy("is_query").count().collect())
-    query_blocks = max(ceil(rows.get(True, 0) / layout.query_block), 1)
-    candidate_blocks = max(
-        ceil(rows.get(False, 0) / layout.candidate_block),
-        ceil(2 * spark.sparkContext.defaultParallelism / query_blocks),
-    )
+    index = PivotIndex(_usable(candidates, number), layout)
+    found = index.search(_usable(queries, number), k + skip_own_row)
 
-    def search(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile, k, skip_own_id)
-
-    tiles = _tiles(query_blocks, candidate_blocks).cast("array<int>")
-    tiled = table.withColumn("tile", F.explode(tiles))
-    tiled = tiled.repartitionById(query_blocks * candidate_blocks, "tile").groupBy("tile")
-    found = tiled.applyInArrow(search, f"query_id long, key long, vec_id long, score {number}")
-    best_first = Window.partitionBy("query_id", "key").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    best_first = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("vec_id"))
+    ranked = found.withColumn("rank", F.row_number().over(best_first)).where(f"rank <= {k + 1}")
+    if skip_own_row:
+        rank = F.col("rank")
+        own_rank = F.min(F.when(F.col("is_own"), rank)).over(Window.partitionBy("query"))
+        others = ranked.withColumn("own_rank", own_rank).where("NOT rank <=> own_rank")
+        ranked = others.withColumn("rank", F.expr("if(rank > own_rank, rank - 1, rank)"))
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def is_finite_vector(vector: Column) -> Column:
     """Whether a vector is there and holds only finite numbers."""
-    return F.forall(vector, lambda x: F.abs(x.cast("double")) < float("inf")).eqNullSafe(True)
-
-
-def farthest_first(vectors: np.ndarray, count: int) -> np.ndarray:
-    """``count`` pivots: the origin, then each time the vector farthest from all pivots so far."""
-    pivots = [np.zeros(vectors.shape[1])]
-    nearest = np.full(len(vectors), np.inf)
-    while len(pivots) < min(count, len(vectors)):
-        nearest = np.minimum(nearest, np.linalg.norm(vectors - pivots[-1], axis=1))
-        pivots.append(vectors[nearest.argmax()])
-    return np.array(pivots)
-
-
-def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """The pivot table: a row per vector with its distance to each pivot."""
-    pivots = np.pad(pivots, [(0, 0), (0, vectors.shape[1] - pivots.shape[1])])
-    return np.stack([np.linalg.norm(vectors - p, axis=1) for p in pivots], 1).astype(np.float32)
-
-
-class Block:
-    """Vectors with their ids, squared lengths and rows of the pivot table."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, to_pivots: np.ndarray) -> None:
-        self.ids, self.vectors = ids, vectors
-        self.squares = np.square(vectors, dtype=float).sum(axis=1)
-        self.by_pivot = np.ascontiguousarray(to_pivots.T)
-
-    def score_caps(self, queries: "Block", some: slice) -> np.ndarray:
-        """For some queries, a number per vector that its score cannot exceed, rounding included."""
-        lower = np.zeros((len(queries.ids[some]), len(self.ids)), np.float32)
-        gap = np.empty_like(lower)
-        for of_queries, of_vectors in zip(queries.by_pivot[:, some], self.by_pivot):
-            np.subtract(of_queries[:, None], of_vectors, out=gap)
-            np.maximum(lower, np.abs(gap, out=gap), out=lower)
-        farthest = max(self.by_pivot.max(), queries.by_pivot[:, some].max())
-        lower = np.fmax(lower - _ROUNDING_SLACK * farthest, 0, dtype=float)
-        return ((queries.squares[some, None] + self.squares) * (1 + _ROUNDING_SLACK) - lower**2) / 2
-
-    def search(
-        self, queries: "Block", k: int, skip_own_id: bool
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-        """For each query: the ids and scores of its best ``k``, and how many vectors it scored."""
-        at_once = max(_BOUNDS_AT_ONCE // len(self.ids), 1)
-        for first in range(0, len(queries.ids), at_once):
-            some = slice(first, first + at_once)
-            caps = self.score_caps(queries, some)
-            for own_id, query, cap in zip(queries.ids[some], queries.vectors[some], caps):
-                order = np.argsort(-cap)
-                order = order[self.ids[order] != own_id] if skip_own_id else order
-                yield self._scan(query, order, cap, k)
-
-    def _scan(
-        self, query: np.ndarray, order: np.ndarray, caps: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray, int]:
-        ids, scores, scored = self.ids[:0], query[:0], 0
-        while scored < len(order) and (len(ids) < k or caps[order[scored]] >= scores[-1]):
-            step = order[scored : 2 * scored + _CANDIDATES_PER_STEP]
-            found = self.vectors[step] @ query
-            good = found >= scores[-1] if len(ids) == k else slice(None)
-            ids, scores = np.append(ids, self.ids[step[good]]), np.append(scores, found[good])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores, scored = ids[best], scores[best], scored + len(step)
-        return ids, scores, scored
+    return F.forall(vector, lambda x: F.abs(x.cast("double")) < inf).eqNullSafe(True)
+
+
+class PivotIndex:
+    """Candidates with ``vec_id`` and ``vector``, stored in blocks with their pivot distances."""
+
+    def __init__(self, candidates: DataFrame, layout: PivotSearch) -> None:
+        drawn = sample(candidates, ["vec_id"], layout.pivot_sample, seed=0).toArrow()
+        self._pivots = farthest_first(_matrix(drawn["vector"]).astype(float), layout.pivots)
+        self._layout, self._cells = layout, len(self._pivots)
+
+        tasks = 2 * candidates.sparkSession.sparkContext.defaultParallelism
+        size = min(layout.candidate_block, candidates.count() // tasks + 1)
+        measured = self._measured(candidates)
+        numbered = number_rows(measured, "place", [F.array_min("to_pivots")], by=["cell"])
+        block = F.expr(f"(place - 1) DIV {size} * {self._cells} + cell")
+        self._rows = numbered.withColumn("block", block)
+        points = self._rows.selectExpr("*", "to_pivots low", "to_pivots high", "square top")
+        self.blocks = materialize(self._ranges(points, "cell", "block"))
+        self._block_count = self.blocks.count()
+
+    def search(self, queries: DataFrame, k: int) -> DataFrame:
+        """Scored candidates that include the ``k`` best of each row, numbered as ``query``."""
+        numbered = self._measured(queries).withColumn("query", F.monotonically_increasing_id())
+        queries = materialize(numbered).withColumn("floor", F.lit(-inf))
+        groups = max(ceil(queries.count() / self._layout.query_block), 1)
+        promise = F.struct(-self._least_distance(), self._cap(), "block")
+        at_home = self._with_blocks(queries, groups).groupBy("query")
+        first = materialize(at_home.agg(F.max_by("block", promise).alias("block")))
+        opening = materialize(self.search_blocks(queries, first, k))
+
+        floors = opening.groupBy("query").agg(*named(found=F.count("*"), kth=F.min("score")))
+        floor = F.when(F.col("found") == k, F.col("kth").cast("double")).otherwise(-inf)
+        queries = materialize(queries.join(floors, "query", "left").withColumn("floor", floor))
+        everywhere = queries.withColumn("cell", F.explode(F.lit(list(range(self._cells)))))
+        cells = everywhere.join(F.broadcast(self._ranges(self.blocks, "cell")), "cell")
+        may_matter = self._cap() >= F.col("floor")
+        blocks = self._with_blocks(cells.where(may_matter), groups).where(may_matter)
+        rest = blocks.select("query", "block").join(first, ["query", "block"], "anti")
+        return opening.union(self.search_blocks(queries, materialize(rest), k))
+
+    def search_blocks(self, queries: DataFrame, routes: DataFrame, k: int) -> DataFrame:
+        """Search each ``block`` for each ``query`` that ``routes`` send to it."""
+        parts = F.ceil(F.count("*") / self._layout.query_block)
+        loads = materialize(routes.groupBy("block").agg(*named(asked=F.count("*"), parts=parts)))
+        (tiles,) = loads.agg(F.sum("parts")).first()
+        shared = ["block", "part", "vec_id", "vector", "to_pivots"]
+        sent = join_back(routes, loads, ["block"], "asked").join(queries, "query")
+        sent = sent.withColumn("part", F.pmod(F.xxhash64("query"), "parts"))
+        shipped = self._rows.join(broadcast_if_few(loads, self._block_count), "block")
+        shipped = shipped.withColumn("part", F.explode(F.expr("sequence(0, parts - 1)")))
+        both = sent.select(*shared, "query", "floor").unionByName(shipped.select(*shared), True)
+
+        number = queries.schema["vector"].dataType.elementType.simpleString()
+        schema = f"query long, query_id long, vec_id long, score {number}, is_own boolean"
+        tiled = both.repartition(tiles or 1, "block", "part").groupBy("block", "part")
+        return tiled.applyInArrow(lambda tile: _search_tile(tile, k), schema)
+
+    def _measured(self, rows: DataFrame) -> DataFrame:
+        pivots = self._pivots
+
+        @F.arrow_udf("array<float>")
+        def pivot_row(vectors: pa.Array) -> pa.Array:
+            table = pivot_distances(_matrix(vectors, pivots.shape[1]), pivots)
+            return pa.ListArray.from_arrays(np.arange(len(table) + 1) * len(pivots), table.ravel())
+
+        return rows.withColumn("to_pivots", pivot_row("vector")).selectExpr(
+            "*",
+            "aggregate(vector, 0D, (total, x) -> total + double(x) * x) AS square",
+            "int(array_position(to_pivots, array_min(to_pivots))) - 1 AS cell",
+        )
+
+    def _ranges(self, members: DataFrame, *keys: str) -> DataFrame:
+        """Per key: the ``low`` and ``high`` distance to each pivot, and the ``top`` square."""
+        ends = (
+            f"array({', '.join(f'{end}({name}[{n}])' for n in range(self._cells))}) AS {name}"
+            for end, name in (("min", "low"), ("max", "high"))
+        )
+        return members.groupBy(*keys).agg(*map(F.expr, ends), F.max("top").alias("top"))
+
+    def _with_blocks(self, queries: DataFrame, groups: int) -> DataFrame:
+        """Pair queries with the ranges of their ``cell``'s blocks, a group of queries at a time."""
+        ranges = self.blocks.withColumn("group", F.explode(F.expr(f"sequence(0, {groups - 1})")))
+        asking = queries.selectExpr(
+            "query", "cell", "to_pivots", "square", "floor", f"pmod(hash(query), {groups}) AS group"
+        )
+        numbers = self._block_count * groups * self._cells
+        return asking.join(broadcast_if_few(ranges, numbers), ["cell", "group"])
+
+    def _least_distance(self) -> Column:
+        """How close a query can be to any vector within some ranges."""
+        each = range(self._cells)
+        gaps = (f"to_pivots[{n}] - high[{n}], low[{n}] - to_pivots[{n}]" for n in each)
+        slack = f"{ROUNDING_SLACK}D * greatest(array_max(to_pivots), array_max(high))"
+        return F.expr(f"greatest(nanvl(greatest({', '.join(gaps)}) - {slack}, 0D), 0D)")
+
+    def _cap(self) -> Column:
+        """The highest score that a query can have with any vector within some ranges."""
+        lengths = (F.col("square") + F.col("top")) * (1 + ROUNDING_SLACK)
+        return (lengths - self._least_distance() ** 2) / 2
 
 
 def _usable(rows: DataFrame, number: str) -> DataFrame:
-    rows = rows.where(F.col("vec_id").isNotNull() & is_finite_vector(F.col("embedding")))
     vector = F.col("embedding").cast(f"array<{number}>").alias("vector")
-    return rows.select(F.col("vec_id").cast("bigint"), vector)
-
-
-def _key() -> Column:
-    return F.xxhash64("vec_id", "vector")
-
-
-def _tiles(query_blocks: int, candidate_blocks: int) -> Column:
-    """The tiles a row belongs to: a row of the grid for a query, a column for a candidate."""
-    row, column = F.pmod("key", query_blocks) * candidate_blocks, F.pmod("key", candidate_blocks)
-    last = F.lit(query_blocks * candidate_blocks - 1).cast("bigint")
-    down = F.sequence(column, last, F.lit(candidate_blocks).cast("bigint"))
-    return F.when(F.col("is_query"), F.sequence(row, row + candidate_blocks - 1)).otherwise(down)
+    finite = rows.where(is_finite_vector(F.col("embedding")))
+    return finite.select(F.col("vec_id").cast("bigint"), vector)
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray, least_width: int = 0) -> np.ndarray:
@@ -198,20 +204,26 @@ def _matrix(lists: pa.Array | pa.ChunkedArray, least_width: int = 0) -> np.ndarr
     return matrix
 
 
-def _search_tile(tile: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
-    is_query = tile["is_query"].to_numpy()
-    columns = tile["vec_id"].to_numpy(), _matrix(tile["vector"]), _matrix(tile["to_pivots"])
-    queries, block = (Block(*(each[side] for each in columns)) for side in (is_query, ~is_query))
-    largest_square = queries.squares.max(initial=0) * block.squares.max(initial=0)
-    if block.vectors.dtype.kind == "i" and largest_square >= 2.0**126:
+def _search_tile(tile: pa.Table, k: int) -> pa.Table:
+    tile = tile.sort_by("vec_id")
+    is_query = tile["query"].is_valid().to_numpy()
+    vectors, to_pivots = _matrix(tile["vector"]), _matrix(tile["to_pivots"])
+    queries, block = (Block(vectors[side], to_pivots[side]) for side in (is_query, ~is_query))
+    if vectors.dtype.kind == "i" and queries.squares.max() * block.squares.max() >= 2.0**126:
         raise OverflowError("inner products of these vectors may not fit in 64 bits")
-    found = list(block.search(queries, k, skip_own_id)) if len(block.ids) else []
-    sizes = [len(ids) for ids, _, _ in found] or 0
+
+    places, scores, _ = zip(*block.search(queries, k, tile["floor"].drop_null().to_numpy()))
+    asked = np.flatnonzero(is_query)[owners(list(map(len, places)))]
+    found = np.flatnonzero(~is_query)[np.concatenate(places)]
+    id_codes = pc.rank(tile["vec_id"], tiebreaker="dense").to_numpy()
+    is_own = id_codes[asked] == id_codes[found]
+    is_own[is_own] = (vectors[asked[is_own]] == vectors[found[is_own]]).all(axis=1)
     return pa.table(
         {
-            "query_id": np.repeat(queries.ids, sizes),
-            "key": np.repeat(tile["key"].to_numpy()[is_query], sizes),
-            "vec_id": np.concatenate([block.ids[:0], *(ids for ids, _, _ in found)]),
-            "score": np.concatenate([block.vectors.ravel()[:0], *(best for _, best, _ in found)]),
+            "query": tile["query"].take(asked),
+            "query_id": tile["vec_id"].take(asked),
+            "vec_id": tile["vec_id"].take(found),
+            "score": np.concatenate(scores),
+            "is_own": is_own,
         }
     )
