@@ -3,8 +3,10 @@
 import pytest
 
 from tests.llm.corpus import DOCUMENTS, documents, frame, prose, with_clashes
-from tests.support import assert_same_rows, column_of
+from tests.support import assert_same_rows, column_of, largest_task_share, physical_plan
 from voltfare.llm import rows, simhash
+from voltfare.operators import skew
+from voltfare.runtime import materialize
 
 
 @pytest.mark.parametrize("limit", [0, rows.BROADCAST_ROWS])
@@ -15,8 +17,8 @@ def test_keys_match_exactly_their_rows(spark, scattered, monkeypatch, limit):
     keyed = given.where("lang IS NULL").select(rows.row_key(given))
     for how, condition in [("semi", "lang IS NULL"), ("anti", "lang = 'x'")]:
         matched = rows.match_keys(given, keyed, how)
-        plan = matched._jdf.queryExecution().executedPlan().toString()
-        assert ("Broadcast" in plan) == bool(limit)
+        assert ("Exchange hashpartitioning" in physical_plan(matched)) == (not limit)
+        assert matched.dtypes == given.dtypes
         shown = ["doc_id", "lang", "source", "row_key"]
         assert_same_rows(matched.select(*shown), given.where(condition).select(*shown))
 
@@ -26,3 +28,25 @@ def test_a_third_of_all_rows_as_copies_needs_no_broadcast_of_keys(spark, scatter
     given = documents(spark, [prose(n if n % 3 else 0, 30) for n in range(900)])
     kept = simhash.drop_near_duplicates(given, simhash.SimHash(subtrie_keys=30))
     assert column_of(kept, "doc_id", "doc_id") == [n for n in range(900) if n % 3 or n == 0]
+
+
+@pytest.mark.parametrize(("how", "filter_words"), [("semi", rows.FILTER_WORDS), ("anti", 1)])
+def test_no_task_gets_a_flood_of_one_row(spark, scattered, monkeypatch, how, filter_words):
+    monkeypatch.setattr(rows, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(rows, "FILTER_WORDS", filter_words)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 1000)
+    columns = ["if(id % 3 = 0, 0, id) AS doc_id", "'a' AS text"]
+    given = spark.range(0, 90_000, 1, 32).selectExpr(*columns)
+    listed = "doc_id % 10 = 0" if how == "semi" else "doc_id % 10 > 0"
+    keyed = given.where(listed).select(rows.row_key(given))
+    matched = materialize(rows.match_keys(given, keyed, how))
+    assert_same_rows(matched, given.where("doc_id % 10 = 0"))
+    assert largest_task_share(matched.where("doc_id = 0")) < 0.35
+
+
+def test_few_documents_but_the_listed_ones_are_shuffled(spark):
+    given = spark.range(200_000).selectExpr("id AS doc_id", "string(id) AS text")
+    keyed = given.select(rows.row_key(given))
+    suspects = rows.screen(keyed, keyed.where("row_key.doc_id < 49000"), 49_000).where("is_suspect")
+    assert suspects.where("row_key.doc_id < 49000").count() == 49_000
+    assert suspects.count() - 49_000 < 0.02 * 151_000

@@ -5,8 +5,16 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltfare.operators.skew import join_back
+from voltfare.runtime import materialize
+
 BROADCAST_ROWS = 250_000
 
+# A Bloom filter gets a 64-bit word for every few keys, but never more words than this.
+FILTER_WORDS = 1 << 21
+KEYS_PER_WORD = 6
+_BITS_PER_KEY = 4
+
 
 def row_hash(rows: DataFrame) -> Column:
     """A hash of all columns, of any name and type."""
@@ -46,10 +54,36 @@ def broadcast_if_few(narrow: DataFrame, rows: int) -> DataFrame:
 def match_keys(documents: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
     """The documents whose :func:`row_key` is (``semi``) or is not (``anti``) in ``keyed``.
 
-    ``keyed`` is counted first, so it should be cheap to read. Only if it is large are the
-    documents shuffled.
+    Few distinct keys are broadcast. Of more, a Bloom filter of bounded size is, and only the
+    documents that it cannot clear are shuffled for an exact join, with floods of one row salted.
     """
-    name = unused_name()
-    keys = keyed.select(F.col("row_key").alias(name))
-    keys = broadcast_if_few(keys.distinct(), keys.count())
-    return documents.join(keys, row_key(documents) == F.col(name), how)
+    keys = materialize(keyed.select("row_key").distinct())
+    if (count := keys.count()) <= BROADCAST_ROWS:
+        name = unused_name()
+        return documents.join(F.broadcast(keys.toDF(name)), row_key(documents) == F.col(name), how)
+
+    rows = screen(documents.select(F.struct("*").alias("row"), row_key(documents)), keys, count)
+    suspects, listed = rows.where("is_suspect"), keys.withColumn("is_listed", F.lit(True))
+    verdicts = suspects.groupBy("row_key").count().join(listed.hint("merge"), "row_key", "left")
+    judged = join_back(suspects, verdicts, ["row_key"], "count")
+    if how == "semi":
+        return judged.where("is_listed").select("row.*")
+    cleared = rows.where("NOT is_suspect").select("row.*")
+    return cleared.union(judged.where("is_listed IS NULL").select("row.*"))
+
+
+def screen(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+    """Add ``is_suspect``: true if a row's ``row_key`` is among the ``count`` keys, and seldom else.
+
+    Up to 2% of the other rows are suspects until the filter is at its largest, and more from there.
+    """
+    words = min(1 << (count // KEYS_PER_WORD).bit_length(), FILTER_WORDS)
+    picks = (f"shiftleft(1L, int((hash >> {58 - 6 * n}) & 63))" for n in range(_BITS_PER_KEY))
+    probes = {"word": F.expr(f"hash & {words - 1}"), "mask": F.expr(" | ".join(picks))}
+
+    def probed(side: DataFrame) -> DataFrame:
+        return side.withColumn("hash", F.xxhash64("row_key")).withColumns(probes)
+
+    bloom = probed(keys).groupBy("word").agg(F.bit_or("mask").alias("bits"))
+    tested = probed(rows).join(F.broadcast(bloom), "word", "left")
+    return tested.selectExpr(*rows.columns, "(bits & mask) <=> mask AS is_suspect")
