@@ -1,10 +1,16 @@
 """All pages and addresses here are made up for the tests."""
 
+import random
+from itertools import product
+from string import ascii_lowercase
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm import brute_force
 from tests.llm.corpus import (
+    DOCUMENTS,
     ODD_TEXTS,
     SYLLABLES,
     documents,
@@ -20,11 +26,12 @@ EVIDENCE = "key string, text string, declared string, address string"
 
 # Found once in each language's examples, so that the text alone says next to nothing.
 SHARED_WORD = "taxi"
+EXAMPLES = {lang: f"{SHARED_WORD} {prose(0, 900, lang)[:3000]}" for lang in SYLLABLES}
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    examples = [(lang.upper(), f"{SHARED_WORD} {prose(0, 900, lang)[:3000]}") for lang in SYLLABLES]
+    examples = [(lang.upper(), text) for lang, text in EXAMPLES.items()] * language.MIN_EXAMPLES
     odd = [(None, "unlabelled"), ("en-GB", None), ("", "untagged")]
     return language.fit_text_model(frame(spark, "lang string, text string", examples + odd))
 
@@ -60,6 +67,35 @@ def test_surroundings_settle_an_unclear_text_but_not_a_clear_one(spark, model):
     assert [key for key, *_ in probes if found[key]["kept"]] == ["suffix", "clear text"]
 
 
+def test_the_confidence_is_the_posterior_worked_out_by_hand(spark, model):
+    draw, tags = random.Random(9), [*SYLLABLES, None]
+    hosts = ["a.one.de", "b.one.de", "www.two.de", "a.one.com", None]
+    rows = [
+        (prose(n, 1, draw.choice(tags[:-1])), draw.choice(tags), draw.choice(hosts))
+        for n in range(150)
+    ]
+    rows += [(SHARED_WORD, declared, host) for declared, host in product(["fr", None], hosts)]
+    found = identified(spark, model, [(str(n), *row) for n, row in enumerate(rows)])
+    levels = {host: (host.split(".")[2], host.partition(".")[2], host) for host in hosts[:-1]}
+    located = [(text, declared, levels.get(host, ())) for text, declared, host in rows]
+    for number, posterior in enumerate(brute_force.language_posteriors(EXAMPLES, located)):
+        row = found[str(number)]
+        assert row["language"] == max(posterior, key=posterior.get)
+        assert row["confidence"] == pytest.approx(max(posterior.values()), abs=1e-6)
+
+
+def test_junk_tags_stop_nothing_and_make_no_language(spark):
+    junk = ["x" + "".join(letters) for letters in product(ascii_lowercase, "abcdefghij")]
+    tags = [*junk, *["en"] * 30, *["de"] * 9]
+    rows = [(n, prose(n, 40, tag if tag in SYLLABLES else "en"), tag) for n, tag in enumerate(tags)]
+    given = frame(spark, DOCUMENTS, rows)
+    fitted = language.fit_text_model(given)
+    assert fitted.languages == ("de", "en", "und")
+    assert language.keep_languages(given, fitted).count() == len(rows)
+    bounded = language.fit_text_model(given, min_examples=1, max_languages=3)
+    assert bounded.languages == ("de", "en", "xaa", "und")
+
+
 def test_a_row_is_no_evidence_for_its_own_address(spark, model):
     rows = [("alone", "ing", None, "https://lonely.example"), ("nowhere", "ing", None, None)]
     found = identified(spark, model, rows)
@@ -76,7 +112,7 @@ def test_texts_without_a_known_language_are_undetermined(spark, model):
 
 def test_a_tie_goes_to_the_first_language_and_is_not_kept(spark):
     examples = frame(spark, "lang string, text string", [("b", "same"), ("a", "same")])
-    twins = language.fit_text_model(examples)
+    twins = language.fit_text_model(examples, min_examples=1)
     (row,) = identified(spark, twins, [("tie", "same", None, None)]).values()
     assert (row["language"], row["kept"]) == ("a", False)
 
@@ -95,6 +131,11 @@ def test_without_labels_only_texts_without_letters_go(spark):
         ('<html\nLANG="de-AT"><script>"</p>"</script><nav>x</nav>Tag&nbsp;<!--x-->', "de", "Tag"),
         ("<meta content=fr http-equiv=Content-Language><p lang=en>a < b<style>open", "fr", "a < b"),
         ("<html data-lang=x>", None, ""),
+        ("<nav-menu>Home</nav-menu><p>The whole article</p>", None, "Home The whole article"),
+        ("<nav/><styled>a</styled><NAV id=a><b>x</b></nav> 1 < 2 > 0<footer>", None, "a 1 < 2 > 0"),
+        ("<p>d&eacute;j&agrave; &lt;b&gt; R&D;</p>", None, "déjà <b> R&D;"),
+        pytest.param(f"&#1076;&#x430; &#{'9' * 5000};", None, "да", id="numeric entities"),
+        pytest.param("<nav><i>x</i>" * 30_000, None, "x " * 30_000, id="unclosed navigation"),
     ],
 )
 def test_pages_give_their_declared_language_and_visible_text(spark, html, declared, words):

@@ -11,9 +11,11 @@ domain and a new domain from its suffix. A row's own vote is left out of the cou
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from html import unescape
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from voltfare.operators.skew import join_back
 from voltfare.runtime import materialize
 
 UNDETERMINED = "und"
+MIN_EXAMPLES = 5
 MAX_LANGUAGES = 250
 BUCKET_BITS = 16
 BUCKETS = 1 << BUCKET_BITS
@@ -72,31 +75,38 @@ class TextModel:
     def votes(self, texts: pa.Array) -> pa.Array:
         """Each text's likelihood per language, scaled to sum to 1; all 0 if it has no letters."""
         buckets, bounds = _trigrams(texts)
-        sums = [list_sums(row.take(buckets), bounds) for row in self.log_probabilities]
+        sums = [list_sums(row.astype(float)[buckets], bounds) for row in self.log_probabilities]
         scores = np.stack(sums, axis=1)
         # Each byte lies in three trigrams, which would count its evidence three times.
-        odds = np.exp((scores - scores.max(axis=1, keepdims=True)) / 3, dtype=float)
+        odds = np.exp((scores - scores.max(axis=1, keepdims=True)) / 3)
         shares = odds / odds.sum(axis=1, keepdims=True) * (np.diff(bounds) > 0)[:, None]
         return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(sums), shares.ravel())
 
 
-def fit_text_model(labelled: DataFrame) -> TextModel:
+def fit_text_model(
+    labelled: DataFrame, min_examples: int = MIN_EXAMPLES, max_languages: int = MAX_LANGUAGES
+) -> TextModel:
     """Count the trigrams of every ``text`` by its ``lang``, a tag such as ``en`` or ``pt-BR``.
 
-    Rows without a tag are skipped. The model's size is fixed by the number of languages, which
-    must not exceed :data:`MAX_LANGUAGES`. Without labelled letters it knows no language.
+    Rows whose tag is null, unreadable or not taken for a language are unlabelled: they teach
+    nothing, but are identified like all others. Without labelled letters no language is known.
+
+    Args:
+        labelled: ``lang`` and ``text``.
+        min_examples: The texts that a tag needs to be taken for a language rather than for dirt.
+        max_languages: Bounds the model, at 256 kB a language. The most frequent tags are taken.
     """
     prepare_workers(labelled.sparkSession)
-    examples = labelled.select(_primary_tag(F.col("lang")).alias("lang"), "text").dropna()
-    examples = examples.where(F.col("lang") != UNDETERMINED)
+    tagged = labelled.select(_primary_tag(F.col("lang")).alias("lang"), "text").dropna()
+    support = tagged.where(F.col("lang") != UNDETERMINED).groupBy("lang").count()
+    frequent = support.where(F.col("count") >= min_examples).orderBy(F.desc("count"), "lang")
+    examples = tagged.where(F.col("lang").isin([row.lang for row in frequent.take(max_languages)]))
     counts = examples.mapInArrow(_count_trigrams, "lang string, bucket long, n long")
-    counts = materialize(counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")))
-    names = sorted(row.lang for row in counts.select("lang").distinct().take(MAX_LANGUAGES + 1))
-    if len(names) > MAX_LANGUAGES:
-        raise ValueError(f"lang holds more than {MAX_LANGUAGES} languages")
+    table = counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
 
-    table, shares = counts.toArrow(), np.zeros((len(names), BUCKETS))
-    rows = np.searchsorted(np.array(names, str), table["lang"].to_numpy().astype(str))
+    names = sorted(table["lang"].unique().to_pylist())
+    shares = np.zeros((len(names), BUCKETS))
+    rows = pc.index_in(table["lang"], pa.array(names, pa.string())).to_numpy()
     shares[rows, table["bucket"].to_numpy()] = table["n"].to_numpy()
     shares /= shares.sum(axis=1, keepdims=True)
     shares = (1 - FOREIGN_SHARE) * shares + FOREIGN_SHARE / BUCKETS
@@ -105,9 +115,25 @@ def fit_text_model(labelled: DataFrame) -> TextModel:
 
 
 def visible_text(html: Column) -> Column:
-    """The text of a page without markup, scripts, styles, comments and navigation."""
-    hidden = r"<!--.*?(?:-->|\z)|<(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)"
-    return F.regexp_replace(html, rf"(?is){hidden}|<[^<>]*>|&#?\w+;", " ")
+    """The text of a page without markup, scripts, styles, comments and navigation.
+
+    Entities are decoded. As in a browser, an unclosed comment, script or style runs to the end of
+    the page. Navigation that is not closed cannot be told from the article, and stays.
+    """
+
+    @F.arrow_udf("string")
+    def decoded(texts: pa.Array) -> pa.Array:
+        plain = (text and unescape(text).replace("\xa0", " ") for text in texts.to_pylist())
+        return pa.array(plain, pa.string())
+
+    unseen = (
+        r"<!--.*?(?:-->|\z)",
+        r"<(script|style)(?=[\s/>]).*?(?:</\1\s*>|\z)",
+        r"<(nav|footer)(?=[\s/>])(?:[^<]++|<(?!/?\2[\s/>]))*+</\2\s*>",
+        r"<[a-z/!?][^<>]*>",
+        r"&#\d{20,};?",
+    )
+    return decoded(F.regexp_replace(html, f"(?is){'|'.join(unseen)}", " "))
 
 
 def markup_language(html: Column) -> Column:
