@@ -2,9 +2,11 @@
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
+from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, frame, with_clashes
 from tests.support import assert_same_rows, rows_of, run_sql, sample_dir
 from voltfare.llm import chat, jobs, jobs_sql
@@ -108,3 +110,15 @@ def test_the_sample_conversations_read_back_as_they_are_stored(spark):
     digests = jobs.conversation_digests(jobs.read_table(spark, data_dir, "conversations"))
     expected = run_sql(jobs_sql.CONVERSATION_DIGESTS, data_dir)
     assert_same_rows(digests.drop("formatted_chars"), expected)
+
+
+def test_fifty_thousand_turns_are_read_back_in_linear_time(spark):
+    # A leading byte-order mark is text like any other.
+    texts = [f"\ufeff{number} é😀 <says> " + "and so on " * 20 for number in range(50_000)]
+    turns = [(1, n, ("user", "assistant")[n % 2], text) for n, text in enumerate(texts)]
+    digests = jobs.conversation_digests(frame(spark, TURNS, turns))
+    started = time.monotonic()
+    (row,) = rows_of(digests)
+    assert time.monotonic() - started < 150
+    assert row["loss_sha256"] == brute_force.digest("".join(texts[1::2]))
+    assert row["turns_sha256"] == brute_force.digest("".join(f"{r}\n{t}\n" for *_, r, t in turns))

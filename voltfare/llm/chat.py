@@ -9,6 +9,7 @@ these markers, with any number of backslashes after its ``<``, it gets one backs
 text is left as it is, and :func:`read_turns` restores the original exactly.
 """
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Sequence
 from functools import reduce
 
@@ -50,10 +51,20 @@ def read_turns(formatted: Column) -> Column:
 
 
 def masked_text(formatted: Column, loss_spans: Column) -> Column:
-    """All text under the loss mask, unescaped, with nothing between the spans."""
-    escaped = F.transform(loss_spans, lambda span: F.substr(formatted, span.start + 1, span.length))
-    parts = F.transform(escaped, unescape)
-    return F.array_join(parts, "")
+    """All text under the loss mask, unescaped, with nothing between the spans.
+
+    Finding a code point in UTF-8 means walking there from the start. The spans are therefore cut
+    from one copy in UTF-32, where each takes four bytes, so the time is linear in the text.
+    """
+
+    def cut(wide: Column, span: Column) -> Column:
+        piece = F.substr(wide, 4 * span.start + 1, 4 * span.length)
+        return unescape(F.decode(F.concat(F.lit(BOM_UTF32_BE), piece), "UTF-32"))
+
+    def spans_of(wide: Column) -> Column:
+        return F.array_join(F.transform(loss_spans, lambda span: cut(wide, span)), "")
+
+    return F.transform(F.array(F.encode(formatted, "UTF-32")), spans_of)[0]
 
 
 def format_reply_trees(
