@@ -1,4 +1,8 @@
+import re
+import tracemalloc
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -8,9 +12,10 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, sample_rows, with_clashes
 from tests.support import column_of, rows_of, sample_dir
-from voltfare.llm import jobs, passages
+from voltfare.llm import attention, jobs, passages
 from voltfare.llm.attention import GatedAttention, Training
 from voltfare.llm.quality_classifier import fit_classifier, score_documents
+from voltfare.llm.words import Words
 
 LABELS = "doc_id long, label int"
 
@@ -31,6 +36,67 @@ def test_the_gradients_are_those_of_the_loss():
         assert loss() - before == pytest.approx((gradient * nudge).sum(), rel=1e-3)
 
 
+def test_chunks_and_weighted_draws_give_the_gradient_of_copied_bags(monkeypatch):
+    draw, model = np.random.default_rng(11), GatedAttention(5, Training(hidden=4, gates=3))
+    model.weights = {name: draw.normal(size=values.shape) for name, values in model.weights.items()}
+    instances, labels = draw.normal(size=(12, 5)), np.array([1, 1, 0])
+    copies = np.vstack([instances[3:], instances[:1], instances[3:]])
+    expected = model.gradients(copies, np.array([0, 9, 10, 19]), labels[[2, 0, 2]])
+    monkeypatch.setattr(attention, "CHUNK_INSTANCES", 4)
+    weighted = model.gradients(instances, np.array([0, 1, 3, 12]), labels, np.array([2, 0, 2]))
+    assert all(weighted[name] == pytest.approx(expected[name]) for name in model.weights)
+
+
+def test_a_million_word_text_takes_a_step_little_memory():
+    sizes = [1_000_000 // passages.PASSAGE_WORDS, *[5] * 9]
+    instances = np.random.default_rng(12).random((sum(sizes), passages.FEATURES)).astype("f2")
+    training = Training(steps=5)
+    model = GatedAttention(passages.FEATURES, training)
+    tracemalloc.start()
+    model.fit(instances, np.cumsum([0, *sizes]), np.arange(10) % 2, training)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 16 << 20
+
+
+def features_by_hand(text):
+    data = text.encode()
+    found = list(re.finditer(rb"[^\x20\x09-\x0D]+", data))
+    words, hashes = [match.group() for match in found], Words(pa.array([text])).hashes.tolist()
+    phrases = Counter(brute_force.windows_of(words, 3))
+    class_of = {byte: n for n, kind in enumerate(passages.BYTE_CLASSES, 1) for byte in kind}
+    pairs = [8 * class_of.get(a, 0) + class_of.get(b, 0) for a, b in pairwise(b"\n" + data)]
+
+    def shares(values, width):
+        return [values.count(value) / max(len(values), 1) for value in range(width)]
+
+    count = max(-(-len(words) // 64), 1)
+    cuts = [len(words) * number // count for number in range(count + 1)]
+    byte_cuts = [0, *(found[cut].start() for cut in cuts[1:-1]), len(data)]
+    for (first, end), span in zip(pairwise(cuts), pairwise(byte_cuts)):
+        repeated = [phrases[tuple(words[at : at + 3])] > 1 for at in range(first, end)]
+        features = [
+            *shares(pairs[slice(*span)], 64),
+            *shares([min(len(word), 12) - 1 for word in words[first:end]], 12),
+            *shares([value % 64 for value in hashes[first:end]], 64),
+            len(set(words[first:end])) / max(end - first, 1),
+            shares(repeated, 2)[1],
+            (end - first) / 64,
+        ]
+        yield [feature**0.5 for feature in features]
+
+
+def test_features_and_scores_are_those_of_plain_loops(spark):
+    draw, model = np.random.default_rng(13), GatedAttention(passages.FEATURES, Training(6, 4))
+    model.weights = {name: draw.normal(0, 0.5, each.shape) for name, each in model.weights.items()}
+    texts = [*ODD_TEXTS, prose(3, 200, "fr"), f"{prose(4, 70)} ## {prose(4, 30)}"]
+    for text, row in zip(texts, rows_of(score_documents(documents(spark, texts), model), "doc_id")):
+        bag = list(features_by_hand(text or ""))
+        assert passages.encode_passages(pa.array([text or ""]))[0] == pytest.approx(np.array(bag))
+        score, weights = brute_force.attended_score(model.weights, bag)
+        assert [row["score"], *row["attention"]] == pytest.approx([score, *weights], abs=1e-6)
+
+
 def test_every_passage_is_encoded_regardless_of_the_texts_around_it():
     texts = [text or "" for text in ODD_TEXTS] + [prose(1, 64), prose(1, 65), ""]
     features, bounds = passages.encode_passages(pa.array(texts))

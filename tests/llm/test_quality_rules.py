@@ -37,6 +37,17 @@ def test_accuracies_are_recovered_from_votes_alone():
     assert model.on_good + model.on_bad == pytest.approx([*on_good, *on_bad], abs=0.03)
 
 
+def test_probabilities_and_verdicts_are_those_of_a_loop_over_texts(spark):
+    # Junk of several kinds is made up by corrupting clean text.
+    spoilt = [str, str, str, str.upper, lambda text: text.replace(" ", " | ", 30), lambda t: t * 3]
+    texts = [spoilt[n % 6](prose(n, 30 + n)) for n in range(120)]
+    rows = rows_of(quality_rules.judge(documents(spark, texts)))
+    expected = brute_force.good_probabilities([row["votes"] for row in rows])
+    assert [row["probability"] for row in rows] == pytest.approx(expected, abs=1e-5)
+    verdicts = [chance >= 0.5 and not row["base_failed"] for row, chance in zip(rows, expected)]
+    assert [row["kept"] for row in rows] == verdicts and min(expected) < 0.5 < max(expected)
+
+
 def test_one_unreliable_rule_cannot_reject_but_agreeing_rules_do(spark):
     coin = quality_rules.Rule("coin", "word_chars % 2", (0, 0), (0, 0))
     policy = quality_rules.QualityPolicy((*quality_rules.RULES, coin))

@@ -4,15 +4,19 @@
     a = softmax((tanh(h V) * sigmoid(h U)) w)          weighed within its bag,
     score = sigmoid(sum(a h) c)                        and the weighted sum is scored.
 
-Only bags have labels. Bags lie end to end in one matrix, and none may be empty.
+Only bags have labels. Bags lie end to end in one matrix, and none may be empty. Instances pass
+through the network a chunk at a time and leave two numbers each, so a huge bag takes little memory.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 from voltfare.llm.arrays import bounds_of, owners, ranges
 
+CHUNK_INSTANCES = 2048
+
 
 @dataclass(frozen=True)
 class Training:
@@ -48,59 +52,98 @@ class GatedAttention:
 
     def predict(self, instances: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each bag's score, and each instance's share of its bag's attention."""
-        scores, attention, *_ = self._forward(instances, bounds)
+        energy, evidence = self._assess(instances, np.arange(len(instances)))
+        scores, attention, _ = self._pool(energy, evidence, np.diff(bounds))
         return scores, attention
 
-    def gradients(self, instances: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> dict:
-        """The gradient of the mean cross-entropy by each of the weights."""
-        scores, attention, encoded, content, gate, pooled = self._forward(instances, bounds)
-        weights, bag = self.weights, owners(np.diff(bounds))
-        by_logit = (scores - labels) / len(labels)
-        by_energy = by_logit[bag] * attention * ((encoded - pooled[bag]) @ weights["classifier"])
-        by_gated = np.outer(by_energy, weights["attention"])
-        by_content = by_gated * gate * (1 - content**2)
-        by_gate = by_gated * content * gate * (1 - gate)
-        by_encoded = np.outer(by_logit[bag] * attention, weights["classifier"])
-        by_encoded += by_content @ weights["content"].T + by_gate @ weights["gate"].T
-        by_encoded *= 1 - encoded**2
-        return {
-            "encoder": instances.T @ by_encoded,
-            "encoder_bias": by_encoded.sum(axis=0),
-            "content": encoded.T @ by_content,
-            "gate": encoded.T @ by_gate,
-            "attention": (content * gate).T @ by_energy,
-            "classifier": pooled.T @ by_logit,
-            "classifier_bias": by_logit.sum(keepdims=True),
-        }
+    def gradients(
+        self,
+        instances: np.ndarray,
+        bounds: np.ndarray,
+        labels: np.ndarray,
+        batch: np.ndarray | None = None,
+    ) -> dict:
+        """The gradient by each of the weights of the mean cross-entropy over a ``batch`` of bags.
+
+        By default that is all bags. One that is listed several times is weighted, not copied.
+        """
+        bags, times = np.unique(range(len(labels)) if batch is None else batch, return_counts=True)
+        sizes = bounds[bags + 1] - bounds[bags]
+        rows, bag = ranges(bounds[bags], sizes), owners(sizes)
+        energy, evidence = self._assess(instances, rows)
+        scores, attention, pooled = self._pool(energy, evidence, sizes)
+        by_logit = (scores - labels[bags]) * times / times.sum()
+        by_evidence = by_logit[bag] * attention
+        by_energy = by_evidence * (evidence - pooled[bag])
+
+        totals = {"classifier_bias": by_logit.sum(keepdims=True)}
+        for some, chunk in _chunks(instances, rows):
+            for name, part in self._backward(chunk, by_energy[some], by_evidence[some]).items():
+                totals[name] = totals.get(name, 0) + part
+        return totals
 
     def fit(
         self, instances: np.ndarray, bounds: np.ndarray, labels: np.ndarray, training: Training
     ) -> None:
         """Learn from random batches of whole bags, at a rate that falls to zero."""
-        random, sizes = np.random.default_rng(training.seed), np.diff(bounds)
+        random = np.random.default_rng(training.seed)
         mean, square = dict.fromkeys(self.weights, 0.0), dict.fromkeys(self.weights, 0.0)
         for step in range(1, training.steps + 1):
-            bags = random.integers(len(labels), size=training.bags_per_step)
-            batch = instances[ranges(bounds[bags], sizes[bags])].astype(float)
+            batch = random.integers(len(labels), size=training.bags_per_step)
             rate = training.learning_rate * (1 - (step - 1) / training.steps)
             rate *= (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-            gradients = self.gradients(batch, bounds_of(sizes[bags]), labels[bags])
-            for name, gradient in gradients.items():
+            for name, gradient in self.gradients(instances, bounds, labels, batch).items():
                 gradient += training.weight_decay * self.weights[name]
                 mean[name] = 0.9 * mean[name] + 0.1 * gradient
                 square[name] = 0.999 * square[name] + 0.001 * gradient**2
                 self.weights[name] -= rate * mean[name] / (np.sqrt(square[name]) + 1e-8)
 
-    def _forward(self, instances: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-        weights, starts, bag = self.weights, bounds[:-1], owners(np.diff(bounds))
-        encoded = np.tanh(instances @ weights["encoder"] + weights["encoder_bias"])
-        content, gate = np.tanh(encoded @ weights["content"]), _sigmoid(encoded @ weights["gate"])
-        energy = (content * gate) @ weights["attention"]
+    def _forward(self, chunk: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        weights = self.weights
+        encoded = np.tanh(chunk @ weights["encoder"] + weights["encoder_bias"])
+        return encoded, np.tanh(encoded @ weights["content"]), _sigmoid(encoded @ weights["gate"])
+
+    def _assess(self, instances: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How strongly each instance asks for attention, and what it says about its bag."""
+        energy, evidence = np.empty((2, len(rows)))
+        for some, chunk in _chunks(instances, rows):
+            encoded, content, gate = self._forward(chunk)
+            energy[some] = (content * gate) @ self.weights["attention"]
+            evidence[some] = encoded @ self.weights["classifier"]
+        return energy, evidence
+
+    def _pool(
+        self, energy: np.ndarray, evidence: np.ndarray, sizes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bags' scores, the instances' attention, and the bags' weighted evidence."""
+        starts, bag = bounds_of(sizes)[:-1], owners(sizes)
         attention = np.exp(energy - np.maximum.reduceat(energy, starts)[bag])
         attention /= np.add.reduceat(attention, starts)[bag]
-        pooled = np.add.reduceat(attention[:, None] * encoded, starts)
-        scores = _sigmoid(pooled @ weights["classifier"] + weights["classifier_bias"])
-        return scores, attention, encoded, content, gate, pooled
+        pooled = np.add.reduceat(attention * evidence, starts)
+        return _sigmoid(pooled + self.weights["classifier_bias"]), attention, pooled
+
+    def _backward(self, chunk: np.ndarray, by_energy: np.ndarray, by_evidence: np.ndarray) -> dict:
+        weights, (encoded, content, gate) = self.weights, self._forward(chunk)
+        by_gated = np.outer(by_energy, weights["attention"])
+        by_content = by_gated * gate * (1 - content**2)
+        by_gate = by_gated * content * gate * (1 - gate)
+        by_encoded = np.outer(by_evidence, weights["classifier"])
+        by_encoded += by_content @ weights["content"].T + by_gate @ weights["gate"].T
+        by_encoded *= 1 - encoded**2
+        return {
+            "encoder": chunk.T @ by_encoded,
+            "encoder_bias": by_encoded.sum(axis=0),
+            "content": encoded.T @ by_content,
+            "gate": encoded.T @ by_gate,
+            "attention": (content * gate).T @ by_energy,
+            "classifier": encoded.T @ by_evidence,
+        }
+
+
+def _chunks(instances: np.ndarray, rows: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    for first in range(0, len(rows), CHUNK_INSTANCES):
+        some = slice(first, first + CHUNK_INSTANCES)
+        yield some, instances[rows[some]].astype(float)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
