@@ -22,6 +22,8 @@ from voltfare.llm.workers import text_function
 from voltfare.operators.ordering import number_rows
 from voltfare.runtime import materialize, small_frame
 
+HASHED_PLACES = 250_000
+
 _PLACES = (
     "length long, first long, pieces long, repeats long, first_sequence long, first_offset long"
 )
@@ -100,7 +102,10 @@ def pack(pieces: DataFrame, capacity: int = Sequences.length) -> DataFrame:
         "first_sequence + (number - first) DIV repeats AS sequence_id",
         "first_offset + (number - first) % repeats * length AS offset",
     )
-    return stored.join(placed.hint("shuffle_hash"), row).drop(row)
+    # Hashing spares sorting the tokens, but cannot spill, so it needs few places per task.
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fits = sum(histogram.values()) <= tasks * HASHED_PLACES
+    return stored.join(placed.hint("shuffle_hash" if fits else "merge"), row).drop(row)
 
 
 def _places(plan: list[Bins]) -> Iterator[dict[str, int]]:

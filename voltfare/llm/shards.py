@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial
+from hashlib import sha256
 from itertools import groupby, pairwise
 from operator import itemgetter
 from urllib.parse import urlparse
@@ -34,7 +35,7 @@ from voltfare.llm.arrays import equal_runs
 from voltfare.llm.packing import Sequences
 from voltfare.llm.permutation import FeistelPermutation
 from voltfare.llm.rows import broadcast_if_few
-from voltfare.llm.tokens import library_encoder, read_tokenizer
+from voltfare.llm.tokens import library_encoder, read_tokenizer, tokenizer_file
 from voltfare.llm.workers import prepare_workers, text_slices
 from voltfare.operators.ordering import sum_before
 from voltfare.runtime import materialize
@@ -62,7 +63,10 @@ class Sharding:
 
 @dataclass(frozen=True)
 class Manifest:
-    """All that a reader needs to find any slot. ``dtype`` is the NumPy type of an id."""
+    """All that a reader needs to find any slot and to know what its ids mean.
+
+    ``dtype`` is the NumPy type of an id, and ``tokenizer`` the name of the file that gave them.
+    """
 
     tokens: int
     sequence_length: int
@@ -70,6 +74,9 @@ class Manifest:
     key: str
     shard_sequences: int
     pad_id: int
+    end_id: int | None = None
+    tokenizer: str | None = None
+    tokenizer_sha256: str | None = None
 
     @property
     def sequences(self) -> int:
@@ -135,7 +142,16 @@ def write_shards(
     # One summary row per part is enough to place every run in the stream.
     parts = materialize(runs.groupBy("part").agg(F.sum("tokens").alias("tokens")))
     count, tokens = parts.agg(F.count("*"), F.sum("tokens")).first()
-    manifest = Manifest(tokens or 0, sequences.length, dtype, **asdict(sharding))
+    tokenizer = tokenizer_file(sequences.tokenizer_path)
+    manifest = Manifest(
+        tokens or 0,
+        sequences.length,
+        dtype,
+        **asdict(sharding),
+        end_id=sequences.end_id,
+        tokenizer=tokenizer.name,
+        tokenizer_sha256=sha256(tokenizer.read_bytes()).hexdigest(),
+    )
     start = sum_before("tokens", Window.orderBy("part"))
     starts = parts.select(F.xxhash64("part").alias("part_hash"), start.alias("start"))
     placed = runs.join(broadcast_if_few(starts, count), F.xxhash64("part") == F.col("part_hash"))
