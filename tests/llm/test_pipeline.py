@@ -5,10 +5,14 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm import brute_force
 from tests.llm.corpus import DOCUMENTS, documents, frame, prose, with_clashes
-from tests.support import rows_of
+from tests.support import column_of, data_files, rows_of, stopping_at
 from voltfare import cli
-from voltfare.llm import jobs
+from voltfare.llm import jobs, packing
 from voltfare.llm.packing import Sequences
+from voltfare.llm.stages import run_stages
+from voltfare.sources import files
+from voltfare.sources.folder import Folder
+from voltfare.streaming.running import ChangedInputError
 
 
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, out_dir):
@@ -31,7 +35,11 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, ou
     rows += [(n, text, None, None, None) for n, text in planted]
     given = with_clashes(frame(spark, DOCUMENTS, rows))
     given.write.parquet(str(tmp_path / "documents.parquet"))
+    with stopping_at(packing, "pack"):
+        corpus_pipeline.run(spark, str(tmp_path), out_dir)
+    finished = data_files(out_dir, "substring_dedup")
     pieces = rows_of(corpus_pipeline.run(spark, str(tmp_path), out_dir), "doc_id", "piece")
+    assert finished and data_files(out_dir, "substring_dedup") == finished
 
     survivors = {
         "language_id": [42, 43, 44, 44, 45, 46, 47, None],
@@ -60,6 +68,37 @@ def test_every_stage_takes_no_rows_and_rows_of_nulls(spark, stage, left):
     assert len(function(spark, nulls, "").collect()) == left
 
 
+def test_remnants_of_the_passage_cut_stay_and_are_packed(spark):
+    passage = prose(1, 60)
+    given = documents(spark, [passage, f"{passage} a"])
+    cut = corpus_pipeline.cut_repeated_passages(spark, given, "")
+    assert column_of(cut, "text", "doc_id") == ["", "a"]
+    assert column_of(corpus_pipeline.pack_sequences(spark, cut, ""), "length", "doc_id") == [1, 2]
+
+
+@pytest.mark.parametrize("stopped", [1, 2, 3])
+def test_a_rerun_repeats_no_finished_stage_and_refuses_changes(spark, tmp_path, out_dir, stopped):
+    def halve(spark, docs, data_dir):
+        seen.append(docs.count())
+        return docs.where(F.col("doc_id") < seen[-1] / 2)
+
+    def run(names):
+        return run_stages([(name, halve) for name in names], str(tmp_path), Folder(spark, out_dir))
+
+    seen, sizes, corpus = [], [8, 4, 2], Folder(spark, str(tmp_path))
+    corpus.write("documents", documents(spark, ["a"] * 8))
+    with stopping_at(files, "rename", stopped):
+        run("abc")
+    assert run("abc").count() == run("abc").count() == 1
+    assert seen == sizes[:stopped] + sizes[stopped - 1 :]
+
+    with pytest.raises(ChangedInputError):
+        run("acb")
+    corpus.write("documents", documents(spark, ["b"] * 8))
+    with pytest.raises(ChangedInputError):
+        run("abc")
+
+
 def test_the_command_line_offers_the_corpus_jobs(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"], [jobs])
