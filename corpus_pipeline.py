@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltfare.llm import language, packing, quality_rules, simhash, substrings
-from voltfare.llm.jobs import read_table
+from voltfare.llm.stages import run_stages
 from voltfare.sources.folder import Folder
 
 
@@ -29,7 +29,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occur twice out of ``text``, and recount ``n_chars`` where any were cut."""
+    """Cut passages that occur twice out of ``text``, and recount ``n_chars`` where any were cut.
+
+    No document goes here. What is left of one occurs nowhere else, so it stays however short it is,
+    and a text that is cut to nothing is packed as its end id alone.
+    """
     return substrings.without_repeats(docs)
 
 
@@ -51,10 +55,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply the stages to the folder's ``documents`` and return the last result.
 
     Each result is stored under its stage's name in ``out_dir``, by default a new folder under
-    ``spark.checkpoint.dir``.
+    ``spark.checkpoint.dir``. Given the folder of a stopped run, it repeats no finished stage; it
+    refuses the folder if the documents or the stages have changed since.
     """
-    results, docs = Folder(spark, out_dir), read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(results.path(name))
-        docs = spark.read.parquet(results.path(name))
-    return docs
+    return run_stages(STAGES, sf_dir, Folder(spark, out_dir))
