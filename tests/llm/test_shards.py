@@ -55,6 +55,7 @@ def test_undoing_the_shuffle_gives_back_every_token(written):
     slots = manifest.permutation().forward(range(manifest.sequences))
     padding = [7] * (-len(stream) % 100)
     assert np.concatenate([records[slot] for slot in slots]).tolist() == stream + padding
+    assert (manifest.tokenizer, manifest.end_id) == ("word_bpe_49k.json", 1)
     assert (manifest.dtype, manifest.tokens) == ("<u2", sum(row["n_tokens"] for row in index))
 
     files = shard_bytes(folder)
