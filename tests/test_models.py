@@ -223,6 +223,17 @@ def test_the_revenue_model_beats_the_mean_and_tracks_each_hour(spark, out_dir):
     assert list(means) == pytest.approx(list(hourly["mean_actual_revenue"]), rel=0.15)
 
 
+def test_the_revenue_model_learns_from_the_features_there_are_or_those_named(spark, odd_dir):
+    sessions, trees = Network(spark, odd_dir).clean_sessions(), Boosting(trees=1, depth=2)
+    assert "queue_length_proxy" not in sessions.columns
+    fitted = revenue.fit(revenue.examples(sessions), trees)
+    assert set(revenue.FEATURES) - set(fitted.features) == {"queue_length_proxy"}
+
+    out, by_month = Folder(spark), Boosting(trees=1, depth=2, features=("month",))
+    assert modelling.fit_and_save_revenue_model(sessions, out, by_month).hourly.count() == 24
+    assert model_store.load(out, modelling.REVENUE_MODEL).features == ["month"]
+
+
 def test_copies_of_a_session_are_held_out_one_by_one(spark, odd_dir):
     examples = revenue.examples(Network(spark, odd_dir).session_table())
     copies = column_of(examples.where("session_id = 'skipped hour'"), "is_holdout")
