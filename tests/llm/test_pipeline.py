@@ -88,7 +88,7 @@ def test_a_rerun_repeats_no_finished_stage_and_refuses_changes(spark, tmp_path,
     seen, sizes, corpus = [], [8, 4, 2], Folder(spark, str(tmp_path))
     corpus.write("documents", documents(spark, ["a"] * 8))
     with stopping_at(files, "rename", stopped):
-        run("abc")
+        run("abx")
     assert run("abc").count() == run("abc").count() == 1
     assert seen == sizes[:stopped] + sizes[stopped - 1 :]
 

@@ -15,8 +15,7 @@ from voltfare.streaming.running import ChangedInputError
 
 Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
-_RUN = "_RUN."
-_FILE_STAMPS = ("_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time")
+_STAMPS = ("_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time")
 
 
 def run_stages(stages: Sequence[Stage], data_dir: str, results: Folder) -> DataFrame:
@@ -27,33 +26,36 @@ def run_stages(stages: Sequence[Stage], data_dir: str, results: Folder) -> DataF
     is never read again, and is not deleted.
 
     Raises:
-        ChangedInputError: If ``results`` was begun with other input files, other code in the stage
-            functions or another version of this library.
+        ChangedInputError: If a stored result came from other input files, from another version of
+            this library, or from other code in its stage function or an earlier one. A stage that
+            has not finished may be changed freely.
     """
     spark = results.spark
     stored = stored_table(spark, data_dir, "documents")
-    code = [(name, inspect.getsource(stage)) for name, stage in stages]
-    _claim(results, identity(checksum(stored.select(*_FILE_STAMPS)), code, __version__), stages)
-
-    documents = spread(stored)
+    documents, origin = spread(stored), identity(checksum(stored.select(*_STAMPS)), __version__)
     for name, stage in stages:
+        origin, path = identity(origin, name, _source(stage)), results.path(name)
         if not results.has(name):
             attempt = f"{results.root}/attempts/{name}-{uuid.uuid4().hex}"
             stage(spark, documents, data_dir).write.parquet(attempt)
-            files.rename(spark, attempt, results.path(name))
-        if not results.is_complete(name):
-            raise OSError(f"{results.path(name)} is incomplete; use a new output folder")
-        documents = spark.read.parquet(results.path(name))
+            files.touch(spark, f"{attempt}/{_seal(spark, attempt, origin)}")
+            files.rename(spark, attempt, path)
+        if not files.exists(spark, f"{path}/{_seal(spark, path, origin)}"):
+            raise ChangedInputError(
+                f"{path} is incomplete or came from other documents or stages; use a new folder"
+            )
+        documents = spark.read.parquet(path)
     return documents
 
 
-def _claim(results: Folder, run: str, stages: Sequence[Stage]) -> None:
-    """Mark an unused folder as this run's, or make sure that a used one is."""
-    owners = files.matching_names(results.spark, f"{results.root}/{_RUN}*")
-    if owners == [f"{_RUN}{run}"]:
-        return
-    if owners or any(results.has(name) for name, _ in stages):
-        raise ChangedInputError(
-            f"{results.root} holds a run on other documents or stages; use a new output folder"
-        )
-    files.touch(results.spark, f"{results.root}/{_RUN}{run}")
+def _seal(spark: SparkSession, path: str, origin: str) -> str:
+    """The name of a result's marker. It covers the files, as object stores rename one by one."""
+    return f"_MADE_FROM.{identity(origin, sorted(files.matching_names(spark, f'{path}/part-*')))}"
+
+
+def _source(stage: Callable) -> str | None:
+    """The text of a function, which holds its settings; None if it was not read from a file."""
+    try:
+        return inspect.getsource(stage)
+    except (OSError, TypeError):
+        return None
