@@ -60,7 +60,8 @@ def test_hot_and_null_keys_are_joined_by_many_tasks(spark, scattered, monkeypatc
     assert largest_task_share(joined) < 0.25
 
 
-def test_one_district_with_all_rows_is_averaged_by_many_tasks(spark, tmp_path, scattered):
+@pytest.mark.parametrize("build", [Network.demand_panel, Network.panel_table])
+def test_one_district_with_all_rows_is_averaged_by_many_tasks(spark, tmp_path, scattered, build):
     rows = [
         {"sheet_id": 1, "timestamp_idx": n, "cells": [float(n)], "received_at": START}
         for n in range(60_000)
@@ -68,17 +69,30 @@ def test_one_district_with_all_rows_is_averaged_by_many_tasks(spark, tmp_path, s
     data_dir = write_tables(
         tmp_path,
         occupancy_matrix=rows,
+        price_matrix=[],
+        duration_matrix=[],
         volume_matrix=rows,
         matrix_headers=[{"grid_id": 1, "sheet_id": 1, "cell_no": 1}],
         time_slots=[slot(0)],
         districts=[],
     )
-    panel = runtime.materialize(Network(spark, data_dir).demand_panel())
+    panel = runtime.materialize(build(Network(spark, data_dir)))
     assert largest_task_share(panel) < 0.3
     means = column_of(panel, "rolling_3h_volume", "timestamp_idx")
     assert means == [n - min(n, 35) / 2 for n in range(60_000)]
 
 
+@pytest.mark.parametrize("limit", [0, runtime.BROADCAST_BYTES])
+def test_the_rolling_volume_shuffles_no_long_rows(spark, odd_dir, scattered, monkeypatch, limit):
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", limit)
+    rows, ordered = Network(spark, odd_dir).demand_panel(), Network(spark, odd_dir).panel_table()
+    above_the_unpivot = re.match(r"(?s).*?Join", physical_plan(rows)).group()
+    assert "Window" in above_the_unpivot and "Exchange" not in above_the_unpivot
+    assert "rangepartitioning" not in physical_plan(ordered)
+    shown = ["grid_id", "timestamp_idx", "rolling_3h_volume"]
+    assert_same_rows(rows.select(*shown), ordered.select(*shown))
+
+
 def test_districts_are_broadcast_only_while_they_are_small(spark, odd_dir, scattered, monkeypatch):
     assert "Broadcast" in physical_plan(preprocess.align_panel(spark, odd_dir))
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", 100)

@@ -93,23 +93,29 @@ def add_revenue(panel: DataFrame, assume: Assumptions = DEFAULTS) -> DataFrame:
 
 
 def demand_panel(
-    sheets: DataFrame, slots: DataFrame, districts: DataFrame, assume: Assumptions = DEFAULTS
+    sheets: DataFrame,
+    slots: DataFrame,
+    districts: DataFrame,
+    assume: Assumptions = DEFAULTS,
+    in_order: bool = False,
 ) -> DataFrame:
-    """The panel without its revenue columns, in district and time order.
+    """The panel without its revenue columns.
 
     Args:
         sheets: Aligned wide rows with ``timestamp``; occupancy and volume are enough.
         slots: The occupancy rows behind them, with ``timestamp``.
         districts: The matrix headers with the district attributes attached.
         assume: Business assumptions.
+        in_order: Whether to sort it by district and time, which takes a shuffle of the long rows.
     """
-    rows = unpivot_with_rolling_volume(sheets, slots, districts, assume.rolling_rows)
+    window_rows = assume.rolling_rows
+    rows = unpivot_with_rolling_volume(sheets, slots, districts, window_rows, in_order=in_order)
     return rows.transform(add_calendar).transform(add_utilization, assume).transform(add_queue)
 
 
 def panel_table(
     sheets: DataFrame, slots: DataFrame, districts: DataFrame, assume: Assumptions = DEFAULTS
 ) -> DataFrame:
-    """The processed panel with all 39 columns: :func:`demand_panel` on all four measures."""
-    rows = demand_panel(sheets, slots, districts, assume)
+    """The processed panel with all 39 columns, in district and time order."""
+    rows = demand_panel(sheets, slots, districts, assume, in_order=True)
     return add_revenue(rows, assume).selectExpr(*schemas.PANEL.names)
