@@ -44,8 +44,8 @@ def test_the_curve_and_the_width_are_those_of_their_definitions(spark, scattered
 
     asked = np.linspace(0, 1, 777)
     rows = fitted.apply(observations(spark, asked, asked)).toArrow().sort_by("predicted_util")
-    curve = isotonic_by_definition(predicted, observed > 0.8)
-    assert rows["congestion_prob"].to_numpy() == pytest.approx(np.interp(asked, *curve), abs=1e-12)
+    chances = np.interp(asked.round(4), *isotonic_by_definition(predicted, observed > 0.8))
+    assert rows["congestion_prob"].to_numpy() == pytest.approx(chances, abs=1e-12)
     assert rows["util_low"].to_numpy() == pytest.approx((asked - fitted.half_width).clip(0, 1))
     assert rows["util_high"].to_numpy() == pytest.approx((asked + fitted.half_width).clip(0, 1))
 
@@ -83,6 +83,14 @@ def test_unseen_days_are_covered_and_the_probability_beats_both_plain_guesses(sp
     assert ((tested.predicted_util - util) ** 2).mean() < 0.3 * util.var()
     bands = run_sql("SELECT sum(test_rows)::BIGINT FROM congestion_forecast_reliability", out_dir)
     assert bands[0][0].as_py() == len(tested)
+    advised = tested.congestion_prob > 0.3
+    assert scores["precision"] == pytest.approx((util[advised] > 0.8).mean())
+    assert scores["recall"] == pytest.approx(advised[util > 0.8].mean())
+    assert scores["recall"] > scores["recall_flag"]
+
+    stored = spark.read.parquet(f"{out_dir}/congestion_calibration.parquet")
+    reloaded = calibration.Calibration.from_table(stored)
+    assert_same_rows(reloaded.apply(result.select(*result.columns[:5])), result)
 
 
 def test_nothing_that_is_measured_on_the_test_days_changes_a_result(spark, tmp_path):

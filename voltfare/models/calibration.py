@@ -7,16 +7,20 @@ errors had to be for the wanted share of those rows. It keeps that coverage for
 behave like the calibration days, whatever the model.
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from fractions import Fraction
 from math import ceil
+from typing import Self
 
-from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
+import numpy as np
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltfare.functions.columns import named
 from voltfare.functions.numeric import clip
+from voltfare.operators.demand import SURGE_SHARE
 from voltfare.operators.ordering import report_order
 from voltfare.operators.statistics import frequencies, order_statistic
 from voltfare.runtime import materialize, small_frame
@@ -25,62 +29,74 @@ from voltfare.runtime import materialize, small_frame
 FORECAST_DECIMALS = 4
 COVERAGE = 0.9
 
+_STORED = "corners array<double>, chances array<double>, half_width double, congested_share double"
+
 
 @dataclass(frozen=True)
 class Calibration:
-    """What the calibration rows have shown. If there were none, it has no curve.
+    """What the calibration rows have shown. If there were none, it has no corners.
 
     Attributes:
-        curve: The chance of congestion by forecast; linear between its points, level beyond them.
+        corners, chances: Forecasts and the chance of congestion at each. The chance is linear
+            between corners, and level beyond them.
         half_width: How far the interval reaches to either side of a forecast.
         congested_share: How often the rows were congested: the guess that needs no forecast.
     """
 
-    curve: IsotonicRegressionModel | None = None
+    corners: Sequence[float] = ()
+    chances: Sequence[float] = ()
     half_width: float = 1.0
     congested_share: float = 0.0
 
+    @classmethod
+    def from_table(cls, stored: DataFrame) -> Self:
+        """Read what :meth:`as_table` gave, to apply it to later forecasts of the same model."""
+        return cls(**stored.first().asDict())
+
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """The calibration as one row."""
+        return small_frame(spark, [asdict(self)], _STORED)
+
     def apply(self, forecasts: DataFrame) -> DataFrame:
-        """Add ``congestion_prob``, ``util_low`` and ``util_high``; no rows without a curve."""
-        if self.curve is None:
-            rated = forecasts.limit(0).withColumn("congestion_prob", F.lit(None).cast("double"))
-        else:
-            rated = self.curve.transform(forecasts)
-        util = F.col("predicted_util")
+        """Add ``congestion_prob``, ``util_low`` and ``util_high`` to rows with a forecast.
+
+        The chance is looked up in a table of every rounded ``predicted_util`` from 0 to 1. Without
+        corners nothing can be said, and there are no rows.
+        """
+        steps, util = 10**FORECAST_DECIMALS, F.col("predicted_util")
+        every = np.arange(steps + 1) / steps
+        chances = np.interp(every, self.corners, self.chances) if self.corners else ()
+        rows = ({"_step": step, "congestion_prob": chance} for step, chance in enumerate(chances))
+        curve = small_frame(forecasts.sparkSession, rows, "_step long, congestion_prob double")
+        stepped = forecasts.withColumn("_step", F.rint(clip(util, 0, 1) * steps).cast("bigint"))
         low, high = (clip(util + sign * self.half_width, 0, 1) for sign in (-1, 1))
+        rated = stepped.join(F.broadcast(curve), "_step").drop("_step")
         return rated.withColumns({"util_low": low, "util_high": high})
 
-    def points(self, spark: SparkSession) -> DataFrame:
-        """The corners of the curve and the half width, for use outside Spark."""
-        corners = zip(self.curve.boundaries, self.curve.predictions) if self.curve else ()
-        rows = (
-            {"predicted_util": util, "congestion_prob": chance, "half_width": self.half_width}
-            for util, chance in corners
-        )
-        schema = "predicted_util double, congestion_prob double, half_width double"
-        return report_order(small_frame(spark, rows, schema), "predicted_util")
-
-    def scores(self, tested: DataFrame, surge_above: float) -> DataFrame:
-        """One row that says how the results of :meth:`apply` did on unseen rows.
+    def scores(self, tested: DataFrame, surge_above: float, by: Sequence[str] = ()) -> DataFrame:
+        """How the results of :meth:`apply` did on unseen rows, overall or per group.
 
         ``brier`` is the mean squared error of the probability. It should be below
         ``brier_constant``, which always guesses the congested share, and below ``brier_flag``,
-        which takes a forecast above ``surge_above`` for certain congestion. ``coverage`` is the
-        share of intervals that held.
+        which takes a forecast above ``surge_above`` for certain congestion. ``precision`` and
+        ``recall`` judge the surges that the probability would recommend, and likewise those of the
+        flag. ``coverage`` is the share of intervals that held; it is promised only overall.
         """
-        guesses = {
-            "brier": F.col("congestion_prob"),
-            "brier_constant": F.lit(self.congested_share),
-            "brier_flag": (F.col("predicted_util") > surge_above).cast("double"),
+        chance, outcome = F.col("congestion_prob"), F.col("is_congested")
+        guesses = {"": chance, "_flag": (F.col("predicted_util") > surge_above).cast("double")}
+        figures = {"test_rows": F.count("*")}
+        for suffix, guess in guesses.items():
+            hits = F.count_if((guess > SURGE_SHARE) & (outcome == 1))
+            figures[f"brier{suffix}"] = F.avg((guess - outcome) ** 2)
+            figures[f"precision{suffix}"] = F.try_divide(hits, F.count_if(guess > SURGE_SHARE))
+            figures[f"recall{suffix}"] = F.try_divide(hits, F.sum(outcome))
+        low, high = F.col("util_low"), F.col("util_high")
+        figures |= {
+            "brier_constant": F.avg((self.congested_share - outcome) ** 2),
+            "coverage": F.avg(F.col("charger_util_rate").between(low, high).cast("int")),
+            "mean_width": F.avg(high - low),
         }
-        low, high, outcome = F.col("util_low"), F.col("util_high"), F.col("is_congested")
-        figures = named(
-            test_rows=F.count("*"),
-            **{name: F.avg((guess - outcome) ** 2) for name, guess in guesses.items()},
-            coverage=F.avg(F.col("charger_util_rate").between(low, high).cast("int")),
-            mean_width=F.avg(high - low),
-        )
-        return tested.agg(*figures)
+        return tested.groupBy(*by).agg(*named(**figures))
 
 
 def calibrate(rows: DataFrame, coverage: float = COVERAGE) -> Calibration:
@@ -98,11 +114,12 @@ def calibrate(rows: DataFrame, coverage: float = COVERAGE) -> Calibration:
         return Calibration()
 
     learner = IsotonicRegression(featuresCol="predicted_util", labelCol="share", weightCol="rows")
-    curve = learner.fit(points.coalesce(1)).setPredictionCol("congestion_prob")
+    curve = learner.fit(points.coalesce(1))
     errors = rows.select(F.abs(F.col("charger_util_rate") - F.col("predicted_util")).alias("error"))
     rank = ceil(Fraction(str(coverage)) * (size + 1))
     half_width = order_statistic(frequencies(errors, "error"), rank) if rank <= size else 1.0
-    return Calibration(curve, half_width, congested / size)
+    corners, chances = curve.boundaries.tolist(), curve.predictions.tolist()
+    return Calibration(corners, chances, half_width, congested / size)
 
 
 def reliability(tested: DataFrame, bins: int = 10) -> DataFrame:

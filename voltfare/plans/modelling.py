@@ -315,8 +315,8 @@ def calibrate_congestion_forecast(
 
     The last three days are the ``test`` split and the three before them the ``calibration`` split.
     The forecast knows only the days before both. There are no rows unless history and calibration
-    days have some. Replaces ``congestion_forecast``, its ``..._scores`` and ``..._reliability`` on
-    the test days, and ``congestion_calibration``, the curve.
+    days have some. Replaces ``congestion_forecast`` and ``congestion_calibration``, and reports on
+    the test days in ``congestion_forecast_scores``, ``..._districts`` and ``..._reliability``.
     """
     out, panel = Folder(spark, out_dir), Network(spark, data_dir, assume).utilization()
     rows = _with_test_period(panel, CALIBRATION_DAYS + TEST_DAYS)
@@ -335,12 +335,13 @@ def calibrate_congestion_forecast(
     fitted = calibration.calibrate(forecasts.where("split = 'calibration'"), coverage)
     stored = out.write("congestion_forecast", fitted.apply(forecasts))
     tested = stored.where("split = 'test'")
-    run_together(
-        spark,
-        partial(out.write, "congestion_forecast_scores", fitted.scores(tested, assume.surge_above)),
-        partial(out.write, "congestion_forecast_reliability", calibration.reliability(tested)),
-        partial(out.write, "congestion_calibration", fitted.points(spark)),
-    )
+    reports = {
+        "congestion_forecast_scores": fitted.scores(tested, assume.surge_above),
+        "congestion_forecast_districts": fitted.scores(tested, assume.surge_above, ["grid_id"]),
+        "congestion_forecast_reliability": calibration.reliability(tested),
+        "congestion_calibration": fitted.as_table(spark),
+    }
+    run_together(spark, *(partial(out.write, *report) for report in reports.items()))
     return stored.drop("is_congested")
 
 
