@@ -19,8 +19,8 @@ SLOT = timedelta(minutes=5)
 def test_a_spell_lives_through_late_readings_and_closes_in_silence(spark, tmp_path, out_dir):
     data_dir = write_tables(
         tmp_path,
-        matrix_headers=[{"grid_id": n, "sheet_id": n, "cell_no": 1} for n in (1, 2)],
-        districts=[{"grid_id": n, "charger_count": 10} for n in (1, 2)],
+        matrix_headers=[{"grid_id": 2**60 + n, "sheet_id": n, "cell_no": 1} for n in (1, 2)],
+        districts=[{"grid_id": 2**60 + n, "charger_count": 10} for n in (1, 2)],
         time_slots=[slot(number) for number in range(1, 600)],
     )
     network, out = Network(spark, data_dir), Folder(spark, out_dir)
@@ -42,7 +42,7 @@ def test_a_spell_lives_through_late_readings_and_closes_in_silence(spark, tmp_pa
     deliver(2, (1, 1, 9.0), (1, 2, 9.0), (1, 4, 10.0), (1, 5, 8.0), (1, 12, 9.0), (1, 9999, 9.0))
     assert (spells("congestion_alerts"), spells("closed_spells")) == ([(1, 2), (4, 1), (12, 1)], [])
 
-    deliver(20, (1, 3, 10.0))
+    deliver(20, (1, 3, 10.0), (1, 3, 10.0), (1, 1, 9.0), (1, 2, 9.0))
     assert (spells("congestion_alerts"), spells("closed_spells")) == ([(1, 4), (12, 1)], [])
 
     # Only the other district reports. The second spell ended exactly 24 hours ago, and stays open.
@@ -54,7 +54,7 @@ def test_a_spell_lives_through_late_readings_and_closes_in_silence(spark, tmp_pa
     assert (spells("congestion_alerts"), spells("closed_spells")) == ([(12, 2)], [(1, 4)])
 
     (closed,) = run_sql("FROM closed_spells", out_dir).to_pylist()
-    assert closed["mean_util"] == pytest.approx(0.95)
+    assert (closed["grid_id"], closed["mean_util"]) == (2**60 + 1, pytest.approx(0.95))
     assert closed["alerted_at"] == START + timedelta(hours=2)
     refused = run_sql("SELECT timestamp_idx, reason, cells FROM refused_readings", out_dir)
     assert sorted(tuple(row.values()) for row in refused.to_pylist()) == [

@@ -55,14 +55,21 @@ _CLOCK = schemas.struct(clock=schemas.LONG)
 
 
 def join_stretches(parts: Sequence[Mapping[str, Sequence]]) -> dict[str, np.ndarray]:
-    """The spells that stretches make when each is joined to the one that ends where it starts."""
+    """The spells that stretches make when each is joined to the one that ends where it starts.
+
+    A reading of a slot that is already covered is a repeat, and is ignored.
+    """
     starts, slots, util_sums, alerted = (np.concatenate([p[n] for p in parts]) for n in _STRETCH)
-    order = np.lexsort((starts, starts % SLOT_MICROS))
-    starts, slots = starts[order], slots[order]
-    firsts = np.flatnonzero(np.append(True, starts[1:] != (starts + slots * SLOT_MICROS)[:-1]))
+
+    # Places count slots. Times that are not whole slots apart get places far from each other.
+    places = starts // SLOT_MICROS + (starts % SLOT_MICROS << 32)
+    order = np.lexsort((alerted, -slots, places))
+    reached = np.maximum.accumulate((places + slots)[order])
+    apart = np.append(1, places[order][1:] - reached[:-1])
+    order, firsts = order[apart >= 0], np.flatnonzero(apart[apart >= 0])
     return {
-        "start": starts[firsts],
-        "slots": np.add.reduceat(slots, firsts),
+        "start": starts[order][firsts],
+        "slots": np.add.reduceat(slots[order], firsts),
         "util_sum": np.add.reduceat(util_sums[order], firsts),
         "alerted": np.minimum.reduceat(alerted[order], firsts),
     }
