@@ -71,6 +71,7 @@ def test_ties_late_entries_and_changes_within_an_hour_are_replayed(spark, scatte
     ]
     for row in expected:
         row["revenue"] = row["tariff_kwh"] * 9 * 2 if row["grid_id"] == 1 else None
+        row["volume"] = 2.0 if row["grid_id"] == 1 else None
     assert_same_rows(result, pa.Table.from_pylist(expected))
 
 

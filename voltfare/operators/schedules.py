@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltfare.config import DEFAULTS, Assumptions
+from voltfare.functions.columns import named
+from voltfare.functions.numeric import percent_gain, total
 from voltfare.operators.matrices import own_cells
 from voltfare.operators.ordering import number_rows
+from voltfare.operators.tariffs import responsive_tariff
 from voltfare.operators.validity import WEEK, close_intervals, join_in_force
 from voltfare.operators.versions import PLAN_KEY
 from voltfare.runtime import materialize
@@ -68,9 +71,30 @@ def replay(
         "valid_from",
         F.when(F.isnotnull("valid_from"), F.col("valid_to")).alias("valid_to"),
         (F.col("tariff_kwh") * assume.session_kwh * F.col("volume")).alias("revenue"),
+        "volume",
     )
 
 
+def daily_scorecard(replayed: DataFrame, assume: Assumptions = DEFAULTS) -> DataFrame:
+    """Per plan and date of a :func:`replay`: how far it was in force, and what it gained.
+
+    ``planned_share`` is the share of district slots that one of its entries priced. Gains are in
+    percent of the flat tariff's revenue, with the volume held fixed and with it reacting to price.
+    """
+    energy = assume.session_kwh * F.col("volume")
+    flat, fixed = total(assume.base_tariff * energy), total("revenue")
+    responsive = total(responsive_tariff(F.col("tariff_kwh"), assume) * energy)
+    figures = named(
+        slots=F.count("*"),
+        planned_share=F.count("valid_from") / F.count("*"),
+        mean_tariff=F.avg("tariff_kwh"),
+        flat_revenue=flat,
+        fixed_gain_pct=percent_gain(fixed, flat),
+        responsive_gain_pct=percent_gain(responsive, flat),
+    )
+    return replayed.groupBy("plan_name", F.to_date("timestamp").alias("date")).agg(*figures)
+
+
 def _for_each_plan(rows: DataFrame, entries: DataFrame) -> DataFrame:
     """Repeat the rows for each ``plan_name``, without collecting or broadcasting the names."""
     plans = materialize(entries.select("plan_name").distinct())

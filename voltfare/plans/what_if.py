@@ -87,6 +87,13 @@ def update_q(
     return cells.withColumn("q", rounded("q"))
 
 
+def _replayed(network: Network, notice_days: float) -> DataFrame:
+    entries = versions.valid_plan_entries(network.table("tariff_plans"))
+    headers, notice = network.table("matrix_headers"), timedelta(days=notice_days)
+    intervals = schedules.schedule(entries, headers, notice, network.assume.base_tariff)
+    return schedules.replay(intervals, network.timed_sheets("volume"), headers, network.assume)
+
+
 def replay_tariff_plans(
     spark: SparkSession,
     data_dir: str,
@@ -98,8 +105,15 @@ def replay_tariff_plans(
     An entry applies from ``notice_days`` after it was submitted until the next one does. Where a
     plan has none in force, the flat tariff applies.
     """
-    network = Network(spark, data_dir, assume)
-    entries = versions.valid_plan_entries(network.table("tariff_plans"))
-    headers, notice = network.table("matrix_headers"), timedelta(days=notice_days)
-    intervals = schedules.schedule(entries, headers, notice, assume.base_tariff)
-    return schedules.replay(intervals, network.timed_sheets("volume"), headers, assume)
+    return _replayed(Network(spark, data_dir, assume), notice_days).drop("volume")
+
+
+def replayed_plan_scorecard(
+    spark: SparkSession,
+    data_dir: str,
+    notice_days: float = NOTICE_DAYS,
+    assume: Assumptions = DEFAULTS,
+) -> DataFrame:
+    """Show day by day how much of the network each plan priced, and what that gained or lost."""
+    replayed = _replayed(Network(spark, data_dir, assume), notice_days)
+    return schedules.daily_scorecard(replayed, assume)

@@ -64,3 +64,15 @@ FROM slots s ASOF LEFT JOIN intervals i
     ON s.plan_name = i.plan_name AND s.grid_id = i.grid_id AND s.hour = i.hour
     AND timestamp >= valid_from
 """
+
+REPLAYED_PLAN_SCORECARD = f"""
+SELECT plan_name, timestamp::DATE AS date, count(*) AS slots,
+    count(valid_from) / slots AS planned_share, avg(tariff_kwh) AS mean_tariff,
+    coalesce(sum(15 * 9 * volume), 0) AS flat_revenue,
+    if(flat_revenue > 0, 100 * (sum(revenue) / flat_revenue - 1), 0) AS fixed_gain_pct,
+    if(flat_revenue > 0,
+        100 * (sum(revenue * (1 - 0.3 * (tariff_kwh - 15) / 15)) / flat_revenue - 1), 0)
+        AS responsive_gain_pct
+FROM ({REPLAY_TARIFF_PLANS}) JOIN ({ALIGN_PANEL}) USING (grid_id, timestamp_idx, timestamp)
+GROUP BY plan_name, date
+"""
