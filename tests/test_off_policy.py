@@ -10,7 +10,7 @@ from voltfare.config import ALLOWED_TARIFFS, Bandit
 from voltfare.functions.draws import poisson_count, uniform
 from voltfare.operators import learning, off_policy, tariffs
 from voltfare.operators.policy import PRIORS
-from voltfare.plans import backtests, pricing_sql
+from voltfare.plans import backtests, pricing, pricing_sql
 from voltfare.runtime import small_frame
 
 WEIGHTED = (
@@ -69,6 +69,24 @@ def test_the_bounds_are_percentiles_over_whole_districts(spark, scattered):
     assert found["effective_decisions"] == pytest.approx(effective)
 
 
+def test_a_policy_that_is_better_everywhere_wins_though_the_intervals_overlap(spark):
+    rewards = np.random.default_rng(3).uniform(-0.9, 0.9, 20)
+    lifts = {"better": 0.01, "worse": 0.0}
+    rows = [(p, n, 1.0, rewards[n] + lifts[p], 1.0, 15.0) for p in lifts for n in range(20)]
+    better, worse = rows_of(off_policy.estimate(weighted_rows(spark, rows)), "policy")
+    assert better["reward_low"] < worse["reward_estimate"]
+    assert (better["reward_wins"], worse["reward_wins"]) == (1, 0)
+
+
+def test_every_episode_gain_lies_within_its_error_bars(spark, odd_dir):
+    rows = rows_of(pricing.episode_gain_intervals(spark, odd_dir), "episode")
+    plain = f"FROM ({pricing_sql.TARIFF_SUMMARY}) ORDER BY episode"
+    for row, summary in zip(rows, run_sql(plain, odd_dir).to_pylist(), strict=True):
+        assert row["decisions"] == summary["decisions"]
+        assert row["gain_estimate"] == pytest.approx(summary["overall_gain_pct"])
+        assert row["gain_low"] < row["gain_estimate"] < row["gain_high"]
+
+
 def test_a_figure_without_weight_is_unknown(spark):
     rows = [("never", 1, 0.0, 1.0, 5.0, 12.0), ("unsold", 1, 2.0, 0.5, 3.0, 12.0)]
     rows += [("unsold", 2, 2.0, 0.5, -3.0, 12.0)]

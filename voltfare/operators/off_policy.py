@@ -13,12 +13,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltfare.config import DEFAULTS, Assumptions
 from voltfare.functions.columns import named
 from voltfare.functions.draws import poisson_count, uniform
+from voltfare.functions.numeric import flag
 from voltfare.operators.policy import allowed_tariffs
 from voltfare.runtime import materialize
 
@@ -80,9 +81,11 @@ def estimate(
     """Per policy, the :data:`ESTIMATES` of mean reward and of revenue gain in percent.
 
     A figure and its bounds are null unless its weights have a positive sum; replicates in which
-    they have none are ignored. All policies see the same resampled networks. ``matches`` counts the
-    decisions that agree with the policy, and ``effective_decisions`` says how many unweighted ones
-    they are worth. If that is small, so is the trust that the interval deserves.
+    they have none are ignored. ``matches`` counts the decisions that agree with the policy, and
+    ``effective_decisions`` says how many unweighted ones they are worth. If that is small, so is
+    the trust that the interval deserves. All policies see the same resampled networks, and
+    ``reward_wins`` and ``gain_wins`` are the shares of those in which no other does better. That
+    can tell two policies apart even if their intervals overlap.
     """
     weight, volume = F.col("weight"), F.col("weight") * F.col("total_volume")
     terms = {
@@ -102,14 +105,20 @@ def estimate(
         **_figures(F.lit(1), assume),
     )
     tail = (1 - bootstrap.confidence) / 2
-    bounds, reported = {}, {}
+    replicates, bounds, reported = _replicates(districts, by, bootstrap, assume), {}, {}
     for figure in ("reward", "gain"):
+        wins, best = f"{figure}_wins", F.max(figure).over(Window.partitionBy("replicate"))
+        replicates = replicates.withColumn(wins, flag(F.col(figure) == best))
+        own = {
+            f"{figure}_low": F.percentile(figure, tail),
+            f"{figure}_high": F.percentile(figure, 1 - tail),
+            wins: F.avg(wins),
+        }
+        bounds |= own
         reported[f"{figure}_estimate"] = F.col(figure)
-        for name, share in ((f"{figure}_low", tail), (f"{figure}_high", 1 - tail)):
-            bounds[name] = F.percentile(figure, share)
-            reported[name] = F.when(F.isnotnull(figure), F.col(name))
+        reported |= {name: F.when(F.isnotnull(figure), F.col(name)) for name in own}
 
-    intervals = _replicates(districts, by, bootstrap, assume).groupBy(*by).agg(*named(**bounds))
+    intervals = replicates.groupBy(*by).agg(*named(**bounds))
     joined = districts.groupBy(*by).agg(*observed).join(intervals, list(by))
     return joined.select(*by, "decisions", "matches", "effective_decisions", *named(**reported))
 

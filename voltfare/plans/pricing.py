@@ -2,7 +2,7 @@
 
 They take the utilization that was observed as if it had been predicted. That shows what the
 tariffs themselves achieve, apart from any error of the demand model and from any learning.
-The two stage jobs can instead take a predicted signal and a learned policy from stored results.
+Jobs with a ``signal_dir`` or ``policy_dir`` can instead take a stored signal or a learned policy.
 """
 
 from functools import partial
@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltfare.config import DEFAULTS, EXPLORING, Assumptions, Bandit
-from voltfare.operators import audit_log, billing, demand, evaluation, price_cap, tariffs
+from voltfare.operators import (
+    audit_log,
+    billing,
+    demand,
+    evaluation,
+    off_policy,
+    price_cap,
+    tariffs,
+)
 from voltfare.operators.demand import DECISION_KEY
 from voltfare.plans.network import Network
 from voltfare.plans.pricing_run import STORED_METRICS, append_to_log
@@ -116,13 +124,15 @@ def optimize_capped_tariffs(
     out_dir: str | None = None,
     cap: float = DEFAULTS.base_tariff,
     assume: Assumptions = DEFAULTS,
+    signal_dir: str | None = None,
 ) -> DataFrame:
     """Choose each episode's tariffs together, to earn the most with their mean within ``cap``.
 
     Replaces ``capped_tariffs`` and ``capped_episodes``, unless no allowed choice meets the cap.
     Each returned row also has its episode's mean tariff, revenue, and a bound that no choice beats.
     """
-    classified = tariffs.classify(Network(spark, data_dir, assume).hindsight_signal(), assume)
+    hours = stage_inputs(Network(spark, data_dir, assume), signal_dir).hours
+    classified = tariffs.classify(demand.signal(hours), assume)
     decisions = classified.select(*DECISION_KEY, "util_bin", "total_volume")
     out, capped = Folder(spark, out_dir), price_cap.optimize(decisions, cap, assume)
     chosen, episodes = run_together(
@@ -189,6 +199,26 @@ def evaluate_episodes(
     return stored.select(*schemas.METRICS.names)
 
 
+def episode_gain_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    bootstrap: off_policy.Bootstrap = off_policy.Bootstrap(),
+    assume: Assumptions = DEFAULTS,
+    signal_dir: str | None = None,
+    policy_dir: str | None = None,
+) -> DataFrame:
+    """Put error bars on each episode's revenue gain and mean reward, by resampling districts.
+
+    The gain is that of ``evaluate_episodes``, unrounded. Its interval shows how much of it rests on
+    which districts happen to be in the network.
+    """
+    hours, policy, _ = stage_inputs(Network(spark, data_dir, assume), signal_dir, policy_dir)
+    decisions = tariffs.recommend(demand.signal(hours), policy, assume=assume)
+    observed = tariffs.add_outcome(decisions, assume).withColumn("weight", F.lit(1.0))
+    estimates = off_policy.estimate(observed, ["episode"], bootstrap, assume)
+    return estimates.select("episode", "decisions", *off_policy.ESTIMATES)
+
+
 def decision_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, assume: Assumptions = DEFAULTS
 ) -> DataFrame:

@@ -113,10 +113,12 @@ LEFT JOIN (SELECT hour, avg(revenue_per_session) AS revenue FROM ({PREPARE_SESSI
     USING (hour)
 """
 
+PRIOR_TARIFF = """
+CASE util_bin WHEN 'medium' THEN 15e0 WHEN 'high' THEN 18 WHEN 'very_high' THEN 24 ELSE 12 END"""
+
 TARIFF_DECISIONS = f"""
 SELECT episode, grid_id, hour, predicted_util, util_bin, pricing_action,
-    CASE util_bin WHEN 'medium' THEN 15e0 WHEN 'high' THEN 18 WHEN 'very_high' THEN 24 ELSE 12 END
-        AS bandit_tariff_kwh,
+    {PRIOR_TARIFF} AS bandit_tariff_kwh,
     {_DEFAULT_RULE} AS rule_tariff_kwh, 15e0 AS base_tariff_kwh,
     134.14e0 AS predicted_revenue_this_hour, total_volume, is_cbd, total_chargers,
     {half_even("congestion_prob", 4)} AS congestion_prob,
@@ -220,6 +222,32 @@ FROM (
     GROUP BY episode, policy)
 """
 
+# The most that an episode could earn under the cap if a tariff could be raised by part of a step.
+RELAXED_CAPPED_REVENUE = f"""
+WITH options AS (
+    SELECT episode, grid_id, hour, total_volume,
+        unnest(CASE WHEN util_bin LIKE '%low' THEN [8, 10, 12, 15]
+            WHEN util_bin LIKE '%high' THEN [15, 18, 21, 24]
+            ELSE [8, 10, 12, 15, 18, 21, 24] END) AS t
+    FROM ({TARIFF_DECISIONS})),
+steps AS (
+    SELECT episode, t, t * 9 * total_volume * (1 - 0.3 * (t - 15) / 15) AS revenue,
+        t - lag(t) OVER menu AS units, revenue - lag(revenue) OVER menu AS gain
+    FROM options WINDOW menu AS (PARTITION BY episode, grid_id, hour ORDER BY t)),
+lowest AS (
+    SELECT episode, sum(revenue) AS base, sum(15 - t) AS room
+    FROM steps WHERE units IS NULL GROUP BY episode),
+raises AS (
+    SELECT episode, gain, units,
+        sum(units) OVER (PARTITION BY episode ORDER BY gain / units DESC ROWS UNBOUNDED PRECEDING)
+            - units AS spent
+    FROM steps WHERE gain > 0)
+SELECT episode,
+    base + coalesce(sum(gain * least(1, (room - spent) / units)) FILTER (spent < room), 0)
+        AS revenue_bound
+FROM lowest LEFT JOIN raises USING (episode) GROUP BY episode, base
+"""
+
 BILL_SESSIONS = f"""
 WITH hourly AS (
     SELECT hour, sum(bandit_tariff_kwh * total_volume) / sum(total_volume) AS tariff
