@@ -11,6 +11,7 @@ from voltfare.plans import (
     exchange_sql,
     incremental_sql,
     modelling_sql,
+    outages_sql,
     preprocess_sql,
     pricing_sql,
     profiling_sql,
@@ -21,6 +22,7 @@ from voltfare.streaming import streams_sql
 
 SQL_MODULES = (
     preprocess_sql,
+    outages_sql,
     exchange_sql,
     profiling_sql,
     reports_sql,

@@ -16,8 +16,9 @@ from tests.support import (
     rows_of,
     write_tables,
 )
+from voltfare.config import GREEDY, Assumptions
 from voltfare.operators import gaps
-from voltfare.plans import preprocess
+from voltfare.plans import outages, pricing
 from voltfare.plans.network import Network
 from voltfare.runtime import materialize
 from voltfare.sources.schemas import MEASURES
@@ -109,16 +110,35 @@ def test_one_long_outage_is_bridged_by_many_tasks_without_shuffling_the_panel(
     assert rows.where("abs(volume - timestamp_idx) < 1e-6").count() == 20_001
 
 
-def test_an_outage_no_longer_triggers_a_discount(spark, tmp_path, out_dir):
-    readings = matrix({1: [9.0], 2: [None], 4: [12.0], 5: [-1.0]})
-    data_dir = write_tables(
-        tmp_path,
+def one_district(folder, occupancy, slots):
+    readings = matrix({number: [value] for number, value in occupancy.items()})
+    return write_tables(
+        folder,
         **{f"{measure}_matrix": readings for measure in MEASURES},
         matrix_headers=HEADERS[:1],
-        time_slots=[slot(number) for number in range(1, 6)],
+        time_slots=[slot(number) for number in range(1, slots + 1)],
         districts=[{"grid_id": 1, "charger_count": 10}],
     )
-    for _ in range(2):
-        rows = rows_of(preprocess.fill_panel_gaps(spark, data_dir, out_dir), "timestamp_idx")
-        assert [row["charger_util_rate"] for row in rows] == [0.9, 1, 1, 1, None]
-        assert [row["pricing_zone"] for row in rows] == ["surge"] * 4 + ["unknown"]
+
+
+@pytest.mark.parametrize(("longest", "bridged"), [(None, 1), (0.25, 1), (0.2, None)])
+def test_a_gap_is_bridged_or_else_unknown(spark, tmp_path, out_dir, longest, bridged):
+    data_dir = one_district(tmp_path, {1: 9.0, 2: None, 4: 12.0, 5: -1.0}, slots=5)
+    rows = rows_of(outages.fill_panel_gaps(spark, data_dir, out_dir, longest), "timestamp_idx")
+    expected = [0.9, bridged, bridged, 1, None]
+    assert [row["charger_util_rate"] for row in rows] == expected
+    assert [row["pricing_zone"] for row in rows] == ["surge" if x else "unknown" for x in expected]
+
+
+def test_an_outage_no_longer_triggers_a_discount_in_later_stages(spark, tmp_path, out_dir):
+    occupancy = dict(enumerate([9.0] * 12 + [None] * 12 + [9.0] * 12 + [None] * 12, start=1))
+    data_dir, assume = one_district(tmp_path, occupancy, slots=48), Assumptions(episodes=1)
+    hours = rows_of(outages.reprice_filled_gaps(spark, data_dir, out_dir, assume=assume), "hour")
+    assert [(h["filled_share"], h["plain_pricing_action"], h["pricing_action"]) for h in hours] == [
+        (0, "surge", "surge"),
+        (None, "discount", None),
+        (0, "surge", "surge"),
+        (1, "discount", "surge"),
+    ]
+    priced = pricing.recommend_tariffs(spark, data_dir, out_dir, GREEDY, assume, signal_dir=out_dir)
+    assert [row["bandit_tariff_kwh"] for row in rows_of(priced)] == [24] * 3

@@ -16,6 +16,7 @@ from voltfare.plans import (
     exchange,
     incremental,
     modelling,
+    outages,
     preprocess,
     pricing,
     pricing_loop,
@@ -36,6 +37,7 @@ Job = Callable[..., DataFrame]
 JOB_MODULES = (
     conversion,
     preprocess,
+    outages,
     exchange,
     profiling,
     reports,

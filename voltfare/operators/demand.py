@@ -36,11 +36,13 @@ def district_hours(
     keys: Sequence[str] = DECISION_KEY,
     assume: Assumptions = DEFAULTS,
     slots: Column | int = 1,
+    **further: Column,
 ) -> DataFrame:
     """All that pricing needs from the panel, in one pass: see :func:`signal`, :func:`mean_queue`.
 
     Rows with a null ``predicted_util`` count toward the queue but not toward the signal.
-    Rows that stand for several ``slots`` of the panel weigh as much as those.
+    Rows that stand for several ``slots`` of the panel weigh as much as those. Any ``further``
+    aggregates are computed in the same pass.
     """
     util, slots = F.col("predicted_util"), F.lit(slots)
 
@@ -58,6 +60,7 @@ def district_hours(
         total_chargers=F.max("charger_count"),
         slots=F.sum(slots),
         queue_total=F.sum(F.col("queue_length_proxy") * slots),
+        **further,
     )
     return panel.groupBy(*keys).agg(*figures)
 

@@ -7,6 +7,7 @@ matrices are shuffled once, while they are still wide, and the long panel is not
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ def fill_gaps(
     wide: Mapping[str, DataFrame],
     headers: DataFrame,
     time_slots: DataFrame,
+    longest_gap: timedelta | None = None,
     block_slots: int = SLOTS_TOGETHER,
 ) -> DataFrame:
     """One row for every district and every slot that has a time, with no reading left out.
@@ -42,6 +44,7 @@ def fill_gaps(
         wide: The matrix of each measure; none decides which rows exist.
         headers: The districts of each sheet. Their further columns are passed on.
         time_slots: The calendar.
+        longest_gap: Nothing is interpolated between readings that are further apart than this.
         block_slots: Consecutive slots that a task fills together. It changes no result.
     """
     timed = time_index(time_slots).dropna()
@@ -62,13 +65,12 @@ def fill_gaps(
         for name in wide
         for side, look in (("before", "lag"), ("after", "lead"))
     }
-    values = (F.coalesce(F.col(name).value, _estimate(name)).alias(name) for name in wide)
-    marks = (
-        flag(F.isnull(name) & F.isnotnull(_estimate(name))).alias(f"{name}_filled") for name in wide
-    )
+    guess = {name: _estimate(name, longest_gap) for name in wide}
+    values = (F.coalesce(F.col(name).value, guess[name]).alias(name) for name in wide)
+    marks = {f"{name}_filled": flag(F.isnull(name) & guess[name].isNotNull()) for name in wide}
     attributes = [name for name in headers.columns if name not in ("sheet_id", "cell_no")]
     return rows.withColumns(nearest).select(
-        *attributes, "timestamp_idx", "timestamp", *values, *marks
+        *attributes, "timestamp_idx", "timestamp", *values, *named(**marks)
     )
 
 
@@ -123,9 +125,13 @@ def _with_readings_beyond(
     return readings.groupBy(*header, "block").agg(*named(**ends)).withColumns(beyond)
 
 
-def _estimate(measure: str) -> Column:
+def _estimate(measure: str, longest_gap: timedelta | None) -> Column:
     before, after = F.col(f"{measure}_before"), F.col(f"{measure}_after")
     if measure in STEPWISE:
         return before.value
-    share = F.try_divide(F.col("time") - before.time, after.time - before.time)
-    return before.value + (after.value - before.value) * F.coalesce(share, F.lit(0.0))
+    span = after.time - before.time
+    share = F.coalesce(F.try_divide(F.col("time") - before.time, span), F.lit(0.0))
+    value = before.value + (after.value - before.value) * share
+    if longest_gap is None:
+        return value
+    return F.when(span <= longest_gap // timedelta.resolution, value)
