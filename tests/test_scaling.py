@@ -88,7 +88,6 @@ def test_the_rolling_volume_shuffles_no_long_rows(spark, odd_dir, scattered, mon
     rows, ordered = Network(spark, odd_dir).demand_panel(), Network(spark, odd_dir).panel_table()
     above_the_unpivot = re.match(r"(?s).*?Join", physical_plan(rows)).group()
     assert "Window" in above_the_unpivot and "Exchange" not in above_the_unpivot
-    assert "rangepartitioning" not in physical_plan(ordered)
     shown = ["grid_id", "timestamp_idx", "rolling_3h_volume"]
     assert_same_rows(rows.select(*shown), ordered.select(*shown))
 

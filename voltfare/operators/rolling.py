@@ -5,11 +5,10 @@ rows are numbered in time order and cut into blocks, and the last rows of a bloc
 at the start of the next as its run-up. Every block can then be averaged exactly by itself.
 
 Blocks are dealt to tasks while their rows are still wide, so the long panel is not shuffled. Only
-a table that must be in district order is, once, into ranges that are computed and not sampled.
+a table that must be in district order is, once.
 """
 
 from collections.abc import Collection
-from math import ceil
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,14 +16,11 @@ from pyspark.sql import functions as F
 
 from voltfare.functions.calendar import filing_day
 from voltfare.operators.matrices import own_cells, unpivot_sheets
-from voltfare.operators.ordering import number_rows, sum_before
-from voltfare.runtime import is_small, run_together, small_frame
+from voltfare.operators.ordering import sum_before
+from voltfare.runtime import is_small, small_frame
 
 BLOCK_ROWS = 1024
 
-# The fewest and the most panel rows in a range of districts. In between, each core gets one range.
-RANGE_ROWS = (5_000, 4_000_000)
-
 
 def _number_slots(sheets: DataFrame, slots: DataFrame) -> DataFrame:
     """Add ``slot_no``: a row's place in its sheet, from 0, by time with untimed slots last.
@@ -72,16 +68,16 @@ def unpivot_with_rolling_volume(
     numbered = _number_slots(sheets, slots)
     blocks = numbered.withColumn("block", F.explode(F.sequence(own_block, last_block_reached)))
 
-    def averaged(rows: DataFrame, *dealt_by: str) -> DataFrame:
-        block = Window.partitionBy(*dealt_by).orderBy("slot_no")
-        mean = F.avg("volume").over(block.rowsBetween(1 - window_rows, Window.currentRow))
-        own = rows.withColumn("rolling_3h_volume", mean).where(F.col("block") == own_block)
-        return own.drop("sheet_id", "cell_no", "block", "slot_no", "district_range")
-
-    if not in_order:
-        return averaged(_unpivot_blocks(blocks, headers), "sheet_id", "block", "grid_id")
-    rows = _unpivot_into_ranges(blocks, slots, headers, block_rows)
-    return averaged(rows, "district_range", "grid_id", "block")
+    if in_order:
+        # Ranges serve the window as well as hashes would, and leave the rows sorted for writing.
+        dealt_by = ["grid_id", "block"]
+        rows = unpivot_sheets(blocks, headers).repartitionByRange(*dealt_by)
+    else:
+        rows, dealt_by = _unpivot_blocks(blocks, headers), ["sheet_id", "block", "grid_id"]
+    block = Window.partitionBy(*dealt_by).orderBy("slot_no")
+    mean = F.avg("volume").over(block.rowsBetween(1 - window_rows, Window.currentRow))
+    own = rows.withColumn("rolling_3h_volume", mean).where(F.col("block") == own_block)
+    return own.drop("sheet_id", "cell_no", "block", "slot_no")
 
 
 def _unpivot_blocks(blocks: DataFrame, headers: DataFrame) -> DataFrame:
@@ -93,23 +89,6 @@ def _unpivot_blocks(blocks: DataFrame, headers: DataFrame) -> DataFrame:
     return own_cells(dealt.join(copies.hint("merge"), ["sheet_id", "block"]))
 
 
-def _unpivot_into_ranges(
-    blocks: DataFrame, slots: DataFrame, headers: DataFrame, block_rows: int
-) -> DataFrame:
-    """Long rows, partitioned by a ``district_range`` that rises with district and block."""
-    lengths = slots.groupBy("sheet_id").count().agg(F.coalesce(F.max("count"), F.lit(0)))
-    districts, (longest,) = run_together(slots.sparkSession, headers.count, lengths.first)
-    most, fewest = (ceil(districts * longest / rows) for rows in RANGE_ROWS)
-    ranges = max(min(most, slots.sparkSession.sparkContext.defaultParallelism), fewest, 1)
-
-    numbered = number_rows(headers, "district_no", ["grid_id"], largest_group=districts)
-    per_district = longest // block_rows + 2
-    place = f"((district_no - 1) * {per_district} + block)"
-    chosen = F.expr(f"int({place} * {ranges} DIV {max(districts, 1) * per_district})")
-    rows = unpivot_sheets(blocks, numbered).withColumn("district_range", chosen)
-    return rows.drop("district_no").repartitionById(ranges, "district_range")
-
-
 def daily_counts(slots: DataFrame) -> DataFrame:
     """The ``count`` of slots per sheet and ``date``, which is null for untimed slots."""
     return slots.groupBy("sheet_id", F.to_date("timestamp").alias("date")).count()
