@@ -4,10 +4,15 @@ The calendar is cut into blocks, and a task sees one block of one sheet at a tim
 reduces every district's block to its first and last known readings. These few rows tell each block
 what lies beyond its two ends, and they join the sheet as its header line for that block. So the
 matrices are shuffled once, while they are still wide, and the long panel is not shuffled at all.
+
+A straight line through a long gap misses the day's peak. Seasonal filling follows the district's
+usual day instead, and interpolates only how far the readings at both ends were from that.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +20,7 @@ from pyspark.sql import functions as F
 from voltfare.config import DEFAULTS, Assumptions
 from voltfare.functions.calendar import to_micros
 from voltfare.functions.columns import named
-from voltfare.functions.numeric import flag, is_finite, rounded, zone
+from voltfare.functions.numeric import clip, flag, is_finite, ratio_or_zero, rounded, zone
 from voltfare.operators.matrices import SLOTS_TOGETHER, own_cells, tag_measures, time_index
 from voltfare.operators.ordering import number_rows
 from voltfare.runtime import materialize
@@ -26,12 +31,30 @@ STEPWISE = ("price",)
 _SHEET_BLOCK = ["sheet_id", "block"]
 
 
+@dataclass(frozen=True)
+class Series:
+    """Which readings are each other's neighbours, and what they tell each other.
+
+    Attributes:
+        key: The header columns that tell series apart.
+        is_seasonal: Whether to work out each series' usual value for the time of day.
+        has_places: Whether a neighbour also tells its ``place`` in the calendar.
+        hidden: Where a reading is kept from its neighbours and from the usual day, as if lost.
+    """
+
+    key: Sequence[str] = ("grid_id",)
+    is_seasonal: bool = False
+    has_places: bool = False
+    hidden: Column | None = None
+
+
 def fill_gaps(
     wide: Mapping[str, DataFrame],
     headers: DataFrame,
     time_slots: DataFrame,
     longest_gap: timedelta | None = None,
     block_slots: int = SLOTS_TOGETHER,
+    seasonal: bool = False,
 ) -> DataFrame:
     """One row for every district and every slot that has a time, with no reading left out.
 
@@ -46,6 +69,28 @@ def fill_gaps(
         time_slots: The calendar.
         longest_gap: Nothing is interpolated between readings that are further apart than this.
         block_slots: Consecutive slots that a task fills together. It changes no result.
+        seasonal: Whether to fill :func:`along_the_day` rather than :func:`along_a_line`.
+    """
+    rows = nearest_readings(wide, headers, time_slots, Series(is_seasonal=seasonal), block_slots)
+    guess = {name: _estimate(name, longest_gap, seasonal) for name in wide}
+    values = (F.coalesce(name, guess[name]).alias(name) for name in wide)
+    marks = {f"{name}_filled": flag(F.isnull(name) & guess[name].isNotNull()) for name in wide}
+    attributes = [name for name in headers.columns if name not in ("sheet_id", "cell_no")]
+    return rows.select(*attributes, "timestamp_idx", "timestamp", *values, *named(**marks))
+
+
+def nearest_readings(
+    wide: Mapping[str, DataFrame],
+    headers: DataFrame,
+    time_slots: DataFrame,
+    series: Series = Series(),
+    block_slots: int = SLOTS_TOGETHER,
+) -> DataFrame:
+    """One row for every header and timed slot, with the nearest known readings on both sides.
+
+    Each measure is its known value or null. ``<measure>_before`` and ``<measure>_after`` hold a
+    neighbour's ``value`` and ``time`` (in microseconds), however far away it is, and are null if
+    there is none. ``place`` numbers the slots in time order, from 1 to ``last_place``.
     """
     timed = time_index(time_slots).dropna()
     count = timed.count()
@@ -55,31 +100,50 @@ def fill_gaps(
     blocks = F.expr(f"sequence(0L, {max(count - 1, 0) // block_slots}L)")
     block_headers = headers.withColumn("block", F.explode(blocks))
 
-    sheets = _complete_sheets(wide, block_headers, slots)
-    reaching = _with_readings_beyond(_readings(sheets, block_headers, wide), headers.columns, wide)
-    rows = _readings(sheets, reaching, wide)
+    sheets, days = _complete_sheets(wide, block_headers, slots), None
+    if series.is_seasonal:
+        days = _usual_days(_readings(sheets, block_headers, wide, series), wide, series)
+    first_pass = _readings(sheets, block_headers, wide, series, days)
+    reaching = _with_readings_beyond(first_pass, headers.columns, wide, series)
+    rows = _readings(sheets, reaching, wide, series, days)
 
-    district = "IGNORE NULLS OVER (PARTITION BY sheet_id, block, grid_id ORDER BY place)"
+    stretch = ", ".join([*_SHEET_BLOCK, *series.key])
+    own = f"IGNORE NULLS OVER (PARTITION BY {stretch} ORDER BY place)"
     nearest = {
-        f"{name}_{side}": F.coalesce(F.expr(f"{look}({name}) {district}"), f"{name}_{side}")
+        f"{name}_{side}": F.coalesce(F.expr(f"{look}({name}_told) {own}"), f"{name}_{side}")
         for name in wide
         for side, look in (("before", "lag"), ("after", "lead"))
     }
-    guess = {name: _estimate(name, longest_gap) for name in wide}
-    values = (F.coalesce(F.col(name).value, guess[name]).alias(name) for name in wide)
-    marks = {f"{name}_filled": flag(F.isnull(name) & guess[name].isNotNull()) for name in wide}
-    attributes = [name for name in headers.columns if name not in ("sheet_id", "cell_no")]
-    return rows.withColumns(nearest).select(
-        *attributes, "timestamp_idx", "timestamp", *values, *named(**marks)
-    )
+    return rows.withColumns({**nearest, "last_place": F.lit(count).cast("bigint")})
+
+
+def along_a_line(measure: str, field: str = "value") -> Column:
+    """A field of the two :func:`nearest_readings`, interpolated in time; null without both."""
+    before, after = F.col(f"{measure}_before"), F.col(f"{measure}_after")
+    share = ratio_or_zero(F.col("time") - before.time, after.time - before.time)
+    return before[field] + (after[field] - before[field]) * share
+
+
+def along_the_day(measure: str) -> Column:
+    """:func:`along_a_line`, bent as the usual day is between the same times; never negative.
+
+    At an hour of day of which nothing is known, the line stays straight.
+    """
+    bend = F.coalesce(F.col(f"{measure}_usual") - along_a_line(measure, "usual"), F.lit(0.0))
+    return clip(along_a_line(measure) + bend, 0, inf)
+
+
+def known_utilization(occupancy: Column) -> Column:
+    """The share of the chargers in use; null without a reading or without chargers."""
+    is_measured = F.isnotnull(occupancy) & (F.col("charger_count") > 0)
+    return F.when(is_measured, F.least(F.try_divide(occupancy, "charger_count"), F.lit(1.0)))
 
 
 def add_known_utilization(filled: DataFrame, assume: Assumptions = DEFAULTS) -> DataFrame:
     """Add utilization and its pricing zone, which is ``unknown``, not a discount, without data."""
-    is_measured = F.isnotnull("occupancy") & (F.col("charger_count") > 0)
-    util = F.when(is_measured, F.least(F.try_divide("occupancy", "charger_count"), F.lit(1.0)))
+    util = known_utilization(F.col("occupancy"))
     named_zone = zone(rounded(util), assume.discount_below, assume.surge_above)
-    priced = F.when(is_measured, named_zone).otherwise("unknown")
+    priced = F.when(F.isnotnull(util), named_zone).otherwise("unknown")
     return filled.withColumns({"charger_util_rate": util, "pricing_zone": priced})
 
 
@@ -97,41 +161,68 @@ def _complete_sheets(
     return rows.groupBy("sheet_id", *slots.columns).agg(*named(**cells))
 
 
-def _readings(sheets: DataFrame, block_headers: DataFrame, measures: Iterable[str]) -> DataFrame:
-    """Long rows in which each measure is its ``value`` and ``time`` if it is known, else null."""
+def _readings(
+    sheets: DataFrame,
+    block_headers: DataFrame,
+    measures: Iterable[str],
+    series: Series,
+    days: DataFrame | None = None,
+) -> DataFrame:
+    """Long rows with each measure if it is known, and ``<measure>_told`` to its neighbours."""
+    if days is not None:
+        block_headers = block_headers.join(days, list(series.key))
     rows = own_cells(sheets.join(block_headers.hint("merge"), _SHEET_BLOCK))
+    known = {name: F.when(is_finite(name) & (F.col(name) >= 0), F.col(name)) for name in measures}
+    usual = {f"{name}_usual": _usual(F.col(f"{name}_day")) for name in measures if days is not None}
+
+    def told(measure: str) -> Column:
+        fields = named(value=F.col(measure), time=F.col("time"))
+        fields += named(usual=F.col(f"{measure}_usual")) if usual else []
+        fields += ["place"] if series.has_places else []
+        is_shown = F.lit(True) if series.hidden is None else ~series.hidden
+        return F.when(F.isnotnull(measure) & is_shown, F.struct(*fields))
+
+    return rows.withColumns(known | usual).withColumns({f"{m}_told": told(m) for m in measures})
+
+
+def _usual_days(readings: DataFrame, measures: Iterable[str], series: Series) -> DataFrame:
+    """Per series, ``<measure>_day``: a map from the hour of day to the mean of its readings."""
+    means = (F.avg(f"{name}_told.value").alias(name) for name in measures)
+    hours = readings.groupBy(*series.key, F.hour("timestamp").alias("hour")).agg(*means)
+    days = {f"{m}_day": F.map_from_entries(F.collect_list(F.struct("hour", m))) for m in measures}
+    return materialize(hours.groupBy(*series.key).agg(*named(**days)))
 
-    def known(value: Column) -> Column:
-        return F.when(is_finite(value) & (value >= 0), F.struct(value.alias("value"), "time"))
 
-    return rows.withColumns({measure: known(F.col(measure)) for measure in measures})
+def _usual(day: Column) -> Column:
+    """An hour's mean holds at half past, and moves from there toward that of the nearer hour."""
+    hour, past_the_middle = F.hour("timestamp"), F.minute("timestamp") - 30
+    own = F.try_element_at(day, hour)
+    nearer = F.try_element_at(day, (hour + F.when(past_the_middle < 0, 23).otherwise(1)) % 24)
+    return own + F.coalesce(nearer - own, F.lit(0.0)) * F.abs(past_the_middle) / 60
 
 
 def _with_readings_beyond(
-    readings: DataFrame, header: Sequence[str], measures: Iterable[str]
+    readings: DataFrame, header: Sequence[str], measures: Iterable[str], series: Series
 ) -> DataFrame:
     """Per header and block, the last known reading before the block and the first one after it."""
     ends, beyond = {}, {}
     for measure in measures:
-        reading = F.col(measure)
-        place = F.when(reading.isNotNull(), F.col("place"))
-        last = named(value=F.max_by(reading.value, place), time=F.max(reading.time))
-        first = named(value=F.min_by(reading.value, place), time=F.min(reading.time))
-        for side, end, order in (("before", last, "ASC"), ("after", first, "DESC")):
+        told, fields = F.col(f"{measure}_told"), readings.schema[f"{measure}_told"].dataType.names
+        place = F.when(told.isNotNull(), F.col("place"))
+        for side, pick, order in (("before", F.max_by, "ASC"), ("after", F.min_by, "DESC")):
             name = f"{measure}_{side}"
-            passed = f"PARTITION BY grid_id ORDER BY block {order}"
+            passed = f"PARTITION BY {', '.join(series.key)} ORDER BY block {order}"
+            end = (pick(told[field], place).alias(field) for field in fields)
             ends[name] = F.when(F.count(place) > 0, F.struct(*end))
             beyond[name] = F.expr(f"lag({name}) IGNORE NULLS OVER ({passed})")
     return readings.groupBy(*header, "block").agg(*named(**ends)).withColumns(beyond)
 
 
-def _estimate(measure: str, longest_gap: timedelta | None) -> Column:
+def _estimate(measure: str, longest_gap: timedelta | None, seasonal: bool) -> Column:
     before, after = F.col(f"{measure}_before"), F.col(f"{measure}_after")
     if measure in STEPWISE:
         return before.value
-    span = after.time - before.time
-    share = F.coalesce(F.try_divide(F.col("time") - before.time, span), F.lit(0.0))
-    value = before.value + (after.value - before.value) * share
+    value = along_the_day(measure) if seasonal else along_a_line(measure)
     if longest_gap is None:
         return value
-    return F.when(span <= longest_gap // timedelta.resolution, value)
+    return F.when(after.time - before.time <= longest_gap // timedelta.resolution, value)

@@ -1,12 +1,13 @@
 """Jobs that bridge gaps in the readings, so that an outage is not priced as idle chargers."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltfare.config import DEFAULTS, Assumptions
-from voltfare.operators import demand, episodes, gaps, panel, tariffs
+from voltfare.operators import demand, episodes, gap_reports, gaps, panel, tariffs
 from voltfare.operators.demand import DECISION_KEY
 from voltfare.plans.network import Network
 from voltfare.plans.stage_inputs import PREDICTED_HOURS
@@ -17,27 +18,61 @@ _PRICED_BY = ("charger_count", "cbd", "dynamic_pricing")
 _COMPARED = ("predicted_util", "pricing_action", "bandit_tariff_kwh")
 
 
-def _filled(network: Network, longest_gap_hours: float | None, *measures: str) -> DataFrame:
-    headers = network.district_headers().select("grid_id", "sheet_id", "cell_no", *_PRICED_BY)
+def _headers(network: Network, *attributes: str) -> DataFrame:
+    return network.district_headers().select("grid_id", "sheet_id", "cell_no", *attributes)
+
+
+def _filled(
+    network: Network, longest_gap_hours: float | None, seasonal: bool, *measures: str
+) -> DataFrame:
+    wide, headers = network.matrices(measures), _headers(network, *_PRICED_BY)
     longest = None if longest_gap_hours is None else timedelta(hours=longest_gap_hours)
-    rows = gaps.fill_gaps(network.matrices(measures), headers, network.table("time_slots"), longest)
+    rows = gaps.fill_gaps(wide, headers, network.table("time_slots"), longest, seasonal=seasonal)
     return gaps.add_known_utilization(rows, network.assume)
 
 
+def list_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every stretch of time in which a district has no usable reading of a measure.
+
+    It tells those who run the meters what failed, when, for how long, and whether it still does.
+    """
+    network = Network(spark, data_dir)
+    headers, time_slots = network.table("matrix_headers"), network.table("time_slots")
+    return gap_reports.outages(network.matrices(), headers, time_slots)
+
+
+def backtest_gap_filling(
+    spark: SparkSession,
+    data_dir: str,
+    gap_slots: Sequence[int] = gap_reports.TRIAL_SLOTS,
+    assume: Assumptions = DEFAULTS,
+) -> DataFrame:
+    """Measure, on readings that are held out, how well each way of filling bridges a gap.
+
+    Read it to choose ``seasonal`` and ``longest_gap_hours`` for the jobs that fill gaps.
+    """
+    network = Network(spark, data_dir, assume)
+    occupancy, time_slots = network.table("occupancy_matrix"), network.table("time_slots")
+    headers = _headers(network, "charger_count")
+    return gap_reports.trial_errors(occupancy, headers, time_slots, gap_slots, assume)
+
+
 def fill_panel_gaps(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     longest_gap_hours: float | None = None,
     assume: Assumptions = DEFAULTS,
+    seasonal: bool = False,
 ) -> DataFrame:
     """Store every district and slot, with missing readings filled in from their neighbours in time.
 
     In the plain panel an outage looks like idle chargers and triggers a discount. Here it is
     bridged and flagged, unless it is longer than ``longest_gap_hours`` or has no end; then its zone
-    is ``unknown``. Replaces ``filled_panel``.
+    is ``unknown``. The bridge is straight or, if ``seasonal``, follows the district's usual day.
+    Replaces ``filled_panel``.
     """
-    rows = _filled(Network(spark, data_dir, assume), longest_gap_hours, *MEASURES)
+    rows = _filled(Network(spark, data_dir, assume), longest_gap_hours, seasonal, *MEASURES)
     return Folder(spark, out_dir).write("filled_panel", rows.drop(*_PRICED_BY))
 
 
@@ -47,6 +82,7 @@ def reprice_filled_gaps(
     out_dir: str | None = None,
     longest_gap_hours: float | None = None,
     assume: Assumptions = DEFAULTS,
+    seasonal: bool = False,
 ) -> DataFrame:
     """Price every district-hour from filled readings, beside the decision that the gaps led to.
 
@@ -56,7 +92,7 @@ def reprice_filled_gaps(
     filled signal if they are given ``out_dir`` as their ``signal_dir``.
     """
     network, util = Network(spark, data_dir, assume), F.col("charger_util_rate")
-    rows = panel.add_queue(_filled(network, longest_gap_hours, "occupancy", "volume"))
+    rows = panel.add_queue(_filled(network, longest_gap_hours, seasonal, "occupancy", "volume"))
     observed = rows.withColumns({"hour": F.hour("timestamp"), "predicted_util": util})
     hours = demand.district_hours(
         episodes.label_episodes(observed, network.episode_ends()),

@@ -58,3 +58,69 @@ SELECT episode, grid_id, hour, filled_share,
     plain.bandit_tariff_kwh AS plain_bandit_tariff_kwh
 FROM filled FULL JOIN plain USING (episode, grid_id, hour)
 """
+
+
+def _known(measure: str) -> str:
+    """Every district and timed slot, with its place in time order and the known reading ``v``."""
+    return f"""
+    SELECT grid_id, '{measure}' AS measure, timestamp_idx, timestamp,
+        row_number() OVER (PARTITION BY grid_id ORDER BY timestamp, timestamp_idx) AS place,
+        if(isfinite(cells[cell_no]) AND cells[cell_no] >= 0, cells[cell_no], NULL) AS v
+    FROM matrix_headers JOIN ({SLOT_TIMES}) ON timestamp IS NOT NULL
+    LEFT JOIN {measure}_matrix USING (sheet_id, timestamp_idx)"""
+
+
+LIST_OUTAGES = f"""
+WITH readings AS (
+    SELECT *, count(v) OVER history AS readings_before,
+        lag(v IGNORE NULLS) OVER history AS v0, lead(v IGNORE NULLS) OVER history AS v1,
+        lead(if(v IS NULL, NULL, timestamp) IGNORE NULLS) OVER history AS resumed
+    FROM ({" UNION ALL ".join(map(_known, schemas.MEASURES))})
+    WINDOW history AS (PARTITION BY grid_id, measure ORDER BY place))
+SELECT grid_id, measure, arg_min(timestamp_idx, place) AS first_slot,
+    min(timestamp) AS outage_start, max(resumed) AS outage_end, count(*) AS slots,
+    max(v0) AS value_before, max(v1) AS value_after,
+    if(value_after IS NULL, if(value_before IS NULL, 'never_reported', 'ongoing'),
+        if(value_before IS NULL, 'late_start', 'interruption')) AS kind
+FROM readings WHERE v IS NULL GROUP BY grid_id, measure, readings_before
+"""
+
+BACKTEST_GAP_FILLING = f"""
+WITH trials AS (
+    SELECT *, epoch(timestamp) AS t, hour(timestamp) AS hour, minute(timestamp) - 30 AS past_middle,
+        4 * gap_slots + 1 AS period,
+        (place + 7919 * ((grid_id % period + period) % period)) % period < gap_slots AS hidden,
+        if(hidden, NULL, v) AS shown
+    FROM (SELECT *, unnest([1, 12, 72, 288]) AS gap_slots FROM ({_known("occupancy")}))),
+hours AS (SELECT grid_id, gap_slots, hour, avg(shown) AS mean FROM trials GROUP BY ALL),
+expected AS (
+    SELECT r.*, own.mean + coalesce(nearer.mean - own.mean, 0) * abs(past_middle) / 60 AS usual,
+        if(shown IS NULL, NULL, struct_pack(v, t, u := usual)) AS told
+    FROM trials r JOIN hours own USING (grid_id, gap_slots, hour)
+    LEFT JOIN hours nearer ON r.grid_id = nearer.grid_id AND r.gap_slots = nearer.gap_slots
+        AND nearer.hour = (r.hour + if(past_middle < 0, 23, 1)) % 24),
+flanked AS (
+    SELECT *, lag(told IGNORE NULLS) OVER history AS a, lead(told IGNORE NULLS) OVER history AS b
+    FROM expected WINDOW history AS (PARTITION BY grid_id, gap_slots ORDER BY place)),
+bridged AS (
+    SELECT *, if(a.t = b.t, 0, (t - a.t) / (b.t - a.t)) AS share,
+        a.v + (b.v - a.v) * share AS line,
+        usual + (a.v - a.u) * (1 - share) + (b.v - b.u) * share AS curve
+    FROM flanked JOIN districts USING (grid_id)
+    WHERE hidden AND v IS NOT NULL AND a.v IS NOT NULL AND b.v IS NOT NULL AND charger_count > 0),
+guesses AS (
+    SELECT gap_slots, least(v / charger_count, 1) AS util,
+        unnest(['idle', 'last', 'linear', 'seasonal']) AS method,
+        least(unnest([0, a.v, line, greatest(coalesce(curve, line), 0)]) / charger_count, 1)
+            AS guess
+    FROM bridged),
+zoned AS (
+    SELECT *, [(round(x, 9) >= 0.3)::INT + (round(x, 9) > 0.8)::INT FOR x IN [guess, util]] AS zones
+    FROM guesses)
+SELECT gap_slots, method, count(*) AS readings, avg(abs(guess - util)) AS mae,
+    sqrt(avg((guess - util) ** 2)) AS rmse, avg(guess - util) AS bias,
+    avg((zones[1] <> zones[2])::INT) AS wrong_zone_share,
+    avg((zones[1] = 0 AND zones[2] > 0)::INT) AS false_discount_share,
+    rank() OVER (PARTITION BY gap_slots ORDER BY round(mae, 9)) AS mae_rank
+FROM zoned GROUP BY gap_slots, method
+"""
