@@ -19,8 +19,17 @@ from voltfare.config import (
     Assumptions,
     Boosting,
 )
+from voltfare.functions.columns import named
 from voltfare.functions.numeric import rounded
-from voltfare.models import attribution, calibration, drift, elasticity, forecast, revenue
+from voltfare.models import (
+    attribution,
+    calibration,
+    conformal,
+    drift,
+    elasticity,
+    forecast,
+    revenue,
+)
 from voltfare.models import demand as demand_model
 from voltfare.models.boosting import Regressor
 from voltfare.models.validation import regression_scores, sample
@@ -345,6 +354,68 @@ def calibrate_congestion_forecast(
     return stored.drop("is_congested")
 
 
+def calibrate_district_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    forecast_dir: str | None = None,
+    coverage: float = calibration.COVERAGE,
+    trees: Boosting = FORECAST_TREES,
+) -> DataFrame:
+    """Give each district an interval as wide as its own errors, and test it against the shared one.
+
+    ``forecast_dir`` is the output folder of :func:`calibrate_congestion_forecast`, which is run
+    first if there is none. A district with too few calibration rows keeps the shared width.
+    Replaces ``district_half_widths`` and ``district_intervals``, and returns per district how both
+    kinds of interval did on the test days.
+    """
+    out = Folder(spark, out_dir)
+    if forecast_dir is None:
+        calibrate_congestion_forecast(spark, data_dir, out.root, coverage, trees)
+    source, by = Folder(spark, forecast_dir or out.root), ["grid_id"]
+    forecasts = spark.read.parquet(source.path("congestion_forecast"))
+    shared = calibration.Calibration.from_table(
+        spark.read.parquet(source.path("congestion_calibration"))
+    )
+    errors = conformal.error_counts(forecasts.where("split = 'calibration'"), by)
+    widths = out.write("district_half_widths", conformal.half_widths(errors, by, coverage))
+    unseen = forecasts.where("split = 'test'").drop("split")
+    intervals = conformal.add_intervals(unseen, widths, by, shared.half_width)
+    figures = named(
+        test_rows=F.count("*"),
+        coverage=F.avg(conformal.is_held(F.col("half_width"))),
+        shared_half_width=F.lit(shared.half_width),
+        shared_coverage=F.avg(conformal.is_held(shared.half_width)),
+    )
+    return out.write("district_intervals", intervals).groupBy(*widths.columns).agg(*figures)
+
+
+def recalibrate_intervals_daily(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    days: int = CALIBRATION_DAYS,
+    coverage: float = calibration.COVERAGE,
+) -> DataFrame:
+    """Renew each district's interval every day from its last errors, and report how it held.
+
+    The forecast needs no model: it is the district's mean at that hour on earlier days of the same
+    kind, weekday or weekend. A day's width rests on the ``days`` days before it, never on itself.
+    Replaces ``daily_half_widths``, which also has the widths for the coming days.
+    """
+    panel = Network(spark, data_dir).utilization().dropna(subset=["timestamp", "charger_count"])
+    examples = forecast.hourly_examples(panel.withColumn("period", F.unix_date("date")))
+    usual = rounded("past_like_day_util", calibration.FORECAST_DECIMALS).alias("predicted_util")
+    with_a_past = examples.where(F.col("past_util") != forecast.UNKNOWN)
+    observed = panel.groupBy(*forecast.HOUR_KEY, "charger_util_rate").count()
+    rows = observed.join(with_a_past.select(*forecast.HOUR_KEY, usual), list(forecast.HOUR_KEY))
+
+    errors = materialize(conformal.error_counts(rows, ["grid_id", "date"], F.col("count")))
+    widths = conformal.trailing_half_widths(errors, ["grid_id"], days, coverage)
+    stored = Folder(spark, out_dir).write("daily_half_widths", widths)
+    return conformal.coverage_reached(errors, stored, ["grid_id", "date"])
+
+
 def monitor_demand_drift(
     spark: SparkSession,
     data_dir: str,

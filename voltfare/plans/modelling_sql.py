@@ -42,3 +42,27 @@ SELECT grid_id, day AS date, column_name,
     avg(value) FILTER (in_baseline) AS baseline_mean, max(abs(gap)) AS distance
 FROM shares GROUP BY ALL
 """
+
+
+def _on_earlier_days(keys: str) -> str:
+    frame = "ORDER BY date RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING"
+    return f"avg(charger_util_rate) OVER (PARTITION BY {keys} {frame})"
+
+
+RECALIBRATE_INTERVALS_DAILY = f"""
+WITH forecasts AS (
+    SELECT grid_id, date, charger_util_rate,
+        coalesce({_on_earlier_days("grid_id, hour, is_weekend")},
+            {_on_earlier_days("grid_id, hour")}, {_on_earlier_days("grid_id")}) AS usual
+    FROM ({PREPARE_PANEL}) WHERE timestamp IS NOT NULL AND charger_count IS NOT NULL),
+errors AS (
+    SELECT grid_id, date, round(abs(charger_util_rate - {half_even("usual", 4)}), 9) AS error
+    FROM forecasts WHERE usual IS NOT NULL),
+widths AS (
+    SELECT grid_id, served AS date, count(*) AS calibration_rows,
+        coalesce(list_sort(list(error))[ceil(0.9 * (count(*) + 1))::BIGINT], 1) AS half_width
+    FROM (SELECT grid_id, date + unnest([1, 2, 3]) AS served, error FROM errors) GROUP BY ALL)
+SELECT grid_id, date, calibration_rows, half_width, count(*) AS test_rows,
+    avg((error <= half_width)::INT) AS coverage
+FROM errors JOIN widths USING (grid_id, date) GROUP BY ALL
+"""
