@@ -9,9 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_network import START
-from tests.support import assert_same_rows, largest_task_share, physical_plan, rows_of
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    largest_task_share,
+    physical_plan,
+    rows_of,
+    write_tables,
+)
 from voltfare.functions.calendar import EPOCH, from_micros, to_micros
 from voltfare.operators import schedules, validity
+from voltfare.plans import incremental
 from voltfare.runtime import materialize, small_frame
 from voltfare.sources import schemas
 
@@ -92,3 +100,27 @@ def test_times_become_microseconds_and_come_back_in_any_zone(spark):
     counted = rows.withColumn("micros", to_micros("time"))
     for row in rows_of(counted.withColumn("again", from_micros(F.col("micros")))):
         assert row["time"] == row["again"] == EPOCH + row["micros"] * timedelta.resolution
+
+
+def test_a_late_entry_splits_a_stored_interval_and_rewrites_no_file(spark, tmp_path, out_dir):
+    day = [START + timedelta(days=number) for number in range(4)]
+
+    def deliver(name, *entries):
+        key = {"plan_name": "a", "grid_id": 1, "hour": 8}
+        rows = [key | {"submitted_at": at, "tariff_kwh": tariff} for at, tariff in entries]
+        data_dir = write_tables(tmp_path / name, tariff_plans=rows)
+        stored = incremental.refresh_tariff_schedule(
+            spark, data_dir, out_dir, deliveries=1, notice_days=0, compact_at=100
+        )
+        return [tuple(row.values()) for row in rows_of(stored.drop(*key), "valid_from")]
+
+    first = deliver("first", (day[1], 10), (day[3], 30))
+    assert first == [(10, day[1], day[3]), (30, day[3], None)]
+    written = data_files(out_dir, "tariff_schedule")
+    assert deliver("late", (day[2], 20), (day[0], 5), (day[1], 10), (day[3], 25)) == [
+        (5, day[0], day[1]),
+        (10, day[1], day[2]),
+        (20, day[2], day[3]),
+        (25, day[3], None),
+    ]
+    assert written < data_files(out_dir, "tariff_schedule")

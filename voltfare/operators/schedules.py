@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from voltfare.config import DEFAULTS, Assumptions
 from voltfare.functions.columns import named
-from voltfare.functions.numeric import percent_gain, total
+from voltfare.functions.numeric import flag, is_finite, percent_gain, rounded, total
 from voltfare.operators.matrices import own_cells
 from voltfare.operators.ordering import number_rows
 from voltfare.operators.tariffs import responsive_tariff
@@ -15,6 +15,26 @@ from voltfare.operators.validity import WEEK, close_intervals, join_in_force
 from voltfare.operators.versions import PLAN_KEY
 from voltfare.runtime import materialize
 
+# Days from submitting a tariff until it applies.
+NOTICE_DAYS = 14
+
+
+def tariff_changes(entries: DataFrame, notice: timedelta) -> DataFrame:
+    """Valid plan entries as intervals that begin ``notice`` after submission and are still open."""
+    ends = named(
+        valid_from=F.col("submitted_at") + F.lit(notice), valid_to=F.lit(None).cast("timestamp_ntz")
+    )
+    return entries.select(*PLAN_KEY, "tariff_kwh", *ends)
+
+
+def settle(intervals: DataFrame) -> DataFrame:
+    """End each interval where its key's next begins; of those that begin together, the cheapest.
+
+    Ends that were set before are worked out again, so a late entry splits the interval around it.
+    """
+    starts = intervals.groupBy(*PLAN_KEY, "valid_from").agg(F.min("tariff_kwh").alias("tariff_kwh"))
+    return close_intervals(starts, PLAN_KEY).select(*intervals.columns)
+
 
 def schedule(
     entries: DataFrame, districts: DataFrame, notice: timedelta, base_tariff: float
@@ -31,12 +51,10 @@ def schedule(
         notice: How long customers are given before a new tariff applies.
         base_tariff: The price where a plan names none.
     """
-    valid_from = (F.col("submitted_at") + F.lit(notice)).alias("valid_from")
-    changes = entries.groupBy(*PLAN_KEY, valid_from).agg(F.min("tariff_kwh").alias("tariff_kwh"))
     flat = _for_each_plan(districts.select("grid_id"), entries).withColumns(
         {"hour": F.explode(F.lit(list(range(24)))), "tariff_kwh": F.lit(float(base_tariff))}
     )
-    return close_intervals(changes.unionByName(flat, allowMissingColumns=True), PLAN_KEY)
+    return settle(tariff_changes(entries, notice).unionByName(flat, allowMissingColumns=True))
 
 
 def replay(
@@ -54,7 +72,7 @@ def replay(
 
     Args:
         intervals: A :func:`schedule`.
-        sheets: Wide rows with ``timestamp`` and a ``volume`` array.
+        sheets: Wide rows with ``timestamp``, a ``volume`` array and perhaps one of ``price``.
         headers: The districts of each sheet.
         assume: Business assumptions.
         bucket: The stretch of time that is joined together. It changes no result.
@@ -71,7 +89,7 @@ def replay(
         "valid_from",
         F.when(F.isnotnull("valid_from"), F.col("valid_to")).alias("valid_to"),
         (F.col("tariff_kwh") * assume.session_kwh * F.col("volume")).alias("revenue"),
-        "volume",
+        *(measure for measure in ("volume", "price") if measure in sheets.columns),
     )
 
 
@@ -95,6 +113,31 @@ def daily_scorecard(replayed: DataFrame, assume: Assumptions = DEFAULTS) -> Data
     return replayed.groupBy("plan_name", F.to_date("timestamp").alias("date")).agg(*figures)
 
 
+def against_prices_charged(
+    replayed: DataFrame, tolerance: float, assume: Assumptions = DEFAULTS
+) -> DataFrame:
+    """Per plan and district of a :func:`replay` with ``price``: the plan beside what was charged.
+
+    Only slots with a finite price that is not negative are compared. The shares count those that
+    were charged more than ``tolerance`` per kWh above or below the plan's tariff in force. Both
+    revenues are for the volume that was sold.
+    """
+    priced = replayed.where(is_finite("price") & (F.col("price") >= 0))
+    charged = assume.base_tariff * F.col("price")
+    excess = rounded(charged - F.col("tariff_kwh"))
+    figures = named(
+        slots=F.count("*"),
+        planned_share=F.count("valid_from") / F.count("*"),
+        above_plan_share=F.avg(flag(excess > tolerance)),
+        below_plan_share=F.avg(flag(excess < -tolerance)),
+        mean_difference=F.avg(F.abs(excess)),
+        charged_revenue=total(charged * assume.session_kwh * F.col("volume")),
+        planned_revenue=total("revenue"),
+    )
+    districts = priced.groupBy("plan_name", "grid_id").agg(*figures)
+    return districts.withColumn("gain_pct", percent_gain("planned_revenue", "charged_revenue"))
+
+
 def _for_each_plan(rows: DataFrame, entries: DataFrame) -> DataFrame:
     """Repeat the rows for each ``plan_name``, without collecting or broadcasting the names."""
     plans = materialize(entries.select("plan_name").distinct())

@@ -28,3 +28,12 @@ SELECT DISTINCT ON (grid_id, hour) grid_id, hour, episode, predicted_util, prici
 FROM ({TARIFF_DECISIONS})
 ORDER BY episode DESC
 """
+
+REFRESH_TARIFF_SCHEDULE = """
+SELECT plan_name, grid_id, hour, min(tariff_kwh) AS tariff_kwh,
+    submitted_at + INTERVAL 14 DAYS AS valid_from,
+    lead(submitted_at) OVER (PARTITION BY plan_name, grid_id, hour ORDER BY submitted_at)
+        + INTERVAL 14 DAYS AS valid_to
+FROM tariff_plans WHERE hour BETWEEN 0 AND 23 AND tariff_kwh >= 0 AND NOT isnan(tariff_kwh)
+GROUP BY plan_name, grid_id, hour, submitted_at
+"""

@@ -9,15 +9,13 @@ from voltfare.config import DEFAULTS, GREEDY, Assumptions
 from voltfare.functions.numeric import rounded
 from voltfare.operators import demand, evaluation, learning, schedules, tariffs, versions
 from voltfare.operators.ordering import number_rows
+from voltfare.operators.schedules import NOTICE_DAYS
 from voltfare.plans.network import Network
 from voltfare.runtime import materialize
 from voltfare.sources.schemas import HEADLINE_FIGURES
 
 DISTRICT_HOUR = ("grid_id", "hour")
 
-# Days from submitting a tariff until it applies.
-NOTICE_DAYS = 14
-
 
 def _typical_hours(network: Network) -> DataFrame:
     """Observed demand per district and hour of day, over the whole panel."""
@@ -87,11 +85,12 @@ def update_q(
     return cells.withColumn("q", rounded("q"))
 
 
-def _replayed(network: Network, notice_days: float) -> DataFrame:
+def _replayed(network: Network, notice_days: float, *measures: str) -> DataFrame:
     entries = versions.valid_plan_entries(network.table("tariff_plans"))
     headers, notice = network.table("matrix_headers"), timedelta(days=notice_days)
     intervals = schedules.schedule(entries, headers, notice, network.assume.base_tariff)
-    return schedules.replay(intervals, network.timed_sheets("volume"), headers, network.assume)
+    sheets = network.timed_sheets("volume", *measures)
+    return schedules.replay(intervals, sheets, headers, network.assume)
 
 
 def replay_tariff_plans(
@@ -117,3 +116,19 @@ def replayed_plan_scorecard(
     """Show day by day how much of the network each plan priced, and what that gained or lost."""
     replayed = _replayed(Network(spark, data_dir, assume), notice_days)
     return schedules.daily_scorecard(replayed, assume)
+
+
+def compare_plans_to_charges(
+    spark: SparkSession,
+    data_dir: str,
+    notice_days: float = NOTICE_DAYS,
+    tolerance: float = 0.5,
+    assume: Assumptions = DEFAULTS,
+) -> DataFrame:
+    """Set each plan's tariff in force against the price that each district really charged.
+
+    Many districts already vary their prices, so a gain over the flat tariff may be none for them.
+    This shows what adopting a plan would change there. ``tolerance`` is a price per kWh.
+    """
+    replayed = _replayed(Network(spark, data_dir, assume), notice_days, "price")
+    return schedules.against_prices_charged(replayed, tolerance, assume)

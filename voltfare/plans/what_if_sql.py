@@ -76,3 +76,17 @@ SELECT plan_name, timestamp::DATE AS date, count(*) AS slots,
 FROM ({REPLAY_TARIFF_PLANS}) JOIN ({ALIGN_PANEL}) USING (grid_id, timestamp_idx, timestamp)
 GROUP BY plan_name, date
 """
+
+COMPARE_PLANS_TO_CHARGES = f"""
+SELECT plan_name, grid_id, count(*) AS slots, count(valid_from) / slots AS planned_share,
+    avg((excess > 0.5)::INT) AS above_plan_share, avg((excess < -0.5)::INT) AS below_plan_share,
+    avg(abs(excess)) AS mean_difference,
+    coalesce(sum(15 * price * 9 * volume), 0) AS charged_revenue,
+    coalesce(sum(revenue), 0) AS planned_revenue,
+    if(charged_revenue > 0, 100 * (planned_revenue / charged_revenue - 1), 0) AS gain_pct
+FROM (
+    SELECT *, round(15 * price - tariff_kwh, 9) AS excess
+    FROM ({REPLAY_TARIFF_PLANS}) JOIN ({ALIGN_PANEL}) USING (grid_id, timestamp_idx, timestamp)
+    WHERE isfinite(price) AND price >= 0)
+GROUP BY plan_name, grid_id
+"""
