@@ -5,7 +5,7 @@ from dataclasses import replace
 from functools import partial, reduce
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltfare.config import (
@@ -21,7 +21,7 @@ from voltfare.functions.columns import named
 from voltfare.functions.numeric import percent_gain, rounded
 from voltfare.models import forecast
 from voltfare.models.validation import regression_scores
-from voltfare.operators import demand, evaluation, off_policy, tariffs
+from voltfare.operators import demand, doubly_robust, evaluation, off_policy, tariffs
 from voltfare.operators.demand import DECISION_KEY
 from voltfare.operators.learning import Backtest, Scenario, backtest
 from voltfare.operators.ordering import report_order
@@ -50,6 +50,25 @@ def _in_hindsight(
     return backtest(Network(spark, data_dir, assume).hindsight_signal(), scenarios, assume=assume)
 
 
+def _standard_policies() -> dict[str, Column]:
+    """The tariff that the flat price, the fixed rule and the bandit as it starts would set."""
+    return {
+        "flat": F.col("base_tariff_kwh"),
+        "rule": F.col("rule_tariff_kwh"),
+        "bandit": tariffs.greedy_tariff(PRIORS),
+    }
+
+
+def _modelled_log(
+    spark: SparkSession, data_dir: str, bandit: Bandit, assume: Assumptions
+) -> DataFrame:
+    """An exploring run's decisions, with their chances and the rewards of like decisions."""
+    run = _in_hindsight(spark, data_dir, [Scenario(bandit, assume.elasticity)], assume)
+    further = ["propensity", "base_tariff_kwh", "rule_tariff_kwh", "discount_prob"]
+    log = off_policy.add_propensity(run.decisions_with_q()).select(*LOGGED_COLUMNS, *further)
+    return doubly_robust.add_reward_model(materialize(log))
+
+
 def backtest_greedy(
     spark: SparkSession, data_dir: str, assume: Assumptions = DEFAULTS
 ) -> DataFrame:
@@ -92,11 +111,7 @@ def evaluate_policies_offline(
     decision once per policy, with its weight and the policy's estimates.
     """
     run = _in_hindsight(spark, data_dir, [Scenario(bandit, assume.elasticity)], assume)
-    targets = {
-        "flat": F.col("base_tariff_kwh"),
-        "rule": F.col("rule_tariff_kwh"),
-        "bandit": tariffs.greedy_tariff(PRIORS),
-    }
+    targets = _standard_policies()
     weighted = off_policy.weigh(off_policy.add_propensity(run.decisions_with_q()), targets)
     weights = ["target_tariff_kwh", "propensity", "weight"]
     weighted = materialize(weighted.select("policy", *LOGGED_COLUMNS, *weights))
@@ -105,6 +120,44 @@ def evaluate_policies_offline(
     return weighted.join(F.broadcast(stored.select("policy", *off_policy.ESTIMATES)), "policy")
 
 
+def compare_reward_estimators(
+    spark: SparkSession,
+    data_dir: str,
+    bandit: Bandit = EXPLORING,
+    bootstrap: off_policy.Bootstrap = off_policy.Bootstrap(),
+    assume: Assumptions = DEFAULTS,
+) -> DataFrame:
+    """Estimate three policies' rewards from an exploring log by weights, by a model and by both.
+
+    Beside them stands the reward that the assumed elasticity projects. In a backtest that is the
+    true value, so it shows which estimator to trust before one is used on a live log.
+    """
+    log = _modelled_log(spark, data_dir, bandit, assume)
+    weighted = off_policy.weigh(log, _standard_policies())
+    estimates = doubly_robust.compare_estimators(weighted, bootstrap, assume)
+    return report_order(estimates, "policy", "estimator")
+
+
+def improve_policy_offline(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    bandit: Bandit = EXPLORING,
+    bootstrap: off_policy.Bootstrap = off_policy.Bootstrap(),
+    least_tries: int = doubly_robust.LEAST_TRIES,
+    assume: Assumptions = DEFAULTS,
+) -> DataFrame:
+    """Propose another tariff for a utilization bin only where an exploring log proves it better.
+
+    Q-values follow their last few dozen rewards. This weighs the whole log, with error bars,
+    against the starting policy. Replaces ``policy_proposal``.
+    """
+    log = _modelled_log(spark, data_dir, bandit, assume)
+    cells = doubly_robust.improve(log, PRIORS, bootstrap, least_tries)
+    proposal = report_order(cells, "util_bin", "tariff")
+    return Folder(spark, out_dir).write("policy_proposal", proposal)
+
+
 def backtest_parameter_sweep(
     spark: SparkSession,
     data_dir: str,
