@@ -4,6 +4,8 @@ Each job covers its whole table and reports one row per document, piece or resul
 appear as digests, so that runs can be compared without moving the corpus.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from voltfare.llm import (
     bpe,
     chat,
     language,
+    manifest_store,
     merkle,
     packing,
     prefix_trie,
@@ -25,6 +28,7 @@ from voltfare.llm import (
 )
 from voltfare.llm.id_digests import EMPTY_DIGEST, id_digests
 from voltfare.runtime import spread
+from voltfare.sources import files
 from voltfare.sources.folder import Folder
 
 FOLDS = 5
@@ -211,6 +215,25 @@ def count_tokens(
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def token_totals(
+    spark: SparkSession,
+    data_dir: str,
+    by: Sequence[str] = ("source", "lang"),
+    tokenizer_path: str = token_counts.TOKENIZER,
+    limit: int = packing.Sequences.length,
+) -> DataFrame:
+    """The exact tokens of each source and language, and its documents with more than ``limit``."""
+    documents = read_table(spark, data_dir, "documents")
+    figures = named(
+        n_documents=F.count("*"),
+        n_bytes=F.sum("n_bytes"),
+        n_tokens=F.sum("n_tokens"),
+        bytes_per_token=F.try_divide(F.sum("n_bytes"), F.sum("n_tokens")),
+        n_over_limit=F.count_if(F.col("n_tokens") > limit),
+    )
+    return token_counts.count_tokens(documents, tokenizer_path, keys=by).groupBy(*by).agg(*figures)
+
+
 def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
     """A row per node of the prefix trie, with a digest of the conversations that end there.
 
@@ -252,8 +275,37 @@ def write_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     Replaces ``manifest_leaves`` and then ``manifest_sources``.
     """
-    out = Folder(spark, out_dir)
     manifest = merkle.build_manifest(read_table(spark, data_dir, "documents"))
-    out.write("manifest_leaves", manifest.leaves)
-    root = F.lit(manifest.root).cast("string")
-    return out.write("manifest_sources", manifest.sources.withColumn("root", root)).drop("proof")
+    return manifest_store.write(Folder(spark, out_dir), manifest).drop("proof")
+
+
+def verify_manifest(
+    spark: SparkSession, data_dir: str, manifest_dir: str | None = None, root: str | None = None
+) -> DataFrame:
+    """Say of every document whether it is intact, changed, added or missing since the manifest.
+
+    The manifest lies in ``manifest_dir``, or else beside the documents, and must give ``root``.
+    """
+    listed = manifest_store.trusted_leaves(Folder(spark, manifest_dir or data_dir), root)
+    found = merkle.leaves_of(read_table(spark, data_dir, "documents"))
+    return manifest_store.compare(listed, found)
+
+
+def extend_manifest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    manifest_dir: str | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """Store the manifest of an earlier corpus plus a delivery, hashing only the delivery's texts.
+
+    The documents in ``data_dir`` replace those with the same id. The earlier manifest is found and
+    checked as in :func:`verify_manifest`. It stays as it is, so ``out_dir`` must be elsewhere.
+    """
+    earlier, out = Folder(spark, manifest_dir or data_dir), Folder(spark, out_dir)
+    if files.qualified(spark, earlier.root) == files.qualified(spark, out.root):
+        raise ValueError("the extended manifest needs a folder of its own")
+    delivered = merkle.leaves_of(read_table(spark, data_dir, "documents"))
+    leaves = manifest_store.merge(manifest_store.trusted_leaves(earlier, root), delivered)
+    return manifest_store.write(out, merkle.manifest_of_leaves(leaves)).drop("proof")

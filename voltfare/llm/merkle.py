@@ -26,6 +26,9 @@ from voltfare.sources.folder import scratch_table
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 FANOUT = 16
 
+# All that the tree needs to know of a document.
+LEAF_COLUMNS = ("doc_id", "source", "leaf")
+
 _NO_PROOF = "CAST(array() AS array<struct<before: string, after: string>>) AS proof"
 
 
@@ -147,10 +150,20 @@ def build_manifest(documents: DataFrame, fanout: int = FANOUT, **carried: Column
         fanout: The children of a node, at least 2.
         carried: Small expressions over a document, to be returned with its leaf.
     """
+    return manifest_of_leaves(leaves_of(documents, **carried), fanout)
+
+
+def leaves_of(documents: DataFrame, **carried: Column) -> DataFrame:
+    """Each row's :data:`LEAF_COLUMNS` and the ``carried`` expressions. Only this reads texts."""
+    return documents.select("doc_id", "source", *named(leaf=leaf_digest(), **carried))
+
+
+def manifest_of_leaves(rows: DataFrame, fanout: int = FANOUT) -> Manifest:
+    """:func:`build_manifest` for the :func:`leaves_of` documents; further columns are carried."""
     if fanout < 2:
         raise ValueError("a node needs at least two children")
-    payload = F.struct("doc_id", *named(**carried))
-    hashed = documents.select("doc_id", "source", *named(digest=leaf_digest(), payload=payload))
+    payload = F.struct(*rows.drop("source", "leaf").columns)
+    hashed = rows.select("doc_id", "source", *named(digest=F.col("leaf"), payload=payload))
     ranked = rank_rows(scratch_table(hashed), "source", "doc_id", ["digest"])
     placed = ranked.withColumn("tree", F.struct("source")).drop("doc_id", "source")
     by_source = Forest(scratch_table(placed), fanout)

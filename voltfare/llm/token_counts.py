@@ -8,7 +8,7 @@ texts are read. That takes the hot keys and most of the rows out of the shuffle
 frequencies of all other pre-tokens meet the whole table. Texts are never shuffled.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -52,7 +52,10 @@ def piece_table(documents: DataFrame, tokenizer_path: str = TOKENIZER) -> DataFr
 
 
 def count_tokens(
-    documents: DataFrame, tokenizer_path: str = TOKENIZER, common_bytes: int = COMMON_BYTES
+    documents: DataFrame,
+    tokenizer_path: str = TOKENIZER,
+    common_bytes: int = COMMON_BYTES,
+    keys: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Count the tokens of every whole text, as the tokenizer's own library would give them.
 
@@ -62,27 +65,31 @@ def count_tokens(
     Other columns are ignored, and no documents give no rows.
 
     Args:
-        documents: ``doc_id`` and ``text``. They are read twice and must not change in between.
+        documents: The ``keys`` and ``text``. They are read twice and must not change in between.
         tokenizer_path: A ``sentencepiece`` ``.model`` or a ``tokenizers`` ``.json`` file; a
             relative path starts at ``$TOKENIZER_DIR``.
         common_bytes: The most that is broadcast of the piece table. It changes no count.
+        keys: The columns to return with each count, so that totals by them need no join.
 
     Returns:
-        ``doc_id``, ``n_bytes`` (of the text in UTF-8) and ``n_tokens``.
+        The ``keys``, ``n_bytes`` (of the text in UTF-8) and ``n_tokens``.
     """
     pieces = scratch_table(piece_table(documents, tokenizer_path))
     common = documents.sparkSession.sparkContext.broadcast(_most_common(pieces, common_bytes))
-    texts = documents.select("doc_id", "text")
+    carried = [f"key_{number}" for number in range(len(keys))]
+    texts = documents.select(*keys, "text").toDF(*carried, "text")
+    key_types = "".join(f"{name} {kind}, " for name, kind in texts.drop("text").dtypes)
     split = partial(_terms, load=_loader(tokenizer_path), common=common)
-    terms = texts.mapInArrow(split, f"doc_id {dict(texts.dtypes)['doc_id']}, {_TERMS}")
+    terms = texts.mapInArrow(split, key_types + _TERMS)
     terms = scratch_table(terms.withColumn("row", F.monotonically_increasing_id()))
 
     pairs = F.inline(F.arrays_zip("rare", "frequency")).alias("pre_token", "frequency")
     joined = terms.select("row", pairs).join(pieces.hint("merge"), "pre_token")
     rare = joined.groupBy("row").agg(F.expr("sum(frequency * n_pieces) AS rare_tokens"))
-    return terms.join(rare.hint("merge"), "row", "left").selectExpr(
-        "doc_id", "n_bytes", "common_tokens + coalesce(rare_tokens, 0) AS n_tokens"
+    counted = terms.join(rare.hint("merge"), "row", "left").selectExpr(
+        *carried, "n_bytes", "common_tokens + coalesce(rare_tokens, 0) AS n_tokens"
     )
+    return counted.toDF(*keys, "n_bytes", "n_tokens")
 
 
 def _loader(tokenizer_path: str) -> Callable[[], PreTokenizer]:
@@ -140,7 +147,7 @@ def _terms(
         rare_bounds = np.searchsorted(document[is_rare], np.arange(len(block) + 1))
         yield pa.record_batch(
             {
-                "doc_id": block["doc_id"],
+                **{name: block[name] for name in block.schema.names if name != "text"},
                 "n_bytes": pc.binary_length(block["text"]).fill_null(0).cast(pa.int64()),
                 "common_tokens": tokens.astype(np.int64),
                 "rare": pa.ListArray.from_arrays(rare_bounds, distinct.take(code[is_rare])),
