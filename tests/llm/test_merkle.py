@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, frame, sample_rows, with_clashes
-from tests.support import column_of, rows_of, sample_dir
+from tests.support import column_of, physical_plan, rows_of, sample_dir
 from voltfare.llm import bitmap_rank, jobs, merkle
 from voltfare.operators import skew
 from voltfare.runtime import materialize
@@ -63,6 +63,13 @@ def test_trees_of_every_shape_are_those_built_by_hand(spark, fanout):
     assert all(column_of(manifest.verify(F.col("leaf")), "verified"))
 
 
+def test_proofs_descend_with_one_join_for_three_levels(spark, scattered):
+    rows = [(n, "web" if n % 100 else "books", "en", 1, "a") for n in range(4200)]
+    manifest = merkle.build_manifest(frame(spark, FIELDS, rows))
+    assert physical_plan(manifest.leaves).count("Join") == 2
+    assert_is_the_plain_tree(manifest, rows, merkle.FANOUT)
+
+
 def test_nulls_ties_and_repeated_rows_are_all_leaves(spark):
     rows = [(n // 2, "web", None, n, text) for n, text in enumerate([*ODD_TEXTS, "é" * 500_000])]
     rows += [(None, "web", "", -1, "-"), (64, "web", "-", 0, ""), *rows[:3], *[(None,) * 5] * 2]

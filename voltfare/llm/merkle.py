@@ -5,13 +5,14 @@ A node is the SHA-256 of its children's digests, written in lowercase hex and co
 who has the root can check a single document with its proof, without seeing any other.
 
 Texts are hashed where they are read. Leaves get their place from :mod:`voltfare.llm.bitmap_rank`,
-and each level is one grouping of at most ``fanout`` nodes into the slots of their parent. Proofs
-are handed down run by run, so the leaves' proofs are never shuffled.
+and each level is one grouping of at most ``fanout`` nodes into the slots of their parent. One
+shuffle brings a block of neighbouring nodes together for several levels, so three shuffles reduce
+68 billion leaves. Proofs are handed down block by block, and the leaves' proofs are never shuffled.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,10 @@ from voltfare.sources.folder import scratch_table
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 FANOUT = 16
 
+# A block spans at most this many levels and, unless a single run has more, this many nodes of one.
+BLOCK_LEVELS = 3
+BLOCK_NODES = 4096
+
 # All that the tree needs to know of a document.
 LEAF_COLUMNS = ("doc_id", "source", "leaf")
 
@@ -54,63 +59,85 @@ def proof_digest(proof: Column) -> Column:
 
 
 class Forest:
-    """Any number of Merkle trees, built level by level and stored in the shared folder.
+    """Any number of Merkle trees, built in tiers of several levels and stored in the shared folder.
+
+    A tier has one row per block: the block's top node, with the nodes below it in nested ``slots``.
+    A tree that is down to one node is carried up unhashed, so that all trees end in the last tier.
 
     Args:
-        leaves: Stored rows with a non-null ``tree``, their ``position`` in it, its ``size``, their
+        leaves: Rows with a non-null ``tree``, their ``position`` in it, its ``size``, their
             ``digest`` and a ``payload`` of any type.
+        widest: The largest ``size``.
         fanout: The children of a node. The last run of a level is hashed even if it is one node.
     """
 
-    def __init__(self, leaves: DataFrame, fanout: int) -> None:
-        self._fanout, self._nodes, self._runs = fanout, [leaves], []
-        (widest,) = leaves.agg(F.max("size")).first()
-        while fanout ** len(self._runs) < (widest or 0):
-            self._runs.append(materialize(self._slot_arrays(self._nodes[-1].where("size > 1"))))
-            self._nodes.append(self._runs[-1].drop("slots"))
+    def __init__(self, leaves: DataFrame, widest: int, fanout: int) -> None:
+        self._fanout, self._tiers, self._tops = fanout, [], leaves
+        height = next(n for n in count(1) if fanout**n >= widest)
+        per_tier = min(BLOCK_LEVELS, next(n for n in count(1) if fanout ** (n + 1) > BLOCK_NODES))
+        for done in range(0, height, per_tier):
+            levels = min(per_tier, height - done)
+            blocks = materialize(self._blocks(self._tops, levels))
+            self._tiers.append((blocks, levels))
+            self._tops = blocks.drop("slots")
 
     def roots(self) -> DataFrame:
         """The ``digest`` at the top of each ``tree``. A lone leaf is its own root."""
-        tops = (level.where("size = 1").select("tree", "digest") for level in self._nodes)
-        return reduce(DataFrame.unionByName, tops)
+        return self._tops.select("tree", "digest")
 
-    def proofs(self, above: DataFrame) -> DataFrame:
+    def proofs(self, above: DataFrame | None = None) -> DataFrame:
         """Each leaf's ``position``, ``digest``, ``payload``, ``proof`` and its tree's ``top``.
 
         ``above`` gives each ``tree`` its ``top`` and the ``proof`` that leads on from there.
+        Without it, proofs end at the top.
         """
-        placed = None
-        for nodes, runs in reversed(list(zip(self._nodes, [*self._runs, None]))):
-            tops = nodes.where("size = 1").drop("size").join(above.hint("merge"), "tree")
-            placed = tops if placed is None else tops.unionByName(self._descend(runs, placed))
+        key = ["tree", "position"]
+        placed = None if above is None else above.withColumn("position", F.lit(0).cast("bigint"))
+        for blocks, levels in reversed(self._tiers):
+            if placed is None:
+                placed = blocks.selectExpr("*", "digest AS top", _NO_PROOF)
+            else:
+                placed = blocks.join(placed.select(*key, "top", "proof").hint("merge"), key)
+            for _ in range(levels):
+                placed = self._descend(placed)
         return placed
 
+    def _blocks(self, nodes: DataFrame, levels: int) -> DataFrame:
+        """The nodes that many ``levels`` higher. Only the first grouping needs a shuffle."""
+        block = F.expr(f"position DIV {self._fanout**levels}")
+        nodes = nodes.withColumn("block", block).repartition("tree", "block")
+        for _ in range(levels):
+            nodes = self._slot_arrays(nodes)
+        return nodes.drop("block")
+
     def _slot_arrays(self, nodes: DataFrame) -> DataFrame:
         """The level above ``nodes``, each parent with its children in ``slots``."""
-        child = F.struct(*(name for name in ("digest", "payload") if name in nodes.columns))
+        child = F.struct(*(n for n in ("digest", "payload", "slots") if n in nodes.columns))
         slot = (F.col("position") % self._fanout).cast("int")
-        parent = named(
-            position=F.expr(f"position DIV {self._fanout}"),
-            size=F.expr(f"(size + {self._fanout - 1}) DIV {self._fanout}"),
-        )
+        parent = F.expr(f"position DIV {self._fanout}").alias("position")
         keyed = F.map_from_entries(F.collect_list(F.struct(slot, child))).alias("slots")
         in_order = F.transform(F.map_keys("slots"), lambda _, index: F.col("slots")[index])
-        runs = nodes.groupBy("tree", *parent).agg(keyed).withColumn("slots", in_order)
-        return runs.withColumn("digest", _hash(F.array_join("slots.digest", "")))
-
-    def _descend(self, runs: DataFrame, parents: DataFrame) -> DataFrame:
+        runs = nodes.groupBy("tree", "block", "size", parent).agg(keyed)
+        joined = F.array_join("slots.digest", "")
+        reduced = {
+            "digest": F.when(F.col("size") > 1, _hash(joined)).otherwise(joined),
+            "size": F.expr(f"(size + {self._fanout - 1}) DIV {self._fanout}"),
+        }
+        return runs.withColumn("slots", in_order).withColumns(reduced)
+
+    def _descend(self, parents: DataFrame) -> DataFrame:
         """Give each child its siblings, followed by the proof of its parent."""
-        key = ["tree", "position"]
-        joined = runs.join(parents.select(*key, "top", "proof").hint("merge"), key)
-        listed = joined.withColumn("run", F.col("slots.digest"))
+        listed = parents.withColumn("run", F.col("slots.digest"))
         children = listed.select("*", F.posexplode("slots").alias("slot", "child"))
         siblings = named(
             before=F.array_join(F.slice("run", 1, F.col("slot")), ""),
             after=F.array_join(F.slice("run", F.col("slot") + 2, self._fanout), ""),
         )
+        was_carried = F.col("digest") == F.col("child.digest")
+        longer = F.concat(F.array(F.struct(*siblings)), "proof")
         placed = named(
             position=F.col("position") * self._fanout + F.col("slot"),
-            proof=F.concat(F.array(F.struct(*siblings)), "proof"),
+            proof=F.when(was_carried, F.col("proof")).otherwise(longer),
         )
         return children.select("tree", "child.*", "top", *placed)
 
@@ -165,25 +192,24 @@ def manifest_of_leaves(rows: DataFrame, fanout: int = FANOUT) -> Manifest:
     payload = F.struct(*rows.drop("source", "leaf").columns)
     hashed = rows.select("doc_id", "source", *named(digest=F.col("leaf"), payload=payload))
     ranked = rank_rows(scratch_table(hashed), "source", "doc_id", ["digest"])
-    placed = ranked.withColumn("tree", F.struct("source")).drop("doc_id", "source")
-    by_source = Forest(scratch_table(placed), fanout)
+    placed = scratch_table(ranked.withColumn("tree", F.struct("source")).drop("doc_id", "source"))
+    widest, n_sources = placed.agg(F.max("size"), F.count_if(F.col("position") == 0)).first()
+    by_source = Forest(placed, widest or 0, fanout)
 
-    subroots = materialize(number_rows(by_source.roots(), "number", ["tree"]))
+    subroots = number_rows(by_source.roots(), "number", ["tree"])
     in_one_tree = named(
         tree=F.lit(0),
         position=F.col("number") - 1,
-        size=F.lit(subroots.count()).cast("bigint"),
+        size=F.lit(n_sources).cast("bigint"),
         payload=F.col("tree"),
     )
-    corpus = Forest(subroots.select("digest", *in_one_tree), fanout)
-    root = corpus.roots().selectExpr("tree", "digest AS top", _NO_PROOF)
-    to_the_root = corpus.proofs(root)
-    sources = materialize(to_the_root.selectExpr("payload AS tree", "digest AS top", "proof"))
+    corpus = Forest(subroots.select("digest", *in_one_tree), n_sources, fanout)
+    sources = materialize(corpus.proofs().selectExpr("payload AS tree", "digest AS top", "proof"))
     leaves = by_source.proofs(sources).selectExpr(
         "payload.*", "tree.source", "position", "digest AS leaf", "top AS subroot", "proof"
     )
     return Manifest(
-        next((row.top for row in root.collect()), None),
+        next((row.digest for row in corpus.roots().collect()), None),
         sources.selectExpr("tree.source", "top AS subroot", "proof"),
         leaves,
     )
