@@ -8,6 +8,7 @@ from tests import odd_network
 from tests.support import assert_same_rows, run_sql, sample_dir, write_tables
 from voltfare.cli import jobs
 from voltfare.plans import (
+    congestion_sql,
     exchange_sql,
     incremental_sql,
     modelling_sql,
@@ -26,6 +27,7 @@ SQL_MODULES = (
     exchange_sql,
     profiling_sql,
     reports_sql,
+    congestion_sql,
     modelling_sql,
     pricing_sql,
     what_if_sql,

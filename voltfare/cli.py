@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from voltfare.plans import (
     backtests,
+    congestion,
     conversion,
     exchange,
     incremental,
@@ -41,6 +42,7 @@ JOB_MODULES = (
     exchange,
     profiling,
     reports,
+    congestion,
     modelling,
     pricing,
     what_if,
