@@ -104,19 +104,61 @@ def optimize(decisions: DataFrame, cap: float, assume: Assumptions = DEFAULTS) -
     chosen = ranked.withColumn("tariff_kwh", granted).select(*settled.columns)
     tariff = F.col("tariff_kwh").cast("double")
     priced = chosen.unionByName(settled.where("tied = 0")).withColumns(
-        {"tariff_kwh": tariff, "revenue": _revenue(tariff, assume)}
+        {"tariff_kwh": tariff, "revenue": revenue_at(tariff, assume)}
     )
     return CappedTariffs(
         priced.select(*decisions.columns, "tariff_kwh", "revenue"), _certify(priced, assume)
     )
 
 
-def _revenue(tariff: Column, assume: Assumptions) -> Column:
+def frontier(
+    decisions: DataFrame, caps: Sequence[float], assume: Assumptions = DEFAULTS
+) -> DataFrame:
+    """What each episode could earn under each of the ``caps``, from one sort of its raises.
+
+    ``revenue_bound`` grants the best raises first and the last one in part. No choice beats it, and
+    :func:`optimize` misses it by less than one raise. ``shadow_price`` is what one more unit of
+    tariff would earn, 0 once the cap no longer binds. Both are null where even the lowest tariffs
+    exceed the cap. A volume that is null or not finite earns nothing.
+    """
+    volume = F.when(is_finite("total_volume"), F.col("total_volume")).otherwise(0.0)
+    rows = materialize(decisions.select("episode", "util_bin", volume.alias("total_volume")))
+    lowest = F.array_min(allowed_tariffs())
+    start = named(count=F.count("*"), lowest=F.sum(lowest), base=F.sum(revenue_at(lowest, assume)))
+    limits = F.explode(F.lit(sorted(set(map(float, caps)))).cast("array<double>"))
+    room = F.floor(F.col("cap").cast("decimal(18, 9)") * F.col("count")) - F.col("lowest")
+    budgets = rows.groupBy("episode").agg(*start).withColumn("cap", limits)
+    budgets = budgets.select("episode", "cap", "base", room.cast("bigint").alias("room"))
+
+    steps = rows.select("episode", F.inline(_raises_of_row(assume)))
+    sums = named(units=F.sum("units"), gain=F.sum(F.col("units") * F.col("rate")))
+    levels = steps.groupBy("episode", "level").agg(*sums)
+    in_line = sorted_parts(levels, ["episode", F.desc("level")])
+    ranked = running_sums(in_line, ["episode"], PART, [PLACE], ["units", "gain"])
+
+    left, rate = F.col("room") - F.col("units_before"), F.col("gain") / F.col("units")
+    marginal = ranked.join(F.broadcast(budgets), "episode")
+    marginal = marginal.where((left >= 0) & (left < F.col("units"))).select(
+        "episode", "cap", *named(granted=F.col("gain_before") + left * rate, rate=rate)
+    )
+    unbound = in_line.groupBy("episode").agg(F.sum("gain").alias("all_gains"))
+    can_be_met = F.col("room") >= 0
+    gained = F.coalesce("granted", "all_gains", F.lit(0.0))
+    figures = named(
+        revenue_bound=F.when(can_be_met, F.col("base") + gained),
+        shadow_price=F.when(can_be_met, F.coalesce("rate", F.lit(0.0))),
+    )
+    joined = budgets.join(marginal, ["episode", "cap"], "left").join(unbound, "episode", "left")
+    return joined.select("episode", "cap", *figures)
+
+
+def revenue_at(tariff: Column, assume: Assumptions) -> Column:
+    """What a decision's ``total_volume`` earns at ``tariff``, once it has reacted to the price."""
     return responsive_tariff(tariff, assume) * assume.session_kwh * F.col("total_volume")
 
 
 def _raises_of_row(assume: Assumptions) -> Column:
-    """A row's :func:`raises` as ``units`` and ``level``: those of its bin, scaled by volume."""
+    """A row's :func:`raises` as ``units``, ``level`` and ``rate``: its bin's, scaled by volume."""
 
     def of_one_session(sign: int) -> Column:
         def revenue(tariff: int) -> float:
@@ -134,7 +176,7 @@ def _raises_of_row(assume: Assumptions) -> Column:
 
     def scaled(step: Column) -> Column:
         level = F.floor((step.log + scale) * LEVELS_PER_UNIT)
-        return F.struct(*named(units=step.units, level=level))
+        return F.struct(*named(units=step.units, level=level, rate=F.exp(step.log + scale)))
 
     return F.transform(F.when(volume > 0, of_one_session(1)).otherwise(of_one_session(-1)), scaled)
 
@@ -192,7 +234,7 @@ def _certify(priced: DataFrame, assume: Assumptions) -> DataFrame:
     """Total each episode. The bound tries every allowed tariff, so it checks the search."""
 
     def net(tariff: Column) -> Column:
-        return _revenue(tariff.cast("double"), assume) - F.col("shadow_price") * tariff
+        return revenue_at(tariff.cast("double"), assume) - F.col("shadow_price") * tariff
 
     forgone = F.array_max(F.transform(allowed_tariffs(), net)) - net(F.col("tariff_kwh"))
     unused = F.col("budget") - F.sum("tariff_kwh")

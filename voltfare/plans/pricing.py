@@ -5,6 +5,7 @@ tariffs themselves achieve, apart from any error of the demand model and from an
 Jobs with a ``signal_dir`` or ``policy_dir`` can instead take a stored signal or a learned policy.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,14 @@ from voltfare.operators import (
     audit_log,
     billing,
     demand,
+    district_caps,
     evaluation,
     off_policy,
     price_cap,
     tariffs,
 )
 from voltfare.operators.demand import DECISION_KEY
+from voltfare.operators.ordering import report_order
 from voltfare.plans.network import Network
 from voltfare.plans.pricing_run import STORED_METRICS, append_to_log
 from voltfare.plans.stage_inputs import StageInputs, stage_inputs
@@ -131,9 +134,7 @@ def optimize_capped_tariffs(
     Replaces ``capped_tariffs`` and ``capped_episodes``, unless no allowed choice meets the cap.
     Each returned row also has its episode's mean tariff, revenue, and a bound that no choice beats.
     """
-    hours = stage_inputs(Network(spark, data_dir, assume), signal_dir).hours
-    classified = tariffs.classify(demand.signal(hours), assume)
-    decisions = classified.select(*DECISION_KEY, "util_bin", "total_volume")
+    decisions = _unpriced(spark, data_dir, assume, signal_dir)
     out, capped = Folder(spark, out_dir), price_cap.optimize(decisions, cap, assume)
     chosen, episodes = run_together(
         spark,
@@ -143,6 +144,42 @@ def optimize_capped_tariffs(
     return chosen.join(F.broadcast(episodes.drop("shadow_price")), "episode")
 
 
+def price_cap_frontier(
+    spark: SparkSession,
+    data_dir: str,
+    caps: Sequence[float] = tuple(half / 2 for half in range(16, 49)),
+    assume: Assumptions = DEFAULTS,
+    signal_dir: str | None = None,
+) -> DataFrame:
+    """Show what each episode could earn under each cap, and what easing that cap would add."""
+    bounds = price_cap.frontier(_unpriced(spark, data_dir, assume, signal_dir), caps, assume)
+    return report_order(bounds, "episode", "cap")
+
+
+def optimize_district_tariffs(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cap: float = DEFAULTS.base_tariff,
+    assume: Assumptions = DEFAULTS,
+    signal_dir: str | None = None,
+) -> DataFrame:
+    """Choose the tariffs that earn the most with every district's own mean within ``cap``.
+
+    Replaces ``district_capped_tariffs``. A district that cannot meet the cap is marked.
+    """
+    chosen = district_caps.optimize(_unpriced(spark, data_dir, assume, signal_dir), cap, assume)
+    return Folder(spark, out_dir).write("district_capped_tariffs", chosen)
+
+
+def _unpriced(
+    spark: SparkSession, data_dir: str, assume: Assumptions, signal_dir: str | None
+) -> DataFrame:
+    hours = stage_inputs(Network(spark, data_dir, assume), signal_dir).hours
+    classified = tariffs.classify(demand.signal(hours), assume)
+    return classified.select(*DECISION_KEY, "util_bin", "total_volume")
+
+
 def bill_sessions(spark: SparkSession, data_dir: str, assume: Assumptions = DEFAULTS) -> DataFrame:
     """Bill every clean session at the dynamic tariffs, on the energy that it really took.
 

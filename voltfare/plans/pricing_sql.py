@@ -222,8 +222,7 @@ FROM (
     GROUP BY episode, policy)
 """
 
-# The most that an episode could earn under the cap if a tariff could be raised by part of a step.
-RELAXED_CAPPED_REVENUE = f"""
+_TARIFF_STEPS = f"""
 WITH options AS (
     SELECT episode, grid_id, hour, total_volume,
         unnest(CASE WHEN util_bin LIKE '%low' THEN [8, 10, 12, 15]
@@ -233,7 +232,11 @@ WITH options AS (
 steps AS (
     SELECT episode, t, t * 9 * total_volume * (1 - 0.3 * (t - 15) / 15) AS revenue,
         t - lag(t) OVER menu AS units, revenue - lag(revenue) OVER menu AS gain
-    FROM options WINDOW menu AS (PARTITION BY episode, grid_id, hour ORDER BY t)),
+    FROM options WINDOW menu AS (PARTITION BY episode, grid_id, hour ORDER BY t))"""
+
+# The most that an episode could earn under the cap if a tariff could be raised by part of a step.
+RELAXED_CAPPED_REVENUE = f"""
+{_TARIFF_STEPS},
 lowest AS (
     SELECT episode, sum(revenue) AS base, sum(15 - t) AS room
     FROM steps WHERE units IS NULL GROUP BY episode),
@@ -248,6 +251,27 @@ SELECT episode,
 FROM lowest LEFT JOIN raises USING (episode) GROUP BY episode, base
 """
 
+PRICE_CAP_FRONTIER = f"""
+{_TARIFF_STEPS},
+budgets AS (
+    SELECT episode, cap, base, floor(cap * decisions) - spent AS room
+    FROM (
+        SELECT episode, unnest(range(16, 49)) / 2 AS cap, sum(revenue) AS base, sum(t) AS spent,
+            count(*) AS decisions
+        FROM steps WHERE units IS NULL GROUP BY episode)),
+raises AS (
+    SELECT episode, gain, units,
+        sum(units) OVER (PARTITION BY episode ORDER BY gain / units DESC ROWS UNBOUNDED PRECEDING)
+            - units AS spent
+    FROM steps WHERE gain > 0)
+SELECT episode, cap,
+    if(room < 0, NULL, coalesce(base, 0)
+        + coalesce(sum(gain * least(1, (room - spent) / units)) FILTER (spent < room), 0))
+        AS revenue_bound,
+    if(room < 0, NULL, coalesce(max(gain / units) FILTER (spent + units > room), 0)) AS shadow_price
+FROM budgets LEFT JOIN raises USING (episode) GROUP BY episode, cap, base, room
+"""
+
 BILL_SESSIONS = f"""
 WITH hourly AS (
     SELECT hour, sum(bandit_tariff_kwh * total_volume) / sum(total_volume) AS tariff
