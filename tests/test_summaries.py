@@ -102,3 +102,53 @@ def test_late_overlapping_and_interrupted_deliveries_count_once(spark, odd_dir,
 def test_no_rows_give_no_ranges(spark, tmp_path):
     data_dir = write_tables(tmp_path, **{name: [] for name in odd_network.tables()})
     assert profiling.profile_date_ranges(spark, data_dir, deliveries=1).isEmpty()
+    assert profiling.compare_date_ranges(spark, data_dir).isEmpty()
+
+
+def assert_compares(row, recent, earlier):
+    sides = [np.sort(values[~np.isnan(values)]) for values in (recent, earlier)]
+    assert [row["recent_count"], row["earlier_count"]] == list(map(len, sides))
+    means = [values.mean() for values in sides]
+    assert [row["recent_mean"], row["earlier_mean"]] == pytest.approx(means, abs=1e-9)
+    if any(values[0] < values[-1] for values in sides):
+        pooled = np.sqrt(sum(len(v) * v.var() for v in sides) / (sum(map(len, sides)) - 2))
+        assert row["effect_size"] == pytest.approx((means[0] - means[1]) / pooled, abs=1e-7)
+    else:
+        assert row["effect_size"] is None
+    shares = [np.searchsorted(v, np.concatenate(sides), "right") / len(v) for v in sides]
+    assert row["ks_distance"] == pytest.approx(np.abs(shares[0] - shares[1]).max(), abs=RANK_ERROR)
+
+
+def test_sketches_show_changes_of_level_and_of_shape(spark, scattered):
+    draws = ["id % 20 AS day", "id % 20 < 6 AS is_recent", "pmod(hash(id), 9973) / 9973D AS even"]
+    columns = {
+        "shifted": "even + if(is_recent, -0.1D, 0D)",
+        "widened": "(even - 0.5) * if(is_recent, 3, 1)",
+        "tied": "double(even < if(is_recent, 0.3, 0.1))",
+        "constant": "0.1D",
+        "apart": "double(is_recent)",
+        "new": "if(is_recent, even, double('nan'))",
+    }
+    rows = spark.range(0, 200_000, 1, 6).selectExpr(*draws)
+    rows = rows.selectExpr("*", *(f"{value} AS {name}" for name, value in columns.items()))
+    daily = summaries.summarize(rows, ["even", *columns], ["day", "is_recent"])
+    compared, values = rows_of(summaries.compare(daily, [])), rows.toArrow().to_pandas()
+    assert {row["column_name"] for row in compared} == {"even", *columns} - {"new"}
+    for row in compared:
+        column = values[row["column_name"]].to_numpy()
+        assert_compares(row, column[values.is_recent], column[~values.is_recent])
+
+
+def test_stored_ranges_are_compared_without_the_readings(spark, tmp_path, out_dir):
+    data_dir = sample_dir("sf0.001")
+    profiling.profile_date_ranges(spark, data_dir, out_dir, deliveries=1)
+    rows = rows_of(profiling.compare_date_ranges(spark, str(tmp_path), out_dir, range_days=[1, 3]))
+    dated = f"FROM ({preprocess_sql.PREPARE_PANEL}) WHERE date IS NOT NULL"
+    panel = run_sql(dated, data_dir).to_pandas()
+    assert len(rows) == (len(set(panel.date)) - 7) * 2 * len(profiling.PANEL_MEASURES)
+    days = np.array(panel.date, "datetime64[D]")
+    for row in rows:
+        age = (np.datetime64(row["end_date"]) - days).astype(int)
+        values = panel[row["column_name"]].to_numpy(float)
+        sides = (values[(age >= lag) & (age < lag + row["range_days"])] for lag in (0, 7))
+        assert_compares(row, *sides)

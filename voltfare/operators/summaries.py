@@ -7,7 +7,7 @@ of their distribution (Karnin, Lang and Liberty, 2016). A sketch keeps about thr
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltfare.functions.columns import named
@@ -17,10 +17,14 @@ from voltfare.operators.statistics import QUARTILES
 # With this size, a quantile's rank errs by under 0.15% of the values in 99 cases of 100.
 SKETCH_SIZE = 2048
 
+# Two sketches are compared at this many quantiles of each, which adds under 0.1% to their errors.
+COMPARED_QUANTILES = 1024
+
 SUMMARY = (
     "column_name string, value_count long, mean double, squares double, "
     "min_value double, max_value double, sketch binary"
 )
+RANGE = ("end_date", "range_days")
 
 
 def summarize(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -87,6 +91,65 @@ def describe_ranges(daily: DataFrame, ranges: DataFrame) -> DataFrame:
     A range is its ``end_date``, which it includes, and its ``range_days``. Dates without summaries
     add nothing, and a range with none at all has no rows.
     """
-    wanted = ranges.select("end_date", "range_days").where("range_days > 0").distinct()
+    return describe(_dates_of(ranges).join(daily, "date"), RANGE)
+
+
+def compare(summaries: DataFrame, by: Sequence[str]) -> DataFrame:
+    """How far the values of the summaries that are ``is_recent`` lie from those of the others.
+
+    Per group and column, the counts and means of both sides are exact, and so is ``effect_size``:
+    the change of the mean in pooled standard deviations, null if neither side varies.
+    ``ks_distance`` is the widest gap between the two cumulative distributions, from 0 to 1, and
+    errs by under 0.005 in 99 cases of 100. It also shows changes of shape that leave the mean
+    alone. A group without values on both sides has no row.
+    """
+    keys, count = [*by, "column_name"], F.col("value_count")
+
+    def side(name: str, is_recent: bool) -> Column:
+        return F.any_value(F.when(F.col("is_recent") == is_recent, F.col(name)), True)
+
+    shares = ", ".join(f"{(n + 0.5) / COMPARED_QUANTILES}D" for n in range(COMPARED_QUANTILES))
+    quantiles = F.kll_sketch_get_quantile_double("sketch", F.expr(f"array({shares})"))
+    sides = merge(summaries, [*by, "is_recent"]).where(count > 0).withColumn("grid", quantiles)
+    pooled = F.sqrt(F.try_divide(F.sum("squares"), F.sum(count) - 2))
+    varies = F.bool_or(F.col("min_value") < F.col("max_value"))
+    figures = named(
+        recent_count=side("value_count", True),
+        earlier_count=side("value_count", False),
+        recent_mean=side("mean", True),
+        earlier_mean=side("mean", False),
+        effect_size=F.when(varies, F.try_divide(side("mean", True) - side("mean", False), pooled)),
+        ks_distance=_widest_gap(side("grid", True), side("grid", False)),
+    )
+    return sides.groupBy(*keys).agg(*figures).where("recent_count > 0 AND earlier_count > 0")
+
+
+def compare_ranges(daily: DataFrame, ranges: DataFrame, lag_days: int) -> DataFrame:
+    """:func:`compare` each range of :func:`describe_ranges` with the one ``lag_days`` before."""
+    dates = _dates_of(ranges).withColumn("is_recent", F.explode(F.lit([True, False])))
+    back = F.when(F.col("is_recent"), 0).otherwise(lag_days)
+    return compare(dates.withColumn("date", F.date_sub("date", back)).join(daily, "date"), RANGE)
+
+
+def _dates_of(ranges: DataFrame) -> DataFrame:
     dates = F.explode(F.expr("sequence(date_sub(end_date, range_days - 1), end_date)"))
-    return describe(wanted.withColumn("date", dates).join(daily, "date"), wanted.columns)
+    return ranges.select(*RANGE).where("range_days > 0").distinct().withColumn("date", dates)
+
+
+def _widest_gap(first: Column, second: Column) -> Column:
+    """The Kolmogorov-Smirnov distance of two arrays of :data:`COMPARED_QUANTILES` values."""
+
+    def marked(values: Column, step: int) -> Column:
+        return F.transform(values, lambda value: F.struct(*named(value=value, step=F.lit(step))))
+
+    def advance(walk: Column, mark: Column) -> Column:
+        now = walk[0] + mark.step
+        return F.array(now, F.greatest(walk[1], now))
+
+    def greatest_lead(leader: Column, other: Column) -> Column:
+        # Among equal values the steps down come first, so a tie never counts as a lead.
+        marks = F.sort_array(F.concat(marked(leader, 1), marked(other, -1)))
+        return F.aggregate(marks, F.lit([0, 0]), advance)[1]
+
+    widest = F.greatest(greatest_lead(first, second), greatest_lead(second, first))
+    return widest / COMPARED_QUANTILES

@@ -113,13 +113,42 @@ def profile_date_ranges(
     Rows are added to ``daily_summaries`` in order of arrival, each only once. Returns the ranges of
     ``range_days`` that end on each stored date. Only the quartiles are approximate.
     """
+    daily = _daily_summaries(spark, data_dir, out_dir, deliveries)
+    return summaries.describe_ranges(daily, _ranges(daily, range_days))
+
+
+def compare_date_ranges(
+    spark: SparkSession,
+    data_dir: str,
+    summary_dir: str | None = None,
+    range_days: Sequence[int] = (1, 3, 7),
+    lag_days: int = 7,
+) -> DataFrame:
+    """Measure how each panel measure's distribution has moved since the same days a week before.
+
+    With ``summary_dir``, where :func:`profile_date_ranges` keeps its summaries, no reading is
+    scanned. A range is listed if both it and the earlier one have values; see their counts.
+    """
+    if summary_dir is None:
+        daily = _daily_summaries(spark, data_dir, None, deliveries=1)
+    else:
+        daily = SummaryStore(Folder(spark, summary_dir)).read()
+    return summaries.compare_ranges(daily, _ranges(daily, range_days), lag_days)
+
+
+def _daily_summaries(
+    spark: SparkSession, data_dir: str, out_dir: str | None, deliveries: int
+) -> DataFrame:
     network, store = Network(spark, data_dir), SummaryStore(Folder(spark, out_dir))
     sheets = scratch_table(network.timed_sheets("price", "duration", "volume"))
     for span in arrival_spans([sheets], "received_at", deliveries):
         store.load(sheets.where(span), network.district_headers(), PANEL_MEASURES)
-    daily = store.read()
-    ranges = named(end_date=F.col("date"), range_days=F.explode(F.lit(list(range_days))))
-    return summaries.describe_ranges(daily, daily.select(*ranges))
+    return store.read()
+
+
+def _ranges(daily: DataFrame, range_days: Sequence[int]) -> DataFrame:
+    lengths = F.explode(F.lit(list(range_days)))
+    return daily.select(*named(end_date=F.col("date"), range_days=lengths))
 
 
 def panel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
