@@ -23,7 +23,8 @@ def congestion_incidents(
 ) -> DataFrame:
     """Join spells that follow closely into incidents, and say when each would page and clear.
 
-    With ``alerts_dir``, the spells are those that the live alerts have stored there.
+    With ``alerts_dir``, the spells are those that the live alerts have stored there. Their two
+    tables agree only between batches, so do not run this while one is being written.
     """
     spells = _spells(spark, data_dir, alerts_dir)
     return incidents.group_spells(spells, [hold_minutes], [calm_minutes]).drop(*incidents.RULE)
