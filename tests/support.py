@@ -1,7 +1,8 @@
 """Helpers for building small inputs and comparing results."""
 
 import os
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -99,6 +100,21 @@ def largest_task_share(df: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that all stages of ``action`` write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counting shuffled rows")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def _in_canonical_order(table: pa.Table) -> pa.Table:
     floats = [field.name for field in table.schema if pa.types.is_floating(field.type)]
     keys = {name: table[name] for name in table.column_names if name not in floats}

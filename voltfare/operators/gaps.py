@@ -4,6 +4,7 @@ The calendar is cut into blocks, and a task sees one block of one sheet at a tim
 reduces every district's block to its first and last known readings. These few rows tell each block
 what lies beyond its two ends, and they join the sheet as its header line for that block. So the
 matrices are shuffled once, while they are still wide, and the long panel is not shuffled at all.
+It is sorted where it is made, so the number of tasks follows from the number of its rows.
 
 A straight line through a long gap misses the day's peak. Seasonal filling follows the district's
 usual day instead, and interpolates only how far the readings at both ends were from that.
@@ -23,7 +24,7 @@ from voltfare.functions.columns import named
 from voltfare.functions.numeric import clip, flag, is_finite, ratio_or_zero, rounded, zone
 from voltfare.operators.matrices import SLOTS_TOGETHER, own_cells, tag_measures, time_index
 from voltfare.operators.ordering import number_rows
-from voltfare.runtime import materialize
+from voltfare.runtime import deal, materialize
 
 # Measures that keep their value until it is changed. All others move evenly between readings.
 STEPWISE = ("price",)
@@ -100,7 +101,7 @@ def nearest_readings(
     blocks = F.expr(f"sequence(0L, {max(count - 1, 0) // block_slots}L)")
     block_headers = headers.withColumn("block", F.explode(blocks))
 
-    sheets, days = _complete_sheets(wide, block_headers, slots), None
+    sheets, days = _complete_sheets(wide, block_headers, slots, headers.count() * count), None
     if series.is_seasonal:
         days = _usual_days(_readings(sheets, block_headers, wide, series), wide, series)
     first_pass = _readings(sheets, block_headers, wide, series, days)
@@ -148,12 +149,12 @@ def add_known_utilization(filled: DataFrame, assume: Assumptions = DEFAULTS) ->
 
 
 def _complete_sheets(
-    wide: Mapping[str, DataFrame], block_headers: DataFrame, slots: DataFrame
+    wide: Mapping[str, DataFrame], block_headers: DataFrame, slots: DataFrame, long_rows: int
 ) -> DataFrame:
     """A wide row for every sheet and slot, with null for each matrix that lacks it."""
     expected = block_headers.select(*_SHEET_BLOCK).distinct().join(slots, "block")
     received = tag_measures(wide).join(slots, "timestamp_idx")
-    rows = expected.unionByName(received, allowMissingColumns=True).repartition(*_SHEET_BLOCK)
+    rows = deal(expected.unionByName(received, allowMissingColumns=True), long_rows, *_SHEET_BLOCK)
     cells = {
         measure: F.first(F.when(F.col("measure") == measure, F.col("cells")), ignorenulls=True)
         for measure in wide

@@ -6,6 +6,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from math import ceil
 from pathlib import Path
 from typing import Any
 from zipfile import ZipFile
@@ -23,6 +24,9 @@ SMALLEST_TASK_BYTES = 512 << 10
 CONCURRENT_ACTIONS = 8
 PACKAGE = Path(__file__).resolve().parent
 
+# Rows that one task can sort in memory, however many columns the panel has by then.
+TASK_ROWS = 400_000
+
 _shipping = threading.Lock()
 
 
@@ -110,6 +114,19 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     return scan.repartition(tasks, *keys) if tasks >= 2 * splits else scan
 
 
+def deal(df: DataFrame, rows: int, *keys: str, in_order: bool = False) -> DataFrame:
+    """Partition by ``keys`` into enough tasks for the ``rows`` that ``df`` is about to become.
+
+    Spark sizes tasks by the compressed bytes that they read, and so cannot foresee a step that
+    multiplies rows. ``in_order`` takes ranges of the keys in place of their hashes.
+    """
+    repartition = df.repartitionByRange if in_order else df.repartition
+    if rows <= TASK_ROWS:
+        return repartition(*keys)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return repartition(max(ceil(rows / TASK_ROWS), cores), *keys)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions concurrently and return their results in order."""
     if len(actions) < 2:
