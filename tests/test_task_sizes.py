@@ -45,3 +45,8 @@ def small_tasks(monkeypatch):
 
 def test_outages_are_found_in_tasks_sized_by_the_panel(spark, wide_dir, small_tasks):
     assert outages.list_outages(spark, wide_dir).rdd.getNumPartitions() == TASKS
+
+
+def test_a_refresh_shuffles_no_panel_rows(spark, wide_dir):
+    rows = shuffled_rows(spark, lambda: incremental.refresh_panel(spark, wide_dir, deliveries=1))
+    assert 0 < rows < PANEL_ROWS / 2

@@ -54,18 +54,25 @@ def pivot_measures(tagged: DataFrame, measures: Sequence[str] = schemas.MEASURES
 
     This equals a left join of each further matrix, but takes a single shuffle stage.
     """
+    runs = tagged.withColumn("slot_run", F.expr(f"timestamp_idx DIV {SLOTS_TOGETHER}"))
+    return pivot_dealt(runs.repartition("sheet_id", "slot_run"), "slot_run", measures)
+
+
+def pivot_dealt(
+    tagged: DataFrame, dealt_by: str, measures: Sequence[str] = schemas.MEASURES
+) -> DataFrame:
+    """:func:`pivot_measures` without a shuffle, of rows partitioned by a column of their slot."""
 
     def value_of(measure: str, column: str) -> Column:
         return F.expr(f"first(if(measure = '{measure}', {column}, NULL), true)")
 
-    carried = [name for name in tagged.columns if name not in (*SHEET_SLOT, "cells")]
-    runs = tagged.withColumn("slot_run", F.expr(f"timestamp_idx DIV {SLOTS_TOGETHER}"))
-    slots = runs.repartition("sheet_id", "slot_run").groupBy(*SHEET_SLOT, "slot_run")
+    carried = [name for name in tagged.columns if name not in (*SHEET_SLOT, "cells", dealt_by)]
+    slots = tagged.groupBy(*SHEET_SLOT, dealt_by)
     sheets = slots.agg(
         *(value_of(measure, "cells").alias(measure) for measure in measures),
         *(value_of("occupancy", name).alias(name) for name in carried),
     )
-    return sheets.where(F.isnotnull("measure")).drop("measure", "slot_run")
+    return sheets.where(F.isnotnull("measure")).drop("measure", dealt_by)
 
 
 def align_measures(matrices: Mapping[str, DataFrame]) -> DataFrame:
@@ -92,6 +99,12 @@ def own_cells(rows: DataFrame) -> DataFrame:
     return rows.withColumns({measure: nan_to_null(F.get(measure, place)) for measure in measures})
 
 
+def count_long_rows(sheets: DataFrame, headers: DataFrame) -> int:
+    """How many rows :func:`unpivot_sheets` would give. Finding out reads no cell."""
+    per_header = sheets.groupBy("sheet_id").count().join(headers.select("sheet_id"), "sheet_id")
+    return per_header.agg(F.sum("count")).first()[0] or 0
+
+
 def unpivot_sheets(sheets: DataFrame, headers: DataFrame) -> DataFrame:
     """One row per wide row and header of its sheet, each measure reduced to that header's cell.
 

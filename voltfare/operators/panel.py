@@ -98,6 +98,7 @@ def demand_panel(
     districts: DataFrame,
     assume: Assumptions = DEFAULTS,
     in_order: bool = False,
+    sheets_together: int = 1,
 ) -> DataFrame:
     """The panel without its revenue columns.
 
@@ -107,9 +108,16 @@ def demand_panel(
         districts: The matrix headers with the district attributes attached.
         assume: Business assumptions.
         in_order: Whether to sort it by district and time, which takes a shuffle of the long rows.
+        sheets_together: Sheet ids whose rows are made in the same task, to be filed together.
     """
-    window_rows = assume.rolling_rows
-    rows = unpivot_with_rolling_volume(sheets, slots, districts, window_rows, in_order=in_order)
+    rows = unpivot_with_rolling_volume(
+        sheets,
+        slots,
+        districts,
+        assume.rolling_rows,
+        in_order=in_order,
+        sheets_together=sheets_together,
+    )
     return rows.transform(add_calendar).transform(add_utilization, assume).transform(add_queue)
 
 

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltfare.functions.calendar import filing_day
-from voltfare.operators.matrices import own_cells, unpivot_sheets
+from voltfare.operators.matrices import count_long_rows, own_cells, unpivot_sheets
 from voltfare.operators.ordering import sum_before
-from voltfare.runtime import is_small, small_frame
+from voltfare.runtime import deal, is_small, small_frame
 
 BLOCK_ROWS = 1024
 
@@ -47,6 +47,7 @@ def unpivot_with_rolling_volume(
     window_rows: int,
     block_rows: int = BLOCK_ROWS,
     in_order: bool = False,
+    sheets_together: int = 1,
 ) -> DataFrame:
     """Unpivot ``sheets`` and add ``rolling_3h_volume``.
 
@@ -61,6 +62,7 @@ def unpivot_with_rolling_volume(
         window_rows: Rows that a mean covers.
         block_rows: Rows of one district that a task averages together.
         in_order: Whether the result must be in district and time order.
+        sheets_together: Sheet ids whose blocks share a task, while the headers can be broadcast.
     """
     block_rows = max(block_rows, window_rows)
     own_block = F.expr(f"slot_no DIV {block_rows}")
@@ -68,23 +70,27 @@ def unpivot_with_rolling_volume(
     numbered = _number_slots(sheets, slots)
     blocks = numbered.withColumn("block", F.explode(F.sequence(own_block, last_block_reached)))
 
+    long_rows = count_long_rows(slots, headers)
     if in_order:
         # Ranges serve the window as well as hashes would, and leave the rows sorted for writing.
         dealt_by = ["grid_id", "block"]
-        rows = unpivot_sheets(blocks, headers).repartitionByRange(*dealt_by)
+        rows = deal(unpivot_sheets(blocks, headers), long_rows, *dealt_by, in_order=True)
     else:
-        rows, dealt_by = _unpivot_blocks(blocks, headers), ["sheet_id", "block", "grid_id"]
+        dealt_by = ["grid_id", "block", "sheet_id", "sheet_group"]
+        grouped = blocks.withColumn("sheet_group", F.expr(f"sheet_id DIV {sheets_together}"))
+        rows = _unpivot_blocks(grouped, headers, long_rows)
     block = Window.partitionBy(*dealt_by).orderBy("slot_no")
     mean = F.avg("volume").over(block.rowsBetween(1 - window_rows, Window.currentRow))
     own = rows.withColumn("rolling_3h_volume", mean).where(F.col("block") == own_block)
-    return own.drop("sheet_id", "cell_no", "block", "slot_no")
+    return own.drop("sheet_id", "sheet_group", "cell_no", "block", "slot_no")
 
 
-def _unpivot_blocks(blocks: DataFrame, headers: DataFrame) -> DataFrame:
+def _unpivot_blocks(blocks: DataFrame, headers: DataFrame, long_rows: int) -> DataFrame:
     """Long rows that stay in the task to which their sheet's block was dealt."""
-    dealt = blocks.repartition("sheet_id", "block")
     if is_small(headers):
+        dealt = deal(blocks, long_rows, "sheet_group", "block")
         return own_cells(dealt.join(F.broadcast(headers), "sheet_id"))
+    dealt = deal(blocks, long_rows, "sheet_id", "block")
     copies = blocks.select("sheet_id", "block").distinct().join(headers, "sheet_id")
     return own_cells(dealt.join(copies.hint("merge"), ["sheet_id", "block"]))
 

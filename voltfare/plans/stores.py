@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from voltfare.config import DEFAULTS, Assumptions
 from voltfare.operators import matrices, panel, rolling, sessions, summaries, versions
 from voltfare.plans.network import Network
-from voltfare.runtime import materialize, run_together
+from voltfare.runtime import deal, is_small, materialize, run_together
 from voltfare.sources import schemas
 from voltfare.sources.folder import Folder
 from voltfare.sources.partitioned import PartitionedTable, Partitioning, by_day, by_sheets, by_week
@@ -66,6 +66,7 @@ class MatrixStore:
     """
 
     _KEY = ("measure", *matrices.SHEET_SLOT)
+    _LOT = "_lot"
 
     def __init__(self, out: Folder, time_slots: DataFrame, sheets_together: int) -> None:
         extra = schemas.struct(measure=schemas.STRING, timestamp=schemas.TIME)
@@ -78,17 +79,29 @@ class MatrixStore:
         """Store the rows that are not stored yet; return the partitions of all the rows given."""
         timed = matrices.attach_time(tagged, self._time_slots)
         touched = self._table.partitions_of(timed)
-        single = versions.first_per_key(timed, self._KEY, ["received_at"])
-        self._table.append(single.join(self._table.read(touched), list(self._KEY), "anti"))
+        stored = self._table.read(touched).selectExpr(*self._KEY, "timestamp", "false AS is_new")
+        both = timed.selectExpr("*", "true AS is_new").unionByName(stored, allowMissingColumns=True)
+        key, order = [self._LOT, *self._KEY], ["is_new", "received_at"]
+        first = versions.first_per_key(self._dealt(both), key, order)
+        self._table.append(first.where("is_new"), is_clustered=True)
         return touched
 
     def slots(self, partitions: Collection[str]) -> DataFrame:
         """The occupancy rows of some partitions, with their ``timestamp``."""
         return self._table.read(partitions).where(F.col("measure") == "occupancy")
 
-    def sheets(self, partitions: Collection[str]) -> DataFrame:
-        """The aligned wide rows of some partitions, with their ``timestamp``."""
-        return matrices.pivot_measures(self._table.read(partitions))
+    def sheets(self, partitions: Collection[str], long_rows: int = 0) -> DataFrame:
+        """The aligned wide rows of some partitions, with their ``timestamp``.
+
+        A partition's rows come from one task, and there are enough tasks to make ``long_rows``.
+        """
+        return matrices.pivot_dealt(self._dealt(self._table.read(partitions), long_rows), self._LOT)
+
+    def _dealt(self, rows: DataFrame, long_rows: int = 0) -> DataFrame:
+        """Each partition in one task, except for the untimed slots, which no calendar bounds."""
+        untimed = F.when(F.isnull("timestamp"), F.expr(f"timestamp_idx DIV {rolling.BLOCK_ROWS}"))
+        lots = rows.withColumn(self._LOT, F.xxhash64(self.partition, untimed))
+        return deal(lots, long_rows, self._LOT)
 
 
 def remembering_sheet(headers: DataFrame) -> DataFrame:
@@ -120,7 +133,7 @@ class PanelStore:
         self, out: Folder, network: Network, sheets_together: int = SHEETS_TOGETHER
     ) -> None:
         self._districts = remembering_sheet(network.district_headers())
-        self._assume = network.assume
+        self._assume, self._together = network.assume, sheets_together
         self._table = derived_table(out, "panel", schemas.PANEL, sheets_together)
         self._received = MatrixStore(out, network.table("time_slots"), sheets_together)
         self._counts = PartitionedTable(out, "sheet_days", _SHEET_DAYS, by_sheets(sheets_together))
@@ -135,8 +148,11 @@ class PanelStore:
         stale, needed = rolling.days_affected(daily, changed, window_rows, received.partition)
         if stale:
             sheets, slots = received.sheets(needed), received.slots(needed)
-            rows = panel.demand_panel(sheets, slots, self._districts, self._assume)
-            self._table.replace(self._table.within(panel.add_revenue(rows, self._assume), stale))
+            rows = panel.demand_panel(
+                sheets, slots, self._districts, self._assume, sheets_together=self._together
+            )
+            rebuilt = self._table.within(panel.add_revenue(rows, self._assume), stale)
+            self._table.replace(rebuilt, is_clustered=is_small(self._districts))
 
     def read(self) -> DataFrame:
         """The panel as it stands."""

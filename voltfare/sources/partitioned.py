@@ -87,9 +87,10 @@ class PartitionedTable:
         """The partitions to which ``rows`` belong."""
         return {value for (value,) in rows.select(self.partition).distinct().collect()}
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, is_clustered: bool = False) -> None:
         """Add rows to their partitions."""
-        self._folder.append(self._name, self._clustered(rows), *self._levels)
+        filed = self._filed(rows) if is_clustered else self._clustered(rows)
+        self._folder.append(self._name, filed, *self._levels)
 
     def replace(self, rows: DataFrame, is_clustered: bool = False) -> None:
         """Overwrite the partitions that occur in ``rows``, which must not derive from the table."""
