@@ -50,3 +50,10 @@ def test_outages_are_found_in_tasks_sized_by_the_panel(spark, wide_dir, small_ta
 def test_a_refresh_shuffles_no_panel_rows(spark, wide_dir):
     rows = shuffled_rows(spark, lambda: incremental.refresh_panel(spark, wide_dir, deliveries=1))
     assert 0 < rows < PANEL_ROWS / 2
+
+
+def test_gaps_are_filled_in_tasks_sized_by_the_panel(spark, wide_dir, small_tasks):
+    network = Network(spark, wide_dir)
+    headers, time_slots = network.table("matrix_headers"), network.table("time_slots")
+    filled = gaps.fill_gaps(network.matrices(["occupancy"]), headers, time_slots)
+    assert filled.rdd.getNumPartitions() == TASKS
