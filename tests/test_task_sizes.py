@@ -57,3 +57,9 @@ def test_gaps_are_filled_in_tasks_sized_by_the_panel(spark, wide_dir, small_task
     headers, time_slots = network.table("matrix_headers"), network.table("time_slots")
     filled = gaps.fill_gaps(network.matrices(["occupancy"]), headers, time_slots)
     assert filled.rdd.getNumPartitions() == TASKS
+
+
+def test_the_ordered_panel_is_sorted_in_tasks_sized_by_its_rows(spark, wide_dir, small_tasks):
+    panel = runtime.materialize(Network(spark, wide_dir).panel_table())
+    assert panel.rdd.getNumPartitions() == TASKS
+    assert column_of(panel, "grid_id") == column_of(panel, "grid_id", "grid_id")
