@@ -59,6 +59,13 @@ def test_gaps_are_filled_in_tasks_sized_by_the_panel(spark, wide_dir, small_task
     assert filled.rdd.getNumPartitions() == TASKS
 
 
+def test_drift_shuffles_days_rather_than_values(spark, wide_dir):
+    def monitor():
+        assert modelling.monitor_demand_drift(spark, wide_dir, baseline_days=1).collect()
+
+    assert 0 < shuffled_rows(spark, monitor) < PANEL_ROWS / 2
+
+
 def test_the_ordered_panel_is_sorted_in_tasks_sized_by_its_rows(spark, wide_dir, small_tasks):
     panel = runtime.materialize(Network(spark, wide_dir).panel_table())
     assert panel.rdd.getNumPartitions() == TASKS

@@ -3,6 +3,7 @@
 The distance is the widest gap between two cumulative distributions. It is reached at a value of the
 day or just below one, so each such value only needs its rank in the baseline. Values are reduced to
 frequencies first, and a district's baseline is sorted together with a block of its days at a time.
+On their way to that task they travel as one array per district and day, not as a row each.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from voltfare.functions.columns import named
 from voltfare.functions.numeric import is_finite, rounded
+from voltfare.runtime import deal
 from voltfare.sources.folder import scratch_table
 
 BLOCK_DAYS = 28
@@ -32,17 +34,9 @@ def daily_drift(
         ``baseline_values``, ``baseline_mean`` and ``distance``, from 0 for equal distributions to 1
         for disjoint ones. The last two are null if the district has no baseline values.
     """
-    dated = panel.where(F.isnotnull("date"))
-    values = dated.unpivot(["grid_id", "date"], list(columns), "column_name", "value")
-    cell = named(date=F.when(F.col("date") > baseline_end, F.col("date")), level=rounded("value"))
-    cells = values.where(is_finite("value")).groupBy(*_SERIES, *cell)
-    counts = scratch_table(cells.agg(*named(n=F.count("*"), total=F.sum("value"))))
-
-    block = F.expr(f"unix_date(date) DIV {block_days}")
-    days = counts.where(F.isnotnull("date")).withColumn("block", block)
-    blocks = days.select(*_SERIES, "block").distinct()
-    baselines = counts.where(F.isnull("date")).join(blocks, _SERIES)
-    ranked = _rank_in_baseline(days.unionByName(baselines))
+    values = _values_by_block(panel, columns, baseline_end, block_days).where(is_finite("value"))
+    cells = values.groupBy(*_SERIES, "block", "date", rounded("value").alias("level"))
+    ranked = _rank_in_baseline(cells.agg(*named(n=F.count("*"), total=F.sum("value"))))
 
     day = Window.partitionBy(*_SERIES, "block", "date")
     at_most, size = F.sum("n").over(day.orderBy("level")), F.sum("n").over(day)
@@ -61,6 +55,25 @@ def daily_drift(
     return gaps.agg(*figures).drop("block")
 
 
+def _values_by_block(
+    panel: DataFrame, columns: Sequence[str], baseline_end: date, block_days: int
+) -> DataFrame:
+    """A row per value, in the task of its district's block. Blocks get the baseline undated."""
+    per_day = panel.where(F.isnotnull("date")).groupBy("grid_id", "date")
+    lists = scratch_table(per_day.agg(*(F.collect_list(name).alias(name) for name in columns)))
+    series = lists.unpivot(["grid_id", "date"], list(columns), "column_name", "values")
+
+    is_later, block = F.col("date") > baseline_end, F.expr(f"unix_date(date) DIV {block_days}")
+    days = series.where(is_later).withColumn("block", block)
+    blocks = lists.where(is_later).groupBy("grid_id").agg(F.collect_set(block).alias("blocks"))
+    baselines = series.where(~is_later).join(blocks, "grid_id")
+    copies = baselines.select(*_SERIES, "values", F.explode("blocks").alias("block"))
+    packed = days.unionByName(copies, allowMissingColumns=True)
+    (count,) = packed.agg(F.sum(F.size("values"))).first()
+    dealt = deal(packed, count or 0, "grid_id", "block")
+    return dealt.select(*_SERIES, "block", "date", F.explode("values").alias("value"))
+
+
 def _rank_in_baseline(counts: DataFrame) -> DataFrame:
     """The days' frequencies, with how many baseline values lie below and at each level."""
 
