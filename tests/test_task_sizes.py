@@ -66,6 +66,14 @@ def test_drift_shuffles_days_rather_than_values(spark, wide_dir):
     assert 0 < shuffled_rows(spark, monitor) < PANEL_ROWS / 2
 
 
+def test_time_features_are_published_without_being_staged(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path / "in", charging_sessions=[session()])
+    stored = incremental.refresh_sessions(spark, data_dir, out_dir, deliveries=1)
+    assert stored.dropna(subset=list(sessions.TIME_FEATURES)).count() == 1
+    staged = spark.read.parquet(Folder(spark, out_dir).path("sessions_staged"))
+    assert not set(staged.columns) & set(sessions.TIME_FEATURES)
+
+
 def test_the_ordered_panel_is_sorted_in_tasks_sized_by_its_rows(spark, wide_dir, small_tasks):
     panel = runtime.materialize(Network(spark, wide_dir).panel_table())
     assert panel.rdd.getNumPartitions() == TASKS

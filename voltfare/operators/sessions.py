@@ -27,6 +27,23 @@ NUMERIC_COLUMNS = tuple(f.name for f in schemas.RAW_SESSIONS if f.dataType == sc
 PROFILED_ONLY = set(schemas.RAW_SESSIONS.names) - {*schemas.SESSIONS.names, "received_at"}
 STATION_HOUR = ("station_id", "hour_slot")
 
+# What :func:`add_time_features` works out from a session's three times alone.
+TIME_FEATURES = (
+    "session_duration_hr",
+    "charging_duration_hr",
+    "idle_time_hr",
+    "charger_util_rate",
+    "price_sensitivity",
+    "hour_slot",
+    "date",
+    "hour",
+    "day_of_week",
+    "month",
+    "is_weekend",
+    "is_peak_hour",
+    "time_of_day",
+)
+
 # First and last hour of the afternoon peak in session starts.
 PEAK_HOURS = (13, 17)
 MAX_SENSITIVITY = 5
@@ -141,6 +158,11 @@ def add_calendar(sessions: DataFrame) -> DataFrame:
     )
 
 
+def add_time_features(sessions: DataFrame) -> DataFrame:
+    """Add, or recompute, the :data:`TIME_FEATURES`."""
+    return add_calendar(add_durations(sessions))
+
+
 def add_presence_flags(sessions: DataFrame) -> DataFrame:
     """Flag the sessions with a known customer and those with a charging request."""
     return sessions.withColumns(

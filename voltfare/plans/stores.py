@@ -13,7 +13,14 @@ from voltfare.plans.network import Network
 from voltfare.runtime import deal, is_small, materialize, run_together
 from voltfare.sources import schemas
 from voltfare.sources.folder import Folder
-from voltfare.sources.partitioned import PartitionedTable, Partitioning, by_day, by_sheets, by_week
+from voltfare.sources.partitioned import (
+    Derived,
+    PartitionedTable,
+    Partitioning,
+    by_day,
+    by_sheets,
+    by_week,
+)
 
 # Sheets whose rows of one day share a partition, and so are rebuilt together.
 SHEETS_TOGETHER = 16
@@ -32,7 +39,9 @@ class SessionStore:
 
     def __init__(self, out: Folder, assume: Assumptions = DEFAULTS) -> None:
         self._out, self._assume = out, assume
-        self._table = PartitionedTable(out, "sessions", self._SCHEMA, by_week("connection_time"))
+        derived = Derived(sessions.TIME_FEATURES, sessions.add_time_features)
+        weeks = by_week("connection_time")
+        self._table = PartitionedTable(out, "sessions", self._SCHEMA, weeks, derived=derived)
 
     def load(self, raw: DataFrame) -> None:
         """Add the exports that are new, and recount the stations in the weeks they reach into."""

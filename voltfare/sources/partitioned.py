@@ -31,6 +31,13 @@ class Partitioning(NamedTuple):
     value: Column
 
 
+class Derived(NamedTuple):
+    """Columns that follow from the others of their row, and the function that adds them."""
+
+    names: Collection[str] = ()
+    add: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+
 def by_day(time: str) -> Partitioning:
     """One partition per date of ``time``."""
     return Partitioning("day", schemas.DATE, filing_day(time))
@@ -52,11 +59,21 @@ def by_sheets(together: int, sheet: str = "sheet_id") -> Partitioning:
 class PartitionedTable:
     """A table that one job at a time keeps up to date.
 
+    A merge neither shuffles nor stages the ``derived`` columns, but adds them as it publishes.
+
     Attributes:
         partition: The partition of a row, as text such as ``2025-03-24/7``.
     """
 
-    def __init__(self, folder: Folder, name: str, schema: StructType, *by: Partitioning) -> None:
+    def __init__(
+        self,
+        folder: Folder,
+        name: str,
+        schema: StructType,
+        *by: Partitioning,
+        derived: Derived = Derived(),
+    ) -> None:
+        self._derived = derived
         self._folder, self._name, self._schema, self._by = folder, name, schema, by
         self._levels, self._staging = [level.name for level in by], f"{name}_staged"
         values = (F.coalesce(level.value.cast("string"), F.lit(_NULL_PARTITION)) for level in by)
@@ -115,7 +132,8 @@ class PartitionedTable:
             return
         if not (touched := self.partitions_of(delivery)):
             return
-        self._folder.write(self._staging, self._clustered(combine(self.read(touched), delivery)))
+        combined = self._clustered(combine(self.read(touched), delivery))
+        self._folder.write(self._staging, combined.drop(*self._derived.names))
         if batch_id is not None:
             self._mark(f"{_BATCH}{batch_id}")
         self._mark(_PENDING)
@@ -134,7 +152,8 @@ class PartitionedTable:
             self._publish()
 
     def _publish(self) -> None:
-        self.replace(self._folder.read_or_empty(self._staging, self._schema), is_clustered=True)
+        staged = self._folder.read_or_empty(self._staging, self._schema)
+        self.replace(self._derived.add(staged), is_clustered=True)
         files.rename(self._folder.spark, self._marker(_PENDING), self._marker(_PUBLISHED))
 
     def _marker(self, name: str) -> str:
