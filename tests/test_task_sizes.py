@@ -78,3 +78,12 @@ def test_the_ordered_panel_is_sorted_in_tasks_sized_by_its_rows(spark, wide_dir,
     panel = runtime.materialize(Network(spark, wide_dir).panel_table())
     assert panel.rdd.getNumPartitions() == TASKS
     assert column_of(panel, "grid_id") == column_of(panel, "grid_id", "grid_id")
+
+
+def test_closing_a_day_shuffles_its_rows_once(spark, wide_dir, scattered):
+    out = Folder(spark)
+    panel = Network(spark, wide_dir).utilization("volume").select(*pricing.HINDSIGHT_COLUMNS)
+    out.write("arrived_panel", panel.withColumn("arrival_date", F.lit(START.date())))
+    run = PricingRun(out, GREEDY, DEFAULTS)
+    rows = shuffled_rows(spark, lambda: pricing.close_days(run, through=date.max))
+    assert PANEL_ROWS <= rows < 1.6 * PANEL_ROWS
