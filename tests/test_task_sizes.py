@@ -87,3 +87,8 @@ def test_closing_a_day_shuffles_its_rows_once(spark, wide_dir, scattered):
     run = PricingRun(out, GREEDY, DEFAULTS)
     rows = shuffled_rows(spark, lambda: pricing.close_days(run, through=date.max))
     assert PANEL_ROWS <= rows < 1.6 * PANEL_ROWS
+
+
+def test_free_chargers_are_shuffled_once(spark, wide_dir):
+    rows = shuffled_rows(spark, lambda: reports.nearby_spare_capacity(spark, wide_dir).collect())
+    assert 0 < rows < 1.5 * PANEL_ROWS
