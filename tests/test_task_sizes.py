@@ -92,3 +92,15 @@ def test_closing_a_day_shuffles_its_rows_once(spark, wide_dir, scattered):
 def test_free_chargers_are_shuffled_once(spark, wide_dir):
     rows = shuffled_rows(spark, lambda: reports.nearby_spare_capacity(spark, wide_dir).collect())
     assert 0 < rows < 1.5 * PANEL_ROWS
+
+
+def test_decisions_are_not_shuffled_once_per_scenario(spark):
+    signal = spark.range(20_000).selectExpr(
+        "1 AS episode",
+        "id AS grid_id",
+        *(f"1 AS {name}" for name in ("hour", "is_cbd", "has_dynamic_pricing", "total_chargers")),
+        *(f"0.5D AS {name}" for name in ("mean_predicted_util", "total_volume")),
+        *(f"0D AS {name}" for name in ("congestion_prob", "discount_prob")),
+    )
+    scenarios = [backtests.Scenario(GREEDY, -n / 10) for n in range(6)]
+    assert 0 < shuffled_rows(spark, lambda: backtests.backtest(signal, scenarios)) < 3 * 20_000

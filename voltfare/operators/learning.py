@@ -26,10 +26,13 @@ from voltfare.operators import tariffs
 from voltfare.operators.demand import DECISION_KEY
 from voltfare.operators.ordering import PART, PLACE, sorted_parts, sum_before
 from voltfare.operators.policy import PRIORS, Policy, allowed_tariffs, with_prior_cells
-from voltfare.runtime import small_frame
+from voltfare.runtime import deal, small_frame
 
 CELL = ("util_bin", "tariff")
 
+# Decisions, counted over all scenarios, whose rewards are put in order together.
+RUN_DECISIONS = 100_000
+
 
 def _net_effect(rewards: DataFrame, keys: Sequence[str], rate: Column) -> DataFrame:
     """``n`` and ``pull`` per key, from rewards that know how many come ``later`` in their part."""
@@ -89,6 +92,13 @@ def _per_scenario(rows: DataFrame, scenarios: Sequence[Scenario]) -> DataFrame:
     return tariffs.add_exploration(repeated, F.col("exploration_rate"), F.col("seed"))
 
 
+def _in_runs(parts: DataFrame, scenarios: int) -> DataFrame:
+    """Cut sorted parts into short ones, and deal those out before each scenario repeats them."""
+    run = F.expr(f"{PLACE} DIV {RUN_DECISIONS // max(scenarios, 1) + 1}")
+    numbered = parts.withColumn(PART, run)
+    return deal(numbered, parts.count() * scenarios, PART)
+
+
 def _with_outcome(rows: DataFrame, best_tariff: str, assume: Assumptions) -> DataFrame:
     priced = tariffs.add_revenue(tariffs.add_bandit_tariff(rows, F.col(best_tariff)), assume)
     return tariffs.add_outcome(priced, assume, F.col("elasticity"))
@@ -193,11 +203,14 @@ def backtest(
         hourly: Session revenue per hour of day for the rule tariff, if any.
         assume: Business assumptions.
     """
-    classified = tariffs.classify(sorted_parts(signal, DECISION_KEY), assume)
-    rows = _per_scenario(tariffs.add_rule_tariff(classified, hourly, assume), scenarios)
+    parts = sorted_parts(signal, DECISION_KEY)
+
+    def in_scenarios(decisions: DataFrame) -> DataFrame:
+        classified = tariffs.classify(decisions, assume)
+        return _per_scenario(tariffs.add_rule_tariff(classified, hourly, assume), scenarios)
 
-    effects = defaultdict(list)
-    for effect in _possible_effects(rows, assume).collect():
+    runs, effects = in_scenarios(_in_runs(parts, len(scenarios))), defaultdict(list)
+    for effect in _possible_effects(runs, assume).collect():
         effects[effect.scenario, effect.episode].append(effect)
 
     policies, steps = [start] * len(scenarios), []
@@ -205,4 +218,4 @@ def backtest(
         after = _after_episode(policies[scenario], effects[scenario, episode])
         steps.append(Step(scenario, episode, policies[scenario], after))
         policies[scenario] = after
-    return Backtest(rows, steps, assume)
+    return Backtest(in_scenarios(parts), steps, assume)
