@@ -14,7 +14,7 @@ from voltfare.operators.matrices import SHEET_SLOT
 from voltfare.plans.deliveries import DELIVERIES, arrival_spans
 from voltfare.plans.network import Network
 from voltfare.plans.stores import SHEETS_TOGETHER, MatrixStore, derived_table, remembering_sheet
-from voltfare.runtime import materialize, run_together
+from voltfare.runtime import is_small, materialize, run_together
 from voltfare.sources import schemas
 from voltfare.sources.folder import Folder
 from voltfare.sources.partitioned import PartitionedTable, by_day
@@ -72,8 +72,10 @@ def start_panel_alignment(
     headers = remembering_sheet(network.table("matrix_headers"))
 
     def align(batch: DataFrame, _batch_id: int) -> None:
-        sheets = received.sheets(received.add(batch))
-        table.replace(matrices.unpivot_sheets(sheets, headers))
+        touched = received.add(batch)
+        long_rows = matrices.count_long_rows(received.slots(touched), headers)
+        rows = matrices.unpivot_sheets(received.sheets(touched, long_rows), headers)
+        table.replace(rows, is_clustered=is_small(headers))
 
     return start(matrices.tag_measures(wide), out, "panel_alignment", align, interval)
 
