@@ -5,6 +5,7 @@ Here it is given out once, by the two-step floating catchment method (Luo and Wa
 site first adds up the overflow within its reach, and then divides its room in proportion to it.
 
 Both steps are the same cell join, summed where the rows meet, so no pair is shuffled or stored.
+The free sites are dealt out once, for their sums and for both joins.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,9 @@ from voltfare.functions import geo
 from voltfare.functions.columns import named
 from voltfare.functions.numeric import rounded
 from voltfare.operators import nearby
+from voltfare.operators.matrices import count_long_rows
 from voltfare.operators.nearby import MEETING, SITE_SLOT
+from voltfare.runtime import deal
 
 SLOTS_PER_HOUR = 12
 
@@ -50,6 +53,7 @@ def share_room(
     read = rows.where("charger_count > 0 AND occupancy >= 0").withColumn("overflow", above)
     congested = read.where("is_congested = 1")
     free = read.where("is_congested = 0 AND site IS NOT NULL")
+    free = deal(free, count_long_rows(sheets, headers), *MEETING)
 
     point = {f"free_{axis}": F.col(axis) for axis in geo.AXES}
     offers = free.groupBy(*MEETING, *named(**point)).agg(F.sum(-F.col("overflow")).alias("room"))
