@@ -104,3 +104,8 @@ def test_decisions_are_not_shuffled_once_per_scenario(spark):
     )
     scenarios = [backtests.Scenario(GREEDY, -n / 10) for n in range(6)]
     assert 0 < shuffled_rows(spark, lambda: backtests.backtest(signal, scenarios)) < 3 * 20_000
+
+
+def test_shared_room_is_shuffled_once(spark, wide_dir):
+    rows = shuffled_rows(spark, lambda: congestion.charger_shortfalls(spark, wide_dir).collect())
+    assert 0 < rows < 1.5 * PANEL_ROWS
