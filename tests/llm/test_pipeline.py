@@ -103,4 +103,4 @@ def test_the_command_line_offers_the_corpus_jobs(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"], [jobs])
     shown = capsys.readouterr().out
-    assert len(cli.jobs([jobs])) == 13 and all(name in shown for name in cli.jobs([jobs]))
+    assert len(cli.jobs([jobs])) == 16 and all(name in shown for name in cli.jobs([jobs]))
