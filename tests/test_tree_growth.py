@@ -1,6 +1,7 @@
 """Boosting from block histograms, on tables made to count as large."""
 
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, column_of
 from voltfare.config import Boosting
-from voltfare.models import boosting, tree_growth
+from voltfare.models import boosting, demand, levels, tree_growth
+from voltfare.plans import modelling
+from voltfare.plans.network import Network
 from voltfare.sources import model_store
 from voltfare.sources.folder import Folder
 
@@ -55,3 +58,15 @@ def test_copies_of_a_row_are_drawn_one_by_one():
     block = tree_growth.Block(0, [], np.zeros(50), np.ones(50), copies, copies)
     drawn = tree_growth._begin_tree(block, None, 0, Boosting()).drawn
     assert drawn == pytest.approx(np.full(50, 8000), abs=200) and len(set(drawn)) > 10
+
+
+def test_compared_feature_sets_count_their_values_once(spark, odd_dir, out_dir, monkeypatch):
+    shape, counting = Boosting(trees=1, depth=2), Mock(wraps=levels.sorted_parts)
+    monkeypatch.setattr(levels, "sorted_parts", counting)
+    modelling.compare_demand_features(spark, odd_dir, out_dir, trees=shape)
+    assert counting.call_count == 1
+
+    panel = Network(spark, odd_dir).demand_panel().dropna(subset=list(demand.FEATURES))
+    alone = demand.fit(panel, replace(shape, features=demand.FEATURE_SETS["known_ahead"]))
+    saved = model_store.load(Folder(spark, out_dir), "feature_set_known_ahead")
+    assert saved.levels.getSplitsArray() == alone.levels.getSplitsArray()
