@@ -8,7 +8,7 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, column_of
+from tests.support import assert_same_rows, column_of, settings
 from voltfare.config import Boosting
 from voltfare.models import boosting, demand, levels, tree_growth
 from voltfare.plans import modelling
@@ -70,3 +70,12 @@ def test_compared_feature_sets_count_their_values_once(spark, odd_dir, out_dir,
     alone = demand.fit(panel, replace(shape, features=demand.FEATURE_SETS["known_ahead"]))
     saved = model_store.load(Folder(spark, out_dir), "feature_set_known_ahead")
     assert saved.levels.getSplitsArray() == alone.levels.getSplitsArray()
+
+
+def test_blocks_do_not_follow_the_number_of_shuffle_partitions(spark, rows, scattered, monkeypatch):
+    monkeypatch.setattr(boosting, "MLLIB_ROWS", 0)
+    shape = Boosting(trees=2, depth=2, task_rows=500)
+    first = boosting.fit(rows, FEATURES, "y", shape)
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        second = boosting.fit(rows, FEATURES, "y", shape)
+    assert_same_rows(first.predict(rows), second.predict(rows))
