@@ -79,3 +79,12 @@ def test_blocks_do_not_follow_the_number_of_shuffle_partitions(spark, rows, scat
     with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         second = boosting.fit(rows, FEATURES, "y", shape)
     assert_same_rows(first.predict(rows), second.predict(rows))
+
+
+def test_only_repeated_rows_need_a_binomial_draw():
+    copies, draws = np.tile([1, 5], 20_000), Mock(wraps=np.random.default_rng(0))
+    drawn = tree_growth._drawn(copies, 0.8, draws)
+    assert list(draws.binomial.call_args.args[0]) == [5] * 20_000
+    for count in (1, 5):
+        assert drawn[copies == count].mean() == pytest.approx(0.8 * count, rel=0.02)
+        assert drawn[copies == count].var() == pytest.approx(0.16 * count, rel=0.05)
