@@ -88,3 +88,11 @@ def test_only_repeated_rows_need_a_binomial_draw():
     for count in (1, 5):
         assert drawn[copies == count].mean() == pytest.approx(0.8 * count, rel=0.02)
         assert drawn[copies == count].var() == pytest.approx(0.16 * count, rel=0.05)
+
+
+def test_a_worker_sets_its_modules_aside_once(monkeypatch):
+    monkeypatch.setattr(tree_growth, "gc", collector := Mock())
+    tree_growth._settle_worker.cache_clear()
+    for _ in range(3):
+        list(tree_growth._histograms([], {}, [tree_growth.ROOT], [2]))
+    assert collector.freeze.call_count == 1
