@@ -96,3 +96,18 @@ def test_a_worker_sets_its_modules_aside_once(monkeypatch):
     for _ in range(3):
         list(tree_growth._histograms([], {}, [tree_growth.ROOT], [2]))
     assert collector.freeze.call_count == 1
+
+
+@pytest.mark.parametrize("most", [1, 512, 1 << 20])
+def test_bundled_features_get_the_sums_that_each_has_alone(monkeypatch, most):
+    monkeypatch.setattr(tree_growth, "BUNDLE_SUMS", most)
+    draws, widths = np.random.default_rng(1), [2, 128, 300, 7, 2]
+    columns = [tree_growth._narrow(draws.integers(width, size=5000)) for width in widths]
+    residual, weight = draws.normal(size=5000), draws.random(5000)
+    drawn = draws.integers(3, size=5000)
+    block = tree_growth.Block(0, columns, residual, weight, drawn, drawn)
+    (sums,) = tree_growth._histograms([block], {1: tree_growth.Split(3, 2)}, [3, 2], widths)
+    for found, is_inside in zip(sums, (columns[3] > 2, columns[3] <= 2), strict=True):
+        for totals, amount in zip(found, (drawn * weight, drawn * weight * residual), strict=True):
+            alone = [np.bincount(c, amount * is_inside, w) for c, w in zip(columns, widths)]
+            assert totals == pytest.approx(np.hstack(alone))
