@@ -111,3 +111,9 @@ def test_bundled_features_get_the_sums_that_each_has_alone(monkeypatch, most):
         for totals, amount in zip(found, (drawn * weight, drawn * weight * residual), strict=True):
             alone = [np.bincount(c, amount * is_inside, w) for c, w in zip(columns, widths)]
             assert totals == pytest.approx(np.hstack(alone))
+
+
+def test_the_revenue_fit_reads_its_examples_by_column(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(boosting, "fit", fit := Mock(wraps=boosting.fit))
+    modelling.train_revenue_model(spark, odd_dir, trees=Boosting(trees=1, depth=1))
+    assert fit.call_args.args[0].inputFiles()

@@ -127,7 +127,7 @@ class RevenueFit(NamedTuple):
 
 def fit_and_save_revenue_model(sessions: DataFrame, out: Folder, trees: Boosting) -> RevenueFit:
     """Store a new revenue model, ``revenue_model_scores`` and ``revenue_by_hour``."""
-    examples = materialize(revenue.examples(sessions, trees.seed, trees.features))
+    examples = scratch_table(revenue.examples(sessions, trees.seed, trees.features))
     model = revenue.fit(examples, trees)
     scored = materialize(model.predict(examples, "predicted_revenue"))
     holdout = scored.where("is_holdout = 1")
