@@ -117,3 +117,9 @@ def test_the_revenue_fit_reads_its_examples_by_column(spark, odd_dir, monkeypatc
     monkeypatch.setattr(boosting, "fit", fit := Mock(wraps=boosting.fit))
     modelling.train_revenue_model(spark, odd_dir, trees=Boosting(trees=1, depth=1))
     assert fit.call_args.args[0].inputFiles()
+
+
+def test_the_hourly_revenue_reads_the_predictions_by_column(spark, odd_dir):
+    sessions, shape = Network(spark, odd_dir).session_table(), Boosting(trees=1, depth=1)
+    scored, _, hourly = modelling.fit_and_save_revenue_model(sessions, Folder(spark), shape)
+    assert scored.inputFiles() and sum(column_of(hourly, "sessions")) == scored.count()

@@ -129,7 +129,7 @@ def fit_and_save_revenue_model(sessions: DataFrame, out: Folder, trees: Boosting
     """Store a new revenue model, ``revenue_model_scores`` and ``revenue_by_hour``."""
     examples = scratch_table(revenue.examples(sessions, trees.seed, trees.features))
     model = revenue.fit(examples, trees)
-    scored = materialize(model.predict(examples, "predicted_revenue"))
+    scored = scratch_table(model.predict(examples, "predicted_revenue"))
     holdout = scored.where("is_holdout = 1")
     scores = regression_scores(holdout, revenue.TARGET, "predicted_revenue", decimals=2)
     stored_scores, hourly, _ = run_together(
