@@ -109,3 +109,9 @@ def test_decisions_are_not_shuffled_once_per_scenario(spark):
 def test_shared_room_is_shuffled_once(spark, wide_dir):
     rows = shuffled_rows(spark, lambda: congestion.charger_shortfalls(spark, wide_dir).collect())
     assert 0 < rows < 1.5 * PANEL_ROWS
+
+
+def test_decisions_are_compared_in_tasks_sized_by_their_number(spark, wide_dir, monkeypatch):
+    monkeypatch.setattr(runtime, "TASK_ROWS", 100)
+    compared = runtime.materialize(outages.reprice_filled_gaps(spark, wide_dir))
+    assert compared.rdd.getNumPartitions() >= compared.count() / 100 > 10

@@ -11,6 +11,7 @@ from voltfare.operators import demand, episodes, gap_reports, gaps, panel, tarif
 from voltfare.operators.demand import DECISION_KEY
 from voltfare.plans.network import Network
 from voltfare.plans.stage_inputs import PREDICTED_HOURS
+from voltfare.runtime import deal
 from voltfare.sources.folder import Folder
 from voltfare.sources.schemas import MEASURES
 
@@ -105,4 +106,6 @@ def reprice_filled_gaps(
     plain = tariffs.recommend(network.hindsight_signal(), assume=assume)
     before = plain.selectExpr(*DECISION_KEY, *(f"{name} AS plain_{name}" for name in _COMPARED))
     after = filled.select(*DECISION_KEY, "filled_share", *_COMPARED)
+    decisions = stored.count()
+    after, before = (deal(side, decisions, *DECISION_KEY) for side in (after, before))
     return after.join(before, list(DECISION_KEY), "full")
