@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_network import START, session, slot
-from tests.support import column_of, shuffled_rows, write_tables
+from tests.support import column_of, largest_task_share, shuffled_rows, write_tables
 from voltfare import runtime
 from voltfare.config import DEFAULTS, GREEDY
 from voltfare.operators import gaps, sessions
@@ -115,3 +115,10 @@ def test_decisions_are_compared_in_tasks_sized_by_their_number(spark, wide_dir,
     monkeypatch.setattr(runtime, "TASK_ROWS", 100)
     compared = runtime.materialize(outages.reprice_filled_gaps(spark, wide_dir))
     assert compared.rdd.getNumPartitions() >= compared.count() / 100 > 10
+
+
+def test_a_day_of_a_wide_sheet_is_filled_by_many_tasks(spark, wide_dir, small_tasks):
+    network = Network(spark, wide_dir)
+    headers, time_slots = network.table("matrix_headers"), network.table("time_slots")
+    filled = gaps.fill_gaps(network.matrices(["occupancy"]), headers, time_slots)
+    assert largest_task_share(runtime.materialize(filled)) < 0.3

@@ -4,7 +4,8 @@ The calendar is cut into blocks, and a task sees one block of one sheet at a tim
 reduces every district's block to its first and last known readings. These few rows tell each block
 what lies beyond its two ends, and they join the sheet as its header line for that block. So the
 matrices are shuffled once, while they are still wide, and the long panel is not shuffled at all.
-It is sorted where it is made, so the number of tasks follows from the number of its rows.
+It is sorted where it is made, so the number of tasks follows from the number of its rows, and
+blocks are shorter where a sheet is so wide that one of them would overfill a task.
 
 A straight line through a long gap misses the day's peak. Seasonal filling follows the district's
 usual day instead, and interpolates only how far the readings at both ends were from that.
@@ -22,9 +23,15 @@ from voltfare.config import DEFAULTS, Assumptions
 from voltfare.functions.calendar import to_micros
 from voltfare.functions.columns import named
 from voltfare.functions.numeric import clip, flag, is_finite, ratio_or_zero, rounded, zone
-from voltfare.operators.matrices import SLOTS_TOGETHER, own_cells, tag_measures, time_index
+from voltfare.operators.matrices import (
+    SLOTS_TOGETHER,
+    most_per_sheet,
+    own_cells,
+    tag_measures,
+    time_index,
+)
 from voltfare.operators.ordering import number_rows
-from voltfare.runtime import deal, materialize
+from voltfare.runtime import deal, materialize, per_task
 
 # Measures that keep their value until it is changed. All others move evenly between readings.
 STEPWISE = ("price",)
@@ -93,6 +100,7 @@ def nearest_readings(
     neighbour's ``value`` and ``time`` (in microseconds), however far away it is, and are null if
     there is none. ``place`` numbers the slots in time order, from 1 to ``last_place``.
     """
+    block_slots = min(block_slots, per_task(most_per_sheet(headers)))
     timed = time_index(time_slots).dropna()
     count = timed.count()
     slots = number_rows(timed, "place", ["timestamp", "timestamp_idx"], largest_group=count)

@@ -105,6 +105,11 @@ def count_long_rows(sheets: DataFrame, headers: DataFrame) -> int:
     return per_header.agg(F.sum("count")).first()[0] or 0
 
 
+def most_per_sheet(rows: DataFrame) -> int:
+    """The greatest number of ``rows`` that belong to one sheet."""
+    return rows.groupBy("sheet_id").count().agg(F.max("count")).first()[0] or 0
+
+
 def unpivot_sheets(sheets: DataFrame, headers: DataFrame) -> DataFrame:
     """One row per wide row and header of its sheet, each measure reduced to that header's cell.
 

@@ -127,6 +127,11 @@ def deal(df: DataFrame, rows: int, *keys: str, in_order: bool = False) -> DataFr
     return repartition(max(ceil(rows / TASK_ROWS), cores), *keys)
 
 
+def per_task(rows_each: int) -> int:
+    """How many pieces of ``rows_each`` rows one task can sort; at least one."""
+    return max(TASK_ROWS // max(rows_each, 1), 1)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions concurrently and return their results in order."""
     if len(actions) < 2:
