@@ -122,3 +122,8 @@ def test_a_day_of_a_wide_sheet_is_filled_by_many_tasks(spark, wide_dir, small_ta
     headers, time_slots = network.table("matrix_headers"), network.table("time_slots")
     filled = gaps.fill_gaps(network.matrices(["occupancy"]), headers, time_slots)
     assert largest_task_share(runtime.materialize(filled)) < 0.3
+
+
+def test_wide_rows_are_aligned_and_numbered_in_one_shuffle(spark, wide_dir):
+    rows = shuffled_rows(spark, lambda: Network(spark, wide_dir).panel_table().toArrow())
+    assert 0 < rows - PANEL_ROWS - len(MEASURES) * SLOTS < SLOTS / 2

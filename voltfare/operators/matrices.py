@@ -59,9 +59,12 @@ def pivot_measures(tagged: DataFrame, measures: Sequence[str] = schemas.MEASURES
 
 
 def pivot_dealt(
-    tagged: DataFrame, dealt_by: str, measures: Sequence[str] = schemas.MEASURES
+    tagged: DataFrame, dealt_by: str, measures: Sequence[str] = schemas.MEASURES, keep: bool = False
 ) -> DataFrame:
-    """:func:`pivot_measures` without a shuffle, of rows partitioned by a column of their slot."""
+    """:func:`pivot_measures` without a shuffle, of rows partitioned by a column of their slot.
+
+    A later step can rely on the same partitioning only if the rows ``keep`` that column.
+    """
 
     def value_of(measure: str, column: str) -> Column:
         return F.expr(f"first(if(measure = '{measure}', {column}, NULL), true)")
@@ -72,7 +75,8 @@ def pivot_dealt(
         *(value_of(measure, "cells").alias(measure) for measure in measures),
         *(value_of("occupancy", name).alias(name) for name in carried),
     )
-    return sheets.where(F.isnotnull("measure")).drop("measure", dealt_by)
+    aligned = sheets.where(F.isnotnull("measure")).drop("measure")
+    return aligned if keep else aligned.drop(dealt_by)
 
 
 def align_measures(matrices: Mapping[str, DataFrame]) -> DataFrame:

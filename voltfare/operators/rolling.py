@@ -8,36 +8,57 @@ Blocks are dealt to tasks while their rows are still wide, so the long panel is
 a table that must be in district order is, once.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltfare.functions.calendar import filing_day
-from voltfare.operators.matrices import count_long_rows, own_cells, unpivot_sheets
+from voltfare.operators.matrices import (
+    attach_time,
+    count_long_rows,
+    own_cells,
+    pivot_dealt,
+    tag_measures,
+    unpivot_sheets,
+)
 from voltfare.operators.ordering import sum_before
 from voltfare.runtime import deal, is_small, small_frame
 
 BLOCK_ROWS = 1024
 
 
+def _with_stretch(rows: DataFrame) -> DataFrame:
+    """The rows with their ``stretch``: a day, or a range of untimed slots, which sort last."""
+    if "stretch" in rows.columns:
+        return rows
+    untimed_range = F.when(F.isnull("timestamp"), F.expr(f"timestamp_idx DIV {BLOCK_ROWS}"))
+    position = filing_day("timestamp").alias("day"), untimed_range.otherwise(0).alias("range")
+    return rows.withColumn("stretch", F.struct(*position))
+
+
+def align_by_day(matrices: Mapping[str, DataFrame], time_slots: DataFrame) -> DataFrame:
+    """Aligned wide rows with ``timestamp``, dealt out so that numbering them needs no shuffle."""
+    tagged = _with_stretch(attach_time(tag_measures(matrices), time_slots))
+    dealt = tagged.repartition("sheet_id", "stretch")
+    return pivot_dealt(dealt, "stretch", list(matrices), keep=True)
+
+
 def _number_slots(sheets: DataFrame, slots: DataFrame) -> DataFrame:
     """Add ``slot_no``: a row's place in its sheet, from 0, by time with untimed slots last.
 
     Rows are numbered within a day, or a range of untimed slots, and shifted by the row counts
     of the sheet's earlier days.
     """
-    untimed_range = F.when(F.isnull("timestamp"), F.expr(f"timestamp_idx DIV {BLOCK_ROWS}"))
-    position = {"day": filing_day("timestamp"), "range": untimed_range.otherwise(0)}
-    stretch = ["sheet_id", *position]
-    sizes = slots.withColumns(position).groupBy(*stretch).count()
-    earlier = sum_before("count", Window.partitionBy("sheet_id").orderBy(*position))
+    stretch = ["sheet_id", "stretch"]
+    sizes = _with_stretch(slots).groupBy(*stretch).count()
+    earlier = sum_before("count", Window.partitionBy("sheet_id").orderBy("stretch"))
     shifts = sizes.select(*stretch, earlier.alias("shift"))
 
     within = F.row_number().over(Window.partitionBy(*stretch).orderBy("timestamp", "timestamp_idx"))
-    placed = sheets.withColumns(position).withColumn("slot_no", within - 1).join(shifts, stretch)
-    return placed.withColumn("slot_no", F.expr("slot_no + shift")).drop("shift", *position)
+    placed = _with_stretch(sheets).withColumn("slot_no", within - 1).join(shifts, stretch)
+    return placed.withColumn("slot_no", F.expr("slot_no + shift")).drop("shift", "stretch")
 
 
 def unpivot_with_rolling_volume(

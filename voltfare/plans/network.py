@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltfare.config import DEFAULTS, Assumptions
-from voltfare.operators import demand, episodes, matrices, panel, sessions
+from voltfare.operators import demand, episodes, matrices, panel, rolling, sessions
 from voltfare.runtime import identity, run_together, spread
 from voltfare.sources import files
 from voltfare.sources.folder import Folder
@@ -109,12 +109,13 @@ class Network:
 
     def demand_panel(self) -> DataFrame:
         """The panel without prices and revenue."""
-        sheets = self.timed_sheets("volume")
+        wide = self.matrices(["occupancy", "volume"])
+        sheets = rolling.align_by_day(wide, self.table("time_slots"))
         return panel.demand_panel(sheets, self.slots(), self.district_headers(), self.assume)
 
     def panel_table(self) -> DataFrame:
         """The processed panel."""
-        sheets = self.timed_sheets(*MEASURES)
+        sheets = rolling.align_by_day(self.matrices(), self.table("time_slots"))
         return panel.panel_table(sheets, self.slots(), self.district_headers(), self.assume)
 
     def hindsight_hours(self) -> DataFrame:
