@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_network import START, session, slot
-from tests.support import column_of, largest_task_share, shuffled_rows, write_tables
+from tests.support import column_of, largest_task_share, physical_plan, shuffled_rows, write_tables
 from voltfare import runtime
 from voltfare.config import DEFAULTS, GREEDY
-from voltfare.operators import gaps, sessions
+from voltfare.operators import gaps, rolling, sessions
 from voltfare.plans import backtests, congestion, incremental, modelling, outages, reports
 from voltfare.plans.network import Network
 from voltfare.plans.pricing_run import PricingRun
@@ -127,3 +127,15 @@ def test_a_day_of_a_wide_sheet_is_filled_by_many_tasks(spark, wide_dir, small_ta
 def test_wide_rows_are_aligned_and_numbered_in_one_shuffle(spark, wide_dir):
     rows = shuffled_rows(spark, lambda: Network(spark, wide_dir).panel_table().toArrow())
     assert 0 < rows - PANEL_ROWS - len(MEASURES) * SLOTS < SLOTS / 2
+
+
+def test_a_session_gets_its_own_features_after_the_last_shuffle(spark, odd_dir, scattered):
+    above, _, below = physical_plan(Network(spark, odd_dir).session_table()).partition("Exchange")
+    assert "session_duration_hr" in above and "session_duration_hr" not in below
+
+
+def test_wide_rows_are_aligned_in_tasks_sized_by_their_cells(spark, wide_dir, monkeypatch):
+    cells, network = PANEL_ROWS * len(MEASURES), Network(spark, wide_dir)
+    monkeypatch.setattr(runtime, "TASK_ROWS", cells // rolling.CELLS_PER_ROW // TASKS)
+    tables = network.table("time_slots"), network.table("matrix_headers")
+    assert rolling.align_by_day(network.matrices(), *tables).rdd.getNumPartitions() == TASKS
