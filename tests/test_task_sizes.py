@@ -1,6 +1,7 @@
 """Steps that multiply rows get more tasks for more rows, and do not shuffle what they make."""
 
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from voltfare.config import DEFAULTS, GREEDY
 from voltfare.operators import gaps, rolling, sessions
 from voltfare.plans import backtests, congestion, incremental, modelling, outages, reports
 from voltfare.plans.network import Network
+from voltfare.plans.preprocess import processed_folder
 from voltfare.plans.pricing_run import PricingRun
 from voltfare.sources.folder import Folder
 from voltfare.sources.schemas import MEASURES
@@ -139,3 +141,10 @@ def test_wide_rows_are_aligned_in_tasks_sized_by_their_cells(spark, wide_dir, mo
     monkeypatch.setattr(runtime, "TASK_ROWS", cells // rolling.CELLS_PER_ROW // TASKS)
     tables = network.table("time_slots"), network.table("matrix_headers")
     assert rolling.align_by_day(network.matrices(), *tables).rdd.getNumPartitions() == TASKS
+
+
+def test_building_the_processed_tables_parses_the_export_once(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(sessions, "session_table", build := Mock(wraps=sessions.session_table))
+    processed_folder(odd_dir, Folder(spark))
+    read = build.call_args.args[0].inputFiles()
+    assert read and not any("charging_sessions" in path for path in read)
