@@ -1,5 +1,6 @@
 """Steps that multiply rows get more tasks for more rows, and do not shuffle what they make."""
 
+import re
 from datetime import date
 from unittest.mock import Mock
 
@@ -7,9 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_network import START, session, slot
-from tests.support import column_of, largest_task_share, physical_plan, shuffled_rows, write_tables
+from tests.support import (
+    assert_same_rows,
+    column_of,
+    largest_task_share,
+    physical_plan,
+    shuffled_rows,
+    write_tables,
+)
 from voltfare import runtime
 from voltfare.config import DEFAULTS, GREEDY
+from voltfare.functions import geo
 from voltfare.operators import gaps, rolling, sessions
 from voltfare.plans import backtests, congestion, incremental, modelling, outages, reports
 from voltfare.plans.network import Network
@@ -148,3 +157,15 @@ def test_building_the_processed_tables_parses_the_export_once(spark, odd_dir, mo
     processed_folder(odd_dir, Folder(spark))
     read = build.call_args.args[0].inputFiles()
     assert read and not any("charging_sessions" in path for path in read)
+
+
+def test_shared_room_is_shuffled_without_positions(spark, wide_dir, scattered, monkeypatch):
+    def moves_positions(rows):
+        moved = re.findall(r"REPARTITION_BY_COL.*\n.*", physical_plan(rows))
+        return any(re.search(rf"\b{geo.AXES[0]}#", columns) for columns in moved)
+
+    looked_up = congestion.charger_shortfalls(spark, wide_dir)
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
+    carried = congestion.charger_shortfalls(spark, wide_dir)
+    assert moves_positions(carried) and not moves_positions(looked_up)
+    assert_same_rows(looked_up, carried)

@@ -5,7 +5,8 @@ Here it is given out once, by the two-step floating catchment method (Luo and Wa
 site first adds up the overflow within its reach, and then divides its room in proportion to it.
 
 Both steps are the same cell join, summed where the rows meet, so no pair is shuffled or stored.
-The free sites are dealt out once, for their sums and for both joins.
+The free sites are dealt out once, for their sums and for both joins. While their positions can be
+broadcast, those are looked up afterwards rather than moved with every reading.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ from voltfare.functions.numeric import rounded
 from voltfare.operators import nearby
 from voltfare.operators.matrices import count_long_rows
 from voltfare.operators.nearby import MEETING, SITE_SLOT
-from voltfare.runtime import deal
+from voltfare.runtime import deal, is_small
 
 SLOTS_PER_HOUR = 12
 
@@ -54,6 +55,9 @@ def share_room(
     congested = read.where("is_congested = 1")
     free = read.where("is_congested = 0 AND site IS NOT NULL")
     free = deal(free, count_long_rows(sheets, headers), *MEETING)
+    if is_small(headers):
+        positions = reached.select("site", *geo.AXES).distinct()
+        free = free.drop(*geo.AXES).join(F.broadcast(positions), "site")
 
     point = {f"free_{axis}": F.col(axis) for axis in geo.AXES}
     offers = free.groupBy(*MEETING, *named(**point)).agg(F.sum(-F.col("overflow")).alias("room"))
