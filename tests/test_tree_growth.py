@@ -1,5 +1,6 @@
 """Boosting from block histograms, on tables made to count as large."""
 
+import pickle
 from dataclasses import replace
 from unittest.mock import Mock
 
@@ -123,3 +124,26 @@ def test_the_hourly_revenue_reads_the_predictions_by_column(spark, odd_dir):
     sessions, shape = Network(spark, odd_dir).session_table(), Boosting(trees=1, depth=1)
     scored, _, hourly = modelling.fit_and_save_revenue_model(sessions, Folder(spark), shape)
     assert scored.inputFiles() and sum(column_of(hourly, "sessions")) == scored.count()
+
+
+@pytest.mark.parametrize("unit", [1, 0.3, 1000])
+def test_only_filled_levels_travel_and_nothing_is_lost(unit):
+    draws, shape = np.random.default_rng(2), (16, 600)
+    weight = unit * draws.integers(1, 500, shape) * (draws.random(shape) < 0.3)
+    histograms = np.stack([weight, weight * draws.normal(size=shape)], axis=1)
+    sent = tree_growth._compact(histograms)
+    assert len(pickle.dumps(sent)) < 0.4 * histograms.nbytes
+    assert np.array_equal(tree_growth._add(tree_growth._add(sent, sent), sent), 3 * histograms)
+
+
+@pytest.mark.parametrize("depth", [0, 3, 9])
+def test_bit_sets_place_each_row_where_a_walk_ends(depth):
+    draws, leaves = np.random.default_rng(3), range(2**depth, 2 ** (depth + 1))
+    columns, ones = list(draws.integers(2, size=(9, 1001), dtype=np.uint8)), np.ones(1001)
+    splits = {n: tree_growth.Split(n.bit_length() - 1, 0) for n in range(1, leaves.start)}
+    members = tree_growth._members(tree_growth.Block(0, columns, *[ones] * 4), splits, ones)
+    places = tree_growth._places(np.array([members[leaf] for leaf in leaves]), 1001)
+    walked = np.ones(1001, int)
+    for column in columns[:depth]:
+        walked = 2 * walked + column
+    assert [leaves[place] for place in places] == list(walked)
