@@ -147,3 +147,24 @@ def test_bit_sets_place_each_row_where_a_walk_ends(depth):
     for column in columns[:depth]:
         walked = 2 * walked + column
     assert [leaves[place] for place in places] == list(walked)
+
+
+@pytest.mark.parametrize(("pass_rows", "tasks"), [(1000, 1), (100, 2), (10, 3)])
+def test_a_fit_takes_only_the_cores_that_it_keeps_busy(rows, monkeypatch, pass_rows, tasks):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 3)
+    monkeypatch.setattr(tree_growth, "PASS_ROWS", pass_rows)
+    binned = rows.selectExpr("double(a) AS label", "1 AS weight", "a", "b")
+    dealt = tree_growth._blocks(binned, 6).glom().collect()
+    assert [len(blocks) for blocks in dealt] == [6 // tasks] * tasks
+    assert sum(int(block.copies.sum()) for blocks in dealt for block in blocks) == 2800
+
+
+def test_the_model_does_not_depend_on_the_tasks_that_sum_it(rows, monkeypatch):
+    monkeypatch.setattr(boosting, "MLLIB_ROWS", 0)
+    shape = Boosting(trees=2, depth=3, task_rows=500)
+    alone = boosting.fit(rows, FEATURES, "y", shape, weight="w")
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 6)
+    monkeypatch.setattr(tree_growth, "PASS_ROWS", 1)
+    monkeypatch.setattr(tree_growth, "SUMS_TOGETHER", 2)
+    shared = boosting.fit(rows, FEATURES, "y", shape, weight="w")
+    assert_same_rows(shared.predict(rows), alone.predict(rows))
