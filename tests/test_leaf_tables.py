@@ -1,12 +1,16 @@
 """Looking leaves up predicts what walking the trees does."""
 
 from dataclasses import replace
+from unittest.mock import Mock
 
+import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, physical_plan
 from voltfare.config import Boosting
 from voltfare.models import boosting
+from voltfare.models.bundles import bundle
+from voltfare.models.leaf_tables import MOST_LEAVES, LeafTables
 
 
 @pytest.mark.parametrize(("depth", "is_looked_up"), [(0, True), (3, True), (6, True), (7, False)])
@@ -22,3 +26,13 @@ def test_tables_predict_as_the_trees_do(spark, monkeypatch, depth, is_looked_up)
     assert ("ArrowEvalPython" in physical_plan(predicted)) == is_looked_up
     assert_same_rows(predicted, walked)
     assert predicted.toPandas().groupby(["a", "b", "c"])["prediction"].nunique().max() == 1
+
+
+@pytest.mark.parametrize(("rows", "distinct"), [(0, 0), (1, 1), (5000, 4)])
+def test_rows_with_equal_levels_are_looked_up_once(monkeypatch, rows, distinct):
+    in_reach = [np.array([[0b1111], [right]], np.uint8) for right in (0b1100, 0b1010)]
+    tables = LeafTables(bundle([2, 2], 2), in_reach, np.arange(float(MOST_LEAVES))[None])
+    first, second = np.random.default_rng(0).integers(2, size=(2, rows))
+    monkeypatch.setattr(np, "bitwise_count", counting := Mock(wraps=np.bitwise_count))
+    assert list(tables.look_up([first, second])) == list(2 * first + second)
+    assert sum(len(call.args[0]) for call in counting.call_args_list) == distinct
