@@ -45,6 +45,12 @@ def parse_export_time(text: Column | str) -> Column:
     return F.when(as_column(text).rlike(_EXPORT_TIME), iso.try_cast("timestamp_ntz"))
 
 
+def export_day(text: Column | str) -> Column:
+    """A text that all valid export times of one day share, which takes no parsing."""
+    day = F.substring(text, 6, F.length(text) - len("Tue,  09:08:07 GMT"))
+    return F.ltrim(F.lower(day), F.lit("0"))
+
+
 def time_literal(moment: datetime) -> Column:
     """A zone-less literal; ``lit`` alone would place ``moment`` in the machine's zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

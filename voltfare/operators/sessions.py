@@ -1,5 +1,7 @@
 """From the raw session export to clean sessions with their features."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from voltfare.functions.columns import evaluated_once, named
 from voltfare.functions.numeric import clip, flag, nan_to_null, ratio_or_zero
 from voltfare.operators.ordering import chronological
 from voltfare.operators.skew import join_back
+from voltfare.runtime import TASK_ROWS, deal
 from voltfare.sources import schemas
 
 CLEAN = "ok"
@@ -27,6 +30,7 @@ RULES = (
 NUMERIC_COLUMNS = tuple(f.name for f in schemas.RAW_SESSIONS if f.dataType == schemas.DOUBLE)
 PROFILED_ONLY = set(schemas.RAW_SESSIONS.names) - {*schemas.SESSIONS.names, "received_at"}
 STATION_HOUR = ("station_id", "hour_slot")
+STATION_DAY_BUCKETS = 4096
 
 # What :func:`add_time_features` works out from a session's three times alone.
 TIME_FEATURES = (
@@ -195,18 +199,52 @@ def station_hours(sessions: DataFrame) -> DataFrame:
     return known.groupBy(*STATION_HOUR).agg(F.count("*").alias("queue_length_proxy"))
 
 
-def add_station_counts(sessions: DataFrame) -> DataFrame:
-    """Add, or recompute, how busy each session's station is in its hour and on its day.
+class Crowding(NamedTuple):
+    """A number of sessions, and an upper bound on those of one station and day."""
 
-    The counts are aggregated first and joined back, because a window would put a hub's whole
-    day into one task. The window below spans 24 rows at most.
-    """
+    rows: int
+    fullest_day: int
+
+
+def crowding(sessions: DataFrame, day: Column) -> Crowding:
+    """Count per hash bucket of station and ``day``, which shuffles next to nothing."""
+    sizes = sessions.groupBy(F.pmod(F.xxhash64("station_id", day), STATION_DAY_BUCKETS)).count()
+    return Crowding(*(size or 0 for size in sizes.agg(F.sum("count"), F.max("count")).first()))
+
+
+def _join_station_counts(sessions: DataFrame) -> DataFrame:
+    """Aggregate first and join back, so that many tasks share a hub. The window spans 24 rows."""
     same_day = Window.partitionBy("station_id", F.to_date("hour_slot"))
     counts = station_hours(sessions).withColumn(
         "daily_sessions", F.sum("queue_length_proxy").over(same_day)
     )
+    return join_back(sessions, counts, STATION_HOUR, "queue_length_proxy")
+
+
+def _count_in_place(sessions: DataFrame, rows: int) -> DataFrame:
+    """The same counts from a single shuffle, which puts each station's day into one task."""
+    dealt = deal(sessions.withColumn("_day", F.to_date("hour_slot")), rows, "station_id", "_day")
+    is_known = F.isnotnull("station_id") & F.isnotnull("hour_slot")
+
+    def count(*within: str) -> Column:
+        return F.when(is_known, F.count("*").over(Window.partitionBy(*within, "station_id")))
+
+    others = [name for name in sessions.columns if name not in STATION_HOUR]
+    counts = named(queue_length_proxy=count("hour_slot", "_day"), daily_sessions=count("_day"))
+    return dealt.select(*STATION_HOUR, *others, *counts)
+
+
+def add_station_counts(sessions: DataFrame, at_most: Crowding | None = None) -> DataFrame:
+    """Add, or recompute, how busy each session's station is in its hour and on its day.
+
+    A window would put a hub's whole day into one task, so it is used only where no day is too
+    large for that. This is measured, unless the caller knows how crowded they are ``at_most``.
+    """
     uncounted = sessions.drop("queue_length_proxy", "daily_sessions")
-    return join_back(uncounted, counts, STATION_HOUR, "queue_length_proxy").withColumns(
+    rows, fullest_day = at_most or crowding(uncounted, F.to_date("hour_slot"))
+    has_hub = fullest_day > TASK_ROWS
+    counted = _join_station_counts(uncounted) if has_hub else _count_in_place(uncounted, rows)
+    return counted.withColumns(
         {
             "is_congested": has_queue(F.col("queue_length_proxy")),
             "occupancy_density": F.col("daily_sessions") / 24,
@@ -215,13 +253,17 @@ def add_station_counts(sessions: DataFrame) -> DataFrame:
 
 
 def session_table(
-    clean: DataFrame, assume: Assumptions = DEFAULTS, in_order: bool = False
+    clean: DataFrame,
+    assume: Assumptions = DEFAULTS,
+    in_order: bool = False,
+    at_most: Crowding | None = None,
 ) -> DataFrame:
     """The processed session table: all 37 columns for each clean session.
 
-    What follows from a session's own values is added last, so that neither the join nor the sort
-    by connect time, which ``in_order`` asks for, has to move it.
+    What follows from a session's own values is added last, so that neither the counts nor the sort
+    by connect time, which ``in_order`` asks for, has to move it. ``at_most`` is passed on to
+    :func:`add_station_counts`.
     """
-    counted = add_station_counts(add_calendar(clean))
+    counted = add_station_counts(add_calendar(clean), at_most)
     rows = chronological(counted, ["connection_time"]) if in_order else counted
     return add_row_features(rows, assume).selectExpr(*schemas.SESSIONS.names)

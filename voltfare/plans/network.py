@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltfare.config import DEFAULTS, Assumptions
+from voltfare.functions import calendar
 from voltfare.operators import demand, episodes, matrices, panel, rolling, sessions
 from voltfare.runtime import identity, run_together, spread
 from voltfare.sources import files
@@ -51,8 +52,10 @@ class Network:
         return sessions.add_row_features(sessions.accepted(self.validated_sessions()), self.assume)
 
     def session_table(self) -> DataFrame:
-        """The processed session table."""
-        return sessions.session_table(sessions.accepted(self.validated_sessions()), self.assume)
+        """The processed session table. Its tasks are sized from the raw text, to spare a parse."""
+        raw, clean = self.table("charging_sessions"), sessions.accepted(self.validated_sessions())
+        at_most = sessions.crowding(raw, calendar.export_day("connection_time"))
+        return sessions.session_table(clean, self.assume, at_most=at_most)
 
     def matrices(self, measures: Iterable[str] = MEASURES) -> dict[str, DataFrame]:
         """The wide matrix of each measure."""
